@@ -1,0 +1,89 @@
+"""Reading stored tables as file streams, as when a new stream has to catch up on history."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tarnhouse.functions.logic import first_rule
+from tarnhouse.operators.schemas import Schema, conform, to_struct
+from tarnhouse.sources.inputs import Inputs
+from tarnhouse.tables.folders import Folder
+from tarnhouse.tables.table import Table
+
+DEFAULT_BATCHES = 3
+LANDING_SCHEMA = {
+    "file_path": "string",
+    "feed": "string",
+    "file_name": "string",
+    "arrived_at": "timestamp_ntz",
+    "content": "string",
+}
+
+_BATCH = "replay_batch"
+
+
+def _folder_stream(spark: SparkSession, folder: str, schema: Schema, batches: int) -> DataFrame:
+    struct = to_struct(schema)
+    files = spark.read.format("binaryFile").load(folder).count()
+    reader = spark.readStream.schema(struct).option("maxFilesPerTrigger", max(1, math.ceil(files / batches)))
+    return reader.parquet(folder).select(*schema)
+
+
+def _stream(source: str, rows: DataFrame, schema: Schema, staging: str, batches: int) -> DataFrame:
+    """Stream the Parquet table at ``source``, of which only ``rows`` are wanted, in several batches.
+
+    A folder of files is read where it lies, so later runs pick up new files. A stream can't split a single
+    file into batches, so the wanted rows of one are copied, once, to smaller files in ``staging``.
+    """
+    spark = rows.sparkSession
+    if not Folder(spark, source).is_folder():
+        copy = Table(spark, staging)
+        if not copy.exists():
+            files = copy.storage.write(conform(rows, schema), (), rows_per_file=math.ceil(rows.count() / batches))
+            copy.storage.publish(None, "replay", files)
+        (source,) = copy.storage.paths(copy.current().files)
+    return _folder_stream(spark, source, schema, batches)
+
+
+def table_stream(inputs: Inputs, table: str, schema: Schema, staging: str, batches: int) -> DataFrame:
+    """Stream the declared columns of a raw table."""
+    return _stream(inputs.path(table), inputs[table], schema, staging, batches)
+
+
+def landing_stream(inputs: Inputs, feed: str, staging: str, batches: int) -> DataFrame:
+    """Stream the landed files of one feed."""
+    files = _stream(inputs.path("landing_files"), inputs.landing(feed), LANDING_SCHEMA, staging, batches)
+    return files.where(F.col("feed") == feed)
+
+
+class OrderedReplay:
+    """Delivers stored rows to an inbox in slices of ascending time, so that a watermark drops none of them."""
+
+    def __init__(self, rows: DataFrame, time: str, staging: str, batches: int):
+        self.spark = rows.sparkSession
+        self.schema = rows.schema
+        self.inbox = f"{staging}/inbox"
+        self._slices = Table(self.spark, f"{staging}/slices", partition_by=_BATCH)
+        if not self._slices.exists():
+            bounds = rows.approxQuantile(time, [(batch + 1) / batches for batch in range(batches)], 0.01)
+            batch = first_rule(((F.col(time) <= int(bound), n) for n, bound in enumerate(bounds[:-1])), batches - 1)
+            self._slices.overwrite(rows.withColumn(_BATCH, batch))
+
+    def stream(self) -> DataFrame:
+        """The inbox as a stream."""
+        return self.spark.readStream.schema(self.schema).parquet(f"{self.inbox}/*")
+
+    def deliveries(self) -> Iterator[int]:
+        """Deliver one slice at a time; let the stream catch up before asking for the next.
+
+        After a restart the slices that were delivered before come first again, so a stream that had not
+        caught up with one of them does so before it sees a later one.
+        """
+        folders = {int(folder.rpartition("=")[2]): folder for folder in self._slices.current().files.folders}
+        for number in sorted(folders):
+            self._slices.storage.folder.move(folders[number], f"{self.inbox}/{number}")
+            yield number

@@ -1,0 +1,86 @@
+"""The few file system calls that tables need, on any file system that Spark can read."""
+
+from __future__ import annotations
+
+import re
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder whose contents are addressed by relative paths."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        given = self._path_class(path)
+        self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._reserved: set[str] = set()
+        self.path = self._files.makeQualified(given).toString()
+
+    def _child(self, name: str):
+        return self._path_class(f"{self.path}/{name}")
+
+    def exists(self, name: str = "") -> bool:
+        """Tell whether the folder, or something in it, exists."""
+        return self._files.exists(self._child(name))
+
+    def is_folder(self) -> bool:
+        """Tell whether the path is a folder rather than a single file or nothing."""
+        return self._files.isDirectory(self._child(""))
+
+    def size(self) -> int:
+        """The bytes that everything in the folder takes."""
+        return self._files.getContentSummary(self._child("")).getLength()
+
+    def glob(self, pattern: str) -> list[str]:
+        """The relative paths that match a pattern, sorted."""
+        literal_root = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path)
+        found = self._files.globStatus(self._path_class(f"{literal_root}/{pattern}")) or []
+        return sorted(status.getPath().toString()[len(self.path) + 1 :] for status in found)
+
+    def read_text(self, name: str) -> str:
+        """Read a small file."""
+        stream = self._files.open(self._child(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_once(self, name: str, text: str) -> bool:
+        """Make a small file appear whole or not at all; false if it is there already."""
+        draft = self.reserve(f"{name}.draft-")
+        stream = self._files.create(self._child(draft), False)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+        if self.move(draft, f"{self.path}/{name}"):
+            return True
+        self.remove(draft)
+        return False
+
+    def move(self, name: str, destination: str) -> bool:
+        """Move something to a full path on the same file system; false if that path is taken."""
+        target = self._path_class(destination)
+        if not self._files.exists(target.getParent()):
+            self._files.mkdirs(target.getParent())
+        return not self._files.exists(target) and self._files.rename(self._child(name), target)
+
+    def reserve(self, prefix: str) -> str:
+        """Make up an unused relative path, which this object may later remove."""
+        name = prefix + uuid.uuid4().hex
+        self._reserved.add(name)
+        return name
+
+    def owns(self, name: str) -> bool:
+        """Tell whether a relative path is, or lies below, one that this object made up."""
+        parts = name.split("/")
+        parents = ("/".join(parts[:depth]) for depth in range(1, len(parts) + 1))
+        return ".." not in parts and any(parent in self._reserved for parent in parents)
+
+    def remove(self, name: str) -> None:
+        """Remove something that this object made. Whatever was there before is out of its reach."""
+        if not self.owns(name):
+            raise PermissionError(f"{name} in {self.path} wasn't made by this run.")
+        self._files.delete(self._child(name), True)

@@ -11,21 +11,24 @@ from pyspark.sql import functions as F
 from tarnhouse.sources.landing import FILE_COLUMNS, POSITION, lines
 
 
-def json_object(text: Column, fields: str) -> Column:
-    """Parse a JSON object into a struct of the given fields, whose names are case-sensitive.
+def json_objects(texts: Column, fields: str) -> Column:
+    """Parse a list of JSON texts into structs of the given fields, whose names are case-sensitive.
 
-    Text that isn't one valid object gives null. A field that doesn't fit its type is null on its own, and
-    decimal numbers keep their exact digits.
+    Texts that aren't one valid object with distinct names are left out. A field that doesn't fit its type is
+    null on its own, and decimal numbers keep their exact digits.
     """
-    # On its own the parser stops after the first value and overlooks whatever follows it.
-    wrapped = F.concat(F.lit('{"value":'), text, F.lit("}"))
-    return F.try_variant_get(F.try_parse_json(wrapped), "$.value", f"struct<{fields}>")
+
+    def parsed(text: Column) -> Column:
+        # The parser stops after the first value. Only if it reaches the marker was nothing left over.
+        marked = F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}'))
+        return F.try_variant_get(F.try_parse_json(marked), "$", f"struct<value struct<{fields}>, complete boolean>")
+
+    return F.filter(F.transform(texts, parsed), lambda result: result.complete & result.value.isNotNull()).value
 
 
 def json_line_objects(content: Column, fields: str) -> Column:
     """The valid objects of a JSON lines file, in order."""
-    parsed = F.transform(lines(content), lambda line: json_object(line, fields))
-    return F.filter(parsed, lambda record: record.isNotNull())
+    return json_objects(lines(content), fields)
 
 
 def json_lines(files: DataFrame, fields: str) -> DataFrame:
@@ -36,13 +39,12 @@ def json_lines(files: DataFrame, fields: str) -> DataFrame:
 
 def json_documents(files: DataFrame, fields: str) -> DataFrame:
     """Give one row per file that is one valid JSON object."""
-    valid = F.filter(F.array(json_object(F.col("content"), fields)), lambda document: document.isNotNull())
-    return files.select(*FILE_COLUMNS, F.inline(valid))
+    return files.select(*FILE_COLUMNS, F.inline(json_objects(F.array("content"), fields)))
 
 
 def unreadable_json(files: DataFrame) -> DataFrame:
     """List the files that aren't one valid JSON object."""
-    return files.where(json_object(F.col("content"), "any_field string").isNull()).select(*FILE_COLUMNS)
+    return files.where(F.array_size(json_objects(F.array("content"), "any_field string")) == 0).select(*FILE_COLUMNS)
 
 
 def xml_elements(files: DataFrame, tag: str, fields: str) -> DataFrame:

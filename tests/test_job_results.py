@@ -1,0 +1,47 @@
+"""Every job with a fixed result, against its SQL or its plain Python version."""
+
+import shutil
+
+import pytest
+
+from tarnhouse.plans.catalog import all_jobs, result_sql
+from tests.odd_files import all_odd_files
+from tests.plain_feeds import PlainFeeds
+from tests.rough_tables import write_rough_tables
+from tests.support import assert_rows, data_folder, query_tables, write_raw
+
+JOBS = all_jobs()
+STATED_IN_SQL = [name for name, job in JOBS.items() if result_sql(job)]
+STATED_IN_PYTHON = [name for name in JOBS if hasattr(PlainFeeds, name)]
+
+
+@pytest.fixture(scope="module", params=["given", "rough"])
+def tables(request, tmp_path_factory):
+    if request.param == "given":
+        return data_folder("sf0.01")
+    folder = tmp_path_factory.mktemp("rough")
+    write_rough_tables(data_folder("sf0.01"), folder)
+    return folder
+
+
+@pytest.fixture(scope="module", params=["given", "odd"])
+def feeds(request, tmp_path_factory):
+    if request.param == "given":
+        return data_folder("sf0.1")
+    folder = tmp_path_factory.mktemp("odd")
+    write_raw(folder, "landing_files", all_odd_files())
+    shutil.copy(data_folder("sf0.001") / "control_rows.parquet", folder)
+    return folder
+
+
+@pytest.mark.parametrize("name", STATED_IN_SQL)
+def test_job_matches_its_sql(spark, tables, name):
+    job = JOBS[name]
+    assert_rows(job(spark, str(tables)), query_tables(tables, result_sql(job)))
+
+
+@pytest.mark.parametrize("name", STATED_IN_PYTHON)
+def test_job_matches_plain_python(spark, feeds, name):
+    expected = list(getattr(PlainFeeds(feeds), name)())
+    assert expected
+    assert_rows(JOBS[name](spark, str(feeds)), expected)

@@ -1,4 +1,4 @@
-"""The few file system calls that tables need, on any file system that Spark can read."""
+"""The few file system calls that the library needs, on any file system that Spark can read."""
 
 from __future__ import annotations
 
@@ -81,6 +81,13 @@ class Folder:
 
     def remove(self, name: str) -> None:
         """Remove something that this object made. Whatever was there before is out of its reach."""
+        self._files.delete(self._own_child(name), True)
+
+    def remove_at_exit(self, name: str) -> None:
+        """Have something that this object made removed when the application ends."""
+        self._files.deleteOnExit(self._own_child(name))
+
+    def _own_child(self, name: str):
         if not self.owns(name):
             raise PermissionError(f"{name} in {self.path} wasn't made by this run.")
-        self._files.delete(self._child(name), True)
+        return self._child(name)

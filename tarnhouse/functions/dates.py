@@ -99,7 +99,7 @@ def plausible(day: ColumnOrName) -> Column:
 
 def month_start(day: ColumnOrName) -> Column:
     """The first day of the month of a date or of a time without zone."""
-    return F.trunc(as_column(day).cast("date"), "month")
+    return F.trunc(as_column(day).try_cast("date"), "month")
 
 
 def month_partition(day: ColumnOrName) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from calendar import SATURDAY
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,25 +20,32 @@ from tarnhouse.sources.inputs import ACCOUNT, Inputs
 from tarnhouse.tables.table import noting
 from tarnhouse.tables.warehouse import Warehouse
 
-ORDER_LINES = LoadSpec(
-    "bronze_order_lines", keys="line_id", incremental=True, month_of="ordered_at", watermark="updated_at"
-)
-
 
 @job
-def bronze_order_merge(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def bronze_order_merge(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    table: str = "bronze_order_lines",
+    keys: Sequence[str] = ("line_id",),
+    month_of: str = "ordered_at",
+    mode: str = "upsert",
+) -> DataFrame:
     """Merge the incremental extracts of order lines into one table, partitioned by order month.
 
     Extracts are applied in the order of their numbers, and the last one to send a line decides all of its
-    values, even if it carries an older ``updated_at``.
+    values, even if it carries an older ``updated_at``. The table's history keeps each load's greatest
+    ``updated_at``, and a later run continues after the last extract stored. Modes that would lose the lines
+    which an extract lacks are refused.
     """
+    spec = LoadSpec(table, keys, mode, incremental=True, month_of=month_of, watermark="updated_at")
     extracts, warehouse = Inputs(spark, input_dir)["order_extracts"], Warehouse(spark, output_dir)
     cleaned = standardise(extracts)
-    table = create_target(warehouse, ORDER_LINES, cleaned)
-    for _, in_extract in deliveries(extracts, "extract_no"):
-        load(warehouse, ORDER_LINES, cleaned.where(in_extract))
+    target = create_target(warehouse, spec, cleaned)
+    for extract_no, in_extract in deliveries(extracts, "extract_no", new_to=target):
+        load(warehouse, spec, cleaned.where(in_extract), delivery=extract_no)
     values = ("extract_no", "status", "customer_po", "quantity", "amount", "updated_at")
-    return table.read().select("line_id", *values, F.col(MONTH).alias("part_month"))
+    return target.read().select("line_id", *values, F.col(MONTH).alias("part_month"))
 
 
 @job
@@ -56,8 +64,8 @@ def bronze_hard_delete(
     last_in_extract = latest_per_key(extracts, [*ACCOUNT, "extract_no"], by="row_id")
     accounts = trim_text(last_in_extract, but=ACCOUNT).withColumn("inserted_in", F.col("extract_no"))
     table = create_target(warehouse, spec, accounts)
-    for _, in_extract in deliveries(extracts, "extract_no"):
-        load(warehouse, spec, accounts.where(in_extract))
+    for extract_no, in_extract in deliveries(extracts, "extract_no"):
+        load(warehouse, spec, accounts.where(in_extract), delivery=extract_no)
     return live_rows(table.read()).select(*ACCOUNT, "account_name", "status", "inserted_in")
 
 
@@ -80,9 +88,10 @@ def bronze_snapshot_append(
         {"generation_date": saturday_on_or_after("exported_at"), "ship_date": compact_date("ship_date")}
     )
     history = Warehouse(spark, output_dir).table("bronze_supply_history", "generation_date").create(orders.schema)
-    for exported_at, in_export in deliveries(exports, "exported_at"):
+    for exported_at, in_export in deliveries(exports, "exported_at", new_to=history):
         saturday = exported_at.date() + timedelta(days=(SATURDAY - exported_at.weekday()) % 7)
-        history.replace_where(orders.where(in_export), generation >= F.lit(saturday), noting(watermark=saturday))
+        figures = noting(delivery=exported_at, watermark=saturday)
+        history.replace_where(orders.where(in_export), generation >= F.lit(saturday), figures)
     history.delete_where(generation <= F.add_months(F.last_day(F.lit(run_date)), -retention_months))
     values = ("order_kind", "item_code", "location_dc", "quantity", "ship_date")
     return history.read().select(generation, "plan_order_id", *values)

@@ -54,10 +54,10 @@ def bronze_csv_merge(spark: SparkSession, input_dir: str, output_dir: str | None
     """
     files, warehouse = Inputs(spark, input_dir).landing("vendor_csv"), Warehouse(spark, output_dir)
     table = create_target(warehouse, VENDORS, vendor_rows(files, []))
-    for arrived_at, in_drop in deliveries(files, "arrived_at"):
+    for arrived_at, in_drop in deliveries(files, "arrived_at", new_to=table):
         drop = files.where(in_drop)
         try:
-            load(warehouse, VENDORS, vendor_rows(drop, headings(drop, BACKSLASH_CSV)))
+            load(warehouse, VENDORS, vendor_rows(drop, headings(drop, BACKSLASH_CSV)), delivery=arrived_at)
         except DuplicateKeyError as error:
             warehouse.alert(VENDORS.table, f"The drop of {arrived_at} was rejected. {error}")
     published = dict.fromkeys(PUBLISHED_NAMES, "string") | {DELETED: "boolean", MONTH: "date"}

@@ -12,6 +12,7 @@ from tarnhouse.operators.columns import drop_internal
 from tarnhouse.operators.dedup import latest_per_key
 from tarnhouse.operators.joins import containment_join, lookup, with_values
 from tarnhouse.operators.stamps import stamp, with_unknown_member
+from tarnhouse.session import side_by_side
 from tarnhouse.sources.control import ControlSheet, topmost
 from tarnhouse.sources.inputs import Inputs
 from tarnhouse.tables.warehouse import Warehouse
@@ -41,10 +42,12 @@ def queues(records: DataFrame, control: ControlSheet) -> DataFrame:
 def call_queue_dimension(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the queue dimension, with each queue's latest name and region, and the agent dimension beside it."""
     inputs, warehouse = Inputs(spark, input_dir), Warehouse(spark, output_dir)
+    records = inputs["call_records"]
+    dimensions = {"queue": queues(records, inputs.control), "agent": latest_names(records, "agent")}
 
-    def store(rows: DataFrame, entity: str) -> DataFrame:
-        members = with_unknown_member(stamp(rows, source=SOURCE_NAME))
+    def store(entity: str) -> DataFrame:
+        members = with_unknown_member(stamp(dimensions[entity], source=SOURCE_NAME))
         return drop_internal(warehouse.table(f"silver_call_{entity}s").upsert(members, f"{entity}_key"))
 
-    store(latest_names(inputs["call_records"], "agent"), "agent")
-    return store(queues(inputs["call_records"], inputs.control), "queue")
+    stored_queues, _ = side_by_side(spark, store, dimensions)
+    return stored_queues

@@ -12,6 +12,7 @@ from tarnhouse.functions.phones import dialled_number
 from tarnhouse.functions.text import null_if_in, without_characters
 from tarnhouse.jobs import job
 from tarnhouse.operators.columns import columns_of_type, map_columns, rename_all, stack, upper_snake_case
+from tarnhouse.session import side_by_side
 from tarnhouse.sources.inputs import Inputs
 from tarnhouse.tables.warehouse import Warehouse
 
@@ -68,6 +69,10 @@ def call_records_clean(spark: SparkSession, input_dir: str, output_dir: str | No
     record_type = F.col("RECORD_TYPE")
     targets = {table: record_type == name for name, table in CLEAN_TABLES.items()}
     targets["silver_clean_other_call_records"] = ~record_type.isin(*CLEAN_TABLES)
-    stored = stack(warehouse.table(table).overwrite(records.where(wanted)) for table, wanted in targets.items())
+
+    def store(table: str) -> DataFrame:
+        return warehouse.table(table).overwrite(records.where(targets[table]))
+
+    stored = stack(side_by_side(spark, store, targets))
     values = ("record_type", "started_at", "ended_at", "duration", "agent_name", "ani", "dnis")
     return rename_all(stored, str.lower).select("sid", *values)

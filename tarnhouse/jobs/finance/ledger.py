@@ -12,6 +12,7 @@ from tarnhouse.operators.columns import drop_internal, map_columns, stack
 from tarnhouse.operators.joins import with_values
 from tarnhouse.operators.schemas import conform
 from tarnhouse.operators.stamps import MONTH, stamp
+from tarnhouse.session import side_by_side
 from tarnhouse.sources.control import ControlSheet
 from tarnhouse.sources.inputs import Inputs
 from tarnhouse.tables.warehouse import Warehouse
@@ -126,8 +127,9 @@ def documents(ledger_lines: DataFrame, subledger: str) -> DataFrame:
 def subledger_documents(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store payable and receivable documents with net, tax and gross amounts, marking unbalanced ones."""
     lines, warehouse = Inputs(spark, input_dir)["ledger_lines"], Warehouse(spark, output_dir)
-    stored = (
-        warehouse.table(table).upsert(stamp(documents(lines, subledger)), "chart_code, document_no, currency")
-        for subledger, table in SUBLEDGER_TABLES.items()
-    )
-    return drop_internal(stack(stored))
+
+    def store(subledger: str) -> DataFrame:
+        table = warehouse.table(SUBLEDGER_TABLES[subledger])
+        return table.upsert(stamp(documents(lines, subledger)), "chart_code, document_no, currency")
+
+    return drop_internal(stack(side_by_side(spark, store, SUBLEDGER_TABLES)))

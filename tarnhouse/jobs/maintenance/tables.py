@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tarnhouse.folders import Folder
 from tarnhouse.functions.arrays import entry_count
 from tarnhouse.functions.numbers import total
 from tarnhouse.jobs import job
@@ -21,9 +22,8 @@ from tarnhouse.sources.inputs import Inputs
 from tarnhouse.tables import alter
 from tarnhouse.tables.archive import Archive
 from tarnhouse.tables.compaction import DEFAULT_RETENTION, compact, files_per_partition, remove_superseded
-from tarnhouse.tables.folders import Folder
 from tarnhouse.tables.metrics import FIGURES, collect_write_metrics, measured_upsert
-from tarnhouse.tables.table import Table
+from tarnhouse.tables.table import Table, noting
 from tarnhouse.tables.warehouse import Warehouse
 
 CORE_TABLES = (
@@ -51,8 +51,8 @@ def monthly_snapshot_archive(
     exports = Inputs(spark, input_dir)["supply_orders"]
     archive = Archive(Warehouse(spark, output_dir), "supply_orders", "plan_order_id", grain)
     archive.create_for(exports)
-    for exported_at, in_export in deliveries(exports, "exported_at"):
-        archive.add(exports.where(in_export).distinct(), exported_at.date())
+    for exported_at, in_export in deliveries(exports, "exported_at", new_to=archive.table):
+        archive.add(exports.where(in_export).distinct(), exported_at.date(), audit=noting(delivery=exported_at))
     values = ("exported_at", "order_kind", "item_code", "quantity")
     return archive.table.read().select(archive.stamp_column, "plan_order_id", *values)
 

@@ -31,6 +31,7 @@ from tarnhouse.operators.joins import lookup, with_values
 from tarnhouse.operators.schemas import conform
 from tarnhouse.operators.staging import stage
 from tarnhouse.operators.stamps import live_rows, stamp, with_unknown_member
+from tarnhouse.session import side_by_side
 from tarnhouse.sources.inputs import ACCOUNT, Inputs
 from tarnhouse.tables.warehouse import Warehouse
 
@@ -153,6 +154,6 @@ def service_case_conform(spark: SparkSession, input_dir: str, output_dir: str |
         members = with_unknown_member(stamp(records.where(F.col("record_type") == record_type)))
         return warehouse.table(f"silver_service_{record_type}").upsert(members, "record_key", missing="flag")
 
-    stored = stack(map(store, ("case", "complaint", "defect", "credit_note", "lost_business")))
+    stored = stack(side_by_side(spark, store, ("case", "complaint", "defect", "credit_note", "lost_business")))
     warehouse.watermarks.advance("silver_service", lines, F.col("source_system"), "updated_at")
     return drop_internal(live_rows(stored, "record_key"))

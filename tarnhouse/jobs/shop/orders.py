@@ -13,6 +13,7 @@ from tarnhouse.jobs import job
 from tarnhouse.operators.columns import drop_internal, map_columns, stack
 from tarnhouse.operators.staging import stage
 from tarnhouse.operators.stamps import stamp
+from tarnhouse.session import side_by_side
 from tarnhouse.sources.delimited import CSV, Dialect, declared_rows, fixed_width_rows
 from tarnhouse.sources.documents import json_documents
 from tarnhouse.sources.inputs import Inputs
@@ -128,6 +129,10 @@ def orders_of(lines: DataFrame) -> DataFrame:
 def order_backup_split(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Normalise the flat backups into ``shop_sales_reps``, ``shop_line_items`` and ``shop_orders``."""
     lines, warehouse = stage(backup_lines(Inputs(spark, input_dir))), Warehouse(spark, output_dir)
-    warehouse.publish("shop_sales_reps", lines.select(*REP_COLUMNS, "error_ssn_format").distinct())
-    warehouse.publish("shop_line_items", lines.select("order_id", *ITEM_COLUMNS, "ingest_file_name"))
-    return warehouse.publish("shop_orders", orders_of(lines), partition_by="submitted_yyyy_mm")
+    tables = [
+        ("shop_orders", orders_of(lines), "submitted_yyyy_mm"),
+        ("shop_line_items", lines.select("order_id", *ITEM_COLUMNS, "ingest_file_name")),
+        ("shop_sales_reps", lines.select(*REP_COLUMNS, "error_ssn_format").distinct()),
+    ]
+    orders, *_ = side_by_side(spark, lambda table: warehouse.publish(*table), tables)
+    return orders

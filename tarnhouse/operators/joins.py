@@ -1,7 +1,7 @@
 """Joins of facts to dimensions, validity periods and keywords.
 
-Nothing here forces a broadcast. Spark broadcasts a side whose measured size is under its threshold, and
-otherwise shuffles both sides and splits the partitions of hot keys.
+No join here forces a broadcast. Spark broadcasts a side whose size is under its threshold, and otherwise
+shuffles both sides and splits the partitions of hot keys.
 """
 
 from __future__ import annotations
@@ -15,6 +15,16 @@ from tarnhouse.functions.logic import all_of, named
 from tarnhouse.operators.columns import Names, name_list
 from tarnhouse.operators.dedup import first_per_key
 
+MAX_BROADCAST_BYTES = 64 * 1024**2
+_BYTES_PER_ROW, _BYTES_PER_VALUE = 32, 16
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure whether rows are small enough to be sent to every executor."""
+    lengths = (F.coalesce(F.octet_length(named(name).cast("string")), F.lit(0)) for name in rows.columns)
+    size = F.sum(sum(lengths, F.lit(_BYTES_PER_ROW + _BYTES_PER_VALUE * len(rows.columns))))
+    return (rows.agg(size).first()[0] or 0) <= MAX_BROADCAST_BYTES
+
 
 def with_values(rows: DataFrame, columns: Names) -> DataFrame:
     """Keep the rows in which none of the columns is null."""

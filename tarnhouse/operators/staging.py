@@ -4,16 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tarnhouse.session import new_shared_path
+from tarnhouse.folders import Folder
+from tarnhouse.session import shared_folder
 
 
 def stage(rows: DataFrame, label: str = "stage") -> DataFrame:
     """Write rows to the shared folder and read them back.
 
     Use it for costly rows that several steps read, and for values that must not change on a retry. Later
-    steps still prune columns and filters, and Spark knows the true size when it chooses a join.
+    steps still prune columns and filters, and Spark knows the true size when it chooses a join. The files
+    last until the application ends.
     """
     spark = rows.sparkSession
-    path = new_shared_path(spark, label)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = Folder(spark, shared_folder(spark))
+    name = folder.reserve(f"{label}-")
+    rows.write.parquet(f"{folder.path}/{name}")
+    folder.remove_at_exit(name)
+    return spark.read.schema(rows.schema).parquet(f"{folder.path}/{name}")

@@ -8,12 +8,14 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from graphlib import TopologicalSorter
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from tarnhouse.operators.schemas import local_frame
 from tarnhouse.operators.stamps import stamp
 from tarnhouse.plans.load import LoadSpec, load
+from tarnhouse.session import side_by_side
 from tarnhouse.tables.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -35,15 +37,27 @@ class TableJob:
     needs: Sequence[str] = ()
 
 
-def in_dependency_order(jobs: Sequence[TableJob]) -> list[TableJob]:
-    """Order a job list, refusing repeated tables, unknown dependencies and cycles."""
+class _Outcome(NamedTuple):
+    table_name: str
+    outcome: str
+    seconds: float
+    message: str
+
+
+def in_dependency_order(jobs: Sequence[TableJob]) -> list[list[TableJob]]:
+    """Group a job list into waves that need only earlier ones; refuse repeats, unknown tables and cycles."""
     by_table = {job.spec.table: job for job in jobs}
     if len(by_table) < len(jobs):
         raise ValueError("The job list builds a table more than once.")
     if unknown := {name for job in jobs for name in job.needs} - by_table.keys():
         raise ValueError(f"The job list needs tables that it doesn't build: {sorted(unknown)}")
-    order = TopologicalSorter({name: job.needs for name, job in by_table.items()}).static_order()
-    return [by_table[name] for name in order]
+    order = TopologicalSorter({name: job.needs for name, job in by_table.items()})
+    order.prepare()
+    waves = []
+    while ready := order.get_ready():
+        waves.append([by_table[name] for name in ready])
+        order.done(*ready)
+    return waves
 
 
 def run_job_list(warehouse: Warehouse, jobs: Sequence[TableJob], run_date: date) -> None:
@@ -52,28 +66,32 @@ def run_job_list(warehouse: Warehouse, jobs: Sequence[TableJob], run_date: date)
     After a failure, the tables that depend on the failed one are skipped and the others are still built.
     A table's own history says which date it was built for, so even a killed run can be resumed.
     """
-    log: list[tuple] = []
+    outcomes: list[_Outcome] = []
     unbuilt: set[str] = set()
-    first_error: Exception | None = None
-    for job in in_dependency_order(jobs):
-        name, started = job.spec.table, time.monotonic()
+    errors: list[Exception] = []
+
+    def attempt(job: TableJob) -> _Outcome:
+        started, blockers = time.monotonic(), unbuilt.intersection(job.needs)
         try:
-            blockers = unbuilt.intersection(job.needs)
             outcome, message = ("skipped", f"needs {sorted(blockers)}") if blockers else _run(warehouse, job, run_date)
         except Exception as error:
-            logger.exception("Building %s failed.", name)
-            outcome, message, first_error = "failed", str(error), first_error or error
-        if outcome in ("skipped", "failed"):
-            unbuilt.add(name)
-        log.append((run_date, name, outcome, time.monotonic() - started, message))
-    warehouse.table(RUN_LOG).append(stamp(local_frame(warehouse.spark, log, RUN_LOG_SCHEMA)))
-    if unbuilt:
-        raise RunFailedError(f"Not built for {run_date}: {sorted(unbuilt)}") from first_error
+            logger.exception("Building %s failed.", job.spec.table)
+            errors.append(error)
+            outcome, message = "failed", str(error)
+        return _Outcome(job.spec.table, outcome, time.monotonic() - started, message)
+
+    for wave in in_dependency_order(jobs):
+        outcomes += side_by_side(warehouse.spark, attempt, wave)
+        unbuilt |= {entry.table_name for entry in outcomes if entry.outcome in ("skipped", "failed")}
+    log = local_frame(warehouse.spark, [(run_date, *entry) for entry in outcomes], RUN_LOG_SCHEMA)
+    warehouse.table(RUN_LOG).append(stamp(log))
+    if errors:
+        raise RunFailedError(f"Not built for {run_date}: {sorted(unbuilt)}") from errors[0]
 
 
 def _run(warehouse: Warehouse, job: TableJob, run_date: date) -> tuple[str, str]:
     table = job.spec.open(warehouse)
-    if table.exists() and table.current().details.get("run_date") == str(run_date):
+    if table.last_noted("run_date") == str(run_date):
         return "up to date", f"version {table.current().number}"
     rows = job.build(*(warehouse.table(name).read() for name in job.needs))
     return "built", f"{load(warehouse, job.spec, rows, run_date=run_date).rows} rows"

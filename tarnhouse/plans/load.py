@@ -24,6 +24,8 @@ logger = logging.getLogger(__name__)
 # What each keyed mode does with stored rows that the batch lacks.
 _MISSING_ROWS = {"upsert": "keep", "soft_delete": "flag", "hard_delete": "delete"}
 MODES = (*_MISSING_ROWS, "append", "overwrite")
+# The figure by which a table's history says which delivery a version loaded.
+DELIVERY = "delivery"
 
 
 @dataclass(frozen=True)
@@ -67,11 +69,20 @@ class LoadReport:
     watermark: Any
 
 
-def deliveries(raw: DataFrame, column: str) -> Iterator[tuple[Any, Column]]:
-    """Go through a raw table's deliveries, oldest first: each ``column`` value, and the filter for its rows."""
-    for value in sorted(row[0] for row in raw.select(column).distinct().dropna().collect()):
+def deliveries(raw: DataFrame, column: str, new_to: Table | None = None) -> Iterator[tuple[Any, Column]]:
+    """Go through a raw table's deliveries, oldest first: each ``column`` value, and the filter for its rows.
+
+    Given a table, start after the last ``delivery`` that its history records.
+    """
+
+    def literal(value: Any) -> Column:
         # Passing the value as text keeps the session's zone away from times that have none.
-        yield value, F.col(column) == F.lit(str(value)).cast(raw.schema[column].dataType)
+        return F.lit(str(value)).cast(raw.schema[column].dataType)
+
+    loaded = new_to.last_noted(DELIVERY) if new_to else None
+    due = raw.where(F.col(column).isNotNull() if loaded is None else F.col(column) > literal(loaded))
+    for value in sorted(row[0] for row in due.select(column).distinct().collect()):
+        yield value, F.col(column) == literal(value)
 
 
 def standardise(batch: DataFrame) -> DataFrame:

@@ -1,13 +1,18 @@
-"""Spark session set-up, and the shared folder in which intermediate data is kept."""
+"""Spark session set-up, the shared folder for intermediate data, and running Spark jobs side by side."""
 
 from __future__ import annotations
 
 import tempfile
-import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 # Results don't depend on these settings; they only make the jobs faster.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -16,8 +21,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+MAX_SIDE_BY_SIDE = 8
 
 
 def build_session(
@@ -52,20 +59,25 @@ def in_one_process(spark: SparkSession) -> bool:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """Return the folder that all executors share and that outlives each of them.
+    """Return the library's part of the folder that all executors share and that outlives each of them.
 
-    It is the one named by ``spark.checkpoint.dir``. Only a session on one machine may leave that unset.
+    That is the one named by ``spark.checkpoint.dir``. Only a session on one machine may leave it unset.
     """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
-    if not on_one_machine(spark):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tarnhouse-"))
-    return context.getCheckpointDir()
+    if not configured:
+        if not on_one_machine(spark):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tarnhouse-"))
+        configured = context.getCheckpointDir()
+    return f"{configured.rstrip('/')}/tarnhouse"
+
 
+def side_by_side(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Apply an action to independent items at the same time, so that one's last tasks leave no executor idle.
 
-def new_shared_path(spark: SparkSession, label: str) -> str:
-    """Return a path below the shared folder that nothing uses yet."""
-    return f"{shared_folder(spark)}/tarnhouse/{label}-{uuid.uuid4().hex}"
+    Results keep the items' order. A failure is raised once all actions have ended.
+    """
+    with ThreadPoolExecutor(MAX_SIDE_BY_SIDE) as threads:
+        started = [threads.submit(inheritable_thread_target(spark)(action), item) for item in items]
+    return [future.result() for future in started]

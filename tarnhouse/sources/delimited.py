@@ -5,7 +5,6 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -99,12 +98,18 @@ def cell_under(*headings: str) -> Column:
     return F.try_element_at("cells", F.coalesce(*places).cast("int"))
 
 
+def cut_fields(rows: DataFrame, line: str, widths: Mapping[str, int]) -> DataFrame:
+    """Replace a column of text lines by their space-trimmed fields of the given widths in characters.
+
+    One pass marks all the cuts; a ``substring`` per field would count characters from the start each time.
+    """
+    layout = "(?s)^" + "".join(f"(.{{0,{width}}}+)" for width in widths.values())
+    marked = F.regexp_replace(line, layout, "".join(f"${number}\n" for number in range(1, len(widths) + 1)))
+    fields = {name: trim_to_null(F.get("_fields", place)) for place, name in enumerate(widths)}
+    return rows.withColumn("_fields", F.split(marked, "\n")).drop(line).withColumns(fields).drop("_fields")
+
+
 def fixed_width_rows(files: DataFrame, widths: Mapping[str, int]) -> DataFrame:
-    """Cut each line into space-trimmed fields of the given widths in characters."""
-    numbered = files.select(*FILE_COLUMNS, F.posexplode(lines(F.col("content"))).alias(POSITION, "line"))
-    starts = accumulate(widths.values(), initial=1)
-    fields = (
-        trim_to_null(F.substring("line", start, width)).alias(name)
-        for (name, width), start in zip(widths.items(), starts, strict=False)
-    )
-    return numbered.select(*FILE_COLUMNS, POSITION, *fields)
+    """Read files without header whose fields have the given widths in characters."""
+    numbered = files.select(*FILE_COLUMNS, F.posexplode(lines(F.col("content"))).alias(POSITION, "_line"))
+    return cut_fields(numbered, "_line", widths)

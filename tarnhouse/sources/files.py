@@ -82,6 +82,24 @@ def parquet(compression: str = "snappy") -> FileFormat:
     return FileFormat("parquet", {"compression": compression})
 
 
+def text_lines(compression: str = "none") -> FileFormat:
+    """Plain lines in the one column ``value``, which ``cut_fields`` can cut into fixed-width fields."""
+    return FileFormat("text", {"compression": compression})
+
+
+def xml(row_tag: str = "row", root_tag: str = "rows") -> FileFormat:
+    """One XML element per row; the columns of attributes start with ``_``."""
+    return FileFormat("xml", {"rowTag": row_tag, "rootTag": root_tag})
+
+
+def named_format(name: str, options: Mapping[str, str] | None = None) -> FileFormat:
+    """A format by name, with any further options of Spark's reader and writer."""
+    formats = {"csv": delimited, "json": json_per_line, "parquet": parquet, "text": text_lines, "xml": xml}
+    if name not in formats:
+        raise ValueError(f"The file format is one of {tuple(formats)}, not {name!r}.")
+    return FileFormat(name, {**formats[name]().options, **(options or {})})
+
+
 def read_parquet_folder(spark: SparkSession, path: str, **partitions: Sequence[object]) -> DataFrame:
     """Read a folder whose files have differing columns as one table, keeping only the chosen partitions.
 

@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarnhouse.folders import Folder
 from tarnhouse.functions.logic import is_true
 from tarnhouse.operators.columns import stack
 from tarnhouse.operators.dedup import latest_batch, latest_per_key
 from tarnhouse.operators.joins import with_values
 from tarnhouse.sources.control import ControlSheet
-from tarnhouse.sources.landing import read_landing_folder
-from tarnhouse.tables.folders import Folder
+from tarnhouse.sources.landing import read_landing_folder, worth_spreading
 
 # Source systems reuse each other's account ids.
 ACCOUNT = ("source_system", "account_id")
@@ -54,9 +55,15 @@ class Inputs:
 
     def landing(self, *feeds: str) -> DataFrame:
         """The landed files of some feeds: bundled in the table ``landing_files``, else loose in that folder."""
-        if "landing_files" in self._tables or Folder(self.spark, self.path("landing_files")).exists():
-            return self["landing_files"].where(F.col("feed").isin(*feeds))
-        return stack(read_landing_folder(self.spark, f"{self.folder}/landing_files", feed) for feed in feeds)
+        if self._bundled_bytes is None:
+            return stack(read_landing_folder(self.spark, f"{self.folder}/landing_files", feed) for feed in feeds)
+        files = self["landing_files"].where(F.col("feed").isin(*feeds))
+        return files.hint("rebalance", "file_path") if worth_spreading(self.spark, self._bundled_bytes) else files
+
+    @cached_property
+    def _bundled_bytes(self) -> int | None:
+        bundle = Folder(self.spark, self.path("landing_files"))
+        return bundle.size() if bundle.exists() else None
 
     @property
     def order_lines(self) -> DataFrame:

@@ -1,7 +1,8 @@
 """Landed files as rows: one per small text file, with its whole content.
 
 Millions of small files are slow to list and open, so they are best kept bundled in Parquet. The parsers
-for delimited, fixed-width, JSON and XML files all take this shape, and work on streams too.
+for delimited, fixed-width, JSON and XML files all take this shape, and work on streams too. Large files
+are read with the formats in ``tarnhouse.sources.files`` instead, which let Spark split them.
 """
 
 from __future__ import annotations
@@ -17,6 +18,19 @@ FILE_COLUMNS = ("file_path", "file_name", "arrived_at")
 POSITION = "position"
 ARRIVAL_ORDER = ("arrived_at", "file_path", POSITION)
 
+_QUICKLY_PARSED_BYTES = 2 * 1024**2
+# Some twenty scan tasks' worth, as a feed is about a twentieth of the bundle.
+_AMPLE_BYTES_PER_CORE = 20 * 128 * 1024**2
+
+
+def worth_spreading(spark: SparkSession, bundled_bytes: int) -> bool:
+    """Tell whether a feed's files should be shuffled before they are parsed.
+
+    Text compresses well and parses slowly, so one scan task can hold minutes of work. Only in a bundle that
+    is large for the cluster does each feed fill enough scan tasks by itself.
+    """
+    return _QUICKLY_PARSED_BYTES < bundled_bytes < spark.sparkContext.defaultParallelism * _AMPLE_BYTES_PER_CORE
+
 
 def read_landing_folder(spark: SparkSession, folder: str, feed: str) -> DataFrame:
     """Read the loose UTF-8 files below ``folder/feed``; a file arrived when it was last modified (UTC)."""

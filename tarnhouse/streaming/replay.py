@@ -8,10 +8,10 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarnhouse.folders import Folder
 from tarnhouse.functions.logic import first_rule
 from tarnhouse.operators.schemas import Schema, conform, to_struct
 from tarnhouse.sources.inputs import Inputs
-from tarnhouse.tables.folders import Folder
 from tarnhouse.tables.table import Table
 
 DEFAULT_BATCHES = 3

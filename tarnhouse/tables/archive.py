@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tarnhouse.functions.dates import EARLIEST_DATE
 from tarnhouse.operators.columns import Names
+from tarnhouse.tables.table import Audit
 from tarnhouse.tables.warehouse import Warehouse
 
 GRAINS = ("month", "day")
@@ -32,7 +33,7 @@ class Archive:
         """Create the archive for rows like these, unless it exists."""
         self.table.create(self._stamped(state, EARLIEST_DATE).schema)
 
-    def add(self, state: DataFrame, day: date, complete: bool = False) -> DataFrame:
+    def add(self, state: DataFrame, day: date, complete: bool = False, audit: Audit | None = None) -> DataFrame:
         """Archive the table's state of a day; a ``complete`` one replaces its period whole."""
-        missing = "delete" if complete else "keep"
-        return self.table.upsert(self._stamped(state, day), self.keys, within=self.stamp_column, missing=missing)
+        rows, missing = self._stamped(state, day), "delete" if complete else "keep"
+        return self.table.upsert(rows, self.keys, within=self.stamp_column, missing=missing, audit=audit)

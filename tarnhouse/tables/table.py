@@ -1,13 +1,15 @@
 """A stored table with overwrite, append, upsert and delete, each one published as a new version.
 
 An upsert writes the incoming rows first, so they are computed once and need no cache. Their keys are then
-read back to check them and to find the folders that hold older rows. Only those folders are rewritten.
+read back to check them and to find the folders that hold older rows. Only those folders are rewritten, and
+their rows aren't shuffled if the keys are few enough to be broadcast.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from typing import Any, Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,7 +21,7 @@ from tarnhouse.functions.hashing import UNKNOWN_KEY
 from tarnhouse.functions.logic import all_of, is_true, named
 from tarnhouse.operators.columns import Names, is_key, name_list
 from tarnhouse.operators.dedup import duplicate_keys
-from tarnhouse.operators.joins import flag_matches, lookup
+from tarnhouse.operators.joins import fits_broadcast, flag_matches, lookup
 from tarnhouse.operators.schemas import local_frame
 from tarnhouse.operators.stamps import DELETED, LOADED_AT
 from tarnhouse.tables.versions import FileSet, Version, VersionedFolder
@@ -70,6 +72,12 @@ class Table:
         ]
         return local_frame(self.spark, rows, "version int, committed_at timestamp, operation string, details string")
 
+    def last_noted(self, figure: str) -> Any:
+        """A figure's value in the newest version whose audit recorded it, or None."""
+        numbers = range(self.current().number, -1, -1) if self.exists() else ()
+        details = (self.storage.version(number).details for number in numbers)
+        return next((noted[figure] for noted in details if figure in noted), None)
+
     def register(self) -> DataFrame:
         """Let the session's SQL query the newest version under the table's name, and return its rows."""
         rows = self.read()
@@ -126,7 +134,7 @@ class Table:
 
         def others(stored: FileSet, new: FileSet, written: DataFrame) -> FileSet:
             groups = written.select(*map(named, name_list(by))).distinct()
-            return self._rewritten(stored, stored, _fates(groups, matched="delete"))
+            return self._rewritten(stored, stored, _Fates(groups, matched="delete"))
 
         return self._add(rows, "replace groups", others)
 
@@ -152,9 +160,12 @@ class Table:
             rows = self._with_stored_values(rows, match, name_list(insert_only))
 
         def survivors(stored: FileSet, new: FileSet, written: DataFrame) -> FileSet:
-            searched = stored.sharing_partitions(new, match if missing == "keep" else scope)
-            fates = _fates(written.select(*map(named, match)), "delete", missing, scope)
-            return self._rewritten(stored, searched if scope or missing == "keep" else stored, fates)
+            fates = _Fates(written.select(*map(named, match)), "delete", missing, scope)
+            deciding = match if missing == "keep" else scope
+            searched = stored.sharing_partitions(new, deciding) if deciding else stored
+            if missing == "delete" and set(scope) <= set(stored.partition_by) and not fates.surrogate_keys:
+                return stored.without(searched)
+            return self._rewritten(stored, searched, fates)
 
         return self._add(rows, "upsert", survivors, match, audit)
 
@@ -169,7 +180,7 @@ class Table:
         All columns of ``keys`` are compared. Those named by ``within`` limit the deletion, as for upserts.
         """
         base = self.current()
-        fates = _fates(keys.distinct(), "keep", "flag" if soft else "delete", name_list(within))
+        fates = _Fates(keys.distinct(), "keep", "flag" if soft else "delete", name_list(within))
         operation = "soft delete" if soft else "delete"
         self._publish_if_changed(base, operation, self._rewritten(base.files, base.files, fates))
 
@@ -223,56 +234,77 @@ class Table:
 
     def _without(self, stored: FileSet, condition: Column) -> FileSet:
         touched = self.storage.folders_holding(stored, self.storage.scan(stored, located=True).where(condition))
-        return self._replaced(stored, touched, self.storage.scan(touched).where(~is_true(condition)))
+        if not touched.folders:
+            return stored
+        remaining = self.storage.scan(touched).where(~is_true(condition))
+        return stored.without(touched).plus(self.storage.write(remaining, stored.partition_by, rebalance=False))
 
-    def _rewritten(self, stored: FileSet, searched: FileSet, fates: Callable[[DataFrame], DataFrame]) -> FileSet:
+    def _rewritten(self, stored: FileSet, searched: FileSet, fates: _Fates) -> FileSet:
         """Carry out the fates of the rows in the searched folders."""
         if not searched.folders:
             return stored
-        fate = F.col(_FATE)
-        changing = fates(self.storage.scan(searched, located=True)).where(fate != "keep")
-        touched = self.storage.folders_holding(searched, changing)
-        remaining = fates(self.storage.scan(touched)).where(fate != "delete")
-        flags = {DELETED: F.lit(True), LOADED_AT: F.current_timestamp()}
-        flagged = {
-            name: F.when(fate == "flag", value).otherwise(F.col(name))
-            for name, value in flags.items()
-            if name in stored.schema.names
-        }
-        return self._replaced(stored, touched, remaining.withColumns(flagged).drop(_FATE))
-
-    def _replaced(self, stored: FileSet, touched: FileSet, remaining: DataFrame) -> FileSet:
+        touched = self.storage.folders_holding(searched, fates.changing(self.storage.scan(searched, located=True)))
         if not touched.folders:
             return stored
-        return stored.without(touched).plus(self.storage.write(remaining, stored.partition_by))
+        # Joined to broadcast keys, rows stay with their partition and needn't be gathered by it again.
+        in_place = bool(stored.partition_by) and fits_broadcast(fates.keys)
+        if in_place:
+            fates = replace(fates, keys=F.broadcast(fates.keys))
+        remaining = fates.carried_out(self.storage.scan(touched))
+        return stored.without(touched).plus(self.storage.write(remaining, stored.partition_by, rebalance=not in_place))
 
     def _publish_if_changed(self, base: Version, operation: str, files: FileSet) -> None:
         if files != base.files:
             self.storage.publish(base, operation, files)
 
 
-def _fates(
-    keys: DataFrame, matched: Missing, missing: Missing = "keep", within: Sequence[str] = ()
-) -> Callable[[DataFrame], DataFrame]:
-    """A step that marks stored rows to keep, flag or delete, by whether they are among distinct ``keys``."""
-    if missing not in ("keep", "flag", "delete"):
-        raise ValueError(f"Missing rows can be kept, flagged or deleted, not {missing!r}.")
+@dataclass(frozen=True, eq=False)
+class _Fates:
+    """What becomes of the stored rows that are among some distinct ``keys``, and of those that aren't."""
+
+    keys: DataFrame
+    matched: Missing
+    missing: Missing = "keep"
+    within: Sequence[str] = ()
+
+    def __post_init__(self) -> None:
+        if self.missing not in ("keep", "flag", "delete"):
+            raise ValueError(f"Missing rows can be kept, flagged or deleted, not {self.missing!r}.")
+
+    @property
+    def surrogate_keys(self) -> list[str]:
+        """The key columns by which the unknown member can be told."""
+        return [name for name, kind in self.keys.dtypes if is_key(name) and kind == "string"]
+
+    def changing(self, stored: DataFrame) -> DataFrame:
+        """The stored rows that are to be flagged or deleted."""
+        return self._marked(stored).where(F.col(_FATE) != "keep")
+
+    def carried_out(self, stored: DataFrame) -> DataFrame:
+        """What is left of the stored rows."""
+        fate = F.col(_FATE)
+        flags = {DELETED: F.lit(True), LOADED_AT: F.current_timestamp()} if self.missing == "flag" else {}
+        flagged = {
+            name: F.when(fate == "flag", value).otherwise(F.col(name))
+            for name, value in flags.items()
+            if name in stored.columns
+        }
+        return self._marked(stored).where(fate != "delete").withColumns(flagged).drop(_FATE)
 
-    def mark(stored: DataFrame) -> DataFrame:
-        if missing == "flag" and DELETED not in stored.columns:
+    def _marked(self, stored: DataFrame) -> DataFrame:
+        if self.missing == "flag" and DELETED not in stored.columns:
             raise SchemaError(f"Soft deletes need the column {DELETED}.")
-        rows = lookup(stored, keys.withColumn("_matched", F.lit(True)), keys.columns, match_nulls=True)
-        exposed = [~is_true(named(name) == UNKNOWN_KEY) for name, kind in keys.dtypes if is_key(name) and kind == "string"]
-        if missing == "flag":
-            exposed.append(~is_true(DELETED))
-        if missing != "keep" and within:
-            rows = flag_matches(rows, keys, within, "_in_scope", match_nulls=True)
-            exposed.append(F.col("_in_scope"))
-        unmatched = F.lit("keep") if missing == "keep" else F.when(all_of(exposed), missing).otherwise("keep")
-        fate = F.when(F.col("_matched"), matched).otherwise(unmatched)
-        return rows.withColumn(_FATE, fate).drop("_matched", "_in_scope")
-
-    return mark
+        rows = lookup(stored, self.keys.withColumn("_matched", F.lit(True)), self.keys.columns, match_nulls=True)
+        fate = F.when(F.col("_matched"), self.matched)
+        if self.missing != "keep":
+            exposed = [~is_true(named(name) == UNKNOWN_KEY) for name in self.surrogate_keys]
+            if self.missing == "flag":
+                exposed.append(~is_true(DELETED))
+            if self.within:
+                rows = flag_matches(rows, self.keys, self.within, "_in_scope", match_nulls=True)
+                exposed.append(F.col("_in_scope"))
+            fate = fate.when(all_of(exposed), self.missing)
+        return rows.withColumn(_FATE, fate.otherwise("keep")).drop("_matched", "_in_scope")
 
 
 def _require_compatible(incoming: T.StructType, stored: T.StructType, table: str) -> None:

@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tarnhouse.errors import ConcurrentWriteError
+from tarnhouse.folders import Folder
 from tarnhouse.functions.logic import label, named
 from tarnhouse.operators.columns import columns_of_type, map_columns
 from tarnhouse.operators.schemas import empty_frame
-from tarnhouse.tables.folders import Folder
 
 # Columns that tell where a stored row lies.
 FOLDER = "_folder"

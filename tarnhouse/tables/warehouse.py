@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import logging
 import re
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tarnhouse.folders import Folder
 from tarnhouse.operators.columns import Names
 from tarnhouse.operators.schemas import local_frame
 from tarnhouse.operators.stamps import stamp
-from tarnhouse.session import new_shared_path
-from tarnhouse.tables.folders import Folder
+from tarnhouse.session import shared_folder
 from tarnhouse.tables.table import Table
 from tarnhouse.tables.watermarks import Watermarks
 
@@ -24,7 +25,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.root = (root or new_shared_path(spark, "warehouse")).rstrip("/")
+        self.root = (root or f"{shared_folder(spark)}/warehouse-{uuid.uuid4().hex}").rstrip("/")
 
     def path(self, area: str, name: str) -> str:
         """Where a named item of an area, such as ``exports`` or ``streams``, lies."""

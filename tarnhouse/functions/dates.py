@@ -142,6 +142,11 @@ def saturday_on_or_after(day: ColumnOrName) -> Column:
     return F.next_day(F.date_sub(as_column(day).cast("date"), 1), "Sat")
 
 
+def business_day_on_or_after(day: ColumnOrName) -> Column:
+    """Move a Saturday or Sunday on to Monday."""
+    return F.when(F.weekday(day) < 5, as_column(day)).otherwise(F.next_day(day, "Mon"))
+
+
 def weekday_ordinal(day: ColumnOrName) -> Column:
     """Which of its month's Mondays, Tuesdays and so on a date is, from 1."""
     return F.ceil(F.dayofmonth(day) / 7)
@@ -170,3 +175,8 @@ def in_full_months_before(day: ColumnOrName, run_date: date, months: int) -> Col
     """Tell whether a date lies in the last completed months before the run date."""
     day = as_column(day).cast("date")
     return (day >= F.lit(shift_month(run_date, -months))) & (day < F.lit(shift_month(run_date, 0)))
+
+
+def past_retention(day: ColumnOrName, run_date: date, months: int) -> Column:
+    """Tell whether a date lies at least some months before the end of the run month."""
+    return as_column(day) <= F.add_months(F.last_day(F.lit(run_date)), -months)

@@ -9,7 +9,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarnhouse.functions.dates import compact_date, saturday_on_or_after
+from tarnhouse.functions.dates import compact_date, past_retention, saturday_on_or_after
 from tarnhouse.jobs import DEFAULT_RUN_DATE, job
 from tarnhouse.operators.cleaning import trim_text
 from tarnhouse.operators.dedup import latest_per_key
@@ -92,6 +92,6 @@ def bronze_snapshot_append(
         saturday = exported_at.date() + timedelta(days=(SATURDAY - exported_at.weekday()) % 7)
         figures = noting(delivery=exported_at, watermark=saturday)
         history.replace_where(orders.where(in_export), generation >= F.lit(saturday), figures)
-    history.delete_where(generation <= F.add_months(F.last_day(F.lit(run_date)), -retention_months))
+    history.delete_where(past_retention(generation, run_date, retention_months))
     values = ("order_kind", "item_code", "location_dc", "quantity", "ship_date")
     return history.read().select(generation, "plan_order_id", *values)

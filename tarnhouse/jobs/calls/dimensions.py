@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnhouse.functions.hashing import hash_key
+from tarnhouse.functions.logic import label
+from tarnhouse.functions.text import classify
 from tarnhouse.jobs import job
 from tarnhouse.jobs.calls.records import SOURCE_NAME, with_true_nulls
 from tarnhouse.operators.columns import drop_internal
@@ -18,6 +22,24 @@ from tarnhouse.sources.inputs import Inputs
 from tarnhouse.tables.warehouse import Warehouse
 
 NO_REGION = "N/A"
+# Words in the names of queues, and the country and continent that each points to; the first one found decides.
+PLACES = {
+    "BRAZIL": ("Brazil", "South America"),
+    "CANADA": ("Canada", "North America"),
+    "MEXICO": ("Mexico", "North America"),
+    "CHINA": ("China", "Asia"),
+    "KOREA": ("Korea", "Asia"),
+    "JAPAN": ("Japan", "Asia"),
+    "GERMANY": ("Germany", "Europe"),
+    "FRANCE": ("France", "Europe"),
+    "UK": ("UK", "Europe"),
+    "BELGIUM": ("Belgium", "Europe"),
+    "AUSTRALIA": ("Australia", "Australia"),
+    "NA": (NO_REGION, "North America"),
+    "APAC": (NO_REGION, "Asia"),
+    "EMEA": (NO_REGION, "Europe"),
+    "EUROPE": (NO_REGION, "Europe"),
+}
 
 
 def latest_names(records: DataFrame, entity: str) -> DataFrame:
@@ -51,3 +73,25 @@ def call_queue_dimension(spark: SparkSession, input_dir: str, output_dir: str |
 
     stored_queues, _ = side_by_side(spark, store, dimensions)
     return stored_queues
+
+
+def with_geography(named_queues: DataFrame, overrides: Mapping[str, str] | None = None) -> DataFrame:
+    """Add country and continent by the whole words of a queue's name, so that ``DUKE`` isn't taken for ``UK``."""
+    words = {f"(?<![A-Z]){word}(?![A-Z])": word for word in PLACES}
+    places = {
+        level: label("_word", {word: names[number] for word, names in PLACES.items()}, NO_REGION)
+        for number, level in enumerate(("country", "continent"))
+    }
+    return named_queues.withColumn("_word", classify("queue_name", words, overrides)).withColumns(places).drop("_word")
+
+
+@job
+def call_queue_geography(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, overrides: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Place each queue in a country and continent, for the maps of the call centre's dashboards.
+
+    ``overrides`` gives the place word, such as ``CANADA``, for upper-case names that hold none or mislead.
+    """
+    placed = with_geography(latest_names(Inputs(spark, input_dir)["call_records"], "queue"), overrides)
+    return Warehouse(spark, output_dir).publish("silver_call_queue_geography", placed)

@@ -56,7 +56,8 @@ def with_segment_meanings(lines: DataFrame, control: ControlSheet) -> DataFrame:
     return map_columns(settings, SEGMENT_LISTS, lambda chosen: label(chosen, {name: F.col(name) for name in SEGMENTS}))
 
 
-def _credible(amount: str) -> Column:
+def credible(amount: str) -> Column:
+    """An amount as the general ledger's reports count it: 0 if it is missing or absurdly large."""
     return F.when(F.col(amount) <= MAX_AMOUNT, F.col(amount)).otherwise(0)
 
 
@@ -67,8 +68,8 @@ def _entered_balance() -> Column:
 def transactions(ledger_lines: DataFrame, control: ControlSheet) -> DataFrame:
     """Conform posted journal lines, with signed amounts in the document's and the ledger's currency."""
     derived = {
-        "document_amount": _credible("entered_dr") - _credible("entered_cr"),
-        "local_amount": _credible("accounted_dr") - _credible("accounted_cr"),
+        "document_amount": credible("entered_dr") - credible("entered_cr"),
+        "local_amount": credible("accounted_dr") - credible("accounted_cr"),
         "side": F.when(_entered_balance() < 0, "CREDIT").otherwise("DEBIT"),
         "period_end": period_end(),
     }
@@ -86,7 +87,7 @@ def ledger_transactions(spark: SparkSession, input_dir: str, output_dir: str | N
 
 def period_balances(ledger_lines: DataFrame, control: ControlSheet) -> DataFrame:
     """Total the posted lines per chart, account and period, in the ledger's currency."""
-    debit, credit = F.sum(_credible("accounted_dr")), F.sum(_credible("accounted_cr"))
+    debit, credit = F.sum(credible("accounted_dr")), F.sum(credible("accounted_cr"))
     return (
         with_segment_meanings(posted(ledger_lines), control)
         .groupBy("chart_code", "gl_account", "period_name")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tarnhouse.functions.arrays import EntryTest
 from tarnhouse.functions.numbers import quotient, total
 from tarnhouse.jobs import job
+from tarnhouse.jobs.inventory.stock import AVAILABLE
 from tarnhouse.jobs.orders.terms import MONEY
 from tarnhouse.jobs.products.costs import cost_per_piece, is_costed, is_markup
 from tarnhouse.jobs.products.units import pieces_per_standard_unit, with_unit_size
@@ -23,7 +24,7 @@ def valued_stock(lots: DataFrame, products: DataFrame) -> DataFrame:
     """Total the lots of known items per snapshot and warehouse, at the standard cost of the snapshot's year."""
     stock = lots.groupBy("snapshot_date", "warehouse", "item_code").agg(
         total("quantity").alias("total_pieces"),
-        total("quantity", F.col("subinventory") == "AVAIL").alias("available_pieces"),
+        total("quantity", F.col("subinventory") == AVAILABLE).alias("available_pieces"),
     )
     pieces, year = F.col("total_pieces"), F.year("snapshot_date")
     return lookup(stock, products.select("item_code", "std_uom", "costs"), "item_code", "inner").select(

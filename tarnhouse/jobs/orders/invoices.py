@@ -1,4 +1,4 @@
-"""Invoiced order lines and how they were delivered."""
+"""Invoices, and how their lines were delivered."""
 
 from __future__ import annotations
 
@@ -7,14 +7,19 @@ from pyspark.sql import functions as F
 
 from tarnhouse.functions.arrays import sorted_list
 from tarnhouse.functions.dates import plausible
+from tarnhouse.functions.numbers import rounded_quotient, total
 from tarnhouse.jobs import job
-from tarnhouse.jobs.orders.terms import DROP_SHIP_CHANNEL
+from tarnhouse.jobs.finance.exchange_rates import rate_periods, with_rate
+from tarnhouse.jobs.orders.terms import DROP_SHIP_CHANNEL, MONEY, ORDER
 from tarnhouse.operators.columns import drop_internal
 from tarnhouse.operators.joins import with_values
 from tarnhouse.operators.stamps import MONTH, SOURCE, stamp
 from tarnhouse.sources.inputs import Inputs
 from tarnhouse.tables.warehouse import Warehouse
 
+# The ERP systems write one invoice per order, day and currency.
+INVOICE = (*ORDER, "invoice_date", "currency")
+
 
 def drop_ship_date(arrival: str) -> Column:
     """When a drop shipment must leave the supplier to arrive on a date; null for other channels."""
@@ -42,3 +47,27 @@ def invoice_line_deliveries(spark: SparkSession, input_dir: str, output_dir: str
     lines = stamp(invoice_lines(Inputs(spark, input_dir).order_lines), month_of="invoice_date")
     table = Warehouse(spark, output_dir).table("silver_invoice_lines", partition_by=[SOURCE, MONTH])
     return drop_internal(table.upsert(lines, "line_id"))
+
+
+def invoice_headers(lines: DataFrame, rates: DataFrame) -> DataFrame:
+    """Roll invoiced lines up to invoices, valued in USD at the best rate known for the invoice date."""
+    invoices = (
+        with_values(lines, "invoice_date")
+        .groupBy(*INVOICE)
+        .agg(
+            F.max("account_id").alias("account_id"),
+            F.count("*").alias("line_count"),
+            total("amount").cast(MONEY).alias("invoice_amount"),
+        )
+    )
+    amount_usd = rounded_quotient(F.col("invoice_amount"), F.col("rate"), scale=2).cast(MONEY)
+    return with_rate(invoices, rates, F.col("invoice_date")).withColumn("amount_usd", amount_usd)
+
+
+@job
+def invoice_header_rollup(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Derive invoice headers from invoiced lines, with the group's exchange rate rather than each ERP's own."""
+    inputs = Inputs(spark, input_dir)
+    headers = stamp(invoice_headers(inputs.order_lines, rate_periods(inputs.control)), month_of="invoice_date")
+    table = Warehouse(spark, output_dir).table("silver_invoice_headers", partition_by=MONTH)
+    return drop_internal(table.upsert(headers, INVOICE, missing="flag"))

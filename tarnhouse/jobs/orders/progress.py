@@ -9,13 +9,12 @@ from tarnhouse.functions.arrays import entry_count
 from tarnhouse.functions.dates import OPEN_END
 from tarnhouse.functions.logic import label
 from tarnhouse.jobs import job
-from tarnhouse.jobs.orders.terms import ORDER, active_holds, has_status, is_cancelled
+from tarnhouse.jobs.orders.terms import ORDER, active_holds, is_cancelled, is_open
 from tarnhouse.operators.joins import lookup, with_values
 from tarnhouse.operators.ordering import number_rows
 from tarnhouse.sources.inputs import Inputs
 from tarnhouse.tables.warehouse import Warehouse
 
-FINISHED_STATUSES = ("CLOSED", "SHIPPED", "CANCELLED")
 STATUS_PRIORITIES = {"AWAITING_SHIPPING": 1, "BOOKED": 2, "BLOCKED": 3}
 LOWEST_PRIORITY = 4
 
@@ -88,7 +87,7 @@ def order_cancellations(spark: SparkSession, input_dir: str, output_dir: str | N
 def ranked_backlog(lines: DataFrame) -> DataFrame:
     """Number all open lines by status priority, then by due date, then by value."""
     priority = label(F.upper("status"), STATUS_PRIORITIES, LOWEST_PRIORITY).alias("priority")
-    backlog = lines.where(~has_status(*FINISHED_STATUSES)).select("line_id", priority, "request_date", "amount")
+    backlog = lines.where(is_open()).select("line_id", priority, "request_date", "amount")
     order = ["priority", F.asc_nulls_last("request_date"), F.desc_nulls_last("amount"), "line_id"]
     return number_rows(backlog, "place", order).select("line_id", "place", "priority", "request_date", "amount")
 

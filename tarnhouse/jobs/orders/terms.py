@@ -11,6 +11,7 @@ from tarnhouse.functions.numbers import quotient
 # Source systems reuse each other's order ids.
 ORDER = ("source_system", "order_id")
 DROP_SHIP_CHANNEL = "DS"
+FINISHED_STATUSES = ("CLOSED", "SHIPPED", "CANCELLED")
 MONEY = "decimal(24,2)"
 
 
@@ -24,6 +25,11 @@ def is_cancelled() -> Column:
     return has_status("CANCELLED")
 
 
+def is_open() -> Column:
+    """Tell whether the line still has to be shipped; one without a status does."""
+    return ~has_status(*FINISHED_STATUSES)
+
+
 def is_booked() -> Column:
     """Tell whether the order has been accepted."""
     return F.col("booked_flag") == "Y"

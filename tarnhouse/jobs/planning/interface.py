@@ -116,8 +116,8 @@ def planning_interface_export(
     sent = archive.replace_where(records, sent_on == F.lit(run_date), unique=RECORD)
     previous = latest_batch(archive.read().where(sent_on < F.lit(run_date)), "sent_on")
     labels = {"record_set": F.lit("change"), "sent_on": F.lit(run_date)}
-    changes = warehouse.table("interface_planning_changes").overwrite(changes_between(previous, sent).withColumns(labels))
-    delivery = stack([sent, changes])
+    changes = changes_between(previous, sent).withColumns(labels)
+    delivery = stack([sent, warehouse.table("interface_planning_changes").overwrite(changes)])
     totals = delivery.groupBy("record_set", "record_type").agg(
         F.count("*").alias("records"), F.sum("quantity").alias("quantity")
     )

@@ -7,12 +7,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarnhouse.functions.dates import compact_date, months_apart, saturday_on_or_after, weekday_ordinal
+from tarnhouse.functions.dates import compact_date, months_apart, past_retention, saturday_on_or_after, weekday_ordinal
 from tarnhouse.functions.numbers import total
 from tarnhouse.jobs import DEFAULT_RUN_DATE, job
 from tarnhouse.jobs.planning.masters import is_location, transit_routes
 from tarnhouse.jobs.planning.supply import INBOUND_KINDS
-from tarnhouse.operators.joins import lookup, with_group_totals, with_values
+from tarnhouse.operators.joins import lookup, smallest_with_ties, with_group_totals, with_values
 from tarnhouse.sources.control import ControlSheet
 from tarnhouse.sources.inputs import Inputs
 from tarnhouse.tables.warehouse import Warehouse
@@ -43,6 +43,36 @@ def planned_order_horizon(spark: SparkSession, input_dir: str, output_dir: str |
     return table.replace_partitions(horizon)
 
 
+def monthly_plan(supply_plan: DataFrame) -> DataFrame:
+    """Total the planned orders per route, resource and month of shipping.
+
+    The plan lists a shipment once for every resource that it occupies, so only the first resource counts.
+    """
+    dates = {"generation_date": saturday_on_or_after("exported_at"), "ship_date": compact_date("ship_date")}
+    orders = with_values(supply_plan.where(F.col("order_kind") == "PLANNED").withColumns(dates), "ship_date")
+    route = ("item_code", "location_dc", "source_location")
+    return (
+        smallest_with_ties(orders, [*route, "ship_date"], "resource_id")
+        .groupBy("generation_date", *route, "resource_id", "uom", F.last_day("ship_date").alias("planned_month"))
+        .agg(total("quantity").alias("quantity"), F.count("*").alias("order_count"))
+    )
+
+
+@job
+def planned_order_summary(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
+    retention_months: int = 13,
+) -> DataFrame:
+    """Add the latest plan's monthly totals to those of earlier weeks, to show how plans drift; purge old weeks."""
+    table = Warehouse(spark, output_dir).table("silver_planned_order_summary", partition_by="generation_date")
+    stored = table.replace_partitions(monthly_plan(Inputs(spark, input_dir).supply_plan))
+    table.delete_where(past_retention("generation_date", run_date, retention_months))
+    return stored
+
+
 def purchase_orders(supply_plan: DataFrame) -> DataFrame:
     """Bundle purchase proposals by destination, vendor, planner and shipment.
 

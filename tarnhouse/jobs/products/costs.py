@@ -1,15 +1,22 @@
-"""Standard costs in USD per piece, for rows that carry their item's ``costs``."""
+"""Standard costs in USD per piece. The expressions are for rows that carry their item's ``costs``."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnhouse.functions.arrays import EntryTest, has_entry, sum_of
 from tarnhouse.functions.logic import is_true
+from tarnhouse.functions.numbers import total
+from tarnhouse.jobs import job
+from tarnhouse.operators.joins import with_values
+from tarnhouse.sources.inputs import Inputs
+from tarnhouse.tables.warehouse import Warehouse
 
 # The cost components that are added between the group's companies rather than spent on making an item.
 MARKUP_COMPONENTS = ("Overhead", "Markup")
+NAMED_COMPONENTS = ("Material", "Factory", *MARKUP_COMPONENTS)
+COST = "decimal(18,4)"
 
 
 def is_markup(cost: Column) -> Column:
@@ -24,4 +31,21 @@ def is_costed(year: Column) -> Column:
 
 def cost_per_piece(year: Column, components: EntryTest = lambda cost: F.lit(True)) -> Column:
     """Sum the item's cost components of a year; null if none of them has a cost."""
-    return sum_of("costs", "cost", lambda cost: (cost.cost_year == year) & components(cost), "decimal(18,4)")
+    return sum_of("costs", "cost", lambda cost: (cost.cost_year == year) & components(cost), COST)
+
+
+def yearly_costs(products: DataFrame) -> DataFrame:
+    """Give each item's cost components of a year side by side, and their totals without and with mark-up."""
+    entries = with_values(products.select("item_code", F.inline("costs")), "cost_year")
+    parts = {f"{name.lower()}_cost": F.col("component") == name for name in NAMED_COMPONENTS}
+    parts |= {"standard_cost": ~is_markup(F.struct("component")), "transfer_cost": F.lit(True)}
+    sums = (total("cost", belongs).cast(COST).alias(name) for name, belongs in parts.items())
+    return entries.groupBy("item_code", "cost_year").agg(*sums)
+
+
+@job
+def standard_cost_table(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish what a piece costs the group to make, and what one of its companies charges another for it."""
+    costs = yearly_costs(Inputs(spark, input_dir).products)
+    table = Warehouse(spark, output_dir).table("silver_standard_costs", partition_by="cost_year")
+    return table.upsert(costs, "item_code, cost_year")

@@ -9,15 +9,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnhouse.functions.arrays import least_of
-from tarnhouse.functions.logic import is_true
+from tarnhouse.functions.logic import first_rule, is_true
 from tarnhouse.jobs import DEFAULT_RUN_DATE, job
 from tarnhouse.operators.chains import resolve_chains
+from tarnhouse.operators.columns import drop_internal
 from tarnhouse.operators.joins import lookup, with_values
+from tarnhouse.operators.stamps import stamp
 from tarnhouse.sources.inputs import Inputs
+from tarnhouse.tables.warehouse import Warehouse
 
 HISTORICAL, CURRENT = "HIST", "CURR"
 # What planners enter instead of a successor's code.
 DISCONTINUED, NOT_APPLICABLE = "dis", "N/A"
+SUBSTITUTION = ("predecessor", "kind", "warehouse", "successor")
 
 
 def applies(entry: Column, kind: str, run_date: date) -> Column:
@@ -67,3 +71,31 @@ def final_successors(products: DataFrame, run_date: date) -> DataFrame:
 def final_successor_chains(spark: SparkSession, input_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Find the product that finally replaces each item, and flag items whose replacements run in a circle."""
     return final_successors(Inputs(spark, input_dir).products, run_date)
+
+
+def substitutions(products: DataFrame, run_date: date) -> DataFrame:
+    """Give each distinct replacement with its first day, both descriptions and the state of its successor."""
+    predecessors = products.select(F.col("item_code").alias("predecessor"), "description", F.inline("successors"))
+    entries = (
+        predecessors.where(F.col("successor") != NOT_APPLICABLE)
+        .groupBy(*SUBSTITUTION, "description")
+        .agg(F.min("valid_from").alias("valid_from"))
+    )
+    items = products.select(F.col("item_code").alias("successor"), F.struct("description").alias("item"))
+    states = [(F.col("successor") == DISCONTINUED, "discontinued"), (F.col("item").isNull(), "not in master")]
+    return lookup(entries, items, "successor").select(
+        *entries.columns,
+        is_true(F.col("valid_from") <= F.lit(run_date)).alias("in_force"),
+        first_rule(states, "replaced").alias("outcome"),
+        F.col("item.description").alias("successor_description"),
+    )
+
+
+@job
+def substitution_master(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """List all product replacements for planners to review, and flag those that they have withdrawn."""
+    rows = stamp(substitutions(Inputs(spark, input_dir).products, run_date))
+    table = Warehouse(spark, output_dir).table("silver_substitutions")
+    return drop_internal(table.upsert(rows, SUBSTITUTION, missing="flag"))

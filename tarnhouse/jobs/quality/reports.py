@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tarnhouse.functions.numbers import total
 from tarnhouse.jobs import job
-from tarnhouse.operators.columns import stack
-from tarnhouse.operators.compare import diff_rows
-from tarnhouse.operators.dedup import latest_batch
+from tarnhouse.operators.columns import columns_of_type, stack
+from tarnhouse.operators.compare import diff_cells, diff_rows
+from tarnhouse.operators.dedup import earliest_batch, latest_batch
 from tarnhouse.operators.joins import lookup
 from tarnhouse.operators.quality import profile_text
 from tarnhouse.operators.schemas import Schema, schema_drift
-from tarnhouse.sources.inputs import ACCOUNT, Inputs
+from tarnhouse.sources.inputs import ACCOUNT, Inputs, current_accounts
 from tarnhouse.tables.warehouse import Warehouse
 
 EXTRACT_KEY = ("source_system", "extract_no", "account_id")
@@ -84,11 +85,21 @@ def control_totals(spark: SparkSession, input_dir: str) -> DataFrame:
 def extract_diff(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show how the last extract of accounts differs from the first, in both directions and counting repeats."""
     extracts = Inputs(spark, input_dir)["account_extracts"]
-    first = extracts.where(F.col("extract_no") == extracts.agg(F.min("extract_no")).scalar())
-    last = latest_batch(extracts, "extract_no")
+    first, last = earliest_batch(extracts, "extract_no"), latest_batch(extracts, "extract_no")
     return diff_rows(first.select(*ACCOUNT, *COMPARED_VALUES), last.select(*ACCOUNT, *COMPARED_VALUES))
 
 
+@job
+def extract_cell_diff(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Name each text cell that changed between the first and the last extract, for the accounts in both."""
+    extracts = Inputs(spark, input_dir)["account_extracts"]
+    first, last = (
+        current_accounts(batch(extracts, "extract_no")).select("account_id", *columns_of_type(extracts, StringType))
+        for batch in (earliest_batch, latest_batch)
+    )
+    return diff_cells(first, last, ACCOUNT)
+
+
 @job
 def schema_drift_report(
     spark: SparkSession, input_dir: str, table: str = "pos_claims", declared: Schema = AGREED_CLAIM_SCHEMA

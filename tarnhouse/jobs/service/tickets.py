@@ -9,11 +9,12 @@ from tarnhouse.functions.arrays import has_entry
 from tarnhouse.functions.dates import localize, parse_local_time
 from tarnhouse.functions.logic import label
 from tarnhouse.functions.numbers import whole_number
-from tarnhouse.functions.text import path_level
+from tarnhouse.functions.text import path_level, trim_to_null
 from tarnhouse.jobs import job
 from tarnhouse.operators.cleaning import map_values
-from tarnhouse.operators.columns import drop_internal
-from tarnhouse.operators.joins import with_values
+from tarnhouse.operators.columns import drop_internal, in_standard_order
+from tarnhouse.operators.dedup import latest_per_key
+from tarnhouse.operators.joins import lookup, with_values
 from tarnhouse.operators.keys import EntityKeys
 from tarnhouse.operators.staging import stage
 from tarnhouse.operators.stamps import live_rows, stamp, with_unknown_member
@@ -24,6 +25,7 @@ from tarnhouse.tables.warehouse import Warehouse
 
 SOURCE_NAME = "HELPDESK"
 TICKET_KEYS = EntityKeys("ticket_key", "ticket_id")
+ENGINEER_KEYS = EntityKeys("engineer_key", "engineer_id")
 DESCRIPTION_FIELDS = "status int, priority int, type int, location string"
 MILESTONE_FIELDS = """
     date_creation string, solvedate string, engineers array<bigint>,
@@ -87,12 +89,16 @@ def ticket_dimension(spark: SparkSession, input_dir: str, output_dir: str | None
     return live_rows(stored, "ticket_key").select(*tickets.columns)
 
 
+def _user_number(log: Column) -> Column:
+    """Log entries name a user like ``Ann Lee (38)``."""
+    return whole_number(F.regexp_extract(log.new_value, r"\d+", 0))
+
+
 def _first_assignment() -> Column:
     """The earliest log entry that adds one of the ticket's engineers, as ``at`` and ``engineer``."""
 
     def as_assignment(log: Column) -> Column:
-        engineer = whole_number(F.regexp_extract(log.new_value, r"\d+", 0))
-        return F.struct(parse_local_time(log.date_mod).alias("at"), engineer.alias("engineer"))
+        return F.struct(parse_local_time(log.date_mod).alias("at"), _user_number(log).alias("engineer"))
 
     def is_real(assignment: Column) -> Column:
         return assignment.at.isNotNull() & F.array_contains("engineers", assignment.engineer)
@@ -128,3 +134,30 @@ def ticket_status_fact(spark: SparkSession, input_dir: str, output_dir: str | No
     warehouse.table("silver_ticket_engineers").overwrite(stamp(bridge, source=SOURCE_NAME))
     fact = stamp(tickets.drop("engineers"), source=SOURCE_NAME)
     return drop_internal(warehouse.table("silver_ticket_status").upsert(fact, "ticket_id"))
+
+
+def engineers(tickets: DataFrame) -> DataFrame:
+    """Give each engineer's number of tickets, and the name that the change logs last used for them."""
+    assigned = tickets.select(F.explode(F.array_distinct("engineers")).alias("engineer_id"))
+    log = F.col("log")
+    mentions = (
+        tickets.select(F.explode("logs").alias("log"))
+        .where(log.itemtype_link == "User")
+        .select(
+            _user_number(log).alias("engineer_id"),
+            trim_to_null(F.regexp_extract(log.new_value, r"^[^(\d]*", 0)).alias("engineer_name"),
+            parse_local_time(log.date_mod).alias("named_at"),
+        )
+    )
+    names = latest_per_key(with_values(mentions, "engineer_name"), "engineer_id", by="named_at, engineer_name")
+    workloads = assigned.groupBy("engineer_id").agg(F.count("*").alias("ticket_count"))
+    return lookup(workloads, names.drop("named_at"), "engineer_id").fillna({"engineer_name": "Unknown"})
+
+
+@job
+def ticket_engineer_dimension(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Build the engineer dimension, to which the ticket fact and the bridge from tickets point."""
+    tickets = current_tickets(Inputs(spark, input_dir).landing("ticket_json"), MILESTONE_FIELDS)
+    known = stamp(engineers(stage(tickets.select("engineers", "logs"))), source=SOURCE_NAME)
+    members = in_standard_order(with_unknown_member(ENGINEER_KEYS.attach(known)))
+    return drop_internal(Warehouse(spark, output_dir).table("silver_engineers").upsert(members, "engineer_key"))

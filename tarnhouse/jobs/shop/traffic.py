@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnhouse.functions.dates import utc_date
-from tarnhouse.functions.numbers import finite_or_null, rounded_quotient
+from tarnhouse.functions.logic import first_rule
+from tarnhouse.functions.numbers import cut_to_cents, finite_or_null, rounded_quotient, total
 from tarnhouse.jobs import job
 from tarnhouse.operators.joins import lookup, with_values
 from tarnhouse.operators.ordering import top_rows
@@ -64,6 +65,27 @@ def top_traffic_sources(spark: SparkSession, input_dir: str, count: int = 3) ->
     return best.select("place", *sources.columns)
 
 
+def purchases_per_place(events: DataFrame) -> DataFrame:
+    """Total the purchases per city and per state; revenue is cut to cents, so it is never overstated."""
+    purchases = events.where(is_purchase()).select(
+        "geo.state", "geo.city", "user_id", "ecommerce.total_item_quantity", revenue().alias("revenue")
+    )
+    return purchases.groupingSets([["state", "city"], ["state"]], "state", "city").agg(
+        F.when(F.grouping("city") == 1, "state").otherwise("city").alias("grain"),
+        F.count("*").alias("purchases"),
+        F.count_distinct("user_id").alias("buyers"),
+        total("total_item_quantity").alias("item_quantity"),
+        F.avg("total_item_quantity").alias("avg_quantity"),
+        cut_to_cents(total("revenue")).alias("revenue_usd"),
+    )
+
+
+@job
+def purchases_by_location(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Show in which states and cities the shop's buyers live, and how much they buy."""
+    return purchases_per_place(Inputs(spark, input_dir)["web_events"])
+
+
 def users_per_weekday(events: DataFrame) -> DataFrame:
     """Average the estimated daily active users over each weekday's days."""
     days = with_values(events, "event_timestamp").groupBy(utc_date(event_time()).alias("day"))
@@ -94,6 +116,23 @@ def abandoned_carts(spark: SparkSession, input_dir: str) -> DataFrame:
     return abandoned_items(Inputs(spark, input_dir)["web_events"])
 
 
+def conversions(events: DataFrame) -> DataFrame:
+    """Give each user's last visit, the number of different items ever in their cart, and what came of them."""
+    entries = with_values(events, "user_id").withColumn("item_id", F.explode_outer("cart_items.item_id"))
+    items = F.count_distinct("item_id")
+    return entries.groupBy("user_id").agg(
+        F.max(event_time()).alias("last_seen_at"),
+        items.alias("cart_items"),
+        first_rule([(F.bool_or(is_purchase()), "converted"), (items > 0, "abandoned")], "browsed").alias("outcome"),
+    )
+
+
+@job
+def user_conversions(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Tell for every user whether they bought, left a cart behind or only looked, to choose whom to remind."""
+    return conversions(Inputs(spark, input_dir)["web_events"])
+
+
 def bought_options(events: DataFrame) -> DataFrame:
     """List the distinct sizes and qualities that each user has bought; the catalogue bounds these lists."""
     purchases = with_values(events, "user_id").where(is_purchase())

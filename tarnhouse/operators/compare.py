@@ -51,3 +51,25 @@ def with_changes(
     packed = other.select(*map(named, name_list(keys)), F.struct(*map(named, names)).alias(other_as))
     changed = F.when(theirs.isNotNull(), F.array_compact(F.array(*map(name_if_changed, names))))
     return lookup(rows, packed, keys, match_nulls=True).withColumn("changed", changed)
+
+
+def diff_cells(left: DataFrame, right: DataFrame, keys: Names) -> DataFrame:
+    """List the cells that differ between the rows of equal key, with both values as text and their lengths.
+
+    The lengths expose what the eye misses, such as padding. Each side must have one row per key at most.
+    """
+    require_same_schema(left, right)
+    ids = name_list(keys)
+    compared = [name for name in left.columns if name not in ids]
+
+    def cell_if_changed(name: str) -> Column:
+        values = {"left": named(name).cast("string"), "right": F.col("_right")[name].cast("string")}
+        cell = F.struct(
+            F.lit(name).alias("column_name"),
+            *(value.alias(f"{side}_value") for side, value in values.items()),
+            *(F.length(value).alias(f"{side}_length") for side, value in values.items()),
+        )
+        return F.when(F.array_contains("changed", name), cell)
+
+    pairs = with_changes(left, right, ids, compared, other_as="_right")
+    return pairs.select(*map(named, ids), F.inline(F.array_compact(F.array(*map(cell_if_changed, compared)))))

@@ -54,6 +54,11 @@ def latest_batch(rows: DataFrame, batch: str) -> DataFrame:
     return rows.where(F.col(batch) == rows.agg(F.max(batch)).scalar())
 
 
+def earliest_batch(rows: DataFrame, batch: str) -> DataFrame:
+    """Keep the rows with the table's smallest ``batch`` value."""
+    return rows.where(F.col(batch) == rows.agg(F.min(batch)).scalar())
+
+
 def duplicate_keys(rows: DataFrame, keys: Names) -> DataFrame:
     """List the keys that occur more than once, with their number of ``copies``."""
     counted = rows.groupBy(*map(named, name_list(keys))).agg(F.count("*").alias("copies"))

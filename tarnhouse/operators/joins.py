@@ -69,6 +69,12 @@ def with_group_totals(rows: DataFrame, by: Names, *aggregates: Column) -> DataFr
     return lookup(rows, rows.groupBy(*name_list(by)).agg(*aggregates), by, match_nulls=True)
 
 
+def smallest_with_ties(rows: DataFrame, by: Names, value: str) -> DataFrame:
+    """Keep all rows with their group's smallest value, like ``rank() = 1`` with nulls last, at any group size."""
+    compared = with_group_totals(rows, by, F.min(value).alias("_smallest"))
+    return compared.where(F.col(value).eqNullSafe(F.col("_smallest"))).drop("_smallest")
+
+
 def lookup_valid_on(
     facts: DataFrame, periods: DataFrame, on: Names, day: str, prefer: Sequence[Column]
 ) -> DataFrame:

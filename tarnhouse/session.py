@@ -22,8 +22,14 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# On one machine, a task costs little to start, and listing a disk is quicker than starting a job to do it.
+LOCAL_SETTINGS = {
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+}
 MAX_SIDE_BY_SIDE = 8
 
 
@@ -38,13 +44,11 @@ def build_session(
     builder = SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS | settings)
     spark = (builder.master(master) if master else builder).getOrCreate()
     if on_one_machine(spark):
-        local_settings = {
-            "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-            # Listing a local disk is quicker than starting a job to do it.
-            "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
-        }
-        for name, value in local_settings.items():
-            spark.conf.set(name, settings.get(name, value))
+        context = spark.sparkContext
+        one_partition_per_core = {"spark.sql.shuffle.partitions": str(context.defaultParallelism)}
+        for name, value in (LOCAL_SETTINGS | one_partition_per_core).items():
+            if name not in settings and not context.getConf().contains(name):
+                spark.conf.set(name, value)
     return spark
 
 

@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 
 from tarnhouse.sources.landing import FILE_COLUMNS, POSITION, lines
 
+# Spark's XML parser stops at the end of the root element, so it misses a lost end tag and whatever follows.
+_XML_ASIDE = r"(?:\s++|﻿|<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^>]*+>)*+"
+_ONE_XML_ROOT = rf"(?s)^{_XML_ASIDE}<([^\s/>]++)(?>.*?</\1\s*>){_XML_ASIDE}\z"
+
 
 def json_objects(texts: Column, fields: str) -> Column:
     """Parse a list of JSON texts into structs of the given fields, whose names are case-sensitive.
@@ -52,6 +56,6 @@ def xml_elements(files: DataFrame, tag: str, fields: str) -> DataFrame:
     schema = f"`{tag}` array<struct<{fields}>>, _malformed string"
     document = F.from_xml("content", schema, {"columnNameOfCorruptRecord": "_malformed"})
     well_formed = F.filter(F.array(document), lambda parsed: parsed["_malformed"].isNull())
-    complete = files.where(F.col("content").rlike(r">\s*\z"))
+    complete = files.where(F.col("content").rlike(_ONE_XML_ROOT))
     elements = complete.select(*FILE_COLUMNS, F.posexplode(F.get(well_formed, 0)[tag]).alias(POSITION, "element"))
     return elements.select(*FILE_COLUMNS, POSITION, "element.*")

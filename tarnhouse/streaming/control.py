@@ -65,11 +65,9 @@ class Streams:
         writer = rows.writeStream.format("parquet").option("path", self.folder(name, "output"))
         return self.start(name, writer.partitionBy(*name_list(partition_by)))
 
-    def written(self, name: str, rows: DataFrame, as_stream: bool = False) -> DataFrame:
-        """Read what a stream of these rows has appended, as a table or as the input of another stream."""
-        spark = self.warehouse.spark
-        reader = spark.readStream if as_stream else spark.read
-        return reader.schema(rows.schema).parquet(self.folder(name, "output")).select(*rows.columns)
+    def written(self, name: str, rows: DataFrame) -> DataFrame:
+        """Read what a stream of these rows has appended."""
+        return self.warehouse.spark.read.schema(rows.schema).parquet(self.folder(name, "output")).select(*rows.columns)
 
     def wait(self) -> None:
         """Wait until every stream has caught up; a stream's failure is raised here."""

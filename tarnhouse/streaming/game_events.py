@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from tarnhouse.functions.dates import parse_instant, utc_date
 from tarnhouse.jobs import job
 from tarnhouse.operators.joins import lookup, with_values
+from tarnhouse.operators.schemas import export_schema
 from tarnhouse.sources.delimited import declared_rows
 from tarnhouse.sources.documents import json_lines
 from tarnhouse.sources.inputs import Inputs
 from tarnhouse.sources.landing import POSITION, last_arrival
 from tarnhouse.streaming.control import running_streams
-from tarnhouse.streaming.replay import DEFAULT_BATCHES, landing_stream
+from tarnhouse.streaming.replay import DEFAULT_BATCHES, folder_stream, landing_stream
 from tarnhouse.tables.warehouse import Warehouse
 
 BRONZE, SILVER = "game_events_bronze", "game_events_silver"
@@ -69,5 +70,6 @@ def stream_game_weekly_users(
         bronze = bronze_events(landing_stream(inputs, "game_json", streams.folder(BRONZE, "input"), batches))
         streams.append(BRONZE, bronze).awaitTermination()
         silver.create(enriched(bronze, 0).schema)
-        streams.start(SILVER, streams.written(BRONZE, bronze, as_stream=True).writeStream.foreachBatch(append_to_silver))
+        stored = folder_stream(spark, streams.folder(BRONZE, "output"), export_schema(bronze), batches)
+        streams.start(SILVER, stored.writeStream.foreachBatch(append_to_silver))
     return warehouse.publish("gold_weekly_game_users", weekly_users(silver.read()))

@@ -26,7 +26,8 @@ LANDING_SCHEMA = {
 _BATCH = "replay_batch"
 
 
-def _folder_stream(spark: SparkSession, folder: str, schema: Schema, batches: int) -> DataFrame:
+def folder_stream(spark: SparkSession, folder: str, schema: Schema, batches: int) -> DataFrame:
+    """Stream a Parquet folder, in batches of a size that takes its present files in the given number."""
     struct = to_struct(schema)
     files = spark.read.format("binaryFile").load(folder).count()
     reader = spark.readStream.schema(struct).option("maxFilesPerTrigger", max(1, math.ceil(files / batches)))
@@ -46,7 +47,7 @@ def _stream(source: str, rows: DataFrame, schema: Schema, staging: str, batches:
             files = copy.storage.write(conform(rows, schema), (), rows_per_file=math.ceil(rows.count() / batches))
             copy.storage.publish(None, "replay", files)
         (source,) = copy.storage.paths(copy.current().files)
-    return _folder_stream(spark, source, schema, batches)
+    return folder_stream(spark, source, schema, batches)
 
 
 def table_stream(inputs: Inputs, table: str, schema: Schema, staging: str, batches: int) -> DataFrame:

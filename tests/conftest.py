@@ -11,10 +11,17 @@ from tarnhouse.operators.schemas import local_frame
 from tarnhouse.session import build_session
 from tarnhouse.tables.warehouse import Warehouse
 
+SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+}
+
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
-    session = build_session("tarnhouse-tests", "local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
+def spark(tmp_path_factory) -> Iterator[SparkSession]:
+    shared = str(tmp_path_factory.mktemp("shared"))
+    session = build_session("tarnhouse-tests", "local[*]", SETTINGS | {"spark.checkpoint.dir": shared})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -58,3 +65,9 @@ def as_if_large(settings) -> None:
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
         }
     )
+
+
+@pytest.fixture
+def far_from_utc(settings) -> None:
+    """Put the session into a zone in which anything that depends on it goes wrong."""
+    settings({"spark.sql.session.timeZone": "Pacific/Auckland"})

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import calendar
 import csv
+import hashlib
 import io
 import json
 import re
@@ -288,6 +289,17 @@ class PlainFeeds:
                 created = zoned(created, timezone.utc) if by_mail else zoned(created)
                 yield key, engineer, created, zoned(at), zoned(local_time(ticket["solvedate"]))
 
+    def ticket_engineer_dimension(self):
+        tickets, mentions = self.tickets().values(), defaultdict(list)
+        for log in (log for ticket in tickets for log in ticket["logs"] or [] if log["itemtype_link"] == "User"):
+            name, numbers = re.split(r"[(\d]", log["new_value"])[0].strip(" "), re.findall(r"\d+", log["new_value"])
+            if name and numbers:
+                mentions[int(numbers[0])].append((local_time(log["date_mod"]) or datetime.min, name))
+        for engineer, count in Counter(one for ticket in tickets for one in set(ticket["engineers"] or [])).items():
+            _, name = max(mentions[engineer], default=(None, "Unknown"))
+            yield hashlib.sha256(f"{engineer}||HELPDESK".encode()).hexdigest(), engineer, count, name
+        yield "0", None, None, "Unknown"
+
     def catalog_xml_ingest(self):
         for file in self.files("catalog_xml"):
             try:

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from tarnhouse.operators.schemas import local_frame
@@ -108,3 +111,22 @@ def landed(feed: str, *contents: str) -> list[dict]:
         }
         for number, content in enumerate(contents)
     ]
+
+
+class Interruption(Exception):
+    """Stands in for a job being killed."""
+
+
+@contextmanager
+def interrupted(owner: object, method: str, at_call: int = 1) -> Iterator[None]:
+    """Make one call of a method fail, and expect the code inside to end with that failure."""
+    original, calls = getattr(owner, method), itertools.count(1)
+
+    def failing(*arguments, **options):
+        if next(calls) == at_call:
+            raise Interruption("interrupted")
+        return original(*arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="interrupted|Not built"):
+        patch.setattr(owner, method, failing)
+        yield

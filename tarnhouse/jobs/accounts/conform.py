@@ -167,7 +167,10 @@ def account_source_union(
     return table.read().select("account_key", *ACCOUNT, *values)
 
 
-def retire_account_source(warehouse: Warehouse, source: str) -> None:
-    """Take a decommissioned system out of the combined dimension."""
-    warehouse.table(ALL_ACCOUNTS).delete_where(F.col("source_system") == source)
+def retire_account_source(spark: SparkSession, warehouse_dir: str, source: str) -> DataFrame:
+    """Take a decommissioned system out of the combined account dimension, and give the table's history."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    table = warehouse.table(ALL_ACCOUNTS)
+    table.delete_where(F.col("source_system") == source)
     warehouse.watermarks.reset(ALL_ACCOUNTS, source)
+    return table.history()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from calendar import SATURDAY
 from collections.abc import Sequence
 from datetime import date, timedelta
@@ -20,6 +21,8 @@ from tarnhouse.sources.inputs import ACCOUNT, Inputs
 from tarnhouse.tables.table import noting
 from tarnhouse.tables.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 
 @job
 def bronze_order_merge(
@@ -93,5 +96,6 @@ def bronze_snapshot_append(
         figures = noting(delivery=exported_at, watermark=saturday)
         history.replace_where(orders.where(in_export), generation >= F.lit(saturday), figures)
     history.delete_where(past_retention(generation, run_date, retention_months))
+    logger.info("%s is loaded up to the week of %s.", history.name, history.last_noted("watermark"))
     values = ("order_kind", "item_code", "location_dc", "quantity", "ship_date")
     return history.read().select(generation, "plan_order_id", *values)

@@ -13,9 +13,11 @@ from tarnhouse.folders import Folder
 from tarnhouse.functions.arrays import entry_count
 from tarnhouse.functions.numbers import total
 from tarnhouse.jobs import job
+from tarnhouse.jobs.products.catalogue import PRODUCT_SCHEMA
 from tarnhouse.jobs.shop.traffic import is_mobile
 from tarnhouse.operators.columns import stack
 from tarnhouse.operators.joins import lookup
+from tarnhouse.operators.schemas import conform, to_struct
 from tarnhouse.operators.staging import stage
 from tarnhouse.plans.load import deliveries
 from tarnhouse.sources.inputs import Inputs
@@ -98,8 +100,8 @@ def compact_events(table: Table, retention: timedelta = DEFAULT_RETENTION) -> Da
 def table_schema_change(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Try a release's column and layout changes on a clone of the product table, leaving the original alone."""
     products, warehouse = Inputs(spark, input_dir).products, Warehouse(spark, output_dir)
-    original = warehouse.table("silver_products").create(products.schema)
-    original.overwrite(products)
+    original = warehouse.table("silver_products").create(to_struct(PRODUCT_SCHEMA))
+    original.overwrite(conform(products, PRODUCT_SCHEMA))
     clone = alter.clone_table(original, warehouse.table("silver_products_next_release"))
     alter.alter_table(clone, PRODUCT_RELEASE, partition_by="size_no")
     return clone.read()

@@ -18,9 +18,10 @@ from tarnhouse.operators.keys import EntityKeys
 from tarnhouse.operators.sampling import sample_by_key
 from tarnhouse.operators.schemas import conform
 from tarnhouse.operators.stamps import MONTH, live_rows, stamp, with_unknown_member
-from tarnhouse.plans.load import deliveries
+from tarnhouse.plans.load import DELIVERY, deliveries
 from tarnhouse.sources.control import ControlSheet
 from tarnhouse.sources.inputs import Inputs, current_lines, of_sources
+from tarnhouse.tables.table import noting
 from tarnhouse.tables.warehouse import Warehouse
 
 LINE_KEYS = EntityKeys(
@@ -103,11 +104,14 @@ def incremental_watermark_load(
     versions = extracts.select("line_id", "source_system", "extract_no", "status", "quantity", "updated_at")
     target = warehouse.table("silver_order_changes").create(versions.withColumn("last_run", F.lit(0)).schema)
     last_run = warehouse.watermarks.last_sequence(target.name)
+    if last_run is None:
+        # After a reset of all watermarks, earlier extracts must not be played over later ones.
+        last_run = target.last_noted(DELIVERY)
     pending = versions if last_run is None else versions.where(F.col("extract_no") >= last_run)
     for run, _ in deliveries(pending, "extract_no"):
         source = current_lines(versions.where(F.col("extract_no") <= run))
         changed = warehouse.watermarks.changed_since(target.name, source, "source_system", "updated_at", look_back_days)
-        loaded = target.upsert(changed.withColumn("last_run", F.lit(run)), "line_id")
+        loaded = target.upsert(changed.withColumn("last_run", F.lit(run)), "line_id", audit=noting(delivery=run))
         warehouse.watermarks.advance(target.name, loaded, F.col("source_system"), "updated_at", "last_run")
     return target.read()
 

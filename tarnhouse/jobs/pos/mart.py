@@ -73,11 +73,12 @@ def combined_sales(sales: DataFrame, products: DataFrame, control: ControlSheet)
     Lines whose quantity or amount can't be converted are counted, so that gaps in the totals show.
     """
     described = fill_nulls(sales, {"item_code": UNKNOWN_ITEM} | dict.fromkeys(DESCRIPTIONS, "unknown"))
-    items = products.select("item_code", "uom_rates", "std_uom", fixed_unit_size(control, CASE).alias("per_case"))
+    items = products.select("item_code", "uom_rates", "std_uom")
     pieces = F.col("quantity") * F.col("unit_size")
     cases = F.when(F.col("uom") == CASE, F.col("quantity")).otherwise(quotient(pieces, "per_case"))
     return (
         with_unit_size(lookup(described, items, "item_code"), control)
+        .withColumn("per_case", fixed_unit_size(control, CASE))
         .groupBy(*GRAIN)
         .agg(
             day_number("transaction_date").alias("date_id"),

@@ -16,6 +16,27 @@ from tarnhouse.sources.files import delimited
 from tarnhouse.sources.inputs import Inputs
 from tarnhouse.tables.warehouse import Warehouse
 
+PRODUCT_SCHEMA = {
+    "item_code": "string",
+    "description": "string",
+    "item_type": "string",
+    "style": "string",
+    "brand": "string",
+    "color": "string",
+    "size_code": "string",
+    "std_uom": "string",
+    "origin": "string",
+    "created_on": "string",
+    "approved_on": "string",
+    "customs_on": "string",
+    "uom_rates": "array<struct<uom:string,pieces:int>>",
+    "sites": "array<struct<warehouse:string,make_buy:string,status:string,lead_days:int,exception_source:string>>",
+    "costs": "array<struct<cost_year:int,component:string,cost:decimal(12,4)>>",
+    "components": "array<struct<component_code:string,quantity:int,uom:string,parent_quantity:int,parent_uom:string>>",
+    "successors": "array<struct<kind:string,warehouse:string,successor:string,valid_from:date>>",
+    "aliases": "array<struct<distributor:string,code:string,valid_from:date,valid_to:date>>",
+    "routings": "array<struct<resource_id:string,hours_per_unit:decimal(10,6)>>",
+}
 PUBLISHED_ATTRIBUTES = ("description", "item_type", "style", "brand", "color", "size_code", "std_uom", "origin")
 # The kinds of item for which demand and supply are planned.
 PLANNED_ITEM_TYPES = ("FINISHED GOODS", "ACCESSORIES")

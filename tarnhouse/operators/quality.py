@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tarnhouse.errors import DataQualityError
+from tarnhouse.errors import DataQualityError, DuplicateKeyError
 from tarnhouse.functions.logic import ColumnOrName, all_of, any_of, as_column, named
 from tarnhouse.functions.numbers import share, total
 from tarnhouse.operators.columns import Names, columns_of_type, name_list, stack
+from tarnhouse.operators.dedup import duplicate_keys
 from tarnhouse.operators.joins import flag_matches
 from tarnhouse.operators.schemas import single_row
 from tarnhouse.operators.stamps import DELETED, LOADED_AT
@@ -107,6 +108,14 @@ def require_passed(results: DataFrame) -> None:
         raise DataQualityError("Failed checks: " + "; ".join(str(row.asDict()) for row in failures))
 
 
+def require_unique(rows: DataFrame, keys: Names, subject: str) -> None:
+    """Fail the run if any key repeats, naming the one that does so most; null keys are equal."""
+    worst = F.max(F.struct("copies", *map(named, name_list(keys))))
+    repeated, example = duplicate_keys(rows, keys).agg(F.count("*"), worst).first()
+    if repeated:
+        raise DuplicateKeyError(f"{repeated} keys repeat in the rows for {subject}, such as {example.asDict()}.")
+
+
 def check_references(references: Mapping[str, tuple[DataFrame, DataFrame, Names]]) -> DataFrame:
     """Count null and dangling references for each named ``(facts, dimension, columns)``.
 

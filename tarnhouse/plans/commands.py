@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnhouse.errors import EmptyBatchError
+from tarnhouse.jobs.accounts.conform import retire_account_source
 from tarnhouse.operators.quality import require_passed, run_checks, stored_table_checks
 from tarnhouse.operators.schemas import conform, export_schema, local_frame
 from tarnhouse.plans.load import LoadSpec, load, standardise
@@ -109,6 +110,13 @@ def compact_tables(
     return local_frame(spark, outcomes, "table_name string, compacted_partitions int, expired array<string>")
 
 
+def reset_watermark(spark: SparkSession, warehouse_dir: str, table: str, source: str | None = None) -> DataFrame:
+    """Make a table's next load read all rows of one source or of all, and give the watermarks that are left."""
+    watermarks = Warehouse(spark, warehouse_dir).watermarks
+    watermarks.reset(table, source)
+    return watermarks.read(table)
+
+
 def list_tables(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """List a warehouse's tables with their layout and their last write, without reading any rows."""
     warehouse = Warehouse(spark, warehouse_dir)
@@ -143,6 +151,8 @@ WAREHOUSE_COMMANDS = (
     archive_table,
     check_table,
     compact_tables,
+    reset_watermark,
+    retire_account_source,
     list_tables,
     table_history,
     query,

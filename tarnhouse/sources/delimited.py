@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -99,14 +100,10 @@ def cell_under(*headings: str) -> Column:
 
 
 def cut_fields(rows: DataFrame, line: str, widths: Mapping[str, int]) -> DataFrame:
-    """Replace a column of text lines by their space-trimmed fields of the given widths in characters.
-
-    One pass marks all the cuts; a ``substring`` per field would count characters from the start each time.
-    """
-    layout = "(?s)^" + "".join(f"(.{{0,{width}}}+)" for width in widths.values())
-    marked = F.regexp_replace(line, layout, "".join(f"${number}\n" for number in range(1, len(widths) + 1)))
-    fields = {name: trim_to_null(F.get("_fields", place)) for place, name in enumerate(widths)}
-    return rows.withColumn("_fields", F.split(marked, "\n")).drop(line).withColumns(fields).drop("_fields")
+    """Replace a column of text lines by their space-trimmed fields of the given widths in characters."""
+    starts = dict(zip(widths, accumulate(widths.values(), initial=1), strict=False))
+    fields = {name: trim_to_null(F.substring(line, starts[name], width)) for name, width in widths.items()}
+    return rows.withColumns(fields).drop(line)
 
 
 def fixed_width_rows(files: DataFrame, widths: Mapping[str, int]) -> DataFrame:

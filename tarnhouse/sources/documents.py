@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tarnhouse.sources.landing import FILE_COLUMNS, POSITION, lines
 
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # Spark's XML parser stops at the end of the root element, so it misses a lost end tag and whatever follows.
 _XML_ASIDE = r"(?:\s++|﻿|<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^>]*+>)*+"
 _ONE_XML_ROOT = rf"(?s)^{_XML_ASIDE}<([^\s/>]++)(?>.*?</\1\s*>){_XML_ASIDE}\z"
@@ -18,14 +19,17 @@ _ONE_XML_ROOT = rf"(?s)^{_XML_ASIDE}<([^\s/>]++)(?>.*?</\1\s*>){_XML_ASIDE}\z"
 def json_objects(texts: Column, fields: str) -> Column:
     """Parse a list of JSON texts into structs of the given fields, whose names are case-sensitive.
 
-    Texts that aren't one valid object with distinct names are left out. A field that doesn't fit its type is
-    null on its own, and decimal numbers keep their exact digits.
+    Texts that aren't one valid object are left out. A field that doesn't fit its type is null on its own, and
+    decimal numbers keep their exact digits.
     """
+    schema = f"struct<value struct<{fields}>, complete boolean>"
 
     def parsed(text: Column) -> Column:
         # The parser stops after the first value. Only if it reaches the marker was nothing left over.
         marked = F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}'))
-        return F.try_variant_get(F.try_parse_json(marked), "$", f"struct<value struct<{fields}>, complete boolean>")
+        exact = F.try_variant_get(F.try_parse_json(marked), "$", schema)
+        # A variant can't hold a name twice, or a very large document.
+        return F.coalesce(exact, F.from_json(marked, schema, _STRICT_JSON))
 
     return F.filter(F.transform(texts, parsed), lambda result: result.complete & result.value.isNotNull()).value
 

@@ -90,6 +90,7 @@ def running_streams(warehouse: Warehouse) -> Iterator[Streams]:
     streams = Streams(warehouse)
     try:
         yield streams
+        logger.info("Active streams: %s", [report.name for report in active_streams(warehouse.spark)])
         streams.wait()
     finally:
         reports = streams.stop()

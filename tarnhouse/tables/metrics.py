@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tarnhouse.operators.columns import Names, is_internal, name_list, stack
 from tarnhouse.operators.compare import with_changes
-from tarnhouse.operators.joins import lookup
+from tarnhouse.operators.joins import fits_broadcast, lookup
 from tarnhouse.tables.table import Table
 
 FIGURES = ("raw_rows", "source_rows", "rows_inserted", "rows_updated", "rows_unchanged", "rows_after")
@@ -25,8 +25,11 @@ def measured_upsert(table: Table, rows: DataFrame, keys: Names, ignore: Names =
     uncompared = {*name_list(keys), *name_list(ignore)}
 
     def measure(written: DataFrame) -> dict[str, int]:
+        incoming, known = written.select(*name_list(keys)), stored
+        if fits_broadcast(incoming):
+            known = lookup(stored, F.broadcast(incoming), keys, "semi", match_nulls=True)
         # Each side gets the columns that only the other has, as the merged table will.
-        new, old = stack([written, stored.limit(0)]), stack([stored, written.limit(0)])
+        new, old = stack([written, stored.limit(0)]), stack([known, written.limit(0)])
         compared = [name for name in new.columns if name not in uncompared and not is_internal(name)]
         changes = F.array_size("changed")
         inserted = F.count_if(changes.isNull())

@@ -16,12 +16,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tarnhouse.errors import DataQualityError, DuplicateKeyError, SchemaError
+from tarnhouse.errors import DataQualityError, SchemaError
 from tarnhouse.functions.hashing import UNKNOWN_KEY
 from tarnhouse.functions.logic import all_of, is_true, named
 from tarnhouse.operators.columns import Names, is_key, name_list
-from tarnhouse.operators.dedup import duplicate_keys
 from tarnhouse.operators.joins import fits_broadcast, flag_matches, lookup
+from tarnhouse.operators.quality import require_unique
 from tarnhouse.operators.schemas import local_frame
 from tarnhouse.operators.stamps import DELETED, LOADED_AT
 from tarnhouse.tables.versions import FileSet, Version, VersionedFolder
@@ -219,8 +219,8 @@ class Table:
     ) -> tuple[DataFrame, Mapping[str, Any] | None]:
         written = self.storage.scan(new)
         try:
-            if unique and (repeated := duplicate_keys(written, unique).first()):
-                raise DuplicateKeyError(f"Keys repeat in the rows for {self.name}, such as {repeated.asDict()}.")
+            if unique:
+                require_unique(written, unique, self.name)
             return written, audit(written) if audit else None
         except DataQualityError:
             self.storage.discard(new)

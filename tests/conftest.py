@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import shutil
 from collections.abc import Callable, Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tarnhouse.operators.schemas import local_frame
 from tarnhouse.session import build_session
 from tarnhouse.tables.warehouse import Warehouse
+from tests.odd_files import all_odd_files
+from tests.rough_tables import write_empty_tables, write_rough_tables
+from tests.support import data_folder, write_raw
 
 SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
@@ -27,6 +32,31 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def rough_tables(tmp_path_factory) -> Path:
+    """Raw tables with damaged values and hot keys."""
+    folder = tmp_path_factory.mktemp("rough")
+    write_rough_tables(data_folder("sf0.01"), folder)
+    return folder
+
+
+@pytest.fixture(scope="session")
+def empty_tables(tmp_path_factory) -> Path:
+    """Raw tables without rows."""
+    folder = tmp_path_factory.mktemp("empty")
+    write_empty_tables(folder)
+    return folder
+
+
+@pytest.fixture(scope="session")
+def odd_feeds(tmp_path_factory) -> Path:
+    """A few odd files of every feed."""
+    folder = tmp_path_factory.mktemp("odd")
+    write_raw(folder, "landing_files", all_odd_files())
+    shutil.copy(data_folder("sf0.001") / "control_rows.parquet", folder)
+    return folder
+
+
 @pytest.fixture
 def frame(spark) -> Callable[..., DataFrame]:
     """Build a frame from a schema and rows."""

@@ -15,6 +15,8 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from tests.support import write_raw
+
 GUARANTEED = {
     "order_extracts": {"extract_no", "line_id", "order_id", "source_system", "updated_at"},
     "account_extracts": {"extract_no", "row_id", "source_system"},
@@ -78,7 +80,7 @@ def write_rough_tables(original: Path, folder: Path, seed: int = 0) -> None:
         pq.write_table(pa.Table.from_pylist(rows, table.schema), folder / f"{name}.parquet")
 
 
-def write_empty_tables(original: Path, folder: Path) -> None:
+def write_empty_tables(folder: Path) -> None:
     """Write every raw table without rows."""
     for name in GUARANTEED:
-        pq.write_table(pq.read_schema(original / f"{name}.parquet").empty_table(), folder / f"{name}.parquet")
+        write_raw(folder, name, [])

@@ -63,6 +63,11 @@ def test_only_whole_json_objects_count_and_misfit_fields_are_null(files):
     assert_rows(rows, [(0, 1, Decimal("12345678901234.56")), (1, None, Decimal(2)), (2, None, None)])
 
 
+def test_json_may_repeat_a_name_but_not_bend_the_syntax(files):
+    mixed = files('{"id": 1, "id": 2}', "{'id': 3}", '{"id": 4, "n": NaN}', '{"id": 5,}')
+    assert_rows(documents.json_documents(mixed, "id int").select("id"), [(2,)])
+
+
 def test_unreadable_documents_are_listed(files):
     mixed = files('{\n "id": 1\n}', '{\n "id": 2', "")
     assert_rows(documents.json_documents(mixed, "id int").select("id"), [(1,)])

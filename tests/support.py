@@ -88,7 +88,7 @@ def evaluate(spark: SparkSession, expression: Column, values: Sequence, schema:
 def final_plan(rows: DataFrame) -> str:
     """Run a frame and give the physical plan that adaptive execution ended with."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    return rows._jdf.queryExecution().executedPlan().toString().partition("\n+- == Initial Plan ==")[0]
 
 
 def write_raw(folder: Path, table: str, rows: Sequence[Mapping], **shared: object) -> str:

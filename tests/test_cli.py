@@ -1,4 +1,5 @@
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -10,9 +11,9 @@ from tests.support import assert_rows, data_folder
 pytestmark = pytest.mark.usefixtures("spark")
 
 
-def test_help_lists_every_job():
-    text = build_parser().format_help()
-    assert [name for name in all_jobs() if name not in text] == []
+def test_help_and_documentation_list_every_job():
+    for text in (build_parser().format_help(), (Path(__file__).parents[1] / "docs/jobs.md").read_text()):
+        assert [name for name in all_jobs() if name not in text] == []
 
 
 def test_options_take_the_types_of_the_jobs_parameters():

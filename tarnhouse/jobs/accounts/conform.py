@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tarnhouse.functions.dates import parse_date, plausible
 from tarnhouse.functions.logic import is_true
 from tarnhouse.functions.numbers import integer_digits
+from tarnhouse.functions.text import tidy
 from tarnhouse.jobs import job
 from tarnhouse.operators.cleaning import clean_values, standardise_codes
 from tarnhouse.operators.columns import in_standard_order
@@ -57,12 +58,17 @@ def is_internal_customer() -> Column:
     return is_true(F.trim("customer_type") == "I")
 
 
+def customer_group() -> Column:
+    """The group under which an account's demand is forecast and its rebates are agreed."""
+    return F.coalesce(tidy("forecast_group"), F.lit("Other")).alias("forecast_group")
+
+
 def conformed_accounts(accounts: DataFrame, date_patterns: Sequence[str] = DATE_PATTERNS) -> DataFrame:
     """Clean raw accounts, key them and cast them to the dimension's schema."""
     derived = {
         "account_number": integer_digits("account_number"),
         "customer_type": F.when(is_internal_customer(), "Internal").otherwise("External"),
-        "forecast_group": F.coalesce("forecast_group", F.lit("Other")),
+        "forecast_group": customer_group(),
         "ecommerce": is_true(F.col("ecommerce_flag") == "YES"),
         "created_on": plausible(parse_date("created_on", *date_patterns)),
     }
@@ -160,7 +166,7 @@ def account_source_union(
     inputs, warehouse = Inputs(spark, input_dir), Warehouse(spark, output_dir)
     extracts = identified_accounts(inputs, *sources)
     accounts = in_standard_order(accounts_of_all_sources(extracts, inputs.control))
-    table = warehouse.table(ALL_ACCOUNTS, partition_by="source_system")
+    table = warehouse.table(ALL_ACCOUNTS, partition_by="source_system", gather=False)
     table.replace_partitions(with_unknown_member(accounts, "unknown"))
     warehouse.watermarks.advance(table.name, extracts, F.col("source_system"), "modified_at", "extract_no")
     values = ("account_name", "country", "created_on", F.col(DELETED).alias("deleted"))

@@ -46,7 +46,7 @@ def late_account_key_repair(
     first_accounts = account_keys(extracts.where(F.col("extract_no") == FULL_LOAD_EXTRACT))
     lines = lookup_key(inputs.order_lines.select("line_id", *ACCOUNT), first_accounts, ACCOUNT, "account_key")
     outcome = F.when(F.col("account_key") == UNKNOWN_KEY, "unknown").otherwise("keyed")
-    table = Warehouse(spark, output_dir).table("silver_order_line_accounts", partition_by="outcome")
+    table = Warehouse(spark, output_dir).table("silver_order_line_accounts", partition_by="outcome", gather=False)
     table.overwrite(lines.withColumn("outcome", outcome))
     repair_keys(table, "line_id", account_keys(extracts), ACCOUNT, "account_key", outcome="repaired")
     if full_rekey:

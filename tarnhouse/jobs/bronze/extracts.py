@@ -90,7 +90,8 @@ def bronze_snapshot_append(
     orders = exports.distinct().withColumns(
         {"generation_date": saturday_on_or_after("exported_at"), "ship_date": compact_date("ship_date")}
     )
-    history = Warehouse(spark, output_dir).table("bronze_supply_history", "generation_date").create(orders.schema)
+    history = Warehouse(spark, output_dir).table("bronze_supply_history", partition_by="generation_date", gather=False)
+    history.create(orders.schema)
     for exported_at, in_export in deliveries(exports, "exported_at", new_to=history):
         saturday = exported_at.date() + timedelta(days=(SATURDAY - exported_at.weekday()) % 7)
         figures = noting(delivery=exported_at, watermark=saturday)

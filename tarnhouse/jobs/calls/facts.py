@@ -15,6 +15,7 @@ from tarnhouse.jobs.calls.records import ACTIVITY, SESSION, SOURCE_NAME, call_da
 from tarnhouse.operators.columns import drop_internal, is_internal, stack
 from tarnhouse.operators.joins import lookup, with_values
 from tarnhouse.operators.keys import EntityKeys
+from tarnhouse.operators.partitioning import gather_by_month
 from tarnhouse.operators.staging import stage
 from tarnhouse.operators.stamps import MONTH, stamp
 from tarnhouse.session import side_by_side
@@ -39,7 +40,7 @@ REASON_CODES = {"IDLE": "idle_code", "WRAPUP": "wrapup_code"}
 
 
 def _keyed(records: DataFrame, keys: EntityKeys) -> DataFrame:
-    stamped = stamp(records, month_of=call_date(), source=SOURCE_NAME)
+    stamped = stamp(gather_by_month(records, call_date()), month_of=call_date(), source=SOURCE_NAME)
     return keys.attach(stamped).withColumn("date_id", day_number(call_date()))
 
 
@@ -71,7 +72,7 @@ def session_facts(records: DataFrame) -> DataFrame:
 def call_session_fact(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the customer session fact, from which handling times per queue and agent are reported."""
     sessions = session_facts(Inputs(spark, input_dir)["call_records"])
-    table = Warehouse(spark, output_dir).table("silver_call_sessions", partition_by=MONTH)
+    table = Warehouse(spark, output_dir).table("silver_call_sessions", partition_by=MONTH, gather=False)
     return drop_internal(table.upsert(sessions, "session_key"))
 
 
@@ -95,7 +96,7 @@ def activity_facts(records: DataFrame) -> DataFrame:
 def agent_activity_fact(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the agent activity fact, which accounts for the agents' time during and between calls."""
     activities = activity_facts(Inputs(spark, input_dir)["call_records"])
-    table = Warehouse(spark, output_dir).table("silver_agent_activities", partition_by=MONTH)
+    table = Warehouse(spark, output_dir).table("silver_agent_activities", partition_by=MONTH, gather=False)
     return drop_internal(table.upsert(activities, "sid"))
 
 

@@ -6,16 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnhouse.functions.dates import fiscal_month
-from tarnhouse.functions.hashing import UNKNOWN_KEY
 from tarnhouse.functions.logic import is_true
 from tarnhouse.functions.numbers import rounded_quotient
 from tarnhouse.jobs import job
-from tarnhouse.jobs.accounts.conform import conformed_accounts
+from tarnhouse.jobs.accounts.conform import customer_group, is_internal_customer
 from tarnhouse.jobs.finance.ledger import period_end, posted
 from tarnhouse.jobs.orders.terms import MONEY, is_cancelled, order_type_mentions
 from tarnhouse.operators.columns import drop_internal
 from tarnhouse.operators.joins import lookup, with_values
 from tarnhouse.operators.keys import EntityKeys
+from tarnhouse.operators.partitioning import gather_by_month
 from tarnhouse.operators.stamps import MONTH, stamp
 from tarnhouse.sources.inputs import ACCOUNT, Inputs
 from tarnhouse.tables.warehouse import Warehouse
@@ -40,7 +40,14 @@ INELIGIBLE_TYPES = ("SAMPLE", "REPLACEMENT", "INTERCOMPANY", "SERVICE")
 ACCRUAL_KEYS = EntityKeys(
     "accrual_key",
     "line_id, fund_id",
-    {"line_key": "line_id", "order_key": "order_id", "invoice_key": "order_id, invoice_date", "item_key": "item_code"},
+    {
+        "line_key": "line_id",
+        "order_key": "order_id",
+        "invoice_key": "order_id, invoice_date",
+        "item_key": "item_code",
+        "ship_to_key": "account_id",
+        "bill_to_key": "bill_to_id",
+    },
     source="source_system",
 )
 
@@ -50,12 +57,8 @@ def earned_accruals(lines: DataFrame, accounts: DataFrame, funds: DataFrame) ->
 
     Goods go to the account's own site, and invoices to its parent's if it has one.
     """
-    bill_to = F.when(F.col("parent_key") == UNKNOWN_KEY, F.col("account_key")).otherwise(F.col("parent_key"))
-    customers = (
-        conformed_accounts(accounts)
-        .where(F.col("customer_type") == "External")
-        .select(*ACCOUNT, "forecast_group", F.col("account_key").alias("ship_to_key"), bill_to.alias("bill_to_key"))
-    )
+    bill_to = F.coalesce("parent_id", "account_id").alias("bill_to_id")
+    customers = accounts.where(~is_internal_customer()).select(*ACCOUNT, customer_group(), bill_to)
     eligible = ~is_cancelled() & ~is_true(order_type_mentions(*INELIGIBLE_TYPES)) & (F.col("amount") != 0)
     invoiced = lookup(with_values(lines, "invoice_date").where(eligible), customers, ACCOUNT, "inner")
     in_force = F.col("invoice_date").between(F.col("valid_from"), F.coalesce("valid_to", "invoice_date"))
@@ -82,8 +85,6 @@ def conformed_accruals(accruals: DataFrame, closed_until: Column) -> DataFrame:
     return ACCRUAL_KEYS.attach(settled).select(
         ACCRUAL_KEYS.key,
         *ACCRUAL_KEYS.foreign,
-        "ship_to_key",
-        "bill_to_key",
         *ACCOUNT,
         "order_id",
         "line_id",
@@ -111,6 +112,7 @@ def trade_promotion_accruals(
     """
     inputs, warehouse = Inputs(spark, input_dir), Warehouse(spark, output_dir)
     earned = earned_accruals(inputs.order_lines, inputs.accounts, inputs["promotion_funds"] if funds is None else funds)
-    accruals = conformed_accruals(earned, receivables_closed_until(inputs["ledger_lines"]))
-    table = warehouse.table("silver_promotion_accruals", partition_by=MONTH)
+    closed_until = receivables_closed_until(inputs["ledger_lines"])
+    accruals = conformed_accruals(gather_by_month(earned, "invoice_date"), closed_until)
+    table = warehouse.table("silver_promotion_accruals", partition_by=MONTH, gather=False)
     return drop_internal(table.upsert(stamp(accruals, month_of="invoice_date"), "accrual_key", missing="flag"))

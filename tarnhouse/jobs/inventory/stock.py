@@ -54,7 +54,7 @@ def lot_stock_report(
 ) -> DataFrame:
     """List the lots on hand with their value, marking those too close to expiry; earlier snapshots are kept."""
     inputs = Inputs(spark, input_dir)
-    table = Warehouse(spark, output_dir).table("gold_lot_stock", partition_by="snapshot_date")
+    table = Warehouse(spark, output_dir).table("gold_lot_stock", partition_by="snapshot_date", gather=False)
     return table.replace_partitions(lots_on_hand(inputs.lots, inputs.products, inputs.control, run_date))
 
 

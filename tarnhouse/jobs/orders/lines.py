@@ -15,6 +15,7 @@ from tarnhouse.jobs.products.units import with_unit_size
 from tarnhouse.operators.columns import drop_internal
 from tarnhouse.operators.joins import lookup
 from tarnhouse.operators.keys import EntityKeys
+from tarnhouse.operators.partitioning import gather_by_month
 from tarnhouse.operators.sampling import sample_by_key
 from tarnhouse.operators.schemas import conform
 from tarnhouse.operators.stamps import MONTH, live_rows, stamp, with_unknown_member
@@ -56,7 +57,8 @@ def conformed_lines(lines: DataFrame, products: DataFrame, control: ControlSheet
         "pieces": F.col("quantity") * F.col("unit_size"),
         "amount_usd": amount_usd(),
     }
-    return conform(LINE_KEYS.attach(sized.withColumns(measures)), LINE_SCHEMA)
+    measured = gather_by_month(sized.withColumns(measures), "ordered_at", "source_system")
+    return conform(LINE_KEYS.attach(measured), LINE_SCHEMA)
 
 
 @job
@@ -66,7 +68,7 @@ def order_line_conform(
     """Conform the order lines of all ERP systems, or of the named ``sources``, into one fact table."""
     inputs, warehouse = Inputs(spark, input_dir), Warehouse(spark, output_dir)
     lines = conformed_lines(of_sources(inputs.order_lines, sources), inputs.products, inputs.control)
-    table = warehouse.table("silver_order_lines", partition_by=["source_system", MONTH])
+    table = warehouse.table("silver_order_lines", partition_by=["source_system", MONTH], gather=False)
     loaded = table.upsert(with_unknown_member(stamp(lines, "ordered_at")), "line_key", within="source_system")
     warehouse.watermarks.advance(table.name, live_rows(loaded, "line_key"), F.col("source_system"), "updated_at")
     return live_rows(table.read(), "line_key").select(*LINE_SCHEMA).drop("source_system", "ordered_at", "updated_at")
@@ -87,7 +89,7 @@ def order_headers(lines: DataFrame) -> DataFrame:
 def order_header_rollup(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Derive the order headers that the ERP systems don't deliver from their order lines."""
     headers = stamp(order_headers(Inputs(spark, input_dir).order_lines))
-    table = Warehouse(spark, output_dir).table("silver_order_headers", partition_by="source_system")
+    table = Warehouse(spark, output_dir).table("silver_order_headers", partition_by="source_system", gather=False)
     return drop_internal(table.upsert(headers, ORDER))
 
 

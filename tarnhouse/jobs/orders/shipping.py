@@ -15,6 +15,7 @@ from tarnhouse.jobs.orders.terms import DROP_SHIP_CHANNEL, ORDER, active_holds,
 from tarnhouse.operators.columns import drop_internal
 from tarnhouse.operators.joins import lookup, with_group_totals, with_values
 from tarnhouse.operators.keys import EntityKeys
+from tarnhouse.operators.partitioning import gather_by_month
 from tarnhouse.operators.stamps import MONTH, stamp
 from tarnhouse.sources.inputs import Inputs
 from tarnhouse.tables.warehouse import Warehouse
@@ -37,14 +38,14 @@ def shipping_lines(lines: DataFrame) -> DataFrame:
         F.max("delivery_date").alias("shipped_on"), F.count_distinct("lot_number").alias("lot_count")
     )
     delays = {f"days_after_{name}": _days_late(column) for name, column in DUE_DATES.items()}
-    return SHIPPING_KEYS.attach(deliveries.withColumns(delays).drop(*DUE_DATES.values()))
+    return SHIPPING_KEYS.attach(gather_by_month(deliveries.withColumns(delays).drop(*DUE_DATES.values()), "shipped_on"))
 
 
 @job
 def shipping_line_fact(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each delivery of each order line, and flag those that the ERP has taken back."""
     lines = stamp(shipping_lines(Inputs(spark, input_dir).order_lines), month_of="shipped_on")
-    table = Warehouse(spark, output_dir).table("silver_shipping_lines", partition_by=MONTH)
+    table = Warehouse(spark, output_dir).table("silver_shipping_lines", partition_by=MONTH, gather=False)
     return drop_internal(table.upsert(lines, "shipping_key", missing="flag"))
 
 

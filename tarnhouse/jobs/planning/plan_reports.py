@@ -39,7 +39,7 @@ def planned_quantities(supply_plan: DataFrame) -> DataFrame:
 def planned_order_horizon(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Show planned order quantities for the next twelve months; exports of a month's later weeks add nothing."""
     horizon = planned_quantities(Inputs(spark, input_dir).supply_plan)
-    table = Warehouse(spark, output_dir).table("gold_planned_order_horizon", partition_by="generation_date")
+    table = Warehouse(spark, output_dir).table("gold_planned_order_horizon", "generation_date", gather=False)
     return table.replace_partitions(horizon)
 
 
@@ -67,7 +67,7 @@ def planned_order_summary(
     retention_months: int = 13,
 ) -> DataFrame:
     """Add the latest plan's monthly totals to those of earlier weeks, to show how plans drift; purge old weeks."""
-    table = Warehouse(spark, output_dir).table("silver_planned_order_summary", partition_by="generation_date")
+    table = Warehouse(spark, output_dir).table("silver_planned_order_summary", "generation_date", gather=False)
     stored = table.replace_partitions(monthly_plan(Inputs(spark, input_dir).supply_plan))
     table.delete_where(past_retention("generation_date", run_date, retention_months))
     return stored

@@ -19,7 +19,7 @@ from tarnhouse.operators.columns import drop_internal, map_columns
 from tarnhouse.operators.joins import lookup_valid_on
 from tarnhouse.operators.schemas import conform
 from tarnhouse.operators.stamps import stamp
-from tarnhouse.sources.inputs import Inputs, of_sources
+from tarnhouse.sources.inputs import Inputs, distinct_claims, of_sources
 from tarnhouse.tables.warehouse import Warehouse
 
 CLAIM_SCHEMA = {
@@ -48,7 +48,7 @@ def item_aliases(products: DataFrame) -> DataFrame:
 
 
 def typed_claims(claims: DataFrame, products: DataFrame) -> DataFrame:
-    """Read dates and amounts, and find the item that each distributor's code meant on the invoice date."""
+    """Give each raw claim once, with date and amount read and the item that its code meant on that date."""
     parsed = {
         "invoice_date": parse_date("invoiced_on", *DATE_PATTERNS),
         "amount": accounting_amount("amount"),
@@ -56,7 +56,7 @@ def typed_claims(claims: DataFrame, products: DataFrame) -> DataFrame:
     }
     newest_alias = [F.desc("valid_from"), F.asc("item_code")]
     found = lookup_valid_on(claims.withColumns(parsed), item_aliases(products), ALIAS, "invoice_date", newest_alias)
-    return fill_nulls(found, {"item_code": UNKNOWN_ITEM})
+    return fill_nulls(distinct_claims(found), {"item_code": UNKNOWN_ITEM})
 
 
 @job
@@ -65,8 +65,8 @@ def pos_claim_conform(
 ) -> DataFrame:
     """Conform the claims of all distributors, or of those named, to one schema and the company's item codes."""
     inputs = Inputs(spark, input_dir)
-    claims = typed_claims(of_sources(inputs.claims, distributors, "distributor"), inputs.products)
-    table = Warehouse(spark, output_dir).table("silver_pos_claims", partition_by="distributor")
+    claims = typed_claims(of_sources(inputs["pos_claims"], distributors, "distributor"), inputs.products)
+    table = Warehouse(spark, output_dir).table("silver_pos_claims", partition_by="distributor", gather=False)
     table.upsert(stamp(conform(claims, CLAIM_SCHEMA)), "claim_id", within="distributor")
     return drop_internal(table.read())
 

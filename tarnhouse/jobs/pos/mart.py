@@ -95,7 +95,8 @@ def combined_sales(sales: DataFrame, products: DataFrame, control: ControlSheet)
 def global_pos_mart(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Combine end-user claims, sales to distributors and manual adjustments, with three sales organisations."""
     inputs = Inputs(spark, input_dir)
-    sold_on = end_user_sales(inputs.claims, inputs.products, inputs.control)
+    sold_on = end_user_sales(inputs["pos_claims"], inputs.products, inputs.control)
     sold_in = distributor_sales(inputs.order_lines, inputs.accounts)
     mart = stamp(combined_sales(stack([sold_on, sold_in]), inputs.products, inputs.control))
-    return drop_internal(Warehouse(spark, output_dir).table("gold_point_of_sale", "record_type").overwrite(mart))
+    table = Warehouse(spark, output_dir).table("gold_point_of_sale", partition_by="record_type", gather=False)
+    return drop_internal(table.overwrite(mart))

@@ -26,7 +26,7 @@ from tarnhouse.tables.warehouse import Warehouse
 SOURCE_NAME = "HELPDESK"
 TICKET_KEYS = EntityKeys("ticket_key", "ticket_id")
 ENGINEER_KEYS = EntityKeys("engineer_key", "engineer_id")
-DESCRIPTION_FIELDS = "status int, priority int, type int, location string"
+DESCRIPTION_FIELDS = "status string, priority string, type string, location string"
 MILESTONE_FIELDS = """
     date_creation string, solvedate string, engineers array<bigint>,
     logs array<struct<date_mod string, user_name string, itemtype_link string, old_value string, new_value string>>
@@ -60,7 +60,7 @@ FIRST_REPORTED_YEAR = 2018
 
 def current_tickets(files: DataFrame, fields: str) -> DataFrame:
     """Give the declared fields of each ticket's last record."""
-    records = json_lines(files, f"id bigint, {fields}").withColumnRenamed("id", "ticket_id")
+    records = json_lines(files, f"id string, {fields}").withColumn("ticket_id", whole_number("id"))
     return last_arrival(with_values(records, "ticket_id"), "ticket_id")
 
 
@@ -68,7 +68,7 @@ def described_tickets(files: DataFrame) -> DataFrame:
     """Turn codes into labels and split the location path into its levels."""
 
     def decoded(code: str, labels: tuple[str, ...]) -> Column:
-        return label(code, dict(enumerate(labels, 1)))
+        return label(whole_number(code), dict(enumerate(labels, 1)))
 
     described = current_tickets(files, DESCRIPTION_FIELDS).select(
         "ticket_id",

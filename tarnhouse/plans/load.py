@@ -58,7 +58,8 @@ class LoadSpec:
 
     def open(self, warehouse: Warehouse) -> Table:
         """The target table."""
-        return warehouse.table(self.table, [*name_list(self.within), *([MONTH] if self.month_of else [])])
+        months = [MONTH] if self.month_of else []
+        return warehouse.table(self.table, [*name_list(self.within), *months], gather=bool(months))
 
 
 @dataclass(frozen=True)

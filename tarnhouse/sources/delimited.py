@@ -31,11 +31,17 @@ class Dialect:
         inside = '[^"]++|""' if self.escape == '"' else f'[^"{escape}]++|{escape}(?s:.)'
         return rf'(?:"(?:{inside})*+")?[^{re.escape(self.separator)}\r\n]*+'
 
+    @property
+    def _record_pattern(self) -> str:
+        return rf"(?=[^\r\n]){self._cell_pattern}(?:{re.escape(self.separator)}{self._cell_pattern})*+"
+
+    def first_record(self, content: Column) -> Column:
+        """A file's first non-empty record, found without reading on."""
+        return F.regexp_extract(content, self._record_pattern, 0)
+
     def records(self, content: Column) -> Column:
         """A file's non-empty records; a line break inside quotes doesn't end one."""
-        cell = self._cell_pattern
-        record = rf"(?=[^\r\n]){cell}(?:{re.escape(self.separator)}{cell})*+"
-        quoted = F.regexp_extract_all(content, F.lit(record), 0)
+        quoted = F.regexp_extract_all(content, F.lit(self._record_pattern), 0)
         return F.when(content.contains('"'), quoted).otherwise(lines(content))
 
     def cells(self, record: Column) -> Column:
@@ -85,7 +91,7 @@ def headed_rows(files: DataFrame, dialect: Dialect = CSV, first_heading: str | N
 
 def headings(files: DataFrame, dialect: Dialect = CSV) -> list[str]:
     """The distinct cells of the files' first records, from left to right, to become a table's columns."""
-    header = dialect.cells(F.get(dialect.records(F.col("content")), 0))
+    header = dialect.cells(dialect.first_record(F.col("content")))
     cells = files.select(F.posexplode(header).alias("place", "heading")).dropna()
     found = cells.groupBy("heading").agg(F.min("place").alias("place")).take(MAX_COLUMNS + 1)
     if len(found) > MAX_COLUMNS:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tarnhouse.sources.landing import FILE_COLUMNS, POSITION, lines
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_NOTE_MALFORMED = {"columnNameOfCorruptRecord": "_malformed"}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", **_NOTE_MALFORMED}
 # Spark's XML parser stops at the end of the root element, so it misses a lost end tag and whatever follows.
 _XML_ASIDE = r"(?:\s++|﻿|<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^>]*+>)*+"
 _ONE_XML_ROOT = rf"(?s)^{_XML_ASIDE}<([^\s/>]++)(?>.*?</\1\s*>){_XML_ASIDE}\z"
@@ -22,7 +23,7 @@ def json_objects(texts: Column, fields: str) -> Column:
     Texts that aren't one valid object are left out. A field that doesn't fit its type is null on its own, and
     decimal numbers keep their exact digits.
     """
-    schema = f"struct<value struct<{fields}>, complete boolean>"
+    schema = f"struct<value struct<{fields}>, complete boolean, _malformed string>"
 
     def parsed(text: Column) -> Column:
         # The parser stops after the first value. Only if it reaches the marker was nothing left over.
@@ -31,7 +32,10 @@ def json_objects(texts: Column, fields: str) -> Column:
         # A variant can't hold a name twice, or a very large document.
         return F.coalesce(exact, F.from_json(marked, schema, _STRICT_JSON))
 
-    return F.filter(F.transform(texts, parsed), lambda result: result.complete & result.value.isNotNull()).value
+    def is_valid(result: Column) -> Column:
+        return result.complete & result["_malformed"].isNull() & result.value.isNotNull()
+
+    return F.filter(F.transform(texts, parsed), is_valid).value
 
 
 def json_line_objects(content: Column, fields: str) -> Column:
@@ -58,7 +62,7 @@ def unreadable_json(files: DataFrame) -> DataFrame:
 def xml_elements(files: DataFrame, tag: str, fields: str) -> DataFrame:
     """Give one row per ``tag`` element under the root of well-formed files; attributes start with ``_``."""
     schema = f"`{tag}` array<struct<{fields}>>, _malformed string"
-    document = F.from_xml("content", schema, {"columnNameOfCorruptRecord": "_malformed"})
+    document = F.from_xml("content", schema, _NOTE_MALFORMED)
     well_formed = F.filter(F.array(document), lambda parsed: parsed["_malformed"].isNull())
     complete = files.where(F.col("content").rlike(_ONE_XML_ROOT))
     elements = complete.select(*FILE_COLUMNS, F.posexplode(F.get(well_formed, 0)[tag]).alias(POSITION, "element"))

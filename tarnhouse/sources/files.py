@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from tarnhouse.functions.logic import all_of, named
 from tarnhouse.operators.columns import Names, name_list
+from tarnhouse.operators.partitioning import gather_by
 
 WRITE_MODES = ("error", "ignore", "append", "overwrite")
 
@@ -42,10 +43,7 @@ class FileFormat:
         if mode not in WRITE_MODES:
             raise ValueError(f"The write mode is one of {WRITE_MODES}, not {mode!r}.")
         partitions = name_list(partition_by)
-        if files:
-            rows = rows.repartition(files)
-        elif partitions:
-            rows = rows.hint("rebalance", *partitions)
+        rows = rows.repartition(files) if files else gather_by(rows, partitions)
         writer = rows.write.format(self.source).options(**(_MICROSECONDS | dict(self.options)))
         writer.mode(mode).partitionBy(*partitions).save(path)
 

@@ -35,6 +35,11 @@ def current_accounts(account_extracts: DataFrame) -> DataFrame:
     return latest_per_key(with_values(account_extracts, "account_id"), ACCOUNT, by="row_id")
 
 
+def distinct_claims(claims: DataFrame) -> DataFrame:
+    """Each claim once; rows that share an id are copies."""
+    return claims.dropDuplicates(["claim_id"])
+
+
 class Inputs:
     """A folder with one Parquet file or folder per raw table, named ``<table>.parquet``."""
 
@@ -93,7 +98,7 @@ class Inputs:
     @property
     def claims(self) -> DataFrame:
         """The distributors' point-of-sale claims, one row per claim."""
-        return self["pos_claims"].dropDuplicates(["distributor", "claim_id"])
+        return distinct_claims(self["pos_claims"])
 
     @property
     def control(self) -> ControlSheet:

@@ -58,7 +58,7 @@ def stream_game_weekly_users(
     """
     inputs, warehouse = Inputs(spark, input_dir), Warehouse(spark, output_dir)
     devices = warehouse.table("silver_game_devices").overwrite(known_devices(inputs.landing("device_csv")))
-    silver = warehouse.table("silver_game_events", partition_by="_batch")
+    silver = warehouse.table("silver_game_events", partition_by="_batch", gather=False)
 
     def enriched(events: DataFrame, batch_id: int) -> DataFrame:
         return lookup(events, devices, "device_id", "inner").withColumn("_batch", F.lit(batch_id).cast("bigint"))

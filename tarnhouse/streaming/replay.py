@@ -68,7 +68,7 @@ class OrderedReplay:
         self.spark = rows.sparkSession
         self.schema = rows.schema
         self.inbox = f"{staging}/inbox"
-        self._slices = Table(self.spark, f"{staging}/slices", partition_by=_BATCH)
+        self._slices = Table(self.spark, f"{staging}/slices", partition_by=_BATCH, gather=False)
         if not self._slices.exists():
             bounds = rows.approxQuantile(time, [(batch + 1) / batches for batch in range(batches)], 0.01)
             batch = first_rule(((F.col(time) <= int(bound), n) for n, bound in enumerate(bounds[:-1])), batches - 1)

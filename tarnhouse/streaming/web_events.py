@@ -107,7 +107,8 @@ def stream_hourly_traffic(
     def stamped(hours: DataFrame) -> DataFrame:
         return stamp(hours, month_of=utc_date("hour_start"))
 
-    table = warehouse.table("hourly_traffic", partition_by=MONTH).create(stamped(hourly_traffic(events)).schema)
+    table = warehouse.table("hourly_traffic", partition_by=MONTH, gather=False)
+    table.create(stamped(hourly_traffic(events)).schema)
 
     def upsert_hours(hours: DataFrame, batch_id: int) -> None:
         table.upsert(stamped(hours), "traffic_source, hour_start", within=MONTH)

@@ -24,7 +24,7 @@ class Archive:
         self.keys = keys
         self.grain = grain
         self.stamp_column = f"archive_{grain}"
-        self.table = warehouse.table(f"{name}_by_{grain}", partition_by=self.stamp_column)
+        self.table = warehouse.table(f"{name}_by_{grain}", partition_by=self.stamp_column, gather=False)
 
     def _stamped(self, state: DataFrame, day: date) -> DataFrame:
         return state.withColumn(self.stamp_column, F.lit(day.replace(day=1) if self.grain == "month" else day))

@@ -49,7 +49,7 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> int:
     task = F.col("_first_task") + F.pmod(F.xxhash64(FILE, ROW_INDEX), F.col("_tasks"))
     spread = lookup(table.storage.scan(old, located=True), plan, FOLDER).repartitionById(tasks, task.cast("int"))
     rows = spread.drop(FILE, ROW_INDEX, *plan.columns)
-    new = table.storage.write(rows, base.files.partition_by, rebalance=False)
+    new = table.storage.write(rows, base.files.partition_by)
     table.storage.publish(base, "compact", base.files.without(old).plus(new), {"partitions": len(crowded)})
     return len(crowded)
 

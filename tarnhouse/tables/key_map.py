@@ -23,7 +23,7 @@ class KeyMap:
     """Maps the hash of a natural key and its source to a key like ``erp1-42``, for good."""
 
     def __init__(self, warehouse: Warehouse, name: str):
-        self.table = warehouse.table(name, partition_by="source")
+        self.table = warehouse.table(name, partition_by="source", gather=False)
         if not self.table.exists():
             self.table.append(local_frame(warehouse.spark, [START_ROW], SCHEMA))
 

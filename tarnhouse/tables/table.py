@@ -32,6 +32,8 @@ Missing = Literal["keep", "flag", "delete"]
 Audit = Callable[[DataFrame], Mapping[str, Any] | None]
 
 _FATE = "_fate"
+# A task may write this many files without their getting too small.
+_FEW_PARTITIONS = 6
 
 
 def noting(**figures: Any) -> Audit:
@@ -42,11 +44,15 @@ def noting(**figures: Any) -> Audit:
 class Table:
     """A Parquet table at a path. ``partition_by`` is its layout when it is created or overwritten.
 
+    Incoming rows are shuffled by partition, so that not every task writes a small file to each. Turn ``gather``
+    off where a write brings only a few partitions, or rows that are gathered already.
+
     Methods that store rows return those rows as they were written.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Names | None = None):
+    def __init__(self, spark: SparkSession, path: str, partition_by: Names | None = None, gather: bool = True):
         self.spark = spark
+        self.gather = gather
         self.name = path.rstrip("/").rpartition("/")[2]
         self.storage = VersionedFolder(spark, path)
         self._declared_partitions = None if partition_by is None else tuple(name_list(partition_by))
@@ -100,7 +106,7 @@ class Table:
         operation: str = "overwrite",
     ) -> DataFrame:
         """Replace rows and schema, and the layout if ``partition_by`` is given."""
-        new = self.storage.write(rows, self._checked_layout(rows.schema, partition_by))
+        new = self.storage.write(rows, self._checked_layout(rows.schema, partition_by), self.gather)
         written, details = self._audited(new, name_list(unique), audit)
         self.storage.publish(self.storage.latest(), operation, new, details)
         self._declared_partitions = new.partition_by
@@ -208,7 +214,7 @@ class Table:
         base = self.storage.latest()
         stored = base.files if base else FileSet(rows.schema, self._checked_layout(rows.schema))
         _require_compatible(rows.schema, stored.schema, self.name)
-        new = self.storage.write(rows, self._checked_layout(rows.schema, stored.partition_by))
+        new = self.storage.write(rows, self._checked_layout(rows.schema, stored.partition_by), self.gather)
         written, details = self._audited(new, unique, audit)
         kept = survivors(stored, new, written) if stored.folders else stored
         self.storage.publish(base, operation, kept.plus(new), details)
@@ -237,7 +243,7 @@ class Table:
         if not touched.folders:
             return stored
         remaining = self.storage.scan(touched).where(~is_true(condition))
-        return stored.without(touched).plus(self.storage.write(remaining, stored.partition_by, rebalance=False))
+        return stored.without(touched).plus(self.storage.write(remaining, stored.partition_by))
 
     def _rewritten(self, stored: FileSet, searched: FileSet, fates: _Fates) -> FileSet:
         """Carry out the fates of the rows in the searched folders."""
@@ -246,12 +252,12 @@ class Table:
         touched = self.storage.folders_holding(searched, fates.changing(self.storage.scan(searched, located=True)))
         if not touched.folders:
             return stored
-        # Joined to broadcast keys, rows stay with their partition and needn't be gathered by it again.
-        in_place = bool(stored.partition_by) and fits_broadcast(fates.keys)
-        if in_place:
-            fates = replace(fates, keys=F.broadcast(fates.keys))
+        gather = len(touched.partitions()) > _FEW_PARTITIONS
+        if gather and fits_broadcast(fates.keys):
+            # Joined to broadcast keys, rows stay with their partition and needn't be gathered by it again.
+            fates, gather = replace(fates, keys=F.broadcast(fates.keys)), False
         remaining = fates.carried_out(self.storage.scan(touched))
-        return stored.without(touched).plus(self.storage.write(remaining, stored.partition_by, rebalance=not in_place))
+        return stored.without(touched).plus(self.storage.write(remaining, stored.partition_by, gather))
 
     def _publish_if_changed(self, base: Version, operation: str, files: FileSet) -> None:
         if files != base.files:

@@ -19,8 +19,9 @@ from pyspark.sql import types as T
 
 from tarnhouse.errors import ConcurrentWriteError
 from tarnhouse.folders import Folder
-from tarnhouse.functions.logic import label, named
-from tarnhouse.operators.columns import columns_of_type, map_columns
+from tarnhouse.functions.logic import named
+from tarnhouse.operators.columns import columns_of_type
+from tarnhouse.operators.partitioning import gather_by
 from tarnhouse.operators.schemas import empty_frame
 
 # Columns that tell where a stored row lies.
@@ -29,8 +30,9 @@ FILE = "_file"
 ROW_INDEX = "_row_index"
 
 _WRITE = "_write"
-# Spark would read an empty partition value back as null.
-_EMPTY_TEXT = "__EMPTY_TEXT__"
+# Only short plain text survives as a folder name. Any other is hashed there, and kept in a hidden column.
+_PLAIN_TEXT = r"^[A-Za-z0-9][\w.-]{0,99}\z"
+_HASHED = "_hashed_"
 
 
 @dataclass(frozen=True)
@@ -50,9 +52,13 @@ class FileSet:
         levels = zip(self.partition_by, folder.split("/")[2:], strict=True)
         return tuple(level for column, level in levels if columns is None or column in columns)
 
+    def partitions(self, columns: Sequence[str] | None = None) -> set[tuple[str, ...]]:
+        """The distinct partitions of all folders."""
+        return {self.partition_of(folder, columns) for folder in self.folders}
+
     def sharing_partitions(self, other: FileSet, columns: Sequence[str] | None = None) -> FileSet:
         """The folders whose partition values, of the given columns, also occur in another set."""
-        theirs = {other.partition_of(folder, columns) for folder in other.folders}
+        theirs = other.partitions(columns)
         return self.with_folders(f for f in self.folders if self.partition_of(f, columns) in theirs)
 
     def without(self, other: FileSet) -> FileSet:
@@ -136,18 +142,15 @@ class VersionedFolder:
         return [*map(self.version, range(latest.number)), latest] if latest else []
 
     def write(
-        self, rows: DataFrame, partition_by: Sequence[str], rebalance: bool = True, rows_per_file: int | None = None
+        self, rows: DataFrame, partition_by: Sequence[str], gather: bool = False, rows_per_file: int | None = None
     ) -> FileSet:
-        """Write rows to new folders that no version lists yet.
-
-        Rebalancing gathers small partitions into one file each and splits large ones over many tasks.
-        """
+        """Write rows, optionally gathered by partition, to new folders that no version lists yet."""
         name = self.folder.reserve(f"data/{_WRITE}=")
-        stored = rows
-        if texts := set(partition_by) & set(columns_of_type(rows, T.StringType)):
-            stored = map_columns(stored, texts, lambda value: label(value, {"": _EMPTY_TEXT}, value))
-        if partition_by and rebalance:
-            stored = stored.hint("rebalance", *partition_by)
+        stored = gather_by(rows, partition_by) if gather else rows
+        for column in sorted(set(partition_by) & set(columns_of_type(rows, T.StringType))):
+            hidden = F.when(~named(column).rlike(_PLAIN_TEXT), named(column))
+            shown = F.coalesce(F.concat(F.lit(_HASHED), F.sha2(hidden, 256)), named(column))
+            stored = stored.withColumns({_HASHED + column: hidden, column: shown})
         writer = stored.write.option("maxRecordsPerFile", rows_per_file) if rows_per_file else stored.write
         writer.partitionBy(*partition_by).parquet(f"{self.folder.path}/{name}")
         folders = self.folder.glob(name + "/*=*" * len(partition_by)) if partition_by else [name]
@@ -158,12 +161,11 @@ class VersionedFolder:
         if not files.folders:
             rows = empty_frame(self.spark, files.schema)
             return rows.withColumns({FOLDER: F.lit(""), FILE: F.lit(""), ROW_INDEX: F.lit(0)}) if located else rows
-        reader = self.spark.read.schema(files.schema).option("basePath", f"{self.folder.path}/data")
-        rows = reader.parquet(*self.paths(files))
+        hashed = [name for name in files.partition_by if any(f"={_HASHED}" in v for (v,) in files.partitions([name]))]
+        schema = T.StructType([*files.schema, *(T.StructField(_HASHED + name, T.StringType()) for name in hashed)])
+        rows = self.spark.read.schema(schema).option("basePath", f"{self.folder.path}/data").parquet(*self.paths(files))
         columns = {name: named(name) for name in files.schema.names}
-        for name in files.partition_by:
-            if any(files.partition_of(folder, [name])[0].endswith(_EMPTY_TEXT) for folder in files.folders):
-                columns[name] = label(columns[name], {_EMPTY_TEXT: ""}, columns[name]).alias(name)
+        columns |= {name: F.coalesce(named(_HASHED + name), named(name)).alias(name) for name in hashed}
         if located:
             columns[FOLDER] = folder_of(F.col("_metadata.file_path")).alias(FOLDER)
             columns[FILE] = F.col("_metadata.file_name").alias(FILE)

@@ -33,9 +33,9 @@ class Warehouse:
             raise ValueError(f"Names are letters, digits and underscores, unlike {name!r}.")
         return f"{self.root}/{area}/{name}"
 
-    def table(self, name: str, partition_by: Names | None = None) -> Table:
+    def table(self, name: str, partition_by: Names | None = None, gather: bool = True) -> Table:
         """The table of this name, which needn't exist yet."""
-        return Table(self.spark, self.path("tables", name), partition_by)
+        return Table(self.spark, self.path("tables", name), partition_by, gather)
 
     def publish(self, name: str, rows: DataFrame, partition_by: Names | None = None) -> DataFrame:
         """Overwrite a table, let the session's SQL query it by its name, and return its rows."""
@@ -50,7 +50,7 @@ class Warehouse:
     @cached_property
     def watermarks(self) -> Watermarks:
         """How far each table has been loaded from each of its sources."""
-        return Watermarks(self.table("load_control", partition_by="target"))
+        return Watermarks(self.table("load_control", partition_by="target", gather=False))
 
     def alert(self, subject: str, message: str) -> None:
         """Log something that needs attention but doesn't stop the job, and keep it in the table ``alerts``."""

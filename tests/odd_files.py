@@ -166,6 +166,8 @@ def ticket_files() -> list[dict]:
             {"id": 3, "type": 3, "location": "americas", "date_creation": "2023-07-01 10:00:00", "logs": by_mail},
             {"id": 4, "date_creation": "2023-02-30 10:00:00"},
             {"id": None},
+            {"id": 2.5},
+            {"id": 5, "status": 1.5, "priority": "high"},
         ),
         json_text(
             {"id": 1, "location": "Americas>US", "date_creation": "2023-03-12 02:30:00", "engineers": [9, 7], "logs": logs},

@@ -266,7 +266,7 @@ class PlainFeeds:
             yield key, status, amount, rate, float(amount) / float(rate) if subtotals and rate else None
 
     def tickets(self):
-        return {t["id"]: defaultdict(lambda: None, t) for t in self.lines("ticket_json") if t.get("id") is not None}
+        return {t["id"]: defaultdict(lambda: None, t) for t in self.lines("ticket_json") if whole(t.get("id"))}
 
     def ticket_dimension(self):
         for key, ticket in self.tickets().items():

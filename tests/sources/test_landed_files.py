@@ -64,8 +64,9 @@ def test_only_whole_json_objects_count_and_misfit_fields_are_null(files):
 
 
 def test_json_may_repeat_a_name_but_not_bend_the_syntax(files):
-    mixed = files('{"id": 1, "id": 2}', "{'id': 3}", '{"id": 4, "n": NaN}', '{"id": 5,}')
-    assert_rows(documents.json_documents(mixed, "id int").select("id"), [(2,)])
+    bent = ["{'id': 3}", '{"id": 4, "n": NaN}', '{"id": 5,}', '{"id": 6, "in": {"n": 1 x}}', '{"in": {"n": 01}}']
+    mixed = files('{"id": 1, "id": 2}', *bent)
+    assert_rows(documents.json_documents(mixed, "id int, `in` struct<n int>").select("id"), [(2,)])
 
 
 def test_unreadable_documents_are_listed(files):

@@ -23,6 +23,7 @@ def folders(table) -> set[str]:
 )
 def test_a_series_of_upserts_agrees_with_a_dictionary(warehouse, frame, monkeypatch, partition_by, broadcast_bytes):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr("tarnhouse.tables.table._FEW_PARTITIONS", 1)
     table, dice, model = warehouse.table("t", partition_by), random.Random(6), {}
     for missing in ("keep", "keep", "flag", "delete", "flag"):
         sources = dice.sample(["a", "b", None], 2)
@@ -47,11 +48,12 @@ def test_only_folders_with_changed_rows_are_rewritten(warehouse, frame):
 
 
 def test_any_text_can_be_a_partition_value(warehouse, frame):
-    sources = [None, "", " ", "null", "007", "a/b", "a=b", "50% +", "*[x]{y}?", "..", "_hidden", "é\n"]
+    sources = [None, "", " ", "null", "007", "a/b", "a=b", "50% +", "*[x]{y}?", "..", "_hidden", "é\n\0", "long" * 500]
     table = warehouse.table("t", partition_by="source")
     table.overwrite(frame(SCHEMA, *((source, n, "old") for source in sources for n in (1, 2))))
     table.delete_where(F.col("id") == 2)
-    assert_rows(table.read(), [(source, 1, "old") for source in sources])
+    table.replace_partitions(frame(SCHEMA, ("", 1, "new")))
+    assert_rows(table.read(), [(source, 1, "new" if source == "" else "old") for source in sources])
 
 
 def test_repeated_keys_are_refused_and_leave_no_files(warehouse, frame, tmp_path):

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnhouse.jobs import DEFAULT_RUN_DATE
-from tarnhouse.jobs.orders.lines import order_headers
+from tarnhouse.jobs.orders.lines import conformed_lines, order_headers
 from tarnhouse.jobs.sales.reports import monthly_sales
 from tarnhouse.operators import joins, ordering
 from tarnhouse.operators.dedup import latest_per_key
@@ -57,18 +57,24 @@ def test_picking_a_row_per_key_starts_before_the_shuffle(facts):
 
 
 def test_a_small_upsert_does_not_shuffle_the_stored_rows(spark, warehouse, monkeypatch):
-    rows, table, plans = spark.range(100).withColumn("part", F.col("id") % 2), warehouse.table("t", "part"), []
+    rows, table, shuffled = spark.range(100).withColumn("part", F.col("id") % 10), warehouse.table("t", "part"), []
     table.overwrite(rows)
     write = VersionedFolder.write
 
-    def noting_plan(folder, written, *arguments, **options):
-        plans.append((final_plan(written), options))
-        return write(folder, written, *arguments, **options)
+    def watched_write(folder, written, partition_by, gather):
+        shuffled.append(gather or "ShuffleQueryStage" in final_plan(written))
+        return write(folder, written, partition_by, gather)
 
-    monkeypatch.setattr(VersionedFolder, "write", noting_plan)
-    table.upsert(rows.where("id < 5"), "id")
-    rewrite, options = plans[-1]
-    assert "ShuffleQueryStage" not in rewrite and options == {"rebalance": False}
+    monkeypatch.setattr(VersionedFolder, "write", watched_write)
+    table.upsert(rows.where("id < 10"), "id")
+    incoming, stored = shuffled
+    assert incoming and not stored
+
+
+def test_long_keys_are_derived_after_the_last_shuffle(inputs):
+    plan = final_plan(conformed_lines(inputs.order_lines, inputs.products, inputs.control))
+    above_shuffle, _, below_shuffle = plan.partition("Exchange")
+    assert "sha2" in above_shuffle and "sha2" not in below_shuffle
 
 
 def test_reports_read_only_the_columns_and_rows_that_they_need(inputs):

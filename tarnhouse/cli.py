@@ -61,6 +61,7 @@ def _add_arguments(parser: argparse.ArgumentParser, function: Job) -> None:
     result.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print; default: 20")
     result.add_argument("--save-to", metavar="FOLDER", help="a new folder for all rows")
     result.add_argument("--save-as", default="parquet", choices=("parquet", "csv", "json", "xml"))
+    result.add_argument("--save-table", metavar="NAME", help="a new table in Spark's catalog for all rows")
     parser.set_defaults(function=function)
 
 
@@ -75,10 +76,21 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _deliver(result: DataFrame, show: int, save_to: str | None, save_as: str, save_table: str | None) -> None:
+    if save_to:
+        result = named_format(save_as).export(result, save_to, mode="error")
+    if save_table:
+        result.write.saveAsTable(save_table)
+        result = result.sparkSession.table(save_table)
+    if show:
+        result.show(show, truncate=60)
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. The exit code is 1 if the data failed a check or a table wasn't built."""
     options = vars(build_parser().parse_args(arguments))
-    function, master, show, save_to, save_as = map(options.pop, ("function", "master", "show", "save_to", "save_as"))
+    function, master = options.pop("function"), options.pop("master")
+    delivery = {name: options.pop(name) for name in ("show", "save_to", "save_as", "save_table")}
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
     spark = build_session(f"tarnhouse {function.__name__}", master)
@@ -87,8 +99,5 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except (DataQualityError, RunFailedError) as error:
         logger.error("%s", error)
         return 1
-    if save_to:
-        result = named_format(save_as).export(result, save_to, mode="error")
-    if show:
-        result.show(show, truncate=60)
+    _deliver(result, **delivery)
     return 0

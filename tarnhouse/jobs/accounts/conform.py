@@ -108,7 +108,8 @@ def erp_account_conform(
     """
     extracts, warehouse = identified_accounts(Inputs(spark, input_dir), source), Warehouse(spark, output_dir)
     table = warehouse.table(f"silver_{source.lower()}_accounts")
-    loaded_up_to = warehouse.watermarks.last_sequence(table.name) if incremental else None
+    watermarks = warehouse.watermarks(table.name)
+    loaded_up_to = watermarks.last_sequence() if incremental else None
     if loaded_up_to is not None:
         extracts = extracts.where(F.col("extract_no") > loaded_up_to)
     natural_key = ["extract_no", "account_id"]
@@ -116,11 +117,11 @@ def erp_account_conform(
     conformed = conformed_accounts(latest_per_key(extracts, natural_key, by="row_id"), date_patterns)
     accounts = in_standard_order(stamp(conformed, source=source))
     if loaded_up_to is None:
-        warehouse.watermarks.reset(table.name)
+        watermarks.reset()
         table.overwrite(with_unknown_member(accounts.limit(0), "unknown"))
     for _, in_extract in deliveries(extracts, "extract_no"):
         table.upsert(accounts.where(in_extract), "account_key", missing="flag")
-    warehouse.watermarks.advance(table.name, extracts, F.lit(source), "modified_at", "extract_no")
+    watermarks.advance(extracts, F.lit(source), "modified_at", "extract_no")
     values = ("account_number", "account_name", "customer_type", "forecast_group", "ecommerce", "created_on")
     return table.read().select("account_key", "account_id", *values, F.col(DELETED).alias("deleted"))
 
@@ -168,7 +169,7 @@ def account_source_union(
     accounts = in_standard_order(accounts_of_all_sources(extracts, inputs.control))
     table = warehouse.table(ALL_ACCOUNTS, partition_by="source_system", gather=False)
     table.replace_partitions(with_unknown_member(accounts, "unknown"))
-    warehouse.watermarks.advance(table.name, extracts, F.col("source_system"), "modified_at", "extract_no")
+    warehouse.watermarks(table.name).advance(extracts, F.col("source_system"), "modified_at", "extract_no")
     values = ("account_name", "country", "created_on", F.col(DELETED).alias("deleted"))
     return table.read().select("account_key", *ACCOUNT, *values)
 
@@ -178,5 +179,5 @@ def retire_account_source(spark: SparkSession, warehouse_dir: str, source: str)
     warehouse = Warehouse(spark, warehouse_dir)
     table = warehouse.table(ALL_ACCOUNTS)
     table.delete_where(F.col("source_system") == source)
-    warehouse.watermarks.reset(ALL_ACCOUNTS, source)
+    warehouse.watermarks(ALL_ACCOUNTS).reset(source)
     return table.history()

@@ -119,14 +119,13 @@ def regional_call_marts(
     all_queues = stage(queues(records, inputs.control).where(region.isin(*regions)))
     calls = live_sessions(records).select("sid", "queue_id", "agent_id", "call_direction", "cstts", "duration")
     all_sessions = stage(lookup(calls, all_queues.select("queue_id", "queue_key", region), "queue_id", "inner"))
-    marts = {name: warehouse.table(f"gold_{name.lower()}_call_sessions") for name in regions}
 
     def build_mart(name: str) -> DataFrame:
         warehouse.table(f"gold_{name.lower()}_call_queues").overwrite(all_queues.where(region == name))
+        table = warehouse.table(f"gold_{name.lower()}_call_sessions")
         # A renamed queue may change its region, so sessions that have left are deleted.
-        return marts[name].upsert(stamp(all_sessions.where(region == name)), "sid", missing="delete")
+        stored = table.upsert(stamp(all_sessions.where(region == name)), "sid", missing="delete")
+        warehouse.watermarks(table.name).advance(stored, F.lit(SOURCE_NAME), call_date(), sequence="cstts")
+        return stored
 
-    stored = side_by_side(spark, build_mart, marts)
-    for table, sessions in zip(marts.values(), stored, strict=True):
-        warehouse.watermarks.advance(table.name, sessions, F.lit(SOURCE_NAME), call_date(), sequence="cstts")
-    return daily_volume(stack(stored))
+    return daily_volume(stack(side_by_side(spark, build_mart, regions)))

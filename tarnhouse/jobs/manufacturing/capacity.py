@@ -92,5 +92,5 @@ def capacity_consumption(spark: SparkSession, input_dir: str, output_dir: str |
     inputs, warehouse = Inputs(spark, input_dir), Warehouse(spark, output_dir)
     table = warehouse.table("gold_capacity_consumption", partition_by="_week", gather=False)
     stored = table.replace_partitions(resource_hours(inputs.supply_plan, inputs.products, inputs.control))
-    warehouse.watermarks.advance(table.name, inputs["supply_orders"], F.lit("supply_orders"), "exported_at")
+    warehouse.watermarks(table.name).advance(inputs["supply_orders"], F.lit("supply_orders"), "exported_at")
     return drop_internal(stored)

@@ -70,7 +70,7 @@ def order_line_conform(
     lines = conformed_lines(of_sources(inputs.order_lines, sources), inputs.products, inputs.control)
     table = warehouse.table("silver_order_lines", partition_by=["source_system", MONTH], gather=False)
     loaded = table.upsert(with_unknown_member(stamp(lines, "ordered_at")), "line_key", within="source_system")
-    warehouse.watermarks.advance(table.name, live_rows(loaded, "line_key"), F.col("source_system"), "updated_at")
+    warehouse.watermarks(table.name).advance(live_rows(loaded, "line_key"), F.col("source_system"), "updated_at")
     return live_rows(table.read(), "line_key").select(*LINE_SCHEMA).drop("source_system", "ordered_at", "updated_at")
 
 
@@ -105,16 +105,17 @@ def incremental_watermark_load(
     extracts, warehouse = Inputs(spark, input_dir)["order_extracts"], Warehouse(spark, output_dir)
     versions = extracts.select("line_id", "source_system", "extract_no", "status", "quantity", "updated_at")
     target = warehouse.table("silver_order_changes").create(versions.withColumn("last_run", F.lit(0)).schema)
-    last_run = warehouse.watermarks.last_sequence(target.name)
+    watermarks = warehouse.watermarks(target.name)
+    last_run = watermarks.last_sequence()
     if last_run is None:
         # After a reset of all watermarks, earlier extracts must not be played over later ones.
         last_run = target.last_noted(DELIVERY)
     pending = versions if last_run is None else versions.where(F.col("extract_no") >= last_run)
     for run, _ in deliveries(pending, "extract_no"):
         source = current_lines(versions.where(F.col("extract_no") <= run))
-        changed = warehouse.watermarks.changed_since(target.name, source, "source_system", "updated_at", look_back_days)
+        changed = watermarks.changed_since(source, "source_system", "updated_at", look_back_days)
         loaded = target.upsert(changed.withColumn("last_run", F.lit(run)), "line_id", audit=noting(delivery=run))
-        warehouse.watermarks.advance(target.name, loaded, F.col("source_system"), "updated_at", "last_run")
+        watermarks.advance(loaded, F.col("source_system"), "updated_at", "last_run")
     return target.read()
 
 

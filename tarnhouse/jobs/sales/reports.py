@@ -146,7 +146,7 @@ def backorder_report(
     lines = backorders(inputs.order_lines, inputs.accounts, inputs.control, run_date)
     table = warehouse.table("gold_backorders", partition_by="month_end", gather=False)
     stored = table.replace_where(lines, F.col("month_end") == F.last_day(F.lit(run_date)), unique="line_id")
-    warehouse.watermarks.advance(table.name, inputs["order_extracts"], F.col("source_system"), "updated_at")
+    warehouse.watermarks(table.name).advance(inputs["order_extracts"], F.col("source_system"), "updated_at")
     return stored
 
 

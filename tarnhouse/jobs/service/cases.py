@@ -155,5 +155,5 @@ def service_case_conform(spark: SparkSession, input_dir: str, output_dir: str |
         return warehouse.table(f"silver_service_{record_type}").upsert(members, "record_key", missing="flag")
 
     stored = stack(side_by_side(spark, store, ("case", "complaint", "defect", "credit_note", "lost_business")))
-    warehouse.watermarks.advance("silver_service", lines, F.col("source_system"), "updated_at")
+    warehouse.watermarks("silver_service").advance(lines, F.col("source_system"), "updated_at")
     return drop_internal(live_rows(stored, "record_key"))

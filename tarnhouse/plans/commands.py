@@ -112,9 +112,9 @@ def compact_tables(
 
 def reset_watermark(spark: SparkSession, warehouse_dir: str, table: str, source: str | None = None) -> DataFrame:
     """Make a table's next load read all rows of one source or of all, and give the watermarks that are left."""
-    watermarks = Warehouse(spark, warehouse_dir).watermarks
-    watermarks.reset(table, source)
-    return watermarks.read(table)
+    watermarks = Warehouse(spark, warehouse_dir).watermarks(table)
+    watermarks.reset(source)
+    return watermarks.read()
 
 
 def list_tables(spark: SparkSession, warehouse_dir: str) -> DataFrame:

@@ -12,8 +12,6 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tarnhouse.operators.schemas import local_frame
-from tarnhouse.operators.stamps import stamp
 from tarnhouse.plans.load import LoadSpec, load
 from tarnhouse.session import side_by_side
 from tarnhouse.tables.warehouse import Warehouse
@@ -83,8 +81,7 @@ def run_job_list(warehouse: Warehouse, jobs: Sequence[TableJob], run_date: date)
     for wave in in_dependency_order(jobs):
         outcomes += side_by_side(warehouse.spark, attempt, wave)
         unbuilt |= {entry.table_name for entry in outcomes if entry.outcome in ("skipped", "failed")}
-    log = local_frame(warehouse.spark, [(run_date, *entry) for entry in outcomes], RUN_LOG_SCHEMA)
-    warehouse.table(RUN_LOG).append(stamp(log))
+    warehouse.log(RUN_LOG, [(run_date, *entry) for entry in outcomes], RUN_LOG_SCHEMA)
     if errors:
         raise RunFailedError(f"Not built for {run_date}: {sorted(unbuilt)}") from errors[0]
 

@@ -60,11 +60,16 @@ class Inputs:
 
     def landing(self, *feeds: str) -> DataFrame:
         """The landed files of some feeds: bundled in the table ``landing_files``, else loose in that folder."""
-        if self._bundled_bytes is None:
-            return stack(read_landing_folder(self.spark, f"{self.folder}/landing_files", feed) for feed in feeds)
+        if self.loose_files:
+            return stack(read_landing_folder(self.spark.read, self.loose_files, feed) for feed in feeds)
         files = self["landing_files"].where(F.col("feed").isin(*feeds))
         return files.hint("rebalance", "file_path") if worth_spreading(self.spark, self._bundled_bytes) else files
 
+    @property
+    def loose_files(self) -> str | None:
+        """The folder in which files land one by one, unless they come bundled."""
+        return f"{self.folder}/landing_files" if self._bundled_bytes is None else None
+
     @cached_property
     def _bundled_bytes(self) -> int | None:
         bundle = Folder(self.spark, self.path("landing_files"))

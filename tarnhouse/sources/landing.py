@@ -7,8 +7,9 @@ are read with the formats in ``tarnhouse.sources.files`` instead, which let Spar
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tarnhouse.operators.columns import Names
 from tarnhouse.operators.dedup import latest_per_key
@@ -18,6 +19,7 @@ FILE_COLUMNS = ("file_path", "file_name", "arrived_at")
 POSITION = "position"
 ARRIVAL_ORDER = ("arrived_at", "file_path", POSITION)
 
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _QUICKLY_PARSED_BYTES = 2 * 1024**2
 # Some twenty scan tasks' worth, as a feed is about a twentieth of the bundle.
 _AMPLE_BYTES_PER_CORE = 20 * 128 * 1024**2
@@ -32,9 +34,9 @@ def worth_spreading(spark: SparkSession, bundled_bytes: int) -> bool:
     return _QUICKLY_PARSED_BYTES < bundled_bytes < spark.sparkContext.defaultParallelism * _AMPLE_BYTES_PER_CORE
 
 
-def read_landing_folder(spark: SparkSession, folder: str, feed: str) -> DataFrame:
+def read_landing_folder(reader: DataFrameReader | DataStreamReader, folder: str, feed: str) -> DataFrame:
     """Read the loose UTF-8 files below ``folder/feed``; a file arrived when it was last modified (UTC)."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{folder}/{feed}")
+    files = reader.load(f"{folder}/{feed}", "binaryFile", _BINARY_FILE_SCHEMA, recursiveFileLookup=True)
     since_epoch = F.make_dt_interval(secs=F.unix_millis("modificationTime").cast("decimal(18,0)") / 1000)
     return files.select(
         F.concat(F.lit(f"{feed}/"), F.substring_index("path", f"/{feed}/", -1)).alias("file_path"),

@@ -11,8 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tarnhouse.operators.columns import Names, name_list
-from tarnhouse.operators.schemas import local_frame
-from tarnhouse.operators.stamps import stamp
 from tarnhouse.tables.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -96,4 +94,4 @@ def running_streams(warehouse: Warehouse) -> Iterator[Streams]:
         reports = streams.stop()
         for report in reports:
             logger.info("%s", report)
-    warehouse.table("stream_runs").append(stamp(local_frame(warehouse.spark, reports, REPORT_SCHEMA)))
+    warehouse.log("stream_runs", reports, REPORT_SCHEMA)

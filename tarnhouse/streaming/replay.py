@@ -4,15 +4,19 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tarnhouse.folders import Folder
 from tarnhouse.functions.logic import first_rule
+from tarnhouse.operators.joins import with_values
 from tarnhouse.operators.schemas import Schema, conform, to_struct
 from tarnhouse.sources.inputs import Inputs
-from tarnhouse.tables.table import Table
+from tarnhouse.sources.landing import read_landing_folder
+from tarnhouse.tables.table import Table, noting
 
 DEFAULT_BATCHES = 3
 LANDING_SCHEMA = {
@@ -26,12 +30,15 @@ LANDING_SCHEMA = {
 _BATCH = "replay_batch"
 
 
+def _batched_reader(files: DataFrame, batches: int) -> DataStreamReader:
+    """A stream reader whose batches are of a size that takes the present files in the given number."""
+    return files.sparkSession.readStream.option("maxFilesPerTrigger", max(1, math.ceil(files.count() / batches)))
+
+
 def folder_stream(spark: SparkSession, folder: str, schema: Schema, batches: int) -> DataFrame:
-    """Stream a Parquet folder, in batches of a size that takes its present files in the given number."""
-    struct = to_struct(schema)
-    files = spark.read.format("binaryFile").load(folder).count()
-    reader = spark.readStream.schema(struct).option("maxFilesPerTrigger", max(1, math.ceil(files / batches)))
-    return reader.parquet(folder).select(*schema)
+    """Stream the declared columns of a Parquet folder."""
+    reader = _batched_reader(spark.read.format("binaryFile").load(folder), batches)
+    return reader.schema(to_struct(schema)).parquet(folder).select(*schema)
 
 
 def _stream(source: str, rows: DataFrame, schema: Schema, staging: str, batches: int) -> DataFrame:
@@ -56,35 +63,49 @@ def table_stream(inputs: Inputs, table: str, schema: Schema, staging: str, batch
 
 
 def landing_stream(inputs: Inputs, feed: str, staging: str, batches: int) -> DataFrame:
-    """Stream the landed files of one feed."""
+    """Stream the landed files of one feed, loose or bundled."""
+    if inputs.loose_files:
+        return read_landing_folder(_batched_reader(inputs.landing(feed), batches), inputs.loose_files, feed)
     files = _stream(inputs.path("landing_files"), inputs.landing(feed), LANDING_SCHEMA, staging, batches)
     return files.where(F.col("feed") == feed)
 
 
 class OrderedReplay:
-    """Delivers stored rows to an inbox in slices of ascending time, so that a watermark drops none of them."""
-
-    def __init__(self, rows: DataFrame, time: str, staging: str, batches: int):
-        self.spark = rows.sparkSession
-        self.schema = rows.schema
-        self.inbox = f"{staging}/inbox"
-        self._slices = Table(self.spark, f"{staging}/slices", partition_by=_BATCH, gather=False)
-        if not self._slices.exists():
-            bounds = rows.approxQuantile(time, [(batch + 1) / batches for batch in range(batches)], 0.01)
-            batch = first_rule(((F.col(time) <= int(bound), n) for n, bound in enumerate(bounds[:-1])), batches - 1)
-            self._slices.overwrite(rows.withColumn(_BATCH, batch))
+    """Delivers a raw table to an inbox in slices of ascending time, so that a watermark drops no stored row.
+
+    Each run slices the files that have appeared since the last one. Rows without a time are left out.
+    """
+
+    def __init__(self, inputs: Inputs, table: str, schema: Schema, staging: str):
+        self._inputs, self._table, self._schema = inputs, table, schema
+        self._inbox = Folder(inputs.spark, f"{staging}/inbox")
+        self._slices = Table(inputs.spark, f"{staging}/slices", partition_by=_BATCH, gather=False)
 
     def stream(self) -> DataFrame:
         """The inbox as a stream."""
-        return self.spark.readStream.schema(self.schema).parquet(f"{self.inbox}/*")
+        return self._inputs.spark.readStream.schema(to_struct(self._schema)).parquet(f"{self._inbox.path}/*")
 
-    def deliveries(self) -> Iterator[int]:
+    def deliveries(self, time: str, batches: int) -> Iterator[None]:
         """Deliver one slice at a time; let the stream catch up before asking for the next.
 
-        After a restart the slices that were delivered before come first again, so a stream that had not
-        caught up with one of them does so before it sees a later one.
+        After a restart the first step delivers nothing, so that the stream finishes the slice it was stopped in.
         """
-        folders = {int(folder.rpartition("=")[2]): folder for folder in self._slices.current().files.folders}
-        for number in sorted(folders):
-            self._slices.storage.folder.move(folders[number], f"{self.inbox}/{number}")
-            yield number
+        if self._inbox.glob("*"):
+            yield
+        self._slice_new_files(time, batches)
+        folders = self._slices.current().files.folders if self._slices.exists() else ()
+        for number, folder in sorted((int(folder.rpartition("=")[2]), folder) for folder in folders):
+            if self._slices.storage.folder.move(folder, f"{self._inbox.path}/{number}"):
+                yield
+
+    def _slice_new_files(self, time: str, batches: int) -> None:
+        earlier = self._slices.storage.all_versions()
+        sliced = {file for version in earlier for file in version.details["files"]}
+        files = sorted(set(self._inputs[self._table].inputFiles()) - sliced)
+        if not files:
+            return
+        rows = with_values(conform(self._inputs.spark.read.parquet(*map(unquote, files)), self._schema), time)
+        bounds = rows.approxQuantile(time, [(batch + 1) / batches for batch in range(batches)], 0.01)[:-1]
+        batch = first_rule(((F.col(time) <= int(bound), number) for number, bound in enumerate(bounds)), batches - 1)
+        first = sum(version.details["batches"] for version in earlier)
+        self._slices.append(rows.withColumn(_BATCH, batch + first), noting(files=files, batches=batches))

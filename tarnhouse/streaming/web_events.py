@@ -12,7 +12,6 @@ from tarnhouse.jobs import job
 from tarnhouse.jobs.shop.traffic import active_users, event_time, is_mobile, is_purchase
 from tarnhouse.operators.columns import drop_internal
 from tarnhouse.operators.joins import with_values
-from tarnhouse.operators.schemas import conform
 from tarnhouse.operators.stamps import MONTH, stamp
 from tarnhouse.sources.inputs import Inputs
 from tarnhouse.streaming.control import running_streams
@@ -99,24 +98,24 @@ def stream_hourly_traffic(
     """Keep the table ``hourly_traffic`` up to date with each source's events and estimated users per hour.
 
     Every batch upserts the hours that it changed, so hours that are still open can be queried too, and
-    repeating a batch after a failure does no harm. Stored events are replayed in the order of their times.
+    repeating a batch after a failure does no harm. Each run takes the new events in the order of their times;
+    those more than two hours behind the newest of an earlier run may come too late.
     """
-    events = with_values(conform(Inputs(spark, input_dir)["web_events"], VISIT_SCHEMA), "event_timestamp")
-    warehouse = Warehouse(spark, output_dir)
+    inputs, warehouse = Inputs(spark, input_dir), Warehouse(spark, output_dir)
 
     def stamped(hours: DataFrame) -> DataFrame:
         return stamp(hours, month_of=utc_date("hour_start"))
 
     table = warehouse.table("hourly_traffic", partition_by=MONTH, gather=False)
-    table.create(stamped(hourly_traffic(events)).schema)
+    table.create(stamped(hourly_traffic(inputs["web_events"])).schema)
 
     def upsert_hours(hours: DataFrame, batch_id: int) -> None:
         table.upsert(stamped(hours), "traffic_source, hour_start", within=MONTH)
         table.register()
 
     with running_streams(warehouse) as streams:
-        replay = OrderedReplay(events, "event_timestamp", streams.folder(table.name, "input"), batches)
-        for _ in replay.deliveries():
+        replay = OrderedReplay(inputs, "web_events", VISIT_SCHEMA, streams.folder(table.name, "input"))
+        for _ in replay.deliveries("event_timestamp", batches):
             writer = hourly_traffic(replay.stream()).writeStream.outputMode("update").foreachBatch(upsert_hours)
             streams.start(table.name, writer).awaitTermination()
     return drop_internal(table.register())

@@ -5,10 +5,12 @@ from __future__ import annotations
 import logging
 import re
 import uuid
-from functools import cached_property
+from collections.abc import Sequence
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tarnhouse.errors import ConcurrentWriteError
 from tarnhouse.folders import Folder
 from tarnhouse.operators.columns import Names
 from tarnhouse.operators.schemas import local_frame
@@ -19,6 +21,8 @@ from tarnhouse.tables.watermarks import Watermarks
 
 logger = logging.getLogger(__name__)
 
+_LOG_RETRIES = 10
+
 
 class Warehouse:
     """Tables by name below ``root``. Without a root, a new one is started in the shared folder."""
@@ -47,13 +51,20 @@ class Warehouse:
         """The names of the tables that exist."""
         return [path.split("/")[1] for path in Folder(self.spark, self.root).glob("tables/*/versions")]
 
-    @cached_property
-    def watermarks(self) -> Watermarks:
-        """How far each table has been loaded from each of its sources."""
-        return Watermarks(self.table("load_control", partition_by="target", gather=False))
+    def watermarks(self, target: str) -> Watermarks:
+        """How far a table has been loaded from each of its sources."""
+        return Watermarks(self.table(f"{target}_watermarks"))
+
+    def log(self, name: str, records: Sequence[tuple], schema: str) -> None:
+        """Append a few stamped records to a table that other jobs may be appending to as well."""
+        table, rows = self.table(name), stamp(local_frame(self.spark, records, schema))
+        for _ in range(_LOG_RETRIES):
+            with suppress(ConcurrentWriteError):
+                table.append(rows)
+                return
+        table.append(rows)
 
     def alert(self, subject: str, message: str) -> None:
         """Log something that needs attention but doesn't stop the job, and keep it in the table ``alerts``."""
         logger.warning("%s: %s", subject, message)
-        alert = local_frame(self.spark, [(subject, message)], "subject string, message string")
-        self.table("alerts").append(stamp(alert))
+        self.log("alerts", [(subject, message)], "subject string, message string")

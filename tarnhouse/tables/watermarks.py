@@ -1,79 +1,52 @@
-"""The control table that lets a load continue where the last one ended."""
+"""The control tables that let a load continue where the last one ended."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tarnhouse.functions.logic import ColumnOrName, as_column
+from tarnhouse.operators.dedup import greatest_per_key
 from tarnhouse.operators.joins import lookup
-from tarnhouse.operators.schemas import empty_frame
+from tarnhouse.operators.schemas import conform, empty_frame, to_struct
 from tarnhouse.tables.table import Table
 
-SCHEMA = (
-    T.StructType()
-    .add("target", T.StringType())
-    .add("source", T.StringType())
-    .add("cutoff", T.TimestampNTZType())
-    .add("sequence", T.LongType())
-    .add("run_at", T.TimestampType())
-)
+SCHEMA = {"source": "string", "cutoff": "timestamp_ntz", "sequence": "bigint", "run_at": "timestamp"}
 
 
 class Watermarks:
-    """Per target table and source: the newest time and sequence number loaded, and the last run's time."""
+    """Per source of one target table: the newest time and sequence number loaded, and the last run's time."""
 
     def __init__(self, table: Table):
         self.table = table
 
-    def read(self, target: str) -> DataFrame:
-        """A target's watermarks, one row per source."""
-        rows = self.table.read() if self.table.exists() else empty_frame(self.table.spark, SCHEMA)
-        return rows.where(F.col("target") == target)
+    def read(self) -> DataFrame:
+        """One row per source."""
+        return self.table.read() if self.table.exists() else empty_frame(self.table.spark, to_struct(SCHEMA))
 
     def advance(
-        self,
-        target: str,
-        loaded: DataFrame,
-        source: Column,
-        time: ColumnOrName | None = None,
-        sequence: ColumnOrName | None = None,
+        self, loaded: DataFrame, source: Column, time: ColumnOrName | None = None, sequence: ColumnOrName | None = None
     ) -> None:
         """Raise the watermarks to the greatest values among the loaded rows; they never fall.
 
         Call it after the target's write has succeeded, so that a failed load is simply repeated.
         """
+        values = {"source": source, "cutoff": time, "sequence": sequence, "run_at": F.current_timestamp()}
+        reached = loaded.select(*(as_column(value).alias(name) for name, value in values.items() if value is not None))
+        self.table.overwrite(greatest_per_key(conform(reached, SCHEMA).unionByName(self.read()), "source"))
 
-        def value(column: ColumnOrName | None, data_type: str) -> Column:
-            return (F.lit(None) if column is None else as_column(column)).cast(data_type)
-
-        reached = loaded.select(
-            F.lit(target).alias("target"),
-            source.alias("source"),
-            value(time, "timestamp_ntz").alias("cutoff"),
-            value(sequence, "bigint").alias("sequence"),
-            F.current_timestamp().alias("run_at"),
-        )
-        greatest = (F.max(name).alias(name) for name in ("cutoff", "sequence", "run_at"))
-        merged = reached.unionByName(self.read(target)).groupBy("target", "source").agg(*greatest)
-        self.table.replace_partitions(merged)
-
-    def changed_since(
-        self, target: str, rows: DataFrame, source: str, time: str, look_back_days: int = 0
-    ) -> DataFrame:
+    def changed_since(self, rows: DataFrame, source: str, time: str, look_back_days: int = 0) -> DataFrame:
         """Keep the rows at or after their source's watermark minus the look-back; all, if it has none."""
         start = F.col("cutoff") - F.make_dt_interval(F.lit(look_back_days))
-        starts = self.read(target).select(F.col("source").alias(source), start.alias("_start"))
+        starts = self.read().select(F.col("source").alias(source), start.alias("_start"))
         due = F.col("_start").isNull() | (F.col(time) >= F.col("_start"))
         return lookup(rows, starts, source, match_nulls=True).where(due).drop("_start")
 
-    def last_sequence(self, target: str) -> int | None:
-        """The highest sequence number that a target has loaded from any source."""
-        return self.read(target).agg(F.max("sequence")).first()[0] if self.table.exists() else None
+    def last_sequence(self) -> int | None:
+        """The highest sequence number loaded from any source."""
+        return self.read().agg(F.max("sequence")).first()[0] if self.table.exists() else None
 
-    def reset(self, target: str, source: str | None = None) -> None:
-        """Forget one source's watermark, or all of a target's, so that the next load reads everything."""
+    def reset(self, source: str | None = None) -> None:
+        """Forget one source's watermark, or all, so that the next load reads everything."""
         if self.table.exists():
-            of_target = F.col("target") == target
-            self.table.delete_where(of_target if source is None else of_target & (F.col("source") == source))
+            self.table.delete_where(F.lit(True) if source is None else F.col("source") == source)

@@ -25,8 +25,9 @@ SETTINGS = {
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
-    shared = str(tmp_path_factory.mktemp("shared"))
-    session = build_session("tarnhouse-tests", "local[*]", SETTINGS | {"spark.checkpoint.dir": shared})
+    shared = tmp_path_factory.mktemp("shared")
+    folders = {"spark.checkpoint.dir": str(shared), "spark.sql.warehouse.dir": str(shared / "catalog")}
+    session = build_session("tarnhouse-tests", "local[*]", SETTINGS | folders)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -68,7 +68,7 @@ def test_an_incremental_account_run_reads_only_new_extracts(spark, warehouse, tm
     result = conform.erp_account_conform(spark, raw, warehouse.root, incremental=True)
     assert_rows(result.select("account_name", "deleted"), [("Renamed", False), ("Two", True), ("unknown", False)])
     assert_rows(warehouse.table("silver_erp1_accounts_duplicates").read(), [(2, 1, 2)])
-    assert warehouse.watermarks.last_sequence("silver_erp1_accounts") == 2
+    assert warehouse.watermarks("silver_erp1_accounts").last_sequence() == 2
 
 
 def test_one_account_source_is_reloaded_or_retired_without_touching_the_others(spark, warehouse, tmp_path):
@@ -79,7 +79,7 @@ def test_one_account_source_is_reloaded_or_retired_without_touching_the_others(s
     conform.retire_account_source(spark, warehouse.root, "C")
     stored = warehouse.table(conform.ALL_ACCOUNTS).read().select("source_system", "account_name")
     assert_rows(stored, [("A", "new"), ("B", "old"), ("DEFAULT", "unknown")])
-    assert_rows(warehouse.watermarks.read(conform.ALL_ACCOUNTS).select("source"), [("A",), ("B",)])
+    assert_rows(warehouse.watermarks(conform.ALL_ACCOUNTS).read().select("source"), [("A",), ("B",)])
 
 
 def test_one_distributor_is_reloaded_without_touching_the_others(spark, warehouse, tmp_path):

@@ -106,15 +106,16 @@ def test_repair_touches_only_unknown_keys_and_rekey_all(warehouse, frame):
 
 @pytest.mark.usefixtures("far_from_utc")
 def test_watermarks_rise_per_source_and_can_be_reset(warehouse, frame):
-    marks, schema = warehouse.watermarks, "system string, at timestamp_ntz"
+    marks, schema = warehouse.watermarks("t"), "system string, at timestamp_ntz"
     for target, day in (("t", 10), ("t", 5), ("other", 20)):
-        marks.advance(target, frame(schema, ("A", datetime(2024, 1, day))), F.col("system"), "at", F.lit(day))
+        loaded = frame(schema, ("A", datetime(2024, 1, day)))
+        warehouse.watermarks(target).advance(loaded, F.col("system"), "at", F.lit(day))
     rows = [("A", datetime(2024, 1, 7, 23)), ("A", datetime(2024, 1, 8)), ("B", datetime(2020, 1, 1))]
-    assert_rows(marks.changed_since("t", frame(schema, *rows), "system", "at", look_back_days=2), rows[1:])
-    assert marks.last_sequence("t") == 10
-    marks.reset("t", "A")
-    assert_rows(marks.changed_since("t", frame(schema, *rows), "system", "at"), rows)
-    assert marks.last_sequence("other") == 20
+    assert_rows(marks.changed_since(frame(schema, *rows), "system", "at", look_back_days=2), rows[1:])
+    assert marks.last_sequence() == 10
+    marks.reset("A")
+    assert_rows(marks.changed_since(frame(schema, *rows), "system", "at"), rows)
+    assert warehouse.watermarks("other").last_sequence() == 20
 
 
 def test_merge_figures_are_collected_once(warehouse, frame):

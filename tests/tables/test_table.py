@@ -143,6 +143,19 @@ def test_the_slower_of_two_writers_is_refused(warehouse, frame):
     assert_rows(warehouse.table("t").read(), [(2,)])
 
 
+def test_an_overtaken_alert_is_appended_again(warehouse, monkeypatch):
+    publish = VersionedFolder.publish
+
+    def overtaken(*arguments):
+        monkeypatch.undo()
+        warehouse.alert("quick", "came later")
+        publish(*arguments)
+
+    monkeypatch.setattr(VersionedFolder, "publish", overtaken)
+    warehouse.alert("slow", "came first")
+    assert_rows(warehouse.table("alerts").read().select("subject"), [("quick",), ("slow",)])
+
+
 def test_a_folder_removes_only_what_it_made(spark, tmp_path):
     (tmp_path / "theirs").mkdir()
     folder = Folder(spark, str(tmp_path))

@@ -32,6 +32,11 @@ def test_a_job_stores_prints_and_saves_its_result(spark, warehouse, tmp_path, ca
     assert built | {"run_log"} == set(warehouse.table_names())
 
 
+def test_a_result_can_become_a_catalog_table(spark):
+    assert main(["top_traffic_sources", str(data_folder("sf0.001")), "--count", "2", "--save-table", "best"]) == 0
+    assert_rows(spark.sql("SELECT place FROM best"), [(1,), (2,)])
+
+
 def test_failed_checks_are_stored_and_set_the_exit_code(warehouse):
     assert main(["business_rule_checks", str(data_folder("sf0.001")), "--output-dir", warehouse.root, "--fail"]) == 1
     assert not warehouse.table("quality_order_rules").read().where("NOT passed").isEmpty()

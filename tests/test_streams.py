@@ -1,6 +1,8 @@
 """Restarts, late data and the accuracy of estimates. Exact stream results are tested with those of all jobs."""
 
+import json
 from datetime import datetime, timezone
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ from tarnhouse.jobs.shop.traffic import weekday_active_users
 from tarnhouse.streaming import web_events
 from tarnhouse.streaming.control import active_streams, running_streams
 from tarnhouse.streaming.game_events import stream_game_weekly_users
+from tarnhouse.streaming.shop_orders import stream_order_append
 from tarnhouse.tables.table import Table
 from tests.plain_feeds import PlainFeeds
 from tests.support import Interruption, assert_rows, data_folder, interrupted, query_tables, rows_of, write_raw
@@ -25,6 +28,15 @@ def assert_estimates(result, sql: str, share: float, at_least: int) -> None:
     assert [row[-1] for row in found] == pytest.approx([row[-1] for row in exact], rel=share, abs=at_least)
 
 
+def with_new_file(folder, name: str, events: list[dict]) -> str:
+    """Let a file of web events arrive, and give the input folder."""
+    arrived = folder / "raw tables/web_events.parquet"
+    arrived.mkdir(parents=True, exist_ok=True)
+    write_raw(folder, "web_events", events)
+    (folder / "web_events.parquet").rename(arrived / f"{name}.parquet")
+    return str(arrived.parent)
+
+
 def test_weekday_estimates(spark):
     sql = """
         SELECT strftime(day, '%u-%a'), count(*), avg(users) FROM (
@@ -60,17 +72,30 @@ def test_game_events_reach_gold_once_despite_a_stop_in_silver(spark, warehouse):
 
 
 def test_a_later_run_appends_only_new_files_under_the_same_stream_id(spark, warehouse, tmp_path):
-    arrived = tmp_path / "raw/web_events.parquet"
-    arrived.mkdir(parents=True)
     for user, device in (("first", "iOS"), ("second", None)):
-        write_raw(tmp_path, "web_events", [{"user_id": user, "device": device}] * 2, traffic_source="email")
-        (tmp_path / "web_events.parquet").rename(arrived / f"{user}.parquet")
-        written = web_events.stream_email_traffic(spark, str(arrived.parent), warehouse.root)
+        raw = with_new_file(tmp_path, user, [{"user_id": user, "device": device, "traffic_source": "email"}] * 2)
+        written = web_events.stream_email_traffic(spark, raw, warehouse.root)
     assert_rows(written, [("first", None, True), ("second", None, None)] * 2)
     runs = warehouse.table("stream_runs").read()
     assert_rows(runs.agg(F.count_distinct("id"), F.sum("input_rows"), F.max("last_batch")), [(1, 4, 1)])
 
 
+def test_hourly_traffic_continues_open_hours_with_new_files(spark, warehouse, tmp_path):
+    for name, hours in (("first", [9, 1]), ("second", [9, 10, 1])):
+        raw = with_new_file(tmp_path, name, [{"event_timestamp": hour * HOUR} for hour in hours])
+        traffic = web_events.stream_hourly_traffic(spark, raw, warehouse.root, batches=1)
+    assert_rows(traffic.selectExpr("hour(hour_start)", "event_count"), [(1, 1), (9, 2), (10, 1)])
+
+
+def test_loose_order_files_are_streamed_as_they_land(spark, warehouse, tmp_path):
+    for day in ("monday", "tuesday"):
+        file = tmp_path / f"landing_files/order_json/{day}/order.json"
+        file.parent.mkdir(parents=True)
+        file.write_text(json.dumps({"orderId": day, "products": [{"quantity": 1}, {"quantity": 2}]}, indent=1))
+        orders = stream_order_append(spark, str(tmp_path), warehouse.root)
+    assert_rows(orders.select("order_id", "product_quantity"), product(("monday", "tuesday"), (1, 2)))
+
+
 def test_events_count_until_their_hour_is_two_hours_behind(spark, warehouse, frame, tmp_path):
     schema, inbox, counts = "user_id string, event_timestamp bigint, traffic_source string", str(tmp_path / "in"), {}
 

@@ -56,13 +56,15 @@ def product_files() -> list[dict]:
         {"MdmId": " "},
         {},
     ]
-    return landed("product_json", json.dumps({"Products": products}), '{"Products": null}', '{"Products": [{"MdmId": "P9"}')
+    cut_off = '{"Products": [{"MdmId": "P9"}'
+    return landed("product_json", json.dumps({"Products": products}), '{"Products": null}', cut_off)
 
 
 def hub_files() -> list[dict]:
+    quoted = 'A|"two\nlines | ""q"" 3“"|NOT AVAIL'
     return landed(
         "hub_psv",
-        text("ITEM|DESCRIPTION|BRAND", 'A|"two\nlines | ""q"" 3“"|NOT AVAIL', 'B|5" wide|n/a', "-|no item|x", "a|EMPTY|Empty"),
+        text("ITEM|DESCRIPTION|BRAND", quoted, 'B|5" wide|n/a', "-|no item|x", "a|EMPTY|Empty"),
         text("ORIGIN|ITEM_NAME|EXTRA", "PL01|\tA |z", "|B", "|B"),
         text("ITEM|BRAND"),
         "",
@@ -73,16 +75,20 @@ def sensor_files() -> list[dict]:
     return landed(
         "sensor_json",
         json_text({"runId": "r", "dt": "2022-00-00", "durationSecs": 1.5, "wrist_score": 7}, {}, "[1]", "7", "null"),
-        json_text({"dt": "2024-1-5", "durationSecs": 5}, {"dt": "2024-02-30", "haptic_count": "12", "wrist_score": "NaN"}),
+        json_text(
+            {"dt": "2024-1-5", "durationSecs": 5},
+            {"dt": "2024-02-30", "haptic_count": "12", "wrist_score": "NaN"},
+        ),
         json_text({"runId": "ok", "durationSecs": None}, '{"durationSecs": "cut off'),
     )
 
 
 def demand_files() -> list[dict]:
     header = "FCST LVL,Lvl 1 Fcst,Lvl 2 Fcst,ASOFYR,ASOFMN,ACTD1/24,ACTD12/23"
+    repeated = "1,A,,2024,01,5,#N/A"
     files = landed(
         "demand_csv",
-        text("Prop_0,Prop_1", "1,A,,2024,01,5,#N/A", header, "1,A,,2024,01,5,#N/A", header, "1,B,W,24,1,1,1", "1,C,W,2024,13,1,1"),
+        text("Prop_0,Prop_1", repeated, header, repeated, header, "1,B,W,24,1,1,1", "1,C,W,2024,13,1,1"),
         text("1,No header,W,2024,1,1,1"),
         text(header, '1,"D,E",W,2024,2,-3'),
         text(header, "1,Name seen before,W,2024,1,1,1"),
@@ -95,7 +101,8 @@ def capacity_files() -> list[dict]:
     header = "line,plant,style,effective_date,daily_output,secondary_link,third_link"
     return landed(
         "capacity_csv",
-        text(header, "L,P,S,2024-06-12,1,X,Y", "L,P,S,2024-01-01,2,X,Y", "L,P,S,2024-06-13,3.5,X,", "L,,S,2024-01-01,4,,"),
+        text(header, "L,P,S,2024-06-12,1,X,Y", "L,P,S,2024-01-01,2,X,Y", "L,P,S,2024-06-13,3.5,X,"),
+        text(header, "L,,S,2024-01-01,4,,"),
         text(header, "L,P,S,2024-06-12,5,A,B", "L,P,S,2024-06-12,,,C", "M,P,S,2024-6-1,6,,", "M,P,S,2020-02-29,7,Z,"),
     )
 
@@ -148,7 +155,8 @@ def opportunity_files() -> list[dict]:
 
 def ticket_files() -> list[dict]:
     def log(at: str, value: str, **other: str) -> dict:
-        return {"date_mod": at, "user_name": "desk", "itemtype_link": "User", "old_value": "", "new_value": value} | other
+        usual = {"user_name": "desk", "itemtype_link": "User", "old_value": ""}
+        return usual | {"date_mod": at, "new_value": value} | other
 
     logs = [
         log("2023-11-05 01:30:00", "Bo (9)"),
@@ -158,11 +166,13 @@ def ticket_files() -> list[dict]:
         log("yesterday", "Bo (9)"),
     ]
     by_mail = [log("2023-07-01 00:00:00", "", user_name="cron_mailgate")]
+    too_old = {"date_creation": "2017-12-31 23:59:59"}
+    in_skipped_hour = {"date_creation": "2023-03-12 02:30:00"}
     return landed(
         "ticket_json",
         json_text(
             {"id": 1, "status": 1, "date_creation": "2020-01-01 00:00:00"},
-            {"id": 2, "status": 14, "priority": 0, "location": " > > Reno > Desk", "date_creation": "2017-12-31 23:59:59"},
+            {"id": 2, "status": 14, "priority": 0, "location": " > > Reno > Desk", **too_old},
             {"id": 3, "type": 3, "location": "americas", "date_creation": "2023-07-01 10:00:00", "logs": by_mail},
             {"id": 4, "date_creation": "2023-02-30 10:00:00"},
             {"id": None},
@@ -170,7 +180,7 @@ def ticket_files() -> list[dict]:
             {"id": 5, "status": 1.5, "priority": "high"},
         ),
         json_text(
-            {"id": 1, "location": "Americas>US", "date_creation": "2023-03-12 02:30:00", "engineers": [9, 7], "logs": logs},
+            {"id": 1, "location": "Americas>US", **in_skipped_hour, "engineers": [9, 7], "logs": logs},
             '{"id": 3}}x',
         ),
     )
@@ -191,13 +201,15 @@ def backup_files() -> list[dict]:
     def line(**values: str) -> list[str]:
         usual = {"submitted_at": "1514764799", "order_id": "o1", "sales_rep_id": "r1", "sales_rep_ssn": "900-00-0001"}
         usual |= {"sales_rep_first_name": "Émile", "sales_rep_last_name": "Zed", "shipping_address_state": "NC"}
-        usual |= {"shipping_address_zip": "00123", "product_id": "p1", "product_quantity": "2", "product_sold_price": "12.50"}
+        usual |= {"shipping_address_zip": "00123", "product_id": "p1"}
+        usual |= {"product_quantity": "2", "product_sold_price": "12.50"}
         return [(usual | values).get(name, "") for name in BACKUP_FIELDS]
 
     def fixed(row: list[str]) -> str:
         return "".join(cell.rjust(width) for cell, width in zip(row, BACKUP_FIELDS.values()))
 
-    odd = line(order_id=" o2 ", customer_id="null", submitted_at="soon", product_quantity="two", sales_rep_first_name="Al")
+    junk = {"customer_id": "null", "submitted_at": "soon", "product_quantity": "two"}
+    odd = line(order_id=" o2 ", sales_rep_first_name="Al", **junk)
     quoted = line(order_id="o3", shipping_address_address='"1, ""Row""\n2"', shipping_address_state="", product_id="p2")
     return [
         *landed("backup_fixed", text(fixed(line()), "", fixed(odd), fixed(line(sales_rep_id="r2"))[:150])),
@@ -207,7 +219,10 @@ def backup_files() -> list[dict]:
 
 
 def order_files() -> list[dict]:
-    items = [{"productId": "p2", "quantity": 1, "soldPrice": 3.105}, {"productId": "p1", "quantity": 1.5, "soldPrice": "x"}]
+    items = [
+        {"productId": "p2", "quantity": 1, "soldPrice": 3.105},
+        {"productId": "p1", "quantity": 1.5, "soldPrice": "x"},
+    ]
     order = {"orderId": "o9", "salesRepId": "r1", "shippingAddress": {"state": "NC", "zip": "n/a"}, "products": items}
     orders = [
         order | {"submittedAt": "2020-02-01T01:00:00+02:00"},

@@ -161,13 +161,15 @@ class PlainFeeds:
             sizes = product.get("Sizes")
             anti_static = product.get("Antistatic") if product.get("AntiStatic") is None else product["AntiStatic"]
             compact = None if sizes is None else json.dumps(sizes, separators=(",", ":"), ensure_ascii=False)
+            image_url = (product.get("Image") or {}).get("url")
             if key:
-                yield key, cleaned(product.get("Name")), cleaned(anti_static), (product.get("Image") or {}).get("url"), compact
+                yield key, cleaned(product.get("Name")), cleaned(anti_static), image_url, compact
 
     def product_hub_ingest(self):
         def cleaned(cell):
             text = squeezed(cell or "").replace("“", '"')
-            return None if text in ("", "-", "EMPTY", "NO DATA") or text.lower() in ("not provided", "not avail") else text
+            is_placeholder = text in ("", "-", "EMPTY", "NO DATA") or text.lower() in ("not provided", "not avail")
+            return None if is_placeholder else text
 
         rows = (
             tuple(map(cleaned, (r["ITEM"] or r["ITEM_NAME"], r["DESCRIPTION"], r["BRAND"], r["STATUS"], r["ORIGIN"])))
@@ -178,7 +180,8 @@ class PlainFeeds:
     def sensor_drift_ingest(self):
         for file in self.files("sensor_json"):
             readings = [defaultdict(lambda: None, record) for record in json_objects(file["content"])]
-            drifted = any(isinstance(r[m], str) for r in readings for m in ("durationSecs", "wrist_score", "haptic_count"))
+            values = (r[measure] for r in readings for measure in ("durationSecs", "wrist_score", "haptic_count"))
+            drifted = any(isinstance(value, str) for value in values)
             for r in readings:
                 taken = day("2022-01-01" if r["dt"] == "2022-00-00" else r["dt"])
                 measures = whole(r["durationSecs"]), floating(r["wrist_score"]), whole(r["haptic_count"])
@@ -197,7 +200,8 @@ class PlainFeeds:
                         yield name, row["Lvl 1 Fcst"], row["Lvl 2 Fcst"], *months, whole(row[column])
 
     def capacity_master_validity(self):
-        versions = {(r["line"], r["plant"], r["style"], day(r["effective_date"])): r for r in self.records("capacity_csv")}
+        records = self.records("capacity_csv")
+        versions = {(r["line"], r["plant"], r["style"], day(r["effective_date"])): r for r in records}
         for keys in grouped(sorted(key for key in versions if all(key)), lambda key: key[:3]).values():
             for key, following in zip_longest(keys, keys[1:]):
                 row, end = versions[key], following[3] - timedelta(days=1) if following else date(2999, 12, 12)
@@ -260,7 +264,8 @@ class PlainFeeds:
             created, closes = day(record.get("CreatedDate")), day(record.get("CloseDate"))
             when = TODAY if (greatest([created, closes]) or TODAY) > TODAY else created if status == "Open" else closes
             currency = record.get("CurrencyIsoCode")
-            valid = (r["nvalue"] for r in rates if when and r["key_value"] == currency and r["valid_from"] <= when <= r["valid_to"])
+            of_currency = (r for r in rates if r["key_value"] == currency)
+            valid = (r["nvalue"] for r in of_currency if when and r["valid_from"] <= when <= r["valid_to"])
             rate = 1 if currency == "USD" else next(valid, None)
             amount = sum(subtotals) if subtotals else None
             yield key, status, amount, rate, float(amount) / float(rate) if subtotals and rate else None
@@ -272,7 +277,8 @@ class PlainFeeds:
         for key, ticket in self.tickets().items():
             codes = zip(("status", "priority", "type"), (STATUSES, PRIORITIES, TICKET_TYPES))
             labels = (dict(enumerate(names, 1)).get(ticket[code], "Unknown") for code, names in codes)
-            region, country, city, *_ = (level.strip(" ") or "Unknown" for level in f"{ticket['location'] or ''}>>".split(">"))
+            levels = f"{ticket['location'] or ''}>>".split(">")
+            region, country, city, *_ = (level.strip(" ") or "Unknown" for level in levels)
             yield key, *labels, "AMER" if region == "Americas" else region, country, city
 
     def ticket_status_fact(self):
@@ -282,7 +288,11 @@ class PlainFeeds:
         for key, ticket in self.tickets().items():
             created, logs = local_time(ticket["date_creation"]), ticket["logs"] or []
             added = [log for log in logs if log["itemtype_link"] == "User" and log["old_value"] == ""]
-            pairs = [(local_time(log["date_mod"]), int(n)) for log in added for n in re.findall(r"\d+", log["new_value"])[:1]]
+            pairs = [
+                (local_time(log["date_mod"]), int(digits))
+                for log in added
+                for digits in re.findall(r"\d+", log["new_value"])[:1]
+            ]
             at, engineer = min((p for p in pairs if p[0] and p[1] in (ticket["engineers"] or [])), default=(None, None))
             by_mail = any(log["user_name"] == "cron_mailgate" for log in logs)
             if created and created.year >= 2018:
@@ -307,10 +317,11 @@ class PlainFeeds:
             except ElementTree.ParseError:
                 continue
             for product, price in ((product, product.find("price")) for product in products):
-                texts = [product.get("product_id"), *map(product.findtext, ("color", "model_name", "model_number", "size"))]
+                elements = map(product.findtext, ("color", "model_name", "model_number", "size"))
+                texts = [(text or "").strip() or None for text in (product.get("product_id"), *elements)]
                 if price is not None:
                     numbers = [*map(price.get, ("base_price", "color_adj", "size_adj")), price.findtext("usd")]
-                    yield *((text or "").strip() or None for text in texts), *(floating((n or "").strip()) for n in numbers)
+                    yield *texts, *(floating((n or "").strip()) for n in numbers)
 
     def order_backup_ingest(self):
         ends = list(accumulate(BACKUP_FIELDS.values(), initial=0))
@@ -341,7 +352,8 @@ class PlainFeeds:
     def stream_order_append(self):
         for file, order in self.documents("order_json"):
             address, at = order.get("shippingAddress") or {}, instant(order.get("submittedAt"))
-            header = (file["file_name"], *map(order.get, ("orderId", "customerId", "salesRepId")), at, at and f"{at:%Y-%m}")
+            ids = map(order.get, ("orderId", "customerId", "salesRepId"))
+            header = (file["file_name"], *ids, at, at and f"{at:%Y-%m}")
             for item in order.get("products") or [{}]:
                 values = item.get("productId"), whole(item.get("quantity")), cents(item.get("soldPrice"))
                 yield *header, address.get("state"), whole(address.get("zip")), *values
@@ -362,7 +374,8 @@ class PlainFeeds:
         green = {product[0] for product in self.catalog_xml_ingest() if product[1] == "green"} - {None}
         reps = {line["sales_rep_id"] for line in self.backup_lines() if "-" in (line["sales_rep_ssn"] or "")} - {None}
         prices = [s[5] for s in self.sales() if s[1] in reps and s[2] == "NC" and s[3] in green and s[5] is not None]
-        return [(len(prices), float(sum(prices)) / len(prices), min(prices), max(prices)) if prices else (0, *[None] * 3)]
+        mean = float(sum(prices)) / len(prices) if prices else None
+        return [(len(prices), mean, min(prices, default=None), max(prices, default=None))]
 
     def top_sales_rep(self):
         listed = grouped(self.catalog_xml_ingest(), lambda product: product[0])

@@ -11,9 +11,10 @@ from collections.abc import Mapping, Sequence
 from datetime import date
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
-from tarnhouse.errors import DataQualityError
+from tarnhouse.errors import DataQualityError, MissingVersionError
 from tarnhouse.plans.catalog import Job, all_jobs, summary
 from tarnhouse.plans.commands import WAREHOUSE_COMMANDS
 from tarnhouse.plans.job_list import RunFailedError
@@ -22,6 +23,13 @@ from tarnhouse.sources.files import named_format
 
 logger = logging.getLogger("tarnhouse")
 
+COMMON_PARAMETERS = {
+    "input_dir": "the folder with the raw tables",
+    "output_dir": "the warehouse to start or continue; default: a new one below spark.checkpoint.dir",
+    "warehouse_dir": "the folder that jobs were given as --output-dir",
+    "run_date": "the day to take as today; default: %(default)s",
+}
+
 
 class _Pairs(argparse.Action):
     """Collects ``NAME=VALUE`` arguments into a mapping."""
@@ -53,9 +61,9 @@ def _add_arguments(parser: argparse.ArgumentParser, function: Job) -> None:
     for parameter in parameters:
         name, default, parsing = parameter.name, parameter.default, _parsing(hints[parameter.name])
         if default is parameter.empty:
-            parser.add_argument(name, **parsing)
+            parser.add_argument(name, help=COMMON_PARAMETERS.get(name), **parsing)
         elif parsing:
-            described = "default: %(default)s" if default else None
+            described = COMMON_PARAMETERS.get(name, "default: %(default)s" if default else None)
             parser.add_argument("--" + name.replace("_", "-"), default=default, help=described, **parsing)
     result = parser.add_argument_group("the result")
     result.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print; default: 20")
@@ -87,7 +95,7 @@ def _deliver(result: DataFrame, show: int, save_to: str | None, save_as: str, sa
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit code is 1 if the data failed a check or a table wasn't built."""
+    """Run one command. Exit with 1 if the data failed a check or a table wasn't built, with 2 for bad arguments."""
     options = vars(build_parser().parse_args(arguments))
     function, master = options.pop("function"), options.pop("master")
     delivery = {name: options.pop(name) for name in ("show", "save_to", "save_as", "save_table")}
@@ -99,5 +107,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except (DataQualityError, RunFailedError) as error:
         logger.error("%s", error)
         return 1
+    except (ValueError, MissingVersionError, AnalysisException) as error:
+        logger.error("%s", error)
+        return 2
     _deliver(result, **delivery)
     return 0

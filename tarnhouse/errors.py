@@ -17,5 +17,9 @@ class SchemaError(ValueError):
     """Columns or types don't fit what is declared or stored."""
 
 
+class MissingVersionError(LookupError):
+    """A table, or the version of it that was asked for, doesn't exist."""
+
+
 class ConcurrentWriteError(RuntimeError):
     """Another writer changed the table first; the write can be repeated."""

@@ -25,7 +25,9 @@ SELECT
     ))::DOUBLE AS cases,
     (pieces * cost)::DECIMAL(28, 4) AS stock_value,
     CASE
-        WHEN expiry_date < DATE '2024-06-12' THEN 'Expired' WHEN expiry_date <= DATE '2024-12-12' THEN 'Hold' ELSE 'Good'
+        WHEN expiry_date < DATE '2024-06-12' THEN 'Expired'
+        WHEN expiry_date <= DATE '2024-12-12' THEN 'Hold'
+        ELSE 'Good'
     END AS lot_status
 FROM on_hand
 JOIN product_master USING (item_code)

@@ -3,8 +3,9 @@ WITH lines AS (
 ), drop_ships AS (
     SELECT
         *,
-        max(CASE WHEN year(promise_date) >= 1900 THEN promise_date WHEN year(request_date) >= 1900 THEN request_date END)
-            OVER of_order AS due,
+        max(CASE
+            WHEN year(promise_date) >= 1900 THEN promise_date WHEN year(request_date) >= 1900 THEN request_date
+        END) OVER of_order AS due,
         max(len(list_filter(holds, lambda h: h.released IS NOT TRUE))) OVER of_order AS most_holds
     FROM lines
     WHERE booked_flag = 'Y' AND channel = 'DS'

@@ -73,8 +73,9 @@ def account_health(extracts: DataFrame, names: Sequence[str] = HEALTH_CHECKS) ->
         deleted_share(known - live, known),
         Check("row_count", live, reconciles(rows, live)),
     ]
-    by_name = {check.name: check for check in checks}
-    return run_checks(accounts, [by_name[name] for name in names], per="source_system")
+    if unknown := set(names) - set(HEALTH_CHECKS):
+        raise ValueError(f"The health checks are {HEALTH_CHECKS}, not {sorted(unknown)}.")
+    return run_checks(accounts, [check for check in checks if check.name in names], per="source_system")
 
 
 @job

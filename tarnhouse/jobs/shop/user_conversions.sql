@@ -1,5 +1,7 @@
 WITH carts AS (
-    SELECT user_id, count(DISTINCT item.item_id) AS items FROM web_events, unnest(cart_items) AS entries(item) GROUP BY ALL
+    SELECT user_id, count(DISTINCT item.item_id) AS items
+    FROM web_events, unnest(cart_items) AS entries(item)
+    GROUP BY ALL
 ), visits AS (
     SELECT user_id, max(event_timestamp) AS last_seen, bool_or(event_name = 'finalize') AS bought
     FROM web_events

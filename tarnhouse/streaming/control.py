@@ -16,6 +16,7 @@ from tarnhouse.tables.warehouse import Warehouse
 logger = logging.getLogger(__name__)
 
 REPORT_SCHEMA = "name string, id string, status string, last_batch bigint, input_rows bigint"
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 class StreamReport(NamedTuple):
@@ -58,6 +59,19 @@ class Streams:
         self._started.append(named.trigger(availableNow=True).start())
         return self._started[-1]
 
+    def start_stateful(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
+        """Start a stream whose state is small, in no more partitions than there are cores.
+
+        Every batch writes a state file per partition, and the checkpoint fixes their number for good.
+        """
+        spark = self.warehouse.spark
+        usual = spark.conf.get(_SHUFFLE_PARTITIONS)
+        spark.conf.set(_SHUFFLE_PARTITIONS, min(int(usual), spark.sparkContext.defaultParallelism))
+        try:
+            return self.start(name, writer)
+        finally:
+            spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+
     def append(self, name: str, rows: DataFrame, partition_by: Names = ()) -> StreamingQuery:
         """Start appending to the stream's Parquet folder, whose log makes each row count exactly once."""
         writer = rows.writeStream.format("parquet").option("path", self.folder(name, "output"))

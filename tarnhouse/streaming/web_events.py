@@ -106,7 +106,7 @@ def stream_hourly_traffic(
     def stamped(hours: DataFrame) -> DataFrame:
         return stamp(hours, month_of=utc_date("hour_start"))
 
-    table = warehouse.table("hourly_traffic", partition_by=MONTH, gather=False)
+    table = warehouse.table("hourly_traffic", partition_by=MONTH)
     table.create(stamped(hourly_traffic(inputs["web_events"])).schema)
 
     def upsert_hours(hours: DataFrame, batch_id: int) -> None:
@@ -117,7 +117,7 @@ def stream_hourly_traffic(
         replay = OrderedReplay(inputs, "web_events", VISIT_SCHEMA, streams.folder(table.name, "input"))
         for _ in replay.deliveries("event_timestamp", batches):
             writer = hourly_traffic(replay.stream()).writeStream.outputMode("update").foreachBatch(upsert_hours)
-            streams.start(table.name, writer).awaitTermination()
+            streams.start_stateful(table.name, writer).awaitTermination()
     return drop_internal(table.register())
 
 
@@ -142,5 +142,5 @@ def stream_users_by_source(
         events = table_stream(inputs, "web_events", VISIT_SCHEMA, streams.folder(table.name, "input"), batches)
         totals = users_by_source(events)
         table.create(totals.schema)
-        streams.start(table.name, totals.writeStream.outputMode("complete").foreachBatch(refresh))
+        streams.start_stateful(table.name, totals.writeStream.outputMode("complete").foreachBatch(refresh))
     return table.register()

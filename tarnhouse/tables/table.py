@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tarnhouse.errors import DataQualityError, SchemaError
+from tarnhouse.errors import DataQualityError, MissingVersionError, SchemaError
 from tarnhouse.functions.hashing import UNKNOWN_KEY
 from tarnhouse.functions.logic import all_of, is_true, named
 from tarnhouse.operators.columns import Names, is_key, name_list
@@ -63,7 +63,9 @@ class Table:
 
     def current(self) -> Version:
         """The newest version."""
-        return self.storage.latest() or self.storage.version(0)
+        if latest := self.storage.latest():
+            return latest
+        raise MissingVersionError(f"There is no table at {self.storage.folder.path}.")
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of the newest version, or of an earlier one. Later writes don't change the frame."""
@@ -74,7 +76,7 @@ class Table:
         """One row per version, with its time, its operation and the figures of its audit as JSON."""
         rows = [
             (version.number, version.committed_at, version.operation, json.dumps(version.details))
-            for version in self.storage.all_versions()
+            for version in map(self.storage.version, range(self.current().number + 1))
         ]
         return local_frame(self.spark, rows, "version int, committed_at timestamp, operation string, details string")
 

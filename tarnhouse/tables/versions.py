@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tarnhouse.errors import ConcurrentWriteError
+from tarnhouse.errors import ConcurrentWriteError, MissingVersionError
 from tarnhouse.folders import Folder
 from tarnhouse.functions.logic import named
 from tarnhouse.operators.columns import columns_of_type
@@ -120,7 +120,7 @@ class VersionedFolder:
     def version(self, number: int) -> Version:
         """The version with this number, counted from 0."""
         if not self.folder.exists(self._version_file(number)):
-            raise LookupError(f"{self.folder.path} has no version {number}.")
+            raise MissingVersionError(f"{self.folder.path} has no version {number}.")
         return Version.from_json(self.folder.read_text(self._version_file(number)))
 
     def latest(self) -> Version | None:

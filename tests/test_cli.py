@@ -42,6 +42,20 @@ def test_failed_checks_are_stored_and_set_the_exit_code(warehouse):
     assert not warehouse.table("quality_order_rules").read().where("NOT passed").isEmpty()
 
 
+@pytest.mark.parametrize(
+    ("arguments", "complaint"),
+    [
+        (["table_history", "{folder}", "nothing"], "There is no table"),
+        (["twelve_month_sales", "{folder}"], "Path does not exist"),
+        (["load_files", "parts.csv", "{folder}", "parts"], "need keys"),
+        (["query", "{folder}", "SELEC 1"], "Syntax error"),
+    ],
+)
+def test_mistakes_are_explained_without_a_traceback(tmp_path, caplog, arguments, complaint):
+    assert main([argument.format(folder=tmp_path) for argument in arguments]) == 2
+    assert complaint in caplog.text
+
+
 def test_a_table_from_first_load_to_archive(warehouse, tmp_path, capsys):
     def file(name: str, *lines: str) -> str:
         (tmp_path / name).write_text("\n".join(lines))

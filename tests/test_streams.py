@@ -110,6 +110,13 @@ def test_events_count_until_their_hour_is_two_hours_behind(spark, warehouse, fra
     assert counts == {datetime(1970, 1, 1, hour, tzinfo=timezone.utc): n for hour, n in [(1, 1), (3, 2), (5, 1)]}
 
 
+def test_small_state_is_not_spread_over_the_partitions_meant_for_large_joins(spark, warehouse, settings, tmp_path):
+    settings({"spark.sql.shuffle.partitions": "5000"})
+    web_events.stream_users_by_source(spark, with_new_file(tmp_path, "one", [{}]), warehouse.root)
+    assert len(list(tmp_path.rglob("state/0/[0-9]*"))) == spark.sparkContext.defaultParallelism
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
+
+
 def test_a_failing_job_stops_its_streams(spark, warehouse):
     with pytest.raises(Interruption), running_streams(warehouse) as streams:
         streams.append("ticks", spark.readStream.format("rate").load())

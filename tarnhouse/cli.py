@@ -37,7 +37,8 @@ class _Pairs(argparse.Action):
     def __call__(self, parser, namespace, values, option_string=None):
         if not all("=" in value for value in values):
             parser.error(f"{option_string} takes NAME=VALUE pairs")
-        setattr(namespace, self.dest, dict(value.split("=", 1) for value in values))
+        earlier, pairs = getattr(namespace, self.dest), dict(value.split("=", 1) for value in values)
+        setattr(namespace, self.dest, pairs if earlier is self.default else earlier | pairs)
 
 
 def _parsing(hint: Any) -> dict[str, Any] | None:
@@ -77,6 +78,7 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser for all subcommands."""
     parser = argparse.ArgumentParser("tarnhouse", description="Build, check and report on a layered lakehouse.")
     parser.add_argument("--master", help="such as local[8]; leave it out under spark-submit")
+    parser.add_argument("--conf", nargs=1, action=_Pairs, metavar="NAME=VALUE", help="a Spark setting; repeatable")
     commands = parser.add_subparsers(title="commands", metavar="COMMAND", required=True)
     for function in (*WAREHOUSE_COMMANDS, *all_jobs().values()):
         described = {"help": summary(function), "description": inspect.getdoc(function)}
@@ -97,11 +99,11 @@ def _deliver(result: DataFrame, show: int, save_to: str | None, save_as: str, sa
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. Exit with 1 if the data failed a check or a table wasn't built, with 2 for bad arguments."""
     options = vars(build_parser().parse_args(arguments))
-    function, master = options.pop("function"), options.pop("master")
+    function, master, settings = options.pop("function"), options.pop("master"), options.pop("conf")
     delivery = {name: options.pop(name) for name in ("show", "save_to", "save_as", "save_table")}
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
-    spark = build_session(f"tarnhouse {function.__name__}", master)
+    spark = build_session(f"tarnhouse {function.__name__}", master, settings)
     try:
         result = function(spark, **options)
     except (DataQualityError, RunFailedError) as error:

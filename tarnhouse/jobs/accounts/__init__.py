@@ -1 +1 @@
-"""Customer accounts: the conformed dimension, its keys and its contacts."""
+"""Customer and vendor accounts: the conformed dimensions, their keys and contacts."""

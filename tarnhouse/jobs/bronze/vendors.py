@@ -9,7 +9,7 @@ from tarnhouse.errors import DuplicateKeyError
 from tarnhouse.functions.dates import parse_date
 from tarnhouse.functions.text import null_if_in
 from tarnhouse.jobs import job
-from tarnhouse.operators.columns import safe_name
+from tarnhouse.operators.columns import is_internal, safe_name
 from tarnhouse.operators.joins import with_values
 from tarnhouse.operators.schemas import conform
 from tarnhouse.operators.stamps import DELETED, MONTH
@@ -18,7 +18,8 @@ from tarnhouse.sources.delimited import Dialect, cell_under, headed_rows, headin
 from tarnhouse.sources.inputs import Inputs
 from tarnhouse.tables.warehouse import Warehouse
 
-VENDORS = LoadSpec("bronze_vendors", keys="VendorNo", mode="soft_delete", month_of="_created", allow_empty=True)
+CREATED = "_created"
+VENDORS = LoadSpec("bronze_vendors", keys="VendorNo", mode="soft_delete", month_of=CREATED, allow_empty=True)
 BACKSLASH_CSV = Dialect(escape="\\")
 # The headings that the load itself needs; all others are taken as they come.
 REQUIRED_HEADINGS = ("Vendor No.", "Created On")
@@ -42,17 +43,11 @@ def vendor_rows(files: DataFrame, further_headings: list[str]) -> DataFrame:
         if name
     )
     vendors = with_values(headed_rows(files, BACKSLASH_CSV).select(*cells), "VendorNo").distinct()
-    return vendors.withColumn("_created", parse_date("CreatedOn"))
+    return vendors.withColumn(CREATED, parse_date("CreatedOn"))
 
 
-@job
-def bronze_csv_merge(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the drops of the vendor list in turn, flagging the vendors that a drop no longer has.
-
-    Files that arrive together form one drop. New columns are added to the table. A drop that gives one
-    vendor number different values is rejected whole and raises an alert.
-    """
-    files, warehouse = Inputs(spark, input_dir).landing("vendor_csv"), Warehouse(spark, output_dir)
+def load_vendor_drops(files: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Load the drops that the table hasn't had yet, and give its published columns and its stamps."""
     table = create_target(warehouse, VENDORS, vendor_rows(files, []))
     for arrived_at, in_drop in deliveries(files, "arrived_at", new_to=table):
         drop = files.where(in_drop)
@@ -60,5 +55,16 @@ def bronze_csv_merge(spark: SparkSession, input_dir: str, output_dir: str | None
             load(warehouse, VENDORS, vendor_rows(drop, headings(drop, BACKSLASH_CSV)), delivery=arrived_at)
         except DuplicateKeyError as error:
             warehouse.alert(VENDORS.table, f"The drop of {arrived_at} was rejected. {error}")
-    published = dict.fromkeys(PUBLISHED_NAMES, "string") | {DELETED: "boolean", MONTH: "date"}
-    return conform(table.read(), published).toDF(*PUBLISHED_NAMES.values(), "deleted", "part_month")
+    stamps = {name: kind for name, kind in table.read().dtypes if is_internal(name)}
+    return conform(table.read(), dict.fromkeys(PUBLISHED_NAMES, "string") | stamps).withColumnsRenamed(PUBLISHED_NAMES)
+
+
+@job
+def bronze_csv_merge(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the drops of the vendor list in turn, flagging the vendors that a drop no longer has.
+
+    Files that arrive together form one drop. New columns are added to the table. A drop that gives one
+    vendor number different values is rejected whole and raises an alert.
+    """
+    vendors = load_vendor_drops(Inputs(spark, input_dir).landing("vendor_csv"), Warehouse(spark, output_dir))
+    return vendors.select(*PUBLISHED_NAMES.values(), F.col(DELETED).alias("deleted"), F.col(MONTH).alias("part_month"))

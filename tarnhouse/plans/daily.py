@@ -18,7 +18,7 @@ from tarnhouse.operators.keys import lookup_key
 from tarnhouse.operators.stamps import with_unknown_member
 from tarnhouse.plans.job_list import TableJob, run_job_list
 from tarnhouse.plans.load import LoadSpec
-from tarnhouse.sources.inputs import ACCOUNT, Inputs
+from tarnhouse.sources.inputs import ACCOUNT, BRONZE_ACCOUNTS, BRONZE_ORDERS, Inputs, current_accounts, current_lines
 from tarnhouse.tables.table import Table
 from tarnhouse.tables.warehouse import Warehouse
 
@@ -49,10 +49,10 @@ def daily_jobs(inputs: Inputs) -> list[TableJob]:
         return LoadSpec(table, keys, mode="overwrite", allow_empty=True)
 
     return [
-        TableJob(rebuilt("bronze_orders", "line_id"), lambda: inputs.order_lines),
-        TableJob(rebuilt("bronze_accounts", *ACCOUNT), lambda: inputs.accounts),
-        TableJob(rebuilt("silver_accounts", "account_key"), silver_accounts, ["bronze_accounts"]),
-        TableJob(rebuilt("silver_orders", "line_id"), silver_orders, ["bronze_orders", "silver_accounts"]),
+        TableJob(rebuilt(BRONZE_ORDERS, "line_id"), lambda: current_lines(inputs["order_extracts"])),
+        TableJob(rebuilt(BRONZE_ACCOUNTS, *ACCOUNT), lambda: current_accounts(inputs["account_extracts"])),
+        TableJob(rebuilt("silver_accounts", "account_key"), silver_accounts, [BRONZE_ACCOUNTS]),
+        TableJob(rebuilt("silver_orders", "line_id"), silver_orders, [BRONZE_ORDERS, "silver_accounts"]),
         TableJob(rebuilt("gold_monthly_sales", *SALES_KEY), gold_monthly_sales, ["silver_orders"]),
     ]
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,14 +10,18 @@ from pyspark.sql import functions as F
 
 from tarnhouse.folders import Folder
 from tarnhouse.functions.logic import is_true
-from tarnhouse.operators.columns import stack
+from tarnhouse.operators.columns import drop_internal, stack
 from tarnhouse.operators.dedup import latest_batch, latest_per_key
 from tarnhouse.operators.joins import with_values
 from tarnhouse.sources.control import ControlSheet
 from tarnhouse.sources.landing import read_landing_folder, worth_spreading
+from tarnhouse.tables.warehouse import Warehouse
 
 # Source systems reuse each other's account ids.
 ACCOUNT = ("source_system", "account_id")
+# The session setting that names a warehouse whose daily run has stored the current order lines and accounts.
+BRONZE_SETTING = "spark.tarnhouse.bronze.dir"
+BRONZE_ORDERS, BRONZE_ACCOUNTS = "bronze_orders", "bronze_accounts"
 
 
 def of_sources(rows: DataFrame, sources: Sequence[str], column: str = "source_system") -> DataFrame:
@@ -78,12 +82,17 @@ class Inputs:
     @property
     def order_lines(self) -> DataFrame:
         """The current sales order lines."""
-        return current_lines(self["order_extracts"])
+        return self._current(BRONZE_ORDERS, current_lines, "order_extracts")
 
     @property
     def accounts(self) -> DataFrame:
         """The current customer accounts."""
-        return current_accounts(self["account_extracts"])
+        return self._current(BRONZE_ACCOUNTS, current_accounts, "account_extracts")
+
+    def _current(self, stored: str, derive: Callable[[DataFrame], DataFrame], extracts: str) -> DataFrame:
+        """Reading what the daily run has stored spares a job its largest shuffle: that of the whole history."""
+        bronze = self.spark.conf.get(BRONZE_SETTING, None)
+        return drop_internal(Warehouse(self.spark, bronze).table(stored).read()) if bronze else derive(self[extracts])
 
     @property
     def products(self) -> DataFrame:

@@ -14,7 +14,7 @@ from tarnhouse.session import build_session
 from tarnhouse.tables.warehouse import Warehouse
 from tests.odd_files import all_odd_files
 from tests.rough_tables import write_empty_tables, write_rough_tables
-from tests.support import data_folder, write_raw
+from tests.support import FAR_FROM_UTC, data_folder, write_raw
 
 SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
@@ -101,4 +101,4 @@ def as_if_large(settings) -> None:
 @pytest.fixture
 def far_from_utc(settings) -> None:
     """Put the session into a zone in which anything that depends on it goes wrong."""
-    settings({"spark.sql.session.timeZone": "Pacific/Auckland"})
+    settings({"spark.sql.session.timeZone": FAR_FROM_UTC})

@@ -6,12 +6,15 @@ from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tarnhouse.jobs.accounts import conform
+from tarnhouse.jobs.accounts.vendors import vendor_dimension
 from tarnhouse.jobs.bronze import demand_exports, extracts, product_feeds, sensors, vendors
 from tarnhouse.jobs.maintenance.tables import CORE_TABLES, table_inventory_report
 from tarnhouse.jobs.manufacturing.production import production_kpis
 from tarnhouse.jobs.orders import lines, shipping
+from tarnhouse.jobs.planning.demand import demand_history_feed
 from tarnhouse.jobs.planning.forecasts import forecast_accuracy
 from tarnhouse.jobs.pos.claims import pos_claim_conform
 from tarnhouse.jobs.quality.reports import SAMPLE_KEYS, duplicate_key_report
@@ -23,7 +26,7 @@ from tarnhouse.tables.table import Table
 from tarnhouse.tables.versions import VersionedFolder
 from tarnhouse.tables.watermarks import Watermarks
 from tests.plain_feeds import PlainFeeds
-from tests.support import assert_rows, data_folder, interrupted, query_tables, rows_of, write_raw
+from tests.support import assert_rows, data_folder, interrupted, landed, query_tables, rows_of, write_raw
 
 RAW = str(data_folder("sf0.001"))
 
@@ -96,6 +99,25 @@ def test_forecast_accuracy_of_one_period_equals_that_part_of_a_full_run(spark):
     assert_rows(forecast_accuracy(spark, RAW, period=date(2024, 2, 10)), query_tables(RAW, sql))
 
 
+@pytest.mark.parametrize(
+    ("periods", "sent"),
+    [
+        ({"START_PERIOD": "202404", "CURRENT_PERIOD": "202405"}, [202404]),
+        ({"START_PERIOD": "202404", "CURRENT_PERIOD": "*CURRENT"}, [202404, 202405]),
+        ({"START_PERIOD": " 202404"}, []),
+    ],
+)
+def test_unreadable_period_settings_stand_for_the_run_month(spark, tmp_path, periods, sent):
+    settings = [{"key_value": name, "cvalue": value} for name, value in (periods | {"SOURCE_SYSTEM": "A"}).items()]
+    in_force = {"active_flg": True, "valid_from": date(2024, 1, 1), "valid_to": date(2024, 12, 31)}
+    write_raw(tmp_path, "control_rows", settings, row_no=1, table_id="CONTROLS", **in_force)
+    write_raw(tmp_path, "product_master", [{"item_code": "I", "item_type": "ACCESSORIES"}])
+    ordered = [{"line_id": month, "request_date": date(2024, month, 1)} for month in range(3, 7)]
+    usual = {"extract_no": 1, "order_id": 1, "updated_at": datetime(2024, 6, 1)}
+    raw = write_raw(tmp_path, "order_extracts", ordered, source_system="A", item_code="I", booked_flag="Y", **usual)
+    assert_rows(demand_history_feed(spark, raw).select("demand_period"), zip(sent))
+
+
 def test_drop_shipments_are_sent_once_and_only_when_their_hold_is_released(spark, warehouse, tmp_path):
     usual = {"extract_no": 1, "source_system": "ERP1", "channel": "DS", "booked_flag": "Y"}
     usual |= {"promise_date": date(2024, 6, 15), "updated_at": datetime(2024, 6, 1)}
@@ -113,6 +135,15 @@ def test_a_rejected_vendor_drop_raises_one_alert(spark, warehouse, odd_feeds):
     assert "rejected" in alert.message and "V2" in alert.message
 
 
+def test_only_changed_and_deleted_vendors_are_carried_to_silver(spark, warehouse, tmp_path):
+    drops = landed("vendor_csv", "Vendor No.\nV1\nV2\nV3", "Vendor No.\nV1\nV2", "Vendor No.,Credit-Limit\nV1,5")
+    vendor_dimension(spark, write_raw(tmp_path, "landing_files", drops[:2]), warehouse.root)
+    warehouse.table("silver_vendors").delete_where(F.col("vendor_no") == "V3")
+    vendors_now = vendor_dimension(spark, write_raw(tmp_path, "landing_files", drops), warehouse.root)
+    expected = [("V1", 5, False), ("V2", None, True), ("Unknown", None, False)]
+    assert_rows(vendors_now.select("vendor_no", "credit_limit", "deleted"), expected)
+
+
 def test_files_load_once_even_if_the_job_stops_before_recording_them(spark, warehouse, odd_feeds):
     with interrupted(FileLedger, "record"):
         demand_exports.demand_export_ingest(spark, str(odd_feeds), warehouse.root)

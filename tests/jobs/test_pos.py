@@ -1,6 +1,5 @@
 """The point-of-sale jobs that SQL doesn't state, against plain Python on damaged tables."""
 
-import re
 from collections import defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -10,7 +9,7 @@ from tarnhouse.jobs.pos.claims import pos_claim_conform, text_value_cleanup
 from tarnhouse.jobs.pos.mart import global_pos_mart
 from tarnhouse.jobs.pos.territories import pos_territory_assignment
 from tarnhouse.plans.catalog import result_sql
-from tests.plain_feeds import greatest, squeezed
+from tests.plain_feeds import cleaned_cell, greatest
 from tests.support import assert_rows, query_tables
 
 
@@ -18,12 +17,6 @@ def raw(folder, table):
     return pq.read_table(folder / f"{table}.parquet").to_pylist()
 
 
-def cleaned(cell):
-    text = squeezed(cell or "")
-    is_placeholder = re.fullmatch(r"(?i:|-|n/a|not provided|not avail)|null|NaN|\\N", text)
-    return None if is_placeholder else text
-
-
 def tidied(cell):
     text = (cell or "").strip(" ")
     return None if text in ("", "null") else text
@@ -36,7 +29,8 @@ def rounded(value, places):
 def test_text_cleanup(spark, rough_tables):
     expected = set()
     for claim in raw(rough_tables, "pos_claims"):
-        name, postal_code, vertical = texts = [cleaned(claim[c]) for c in ("end_user_name", "postal_code", "vertical")]
+        texts = [cleaned_cell(claim[column]) for column in ("end_user_name", "postal_code", "vertical")]
+        name, postal_code, vertical = texts
         if texts.count(None) <= 1:
             name, vertical = name.title() if name else "Unknown", vertical.upper() if vertical else "Unknown"
             expected.add((claim["claim_id"], "***", name, postal_code, vertical, claim["quantity"] or 0))
@@ -59,7 +53,7 @@ def end_user_sales(folder, sheet):
         area = claim["postal_code"] and claim["postal_code"].strip(" ")[:3]
         near = {row["key_value"] for row in sheet["TERRITORY_ZIP"] if area is not None and row["cvalue"] == area}
         _, second, third, *_ = *sorted(one for one in near if (one, claim["vertical"]) in markets), None, None, None
-        location = cleaned(claim["postal_code"]) and cleaned(claim["postal_code"])[:3]
+        location = cleaned_cell(claim["postal_code"]) and cleaned_cell(claim["postal_code"])[:3]
         described = claim["distributor"], location, claim["territory"], second, third
         grain = "END_USER", claim["distributor"], claim["item_code"], claim["invoice_date"], *described
         yield grain, "CA", claim["quantity"], claim["amount"]

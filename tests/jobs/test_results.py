@@ -1,50 +1,65 @@
 """Every job with a fixed result, against its SQL or its plain Python version."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tarnhouse.plans.catalog import all_jobs, result_sql
 from tests.plain_feeds import PlainFeeds
-from tests.support import assert_rows, data_folder, query_tables
+from tests.support import FAR_FROM_UTC, assert_rows, data_folder, query_tables
 
 # The accruals need the terms of promotion funds, which their own tests supply.
 JOBS = {name: job for name, job in all_jobs().items() if name != "trade_promotion_accruals"}
-STATED_IN_SQL = [name for name, job in JOBS.items() if result_sql(job)]
-STATED_IN_PYTHON = [name for name in JOBS if hasattr(PlainFeeds, name)]
+STATED = [name for name, job in JOBS.items() if result_sql(job) or hasattr(PlainFeeds, name)]
 STORING = [name for name, job in JOBS.items() if "output_dir" in inspect.signature(job).parameters]
 # A second run of these adds versions, or refuses to overwrite its exports.
 NOT_REPEATABLE = ("versioned_table_history", "file_format_round_trip")
 
 
 def expected_rows(name, folder):
-    if name in STATED_IN_SQL:
-        return query_tables(folder, result_sql(JOBS[name]))
-    return list(getattr(PlainFeeds(folder), name)())
+    sql = result_sql(JOBS[name])
+    return query_tables(folder, sql) if sql else list(getattr(PlainFeeds(folder), name)())
 
 
-@pytest.mark.parametrize("name", STATED_IN_SQL + STATED_IN_PYTHON)
-def test_result_on_delivered_data(spark, name):
-    folder = data_folder("sf0.01" if name in STATED_IN_SQL else "sf0.1")
-    expected = expected_rows(name, folder)
-    assert len(expected) > 0
-    assert_rows(JOBS[name](spark, str(folder)), expected)
+@pytest.fixture(scope="module")
+def runs(request, spark, rough_tables, odd_feeds):
+    """Run the selected cases a few at a time, as one small job leaves most cores idle.
+
+    Those on damaged data get a session of their own, in another time zone.
+    """
+    elsewhere = spark.newSession()
+    elsewhere.conf.set("spark.sql.session.timeZone", FAR_FROM_UTC)
+    settings = {
+        "delivered": (spark, data_folder("sf0.01"), data_folder("sf0.1")),
+        "damaged": (elsewhere, rough_tables, odd_feeds),
+    }
 
+    def run(name, data):
+        session, tables, feeds = settings[data]
+        folder = tables if result_sql(JOBS[name]) else feeds
+        return JOBS[name](session, str(folder)).toArrow(), folder
 
-@pytest.mark.usefixtures("far_from_utc")
-@pytest.mark.parametrize("name", STATED_IN_SQL + STATED_IN_PYTHON)
-def test_result_on_damaged_data_in_another_zone(spark, rough_tables, odd_feeds, name):
-    folder = rough_tables if name in STATED_IN_SQL else odd_feeds
+    cases = [test.callspec.params for test in request.session.items if "runs" in test.fixturenames]
+    threads = ThreadPoolExecutor(5)
+    yield {(case["name"], case["data"]): threads.submit(run, **case) for case in cases}
+    threads.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", STATED)
+@pytest.mark.parametrize("data", ["delivered", "damaged"])
+def test_result(runs, name, data):
+    result, folder = runs[name, data].result()
     expected = expected_rows(name, folder)
-    assert name in STATED_IN_SQL or expected
-    assert_rows(JOBS[name](spark, str(folder)), expected)
+    assert len(expected) > 0
+    assert_rows(result, expected)
 
 
 @pytest.mark.exhaustive
 @pytest.mark.parametrize("name", JOBS)
 def test_result_on_empty_tables(spark, empty_tables, name):
     result = JOBS[name](spark, str(empty_tables))
-    if name in STATED_IN_SQL + STATED_IN_PYTHON:
+    if name in STATED:
         assert_rows(result, expected_rows(name, empty_tables))
     else:
         assert all(row.row_count == 0 for row in result.collect())

@@ -73,6 +73,15 @@ def squeezed(text):
     return None if text is None else re.sub(r"\s+", " ", text, flags=re.ASCII).strip(" ")
 
 
+def cleaned_cell(cell):
+    text = squeezed(cell or "")
+    return None if re.fullmatch(r"(?i:|-|n/a|not provided|not avail)|null|NaN|\\N", text) else text
+
+
+def key_of(value, source):
+    return hashlib.sha256(f"{value}||{source}".encode()).hexdigest()
+
+
 def greatest(values):
     return max((value for value in values if value is not None), default=None)
 
@@ -123,7 +132,8 @@ class PlainFeeds:
         parsed = ((file, json_object(file["content"])) for file in self.files(feed))
         return [(file, document) for file, document in parsed if document is not None]
 
-    def bronze_csv_merge(self):
+    def vendors(self):
+        """Each stored vendor's cells, and whether it is deleted."""
         stored = {}
         names = ("Vendor No.", "Vendor Name", "Address (Street)", "Credit-Limit", "Pay Terms", "Created On")
         for _, drop in groupby(self.files("vendor_csv"), lambda file: file["arrived_at"]):
@@ -133,9 +143,18 @@ class PlainFeeds:
             if all(len(versions) == 1 for versions in vendors.values()):
                 stored = {key: (row, True) for key, (row, _) in stored.items()}
                 stored |= {key: (versions[0], False) for key, versions in vendors.items()}
-        for row, deleted in stored.values():
+        return stored.values()
+
+    def bronze_csv_merge(self):
+        for row, deleted in self.vendors():
             yield *row[:5], deleted, (day(row[5]) or date(1900, 1, 1)).replace(day=1)
 
+    def vendor_dimension(self):
+        for (vendor_no, name, address, limit, terms, created), deleted in self.vendors():
+            texts = map(cleaned_cell, (name, address, terms))
+            yield key_of(vendor_no, "VENDORS"), vendor_no, *texts, cents(limit), day(created), deleted
+        yield "0", *["Unknown"] * 4, None, date(1900, 1, 1), False
+
     def sheet_json_ingest(self):
         for file, sheet in self.documents("sheet_json"):
             rows = defaultdict(dict)
@@ -307,7 +326,7 @@ class PlainFeeds:
                 mentions[int(numbers[0])].append((local_time(log["date_mod"]) or datetime.min, name))
         for engineer, count in Counter(one for ticket in tickets for one in set(ticket["engineers"] or [])).items():
             _, name = max(mentions[engineer], default=(None, "Unknown"))
-            yield hashlib.sha256(f"{engineer}||HELPDESK".encode()).hexdigest(), engineer, count, name
+            yield key_of(engineer, "HELPDESK"), engineer, count, name
         yield "0", None, None, "Unknown"
 
     def catalog_xml_ingest(self):

@@ -15,6 +15,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from tarnhouse.sources.control import SETTINGS
 from tests.support import write_raw
 
 GUARANTEED = {
@@ -74,6 +75,9 @@ def write_rough_tables(original: Path, folder: Path, seed: int = 0) -> None:
         rows = table.to_pylist()
         hot = {column: table[column].drop_null()[0].as_py() for column in HOT_COLUMNS.get(name, ())}
         for row in rows:
+            if row.get("table_id") == SETTINGS:
+                # A broken run setting switches a whole feed off, which would leave nothing to compare.
+                continue
             dice = random.Random(f"{seed}{row}")
             row |= {column: value for column, value in hot.items() if dice.random() < 1 / 3}
             row |= {column: _damaged(value, dice) for column, value in row.items() if column not in guaranteed}

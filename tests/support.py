@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from tarnhouse.operators.schemas import local_frame
 
 FIRST_ARRIVAL = datetime(2024, 6, 1)
+FAR_FROM_UTC = "Pacific/Auckland"
 
 
 def data_folder(scale: str) -> Path:

@@ -24,6 +24,11 @@ def test_options_take_the_types_of_the_jobs_parameters():
         build_parser().parse_args(["business_rule_checks", "raw", "--run-date", "today"])
 
 
+def test_spark_settings_add_up():
+    parsed = build_parser().parse_args(["--conf", "a=1", "--conf", "b=x=y", "list_tables", "warehouse"])
+    assert parsed.conf == {"a": "1", "b": "x=y"}
+
+
 def test_a_job_stores_prints_and_saves_its_result(spark, warehouse, tmp_path, capsys):
     raw, saved = str(data_folder("sf0.001")), str(tmp_path / "saved")
     assert main(["lakehouse_daily_run", raw, "--output-dir", warehouse.root, "--save-to", saved]) == 0

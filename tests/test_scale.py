@@ -11,9 +11,10 @@ from tarnhouse.jobs.orders.lines import conformed_lines, order_headers
 from tarnhouse.jobs.sales.reports import monthly_sales
 from tarnhouse.operators import joins, ordering
 from tarnhouse.operators.dedup import latest_per_key
-from tarnhouse.sources.inputs import Inputs
+from tarnhouse.plans.daily import lakehouse_daily_run
+from tarnhouse.sources.inputs import BRONZE_SETTING, Inputs
 from tarnhouse.tables.versions import VersionedFolder
-from tests.support import data_folder, final_plan, rows_of
+from tests.support import assert_rows, data_folder, final_plan, rows_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -84,6 +85,16 @@ def test_reports_read_only_the_columns_and_rows_that_they_need(inputs):
     assert "Not(EqualTo(item_type,EXPENSE))" in plan
 
 
+def test_reports_can_read_the_daily_runs_tables_instead_of_shuffling_the_history(spark, inputs, warehouse):
+    lakehouse_daily_run(spark, inputs.folder, warehouse.root)
+    session = spark.newSession()
+    session.conf.set(BRONZE_SETTING, warehouse.root)
+    stored = Inputs(session, inputs.folder)
+    for read, derived in ((stored.order_lines, inputs.order_lines), (stored.accounts, inputs.accounts)):
+        assert "Exchange" not in final_plan(read)
+        assert_rows(read, derived.toArrow())
+
+
 def test_only_the_latest_export_is_read(inputs):
     assert re.search(r"PushedFilters: .*EqualTo\(exported_at", final_plan(inputs.supply_plan))
 

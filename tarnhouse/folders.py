@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
@@ -33,6 +34,11 @@ class Folder:
         """The bytes that everything in the folder takes."""
         return self._files.getContentSummary(self._child("")).getLength()
 
+    def modified_at(self, name: str) -> datetime:
+        """When something in the folder last changed."""
+        milliseconds = self._files.getFileStatus(self._child(name)).getModificationTime()
+        return datetime.fromtimestamp(milliseconds / 1000, timezone.utc)
+
     def glob(self, pattern: str) -> list[str]:
         """The relative paths that match a pattern, sorted."""
         literal_root = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path)

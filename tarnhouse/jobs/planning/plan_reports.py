@@ -101,6 +101,34 @@ def purchase_order_grouping(spark: SparkSession, input_dir: str, output_dir: str
     return Warehouse(spark, output_dir).table("interface_purchase_orders").overwrite(orders)
 
 
+def purchase_date_history(supply_orders: DataFrame, supply_plan: DataFrame) -> DataFrame:
+    """Set the ship date of each open purchase order beside the first one that any export gave it."""
+    dated = supply_orders.withColumn("ship_date", compact_date("ship_date"))
+    origins = dated.groupBy("plan_order_id").agg(
+        F.to_date(F.min("exported_at")).alias("first_planned_on"),
+        F.min_by("ship_date", F.when(F.col("ship_date").isNotNull(), F.col("exported_at"))).alias("first_ship_date"),
+    )
+    orders = supply_plan.where((F.col("order_kind") == "PURCHASE") & (F.col("quantity") > 0)).select(
+        "plan_order_id",
+        "item_code",
+        F.col("source_location").alias("vendor"),
+        "location_dc",
+        "quantity",
+        "uom",
+        compact_date("ship_date").alias("ship_date"),
+    )
+    slip = F.datediff("ship_date", "first_ship_date")
+    return lookup(orders, origins, "plan_order_id").withColumn("days_slipped", slip)
+
+
+@job
+def purchase_order_dates(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """List the open purchase orders for the buyers, with how far each ship date has moved since it was first set."""
+    inputs = Inputs(spark, input_dir)
+    orders = purchase_date_history(inputs["supply_orders"], inputs.supply_plan)
+    return Warehouse(spark, output_dir).publish("gold_purchase_order_dates", orders)
+
+
 def shipments_in_transit(supply_plan: DataFrame, control: ControlSheet, run_date: date) -> DataFrame:
     """Give the inbound orders that have left their source, with the arrival that the slowest route implies."""
     today = F.lit(run_date)

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarnhouse.functions.numbers import decimal_number, whole_number
+from tarnhouse.functions.numbers import decimal_number, quotient, whole_number
 from tarnhouse.jobs import job
+from tarnhouse.jobs.products.units import pieces_per_standard_unit, with_unit_size
 from tarnhouse.operators.columns import drop_internal, map_columns
 from tarnhouse.operators.dedup import greatest_per_key, latest_per_key
-from tarnhouse.operators.joins import with_values
+from tarnhouse.operators.joins import lookup, with_values
 from tarnhouse.operators.stamps import stamp
+from tarnhouse.sources.control import ControlSheet
 from tarnhouse.sources.delimited import declared_rows
 from tarnhouse.sources.inputs import Inputs
 from tarnhouse.tables.warehouse import Warehouse
@@ -48,3 +50,27 @@ def price_list_resolution(spark: SparkSession, input_dir: str, output_dir: str |
     prices = stamp(resolved_prices(Inputs(spark, input_dir).landing("price_csv")))
     table = Warehouse(spark, output_dir).table("silver_price_list_lines")
     return drop_internal(table.upsert(prices, "list_line_id"))
+
+
+def comparable_prices(prices: DataFrame, products: DataFrame, control: ControlSheet) -> DataFrame:
+    """Describe each list line's item, and convert its price to the item's standard unit where that is possible."""
+    items = products.select("item_code", "style", "brand", "std_uom", "uom_rates")
+    per_standard_unit = quotient(F.col("price") * pieces_per_standard_unit(), "unit_size")
+    return with_unit_size(lookup(prices, items, "item_code"), control).select(
+        "list_line_id",
+        "item_code",
+        "style",
+        "brand",
+        "uom",
+        "price",
+        "std_uom",
+        F.when(F.col("std_uom").isNotNull(), per_standard_unit).alias("std_price"),
+    )
+
+
+@job
+def price_list_report(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Show the pricing team all list prices by style and brand, in a unit in which they can be compared."""
+    inputs = Inputs(spark, input_dir)
+    prices = comparable_prices(resolved_prices(inputs.landing("price_csv")), inputs.products, inputs.control)
+    return Warehouse(spark, output_dir).publish("gold_list_prices", prices)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnhouse.errors import SchemaError
+from tarnhouse.functions.logic import named
 from tarnhouse.functions.text import null_if_in, trim_to_null
 from tarnhouse.sources.landing import FILE_COLUMNS, POSITION, lines
 
@@ -116,3 +117,14 @@ def fixed_width_rows(files: DataFrame, widths: Mapping[str, int]) -> DataFrame:
     """Read files without header whose fields have the given widths in characters."""
     numbered = files.select(*FILE_COLUMNS, F.posexplode(lines(F.col("content"))).alias(POSITION, "_line"))
     return cut_fields(numbered, "_line", widths)
+
+
+def fixed_width_line(widths: Mapping[str, int]) -> Column:
+    """Join the named columns, right-aligned, into one line. A value that doesn't fit is an error, never cut."""
+
+    def padded(name: str, width: int) -> Column:
+        text = F.coalesce(named(name).cast("string"), F.lit(""))
+        misfit = F.raise_error(F.concat(F.lit(f"{name} must be one line of up to {width} characters, unlike: "), text))
+        return F.when(text.rlike(rf"^[^\r\n]{{0,{width}}}\z"), F.lpad(text, width, " ")).otherwise(misfit)
+
+    return F.concat(*(padded(name, width) for name, width in widths.items()))

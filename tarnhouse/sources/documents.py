@@ -13,7 +13,7 @@ from tarnhouse.sources.landing import FILE_COLUMNS, POSITION, lines
 _NOTE_MALFORMED = {"columnNameOfCorruptRecord": "_malformed"}
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", **_NOTE_MALFORMED}
 # Spark's XML parser stops at the end of the root element, so it misses a lost end tag and whatever follows.
-_XML_ASIDE = r"(?:\s++|﻿|<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^>]*+>)*+"
+_XML_ASIDE = r"(?:\s++|\x{FEFF}|<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^>]*+>)*+"
 _ONE_XML_ROOT = rf"(?s)^{_XML_ASIDE}<([^\s/>]++)(?>.*?</\1\s*>){_XML_ASIDE}\z"
 
 

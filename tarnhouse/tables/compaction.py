@@ -77,13 +77,14 @@ def files_per_partition(table: Table, name: str = "files") -> DataFrame:
 
 
 def expired_folders(table: Table, retention: timedelta = DEFAULT_RETENTION) -> list[str]:
-    """The folders that only versions superseded longer ago than the retention time still list."""
-    versions = table.storage.all_versions()
+    """The folders that were superseded, or left behind by a write that died, longer ago than the retention time."""
+    versions, root = table.storage.all_versions(), table.storage.folder
     horizon = datetime.now(timezone.utc) - retention
     expired = {older.number for older, newer in pairwise(versions) if newer.committed_at <= horizon}
     needed = {folder for version in versions if version.number not in expired for folder in version.files.folders}
     listed = {folder for version in versions for folder in version.files.folders}
-    return sorted(filter(table.storage.folder.exists, listed - needed))
+    abandoned = {name for name in table.storage.unpublished(versions) if root.modified_at(name) <= horizon}
+    return sorted(filter(root.exists, listed - needed | abandoned))
 
 
 def remove_superseded(table: Table, retention: timedelta = DEFAULT_RETENTION) -> list[str]:

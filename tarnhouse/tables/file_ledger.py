@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tarnhouse.operators.joins import lookup
+from tarnhouse.operators.staging import stage
 from tarnhouse.operators.stamps import stamp
 from tarnhouse.sources.landing import FILE_COLUMNS
 from tarnhouse.tables.table import Table
@@ -18,8 +19,14 @@ class FileLedger:
         self.identity = identity
 
     def unseen(self, files: DataFrame) -> DataFrame:
-        """The files that haven't been recorded."""
-        return lookup(files, self.table.read(), self.identity, "anti") if self.table.exists() else files
+        """The files that haven't been recorded.
+
+        Their names are found first. Spark then knows how few they are, and needn't shuffle old contents.
+        """
+        if not self.table.exists():
+            return files
+        new_names = stage(lookup(files.select(self.identity), self.table.read(), self.identity, "anti"))
+        return lookup(files, new_names, self.identity, "semi")
 
     def record(self, files: DataFrame) -> None:
         """Record files once their rows are stored."""

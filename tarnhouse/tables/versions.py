@@ -193,6 +193,11 @@ class VersionedFolder:
             raise ConcurrentWriteError(f"Version {number} of {self.folder.path} was written by someone else.")
         self._latest = Version.from_json(text)
 
+    def unpublished(self, versions: Iterable[Version]) -> list[str]:
+        """The folders of writes that none of the versions lists, because they died or are still running."""
+        published = {"/".join(folder.split("/")[:2]) for version in versions for folder in version.files.folders}
+        return [name for name in self.folder.glob(f"data/{_WRITE}=*") if name not in published]
+
     def discard(self, files: FileSet) -> None:
         """Remove files that this object wrote and that no reader needs."""
         for folder in files.folders:

@@ -30,6 +30,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = (root or f"{shared_folder(spark)}/warehouse-{uuid.uuid4().hex}").rstrip("/")
+        if not root:
+            logger.info("Starting a new warehouse in %s", self.root)
 
     def path(self, area: str, name: str) -> str:
         """Where a named item of an area, such as ``exports`` or ``streams``, lies."""

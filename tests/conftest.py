@@ -54,6 +54,7 @@ def odd_feeds(tmp_path_factory) -> Path:
     """A few odd files of every feed."""
     folder = tmp_path_factory.mktemp("odd")
     write_raw(folder, "landing_files", all_odd_files())
+    write_raw(folder, "product_master", [{"item_code": "A", "std_uom": "PR", "uom_rates": [{"uom": "BX"}]}])
     shutil.copy(data_folder("sf0.001") / "control_rows.parquet", folder)
     return folder
 

@@ -9,7 +9,7 @@ from tarnhouse.jobs.pos.claims import pos_claim_conform, text_value_cleanup
 from tarnhouse.jobs.pos.mart import global_pos_mart
 from tarnhouse.jobs.pos.territories import pos_territory_assignment
 from tarnhouse.plans.catalog import result_sql
-from tests.plain_feeds import cleaned_cell, greatest
+from tests.plain_feeds import cleaned_cell, unit_size
 from tests.support import assert_rows, query_tables
 
 
@@ -85,16 +85,12 @@ def test_point_of_sale_mart(spark, rough_tables):
         if row["active_flg"]:
             sheet[row["table_id"]].append(row)
 
-    def size(item, unit):
-        own = greatest(rate["pieces"] for rate in item.get("uom_rates") or [] if rate["uom"] == unit)
-        usual = greatest(row["nvalue"] for row in sheet["UOM"] if row["key_value"] == unit)
-        return next((Decimal(pieces) for pieces in (own, usual) if unit is not None and (pieces or 0) > 0), None)
-
     groups = defaultdict(list)
     for grain, unit, quantity, usd in [*end_user_sales(rough_tables, sheet), *distributor_sales(rough_tables)]:
         item = items.get(grain[2], {})
-        pieces = None if None in (quantity, size(item, unit)) else quantity * size(item, unit)
-        in_cases = None if None in (pieces, size(item, "CA")) else rounded(pieces / size(item, "CA"), 6)
+        size, per_case = unit_size(item, unit, sheet["UOM"]), unit_size(item, "CA", sheet["UOM"])
+        pieces = None if None in (quantity, size) else quantity * size
+        in_cases = None if None in (pieces, per_case) else rounded(pieces / per_case, 6)
         standard = None if pieces is None else pieces / (2 if item.get("std_uom") == "PR" else 1)
         filled = tuple("unknown" if value is None and place != 3 else value for place, value in enumerate(grain))
         groups[filled].append((quantity if unit == "CA" else in_cases, standard, usd))

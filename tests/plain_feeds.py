@@ -86,6 +86,12 @@ def greatest(values):
     return max((value for value in values if value is not None), default=None)
 
 
+def unit_size(item, unit, global_sizes):
+    own = greatest(rate["pieces"] for rate in item.get("uom_rates") or [] if rate["uom"] == unit)
+    usual = greatest(row["nvalue"] for row in global_sizes if row["key_value"] == unit)
+    return next((Decimal(pieces) for pieces in (own, usual) if unit is not None and (pieces or 0) > 0), None)
+
+
 def grouped(rows, key):
     groups = defaultdict(list)
     for row in rows:
@@ -114,8 +120,10 @@ class PlainFeeds:
 
     def __init__(self, folder: Path):
         self.folder = folder
-        files = pq.read_table(folder / "landing_files.parquet").to_pylist()
-        self.all_files = sorted(files, key=lambda file: (file["arrived_at"], file["file_path"]))
+        self.all_files = sorted(self.table("landing_files"), key=lambda file: (file["arrived_at"], file["file_path"]))
+
+    def table(self, name):
+        return pq.read_table(self.folder / f"{name}.parquet").to_pylist()
 
     def files(self, feed):
         return [file for file in self.all_files if file["feed"] == feed]
@@ -270,8 +278,18 @@ class PlainFeeds:
                 texts = (greatest(row[column] for row in chosen) for column in ("item_code", "uom"))
                 yield line, *texts, greatest(cents(row["operand"]) for row in chosen), bool(special)
 
+    def price_list_report(self):
+        items = {item["item_code"]: item for item in self.table("product_master")}
+        usual = [row for row in self.table("control_rows") if row["table_id"] == "UOM" and row["active_flg"]]
+        for line, code, unit, price, _ in self.price_list_resolution():
+            item, per_standard_unit = items.get(code, {}), None
+            size = unit_size(item, unit, usual)
+            if None not in (price, size, item.get("std_uom")):
+                per_standard_unit = float(price / size) * (2 if item["std_uom"] == "PR" else 1)
+            yield line, code, item.get("style"), item.get("brand"), unit, price, item.get("std_uom"), per_standard_unit
+
     def opportunity_fact(self):
-        sheet = sorted(pq.read_table(self.folder / "control_rows.parquet").to_pylist(), key=lambda row: row["row_no"])
+        sheet = sorted(self.table("control_rows"), key=lambda row: row["row_no"])
         rates = [r for r in sheet if r["table_id"] == "CRM_RATE" and r["active_flg"] and (r["nvalue"] or 0) > 0]
         statuses = {(False, False): "Open", (False, True): "Closed", (True, True): "Closed Won"}
         for key, record in {record.get("Id"): record for record in self.lines("opportunity_json")}.items():

@@ -4,11 +4,11 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tarnhouse.sources import files
-from tarnhouse.sources.delimited import cut_fields
+from tarnhouse.sources.delimited import cut_fields, fixed_width_line
 from tarnhouse.sources.jdbc import SETTINGS_PREFIX, Database
 from tests.support import assert_rows, final_plan
 
@@ -48,9 +48,13 @@ def test_types_are_inferred_without_a_schema(spark, frame, tmp_path, name):
     assert_rows(form.read(spark, str(tmp_path / "out")), rows)
 
 
-def test_large_fixed_width_files_are_read_line_by_line(frame, tmp_path):
-    lines = files.text_lines().export(frame("value string", ("  1north",), (" 22",)), str(tmp_path / "out"))
-    assert_rows(cut_fields(lines, "value", {"id": 3, "region": 5}), [("1", "north"), ("22", None)])
+def test_fixed_width_lines_are_padded_but_never_cut(frame, tmp_path):
+    rows, widths = frame("id int, region string", (1, "nörth"), (22, None)), {"id": 3, "region": 5}
+    lines = files.text_lines().export(rows.select(fixed_width_line(widths).alias("value")), str(tmp_path / "out"))
+    assert_rows(lines, [("  1nörth",), (" 22     ",)])
+    assert_rows(cut_fields(lines, "value", widths), [("1", "nörth"), ("22", None)])
+    with pytest.raises(SparkRuntimeException, match="id must be one line of up to 1 characters, unlike: 22"):
+        rows.select(fixed_width_line({"id": 1})).collect()
 
 
 def test_parquet_folders_merge_their_columns_and_prune_partitions(spark, frame, tmp_path):

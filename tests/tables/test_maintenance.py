@@ -70,6 +70,14 @@ def test_superseded_files_go_after_the_retention_time_and_only_by_the_run_that_w
     assert fragmented.read().count() == 4000
 
 
+def test_leftovers_of_a_write_that_died_expire_too(spark, fragmented):
+    with interrupted(VersionedFolder, "publish"):
+        fragmented.append(spark.range(1).withColumn("part", F.lit(0)))
+    assert compaction.expired_folders(fragmented) == []
+    (leftover,) = compaction.expired_folders(fragmented, timedelta(0))
+    assert not any(folder.startswith(leftover) for folder in fragmented.current().files.folders)
+
+
 @pytest.mark.parametrize(
     ("grain", "expected"),
     [

@@ -18,6 +18,7 @@ from tarnhouse.operators.dedup import duplicate_keys, latest_batch, latest_per_k
 from tarnhouse.operators.joins import lookup, with_values
 from tarnhouse.operators.keys import EntityKeys
 from tarnhouse.operators.schemas import conform
+from tarnhouse.operators.staging import stage
 from tarnhouse.operators.stamps import DELETED, live_rows, stamp, with_unknown_member
 from tarnhouse.plans.load import deliveries
 from tarnhouse.sources.control import ControlSheet, topmost
@@ -148,11 +149,15 @@ def crm_account_conform(spark: SparkSession, input_dir: str, output_dir: str | N
     return live_rows(stored, "account_key").select("account_id", "account_key", *values)
 
 
+def last_extracts(extracts: DataFrame) -> DataFrame:
+    """Give the number of each source's ``last_extract``."""
+    return stage(extracts.groupBy("source_system").agg(F.max("extract_no").alias("last_extract")))
+
+
 def accounts_of_all_sources(extracts: DataFrame, control: ControlSheet) -> DataFrame:
     """Give every account's latest state; it counts as deleted if its source's last extract lacks it."""
-    last_extracts = extracts.groupBy("source_system").agg(F.max("extract_no").alias("last_extract"))
     latest = conformed_accounts(latest_per_key(extracts, ACCOUNT, by="extract_no, row_id"))
-    accounts = lookup(stamp(with_standard_country(latest, control)), last_extracts, "source_system")
+    accounts = lookup(stamp(with_standard_country(latest, control)), last_extracts(extracts), "source_system")
     return accounts.withColumn(DELETED, F.col("extract_no") < F.col("last_extract")).drop("last_extract")
 
 

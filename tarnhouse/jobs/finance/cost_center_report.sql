@@ -49,4 +49,4 @@ LEFT JOIN rates a
     ON a.table_id = 'FX_AVERAGE' AND a.key_value = currency AND a.cvalue = strftime(period_end, '%Y-%m')
 LEFT JOIN rates b
     ON b.table_id = 'FX_BUDGET' AND b.key_value = currency
-    AND b.cvalue = strftime(period_end + INTERVAL 6 MONTH, '%y')
+    AND '20' || b.cvalue = strftime(period_end + INTERVAL 6 MONTH, '%Y')

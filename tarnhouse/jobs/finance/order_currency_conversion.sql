@@ -18,4 +18,5 @@ LEFT JOIN rates d
 LEFT JOIN rates a
     ON a.table_id = 'FX_AVERAGE' AND a.key_value = currency AND a.cvalue = strftime(ordered_at, '%Y-%m')
 LEFT JOIN rates b
-    ON b.table_id = 'FX_BUDGET' AND b.key_value = currency AND b.cvalue = strftime(ordered_at + INTERVAL 6 MONTH, '%y')
+    ON b.table_id = 'FX_BUDGET' AND b.key_value = currency
+    AND '20' || b.cvalue = strftime(ordered_at + INTERVAL 6 MONTH, '%Y')

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tarnhouse.functions.numbers import total
 from tarnhouse.jobs import DEFAULT_RUN_DATE, job
-from tarnhouse.operators.joins import with_group_totals
+from tarnhouse.jobs.accounts.conform import last_extracts
+from tarnhouse.operators.joins import lookup
 from tarnhouse.operators.quality import (
     Check,
     check_references,
@@ -59,7 +60,7 @@ def referential_checks(
 def account_health(extracts: DataFrame, names: Sequence[str] = HEALTH_CHECKS) -> DataFrame:
     """Check each source's latest extract of accounts, and how many of its earlier accounts are gone from it."""
     accounts = (
-        with_group_totals(extracts, "source_system", F.max("extract_no").alias("last_extract"))
+        lookup(extracts, last_extracts(extracts), "source_system")
         .groupBy(*ACCOUNT)
         .agg(F.count_if(F.col("extract_no") == F.col("last_extract")).alias("rows"))
     )

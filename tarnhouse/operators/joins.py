@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tarnhouse.functions.logic import all_of, named
 from tarnhouse.operators.columns import Names, name_list
 from tarnhouse.operators.dedup import first_per_key
+from tarnhouse.operators.staging import stage
 
 MAX_BROADCAST_BYTES = 64 * 1024**2
 _BYTES_PER_ROW, _BYTES_PER_VALUE = 32, 16
@@ -89,7 +90,7 @@ def lookup_valid_on(
     distinct_periods = first_per_key(with_values(periods, bounds), [*keys, *bounds], *prefer)
     days = with_values(facts.select(*probe), probe).distinct()
     covering = lookup(distinct_periods, days, keys, "inner").where(F.col(day).between(*map(F.col, bounds)))
-    return lookup(facts, first_per_key(covering, probe, *prefer).drop(*bounds), probe)
+    return lookup(facts, stage(first_per_key(covering, probe, *prefer).drop(*bounds), "valid"), probe)
 
 
 def containment_join(texts: DataFrame, text: str, parts: DataFrame, part: str) -> DataFrame:

@@ -35,7 +35,7 @@ def number_rows(rows: DataFrame, name: str, order: Sequence[ColumnOrName], withi
     sizes = slices.groupBy(*groups, "_slice").agg(F.count("*").alias("size"), F.min("_position").alias("first"))
     preceding = F.sum("size").over(Window.partitionBy(*groups).orderBy("_slice")) - F.col("size")
     offsets = sizes.select(*groups, "_slice", (preceding - F.col("first") + 1).alias("_offset"))
-    placed = lookup(slices, offsets, [*groups, "_slice"], match_nulls=True)
+    placed = lookup(slices, stage(offsets, "offsets"), [*groups, "_slice"], match_nulls=True)
     return placed.withColumn(name, F.col("_position") + F.col("_offset")).drop("_slice", "_position", "_offset")
 
 
@@ -61,7 +61,7 @@ def with_neighbours(rows: DataFrame, value: str, order: Sequence[ColumnOrName],
         return F.when(at_edge, F.col(beyond_edge)).otherwise(F.lead(value, step).over(inside))
 
     return (
-        lookup(slices, edges, piece, match_nulls=True)
+        lookup(slices, stage(edges, "edges"), piece, match_nulls=True)
         .withColumns({f"previous_{value}": neighbour(-1, "_before"), f"next_{value}": neighbour(1, "_after")})
         .drop("_slice", "_position", "_before", "_after")
     )

@@ -9,7 +9,7 @@ from tarnhouse.functions.logic import ColumnOrName
 from tarnhouse.operators.columns import Names, name_list
 
 # Enough for partitions to seldom share one. Adaptive execution then merges small buckets and splits large ones.
-_BUCKETS = 512
+_BUCKETS = 256
 
 
 def gather_by(rows: DataFrame, partition_by: Names) -> DataFrame:

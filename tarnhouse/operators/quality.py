@@ -113,7 +113,7 @@ def require_unique(rows: DataFrame, keys: Names, subject: str) -> None:
     worst = F.max(F.struct("copies", *map(named, name_list(keys))))
     repeated, example = duplicate_keys(rows, keys).agg(F.count("*"), worst).first()
     if repeated:
-        raise DuplicateKeyError(f"{repeated} keys repeat in the rows for {subject}, such as {example.asDict()}.")
+        raise DuplicateKeyError(f"Repeated keys in the rows for {subject}: {repeated}, such as {example.asDict()}.")
 
 
 def check_references(references: Mapping[str, tuple[DataFrame, DataFrame, Names]]) -> DataFrame:

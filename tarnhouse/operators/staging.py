@@ -11,9 +11,9 @@ from tarnhouse.session import shared_folder
 def stage(rows: DataFrame, label: str = "stage") -> DataFrame:
     """Write rows to the shared folder and read them back.
 
-    Use it for costly rows that several steps read, and for values that must not change on a retry. Later
-    steps still prune columns and filters, and Spark knows the true size when it chooses a join. The files
-    last until the application ends.
+    Use it for costly rows that several steps read, for values that must not change on a retry, and for small
+    summaries of large tables: only once Spark knows their true size does it spare the other side of a join its
+    shuffle. The files last until the application ends.
     """
     spark = rows.sparkSession
     folder = Folder(spark, shared_folder(spark))

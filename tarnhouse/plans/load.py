@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnhouse.errors import EmptyBatchError
+from tarnhouse.functions.numbers import total
 from tarnhouse.operators.cleaning import null_nans, trim_text
 from tarnhouse.operators.columns import Names, name_list, rename_all, safe_name
 from tarnhouse.operators.joins import lookup
@@ -130,9 +131,10 @@ def load(warehouse: Warehouse, spec: LoadSpec, batch: DataFrame, **notes: Any) -
 
 def _reconcile(warehouse: Warehouse, spec: LoadSpec, batch: DataFrame, delivered: int) -> None:
     """Alert if a complete batch has clearly more keys than the table has live rows in the same scope."""
-    live = live_rows(spec.open(warehouse).read())
-    if spec.within:
-        live = lookup(live, batch.select(*name_list(spec.within)).distinct(), spec.within, "semi", match_nulls=True)
-    stored = live.count()
+    scope = name_list(spec.within)
+    live = live_rows(spec.open(warehouse).read()).groupBy(*scope).agg(F.count("*").alias("_rows"))
+    if scope:
+        live = lookup(live, batch.select(*scope).distinct(), scope, "semi", match_nulls=True)
+    (stored,) = live.agg(total("_rows")).first()
     if not reconciles(delivered, stored):
         warehouse.alert(spec.table, f"The source has {delivered} keys, but only {stored} rows are live.")

@@ -11,6 +11,7 @@ from tarnhouse.operators.joins import lookup, with_values
 from tarnhouse.operators.keys import lookup_key
 from tarnhouse.operators.ordering import number_rows
 from tarnhouse.operators.schemas import local_frame
+from tarnhouse.operators.staging import stage
 from tarnhouse.tables.table import Table
 from tarnhouse.tables.warehouse import Warehouse
 
@@ -40,7 +41,7 @@ class KeyMap:
             F.concat_ws("|", *(F.col(part).cast("string") for part in parts)).alias("nk"),
         )
         new = number_rows(lookup(entries, mapped, "key_hash", "anti"), "place", ["key_hash"], within="source")
-        last_ids = mapped.groupBy("source").agg(F.max("id").alias("last_id"))
+        last_ids = stage(mapped.groupBy("source").agg(F.max("id").alias("last_id")))
         new_id = F.coalesce("last_id", F.lit(0)) + F.col("place")
         map_key = F.concat_ws("-", "source", new_id.cast("string"))
         numbered = lookup(new, last_ids, "source").withColumns({"id": new_id, "map_key": map_key})

@@ -168,10 +168,11 @@ class Table:
             rows = self._with_stored_values(rows, match, name_list(insert_only))
 
         def survivors(stored: FileSet, new: FileSet, written: DataFrame) -> FileSet:
-            fates = _Fates(written.select(*map(named, match)), "delete", missing, scope)
             deciding = match if missing == "keep" else scope
             searched = stored.sharing_partitions(new, deciding) if deciding else stored
-            if missing == "delete" and set(scope) <= set(stored.partition_by) and not fates.surrogate_keys:
+            all_in_scope = set(scope) <= set(stored.partition_by)
+            fates = _Fates(written.select(*map(named, match)), "delete", missing, () if all_in_scope else scope)
+            if missing == "delete" and all_in_scope and not fates.surrogate_keys:
                 return stored.without(searched)
             return self._rewritten(stored, searched, fates)
 

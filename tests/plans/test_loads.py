@@ -9,6 +9,7 @@ from tarnhouse.errors import EmptyBatchError
 from tarnhouse.operators.stamps import DELETED
 from tarnhouse.plans.job_list import RUN_LOG, RunFailedError, TableJob, in_dependency_order, run_job_list
 from tarnhouse.plans.load import LoadReport, LoadSpec, deliveries, load
+from tarnhouse.tables.table import Table
 from tests.support import assert_rows
 
 SCHEMA = "source string, id int, batch int"
@@ -47,6 +48,21 @@ def test_load_modes_stay_within_their_source(warehouse, frame, mode, left_over):
     assert_rows(stored, [("a", 1, 2, False), ("b", 1, 1, False), *left_over])
 
 
+def test_a_table_with_clearly_fewer_live_rows_than_its_source_raises_an_alert(warehouse, frame, monkeypatch):
+    spec, upsert = LoadSpec("t", "id", within="source"), Table.upsert
+
+    def losing_a_row(table, *arguments, **options):
+        written = upsert(table, *arguments, **options)
+        table.delete_where(F.col("id") == 0)
+        return written
+
+    monkeypatch.setattr(Table, "upsert", losing_a_row)
+    for source, size in (("large", 21), ("small", 20)):
+        load(warehouse, spec, frame(SCHEMA, *((source, key, 1) for key in range(size))))
+    alerts = warehouse.table("alerts").read().select("message")
+    assert_rows(alerts, [("The source has 20 keys, but only 19 rows are live.",)])
+
+
 def test_an_empty_batch_deletes_nothing(warehouse, frame):
     spec = LoadSpec("t", "id", "hard_delete")
     load(warehouse, spec, frame(SCHEMA, ("a", 1, 1)))

@@ -47,6 +47,12 @@ def test_no_task_gets_the_whole_hot_key(facts, operator):
     assert tasks.value_counts().max() < ROWS / 5
 
 
+def test_sorted_rows_are_not_shuffled_again_to_get_their_numbers(facts, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "64k"})
+    plan = final_plan(ordering.number_rows(facts, "n", ["payload"]))
+    assert "BroadcastHashJoin" in plan and "ShuffleQueryStage" not in plan
+
+
 def test_a_hot_partition_is_written_by_many_tasks(facts, warehouse):
     stored = warehouse.table("t", partition_by="hot").overwrite(facts.withColumn("hot", F.col("key") == 0))
     assert max(size for _, size in rows_of(stored.groupBy(F.input_file_name()).count())) < ROWS / 10
@@ -95,7 +101,7 @@ def test_reports_can_read_the_daily_runs_tables_instead_of_shuffling_the_history
         assert_rows(read, derived.toArrow())
 
 
-def test_only_the_latest_export_is_read(inputs):
+def test_the_choice_of_the_latest_export_reaches_the_scan(inputs):
     assert re.search(r"PushedFilters: .*EqualTo\(exported_at", final_plan(inputs.supply_plan))
 
 

@@ -108,7 +108,7 @@ def trade_promotion_accruals(
 ) -> DataFrame:
     """Accrue what customers earn under promotion funds, linked to their orders, invoices and sites.
 
-    The terms come from the raw table ``promotion_funds`` unless ``funds`` is given.
+    The terms come from the raw table ``promotion_funds`` unless ``funds`` is given; see ``FUND_SCHEMA``.
     """
     inputs, warehouse = Inputs(spark, input_dir), Warehouse(spark, output_dir)
     earned = earned_accruals(inputs.order_lines, inputs.accounts, inputs["promotion_funds"] if funds is None else funds)

@@ -32,12 +32,11 @@ USD_FIGURES = ("gross_sales_usd", "returns_usd", "net_sales_usd", "cost_usd")
 LINE_COUNTS = ("line_count", "unconverted_lines", "uncosted_lines")
 
 
-def tax_package(lines: DataFrame, accounts: DataFrame, products: DataFrame, owners: Mapping[str, str]) -> DataFrame:
-    """Total every invoiced line per legal entity, month, warehouse, customer and currency.
+def valued_invoice_lines(lines: DataFrame, products: DataFrame, owners: Mapping[str, str]) -> DataFrame:
+    """Give every invoiced line its legal entity, its period, and its ``usd`` amount and standard ``cost``.
 
     A sale belongs to the entity that ``owners`` names for its warehouse, else to the one that runs its ERP.
-    Lines are rounded to cents before they are added, so packages of any grain agree. No line is left out:
-    those without a usable rate or standard cost are counted, and unknown customers are shown as such.
+    Lines are rounded to cents before they are added, so packages of any grain agree.
     """
     costed = lookup(with_values(lines, "invoice_date"), products.select("item_code", "uom_rates", "costs"), "item_code")
     pieces = F.col("quantity").cast("bigint") * F.coalesce(own_unit_size(F.col("uom")), label("uom", FIXED_UNIT_SIZES))
@@ -48,6 +47,15 @@ def tax_package(lines: DataFrame, accounts: DataFrame, products: DataFrame, owne
         "usd": exact_amount_usd().cast(MONEY),
         "cost": (pieces * cost_per_piece(F.year("invoice_date"))).cast(MONEY),
     }
+    return costed.withColumns(per_line)
+
+
+def tax_package(valued_lines: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Total the lines per legal entity, month, warehouse, customer and currency.
+
+    None is left out: those without a usable rate or standard cost are counted, and unknown customers are shown
+    as such.
+    """
     returned = is_true(F.coalesce("amount", "quantity") < 0)
     amounts = {
         "net_sales": total("amount"),
@@ -57,15 +65,11 @@ def tax_package(lines: DataFrame, accounts: DataFrame, products: DataFrame, owne
         "cost_usd": total("cost"),
     }
     grain = ("legal_entity", "fiscal_year", "invoice_month", "warehouse", *ACCOUNT, "currency")
-    totals = (
-        costed.withColumns(per_line)
-        .groupBy(*grain)
-        .agg(
-            *(amount.cast(MONEY).alias(name) for name, amount in amounts.items()),
-            F.count("*").alias("line_count"),
-            F.count_if(F.col("usd").isNull()).alias("unconverted_lines"),
-            F.count_if(F.col("cost").isNull()).alias("uncosted_lines"),
-        )
+    totals = valued_lines.groupBy(*grain).agg(
+        *(amount.cast(MONEY).alias(name) for name, amount in amounts.items()),
+        F.count("*").alias("line_count"),
+        F.count_if(F.col("usd").isNull()).alias("unconverted_lines"),
+        F.count_if(F.col("cost").isNull()).alias("uncosted_lines"),
     )
     customers = conformed_accounts(accounts).select(*ACCOUNT, *CUSTOMER_COLUMNS).withColumnsRenamed(CUSTOMER_COLUMNS)
     described = lookup(totals, customers, ACCOUNT).fillna("Unknown", list(CUSTOMER_COLUMNS.values()))
@@ -87,7 +91,7 @@ def tax_package_report(
 ) -> DataFrame:
     """Build each legal entity's package of invoiced sales, returns and cost per customer and ship-to area."""
     inputs, warehouse = Inputs(spark, input_dir), Warehouse(spark, output_dir)
-    rows = tax_package(inputs.order_lines, inputs.accounts, inputs.products, warehouse_owners)
+    rows = tax_package(valued_invoice_lines(inputs.order_lines, inputs.products, warehouse_owners), inputs.accounts)
     package = warehouse.publish("gold_tax_package", rows, partition_by="legal_entity, fiscal_year")
     warehouse.publish("gold_tax_package_cover", cover_sheet(package))
     return package

@@ -3,6 +3,7 @@
 import math
 from collections import Counter
 from datetime import date, datetime
+from operator import itemgetter
 
 import pyarrow.parquet as pq
 import pytest
@@ -25,8 +26,18 @@ from tarnhouse.tables.file_ledger import FileLedger
 from tarnhouse.tables.table import Table
 from tarnhouse.tables.versions import VersionedFolder
 from tarnhouse.tables.watermarks import Watermarks
-from tests.plain_feeds import PlainFeeds
-from tests.support import assert_rows, data_folder, interrupted, landed, query_tables, rows_of, write_raw
+from tests.plain_feeds import PlainFeeds, grouped
+from tests.support import (
+    assert_rows,
+    data_folder,
+    interrupted,
+    landed,
+    latest_lines,
+    query_tables,
+    read_raw,
+    rows_of,
+    write_raw,
+)
 
 RAW = str(data_folder("sf0.001"))
 
@@ -37,8 +48,9 @@ def test_a_stopped_order_merge_continues_with_the_extract_that_failed(spark, war
     merged = extracts.bronze_order_merge(spark, RAW, warehouse.root)
     assert_rows(merged, query_tables(RAW, result_sql(extracts.bronze_order_merge)))
     loads = [version.details for version in warehouse.table("bronze_order_lines").storage.all_versions()[1:]]
-    newest = query_tables(RAW, "SELECT extract_no, max(updated_at)::VARCHAR FROM order_extracts GROUP BY ALL")
-    assert [(load["delivery"], load["watermark"]) for load in loads] == rows_of(newest)
+    delivered = grouped(read_raw(RAW, "order_extracts"), itemgetter("extract_no"))
+    newest = sorted((number, str(max(row["updated_at"] for row in rows))) for number, rows in delivered.items())
+    assert [(load["delivery"], load["watermark"]) for load in loads] == newest
     with pytest.raises(ValueError, match="would lose"):
         extracts.bronze_order_merge(spark, RAW, mode="overwrite")
 
@@ -95,8 +107,9 @@ def test_one_distributor_is_reloaded_without_touching_the_others(spark, warehous
 
 
 def test_forecast_accuracy_of_one_period_equals_that_part_of_a_full_run(spark):
-    sql = f"SELECT * FROM ({result_sql(forecast_accuracy)}) WHERE demand_month = DATE '2024-02-29'"
-    assert_rows(forecast_accuracy(spark, RAW, period=date(2024, 2, 10)), query_tables(RAW, sql))
+    february = forecast_accuracy(spark, RAW).where(F.col("demand_month") == date(2024, 2, 29))
+    assert not february.isEmpty()
+    assert_rows(forecast_accuracy(spark, RAW, period=date(2024, 2, 10)), february)
 
 
 @pytest.mark.parametrize(
@@ -185,11 +198,7 @@ def test_the_duplicate_summary_counts_all_keys_and_samples_some(spark, warehouse
 
 
 def test_the_order_sample_is_a_fair_repeatable_part_of_the_current_lines(spark, rough_tables):
-    sql = """
-        SELECT line_id, source_system, status, amount FROM order_extracts
-        QUALIFY row_number() OVER (PARTITION BY line_id ORDER BY extract_no DESC) = 1
-    """
-    current = rows_of(query_tables(rough_tables, sql))
+    current = list(map(itemgetter("line_id", "source_system", "status", "amount"), latest_lines(rough_tables)))
     drawn, again = (rows_of(lines.order_line_sample(spark, str(rough_tables))) for _ in range(2))
     assert drawn == again and Counter(drawn) <= Counter(current)
     sizes = Counter(row[1] for row in drawn)

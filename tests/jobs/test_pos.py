@@ -3,18 +3,12 @@
 from collections import defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 
-import pyarrow.parquet as pq
-
 from tarnhouse.jobs.pos.claims import pos_claim_conform, text_value_cleanup
 from tarnhouse.jobs.pos.mart import global_pos_mart
 from tarnhouse.jobs.pos.territories import pos_territory_assignment
 from tarnhouse.plans.catalog import result_sql
 from tests.plain_feeds import cleaned_cell, unit_size
-from tests.support import assert_rows, query_tables
-
-
-def raw(folder, table):
-    return pq.read_table(folder / f"{table}.parquet").to_pylist()
+from tests.support import assert_rows, latest_lines, query_tables, read_raw
 
 
 def tidied(cell):
@@ -28,7 +22,7 @@ def rounded(value, places):
 
 def test_text_cleanup(spark, rough_tables):
     expected = set()
-    for claim in raw(rough_tables, "pos_claims"):
+    for claim in read_raw(rough_tables, "pos_claims"):
         texts = [cleaned_cell(claim[column]) for column in ("end_user_name", "postal_code", "vertical")]
         name, postal_code, vertical = texts
         if texts.count(None) <= 1:
@@ -39,7 +33,7 @@ def test_text_cleanup(spark, rough_tables):
 
 def end_user_sales(folder, sheet):
     """The mart's grain, then unit, quantity and USD, for each claim."""
-    claims = {claim["claim_id"]: claim for claim in raw(folder, "pos_claims")}
+    claims = {claim["claim_id"]: claim for claim in read_raw(folder, "pos_claims")}
     for job in (pos_claim_conform, pos_territory_assignment):
         for row in query_tables(folder, result_sql(job)).to_pylist():
             claims[row["claim_id"]] |= row
@@ -61,10 +55,9 @@ def end_user_sales(folder, sheet):
 
 def distributor_sales(folder):
     """The same for each invoiced line of an external distributor."""
-    extracts = sorted(raw(folder, "account_extracts"), key=lambda row: row["row_id"])
+    extracts = sorted(read_raw(folder, "account_extracts"), key=lambda row: row["row_id"])
     accounts = {(row["source_system"], row["account_id"]): row for row in extracts if row["account_id"] is not None}
-    lines = {row["line_id"]: row for row in sorted(raw(folder, "order_extracts"), key=lambda row: row["extract_no"])}
-    for line in lines.values():
+    for line in latest_lines(folder):
         account = accounts.get((line["source_system"], line["account_id"]), {})
         name, country, region, group, kind = (
             tidied(account.get(column))
@@ -80,8 +73,8 @@ def distributor_sales(folder):
 
 
 def test_point_of_sale_mart(spark, rough_tables):
-    sheet, items = defaultdict(list), {item["item_code"]: item for item in raw(rough_tables, "product_master")}
-    for row in raw(rough_tables, "control_rows"):
+    sheet, items = defaultdict(list), {item["item_code"]: item for item in read_raw(rough_tables, "product_master")}
+    for row in read_raw(rough_tables, "control_rows"):
         if row["active_flg"]:
             sheet[row["table_id"]].append(row)
 

@@ -16,10 +16,9 @@ from pathlib import Path
 from xml.etree import ElementTree
 from zoneinfo import ZoneInfo
 
-import pyarrow.parquet as pq
-
 from tarnhouse.jobs.service.tickets import PRIORITIES, STATUSES, TICKET_TYPES
 from tarnhouse.jobs.shop.orders import BACKUP_FIELDS
+from tests.support import read_raw
 
 TODAY = date(2024, 6, 12)
 CENT = Decimal("0.01")
@@ -120,10 +119,8 @@ class PlainFeeds:
 
     def __init__(self, folder: Path):
         self.folder = folder
-        self.all_files = sorted(self.table("landing_files"), key=lambda file: (file["arrived_at"], file["file_path"]))
-
-    def table(self, name):
-        return pq.read_table(self.folder / f"{name}.parquet").to_pylist()
+        files = read_raw(folder, "landing_files")
+        self.all_files = sorted(files, key=lambda file: (file["arrived_at"], file["file_path"]))
 
     def files(self, feed):
         return [file for file in self.all_files if file["feed"] == feed]
@@ -279,8 +276,8 @@ class PlainFeeds:
                 yield line, *texts, greatest(cents(row["operand"]) for row in chosen), bool(special)
 
     def price_list_report(self):
-        items = {item["item_code"]: item for item in self.table("product_master")}
-        usual = [row for row in self.table("control_rows") if row["table_id"] == "UOM" and row["active_flg"]]
+        items = {item["item_code"]: item for item in read_raw(self.folder, "product_master")}
+        usual = [row for row in read_raw(self.folder, "control_rows") if row["table_id"] == "UOM" and row["active_flg"]]
         for line, code, unit, price, _ in self.price_list_resolution():
             item, per_standard_unit = items.get(code, {}), None
             size = unit_size(item, unit, usual)
@@ -289,7 +286,7 @@ class PlainFeeds:
             yield line, code, item.get("style"), item.get("brand"), unit, price, item.get("std_uom"), per_standard_unit
 
     def opportunity_fact(self):
-        sheet = sorted(self.table("control_rows"), key=lambda row: row["row_no"])
+        sheet = sorted(read_raw(self.folder, "control_rows"), key=lambda row: row["row_no"])
         rates = [r for r in sheet if r["table_id"] == "CRM_RATE" and r["active_flg"] and (r["nvalue"] or 0) > 0]
         statuses = {(False, False): "Open", (False, True): "Closed", (True, True): "Closed Won"}
         for key, record in {record.get("Id"): record for record in self.lines("opportunity_json")}.items():

@@ -27,6 +27,17 @@ def data_folder(scale: str) -> Path:
     return Path(os.environ["TEST_DATA_DIR"]) / scale
 
 
+def read_raw(folder: Path | str, table: str) -> list[dict]:
+    """The rows of a raw table."""
+    return pq.read_table(Path(folder) / f"{table}.parquet").to_pylist()
+
+
+def latest_lines(folder: Path | str) -> list[dict]:
+    """Each order line as its latest extract has it."""
+    oldest_first = sorted(read_raw(folder, "order_extracts"), key=lambda row: row["extract_no"])
+    return list({row["line_id"]: row for row in oldest_first}.values())
+
+
 def query_tables(folder: Path | str, sql: str) -> pa.Table:
     """Run DuckDB SQL over the raw tables in a folder."""
     with duckdb.connect() as database:

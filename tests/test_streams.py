@@ -1,8 +1,10 @@
 """Restarts, late data and the accuracy of estimates. Exact stream results are tested with those of all jobs."""
 
 import json
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 from itertools import product
+from operator import itemgetter
+from statistics import mean
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,21 +15,31 @@ from tarnhouse.streaming.control import active_streams, running_streams
 from tarnhouse.streaming.game_events import stream_game_weekly_users
 from tarnhouse.streaming.shop_orders import stream_order_append
 from tarnhouse.tables.table import Table
-from tests.plain_feeds import PlainFeeds
-from tests.support import Interruption, assert_rows, data_folder, interrupted, query_tables, rows_of, write_raw
+from tests.plain_feeds import PlainFeeds, grouped
+from tests.support import Interruption, assert_rows, data_folder, interrupted, read_raw, rows_of, write_raw
 
 RAW = data_folder("sf0.01")
+EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 HOUR = 3_600_000_000
-COUNTS = "count(*), count(DISTINCT user_id) FROM web_events"
 
 
-def assert_estimates(result, sql: str, share: float, at_least: int) -> None:
+def assert_estimates(result, exact, share: float, at_least: int) -> None:
     """All columns must be exact but the last, which may be off by a share or by a small number."""
-    found, exact = rows_of(result), rows_of(query_tables(RAW, sql))
+    found, exact = rows_of(result), rows_of(exact)
     assert [row[:-1] for row in found] == [row[:-1] for row in exact]
     assert [row[-1] for row in found] == pytest.approx([row[-1] for row in exact], rel=share, abs=at_least)
 
 
+def timed_events(folder) -> list[dict]:
+    """The web events that have a time, each with the start of its ``hour``."""
+    events = [event for event in read_raw(folder, "web_events") if event["event_timestamp"] is not None]
+    return [event | {"hour": EPOCH + timedelta(hours=event["event_timestamp"] // HOUR)} for event in events]
+
+
+def users(events: list[dict]) -> int:
+    return len({event["user_id"] for event in events} - {None})
+
+
 def with_new_file(folder, name: str, events: list[dict]) -> str:
     """Let a file of web events arrive, and give the input folder."""
     arrived = folder / "raw tables/web_events.parquet"
@@ -37,30 +49,29 @@ def with_new_file(folder, name: str, events: list[dict]) -> str:
     return str(arrived.parent)
 
 
-def test_weekday_estimates(spark):
-    sql = """
-        SELECT strftime(day, '%u-%a'), count(*), avg(users) FROM (
-            SELECT make_timestamp(event_timestamp)::DATE AS day, count(DISTINCT user_id) AS users
-            FROM web_events WHERE event_timestamp IS NOT NULL GROUP BY ALL
-        ) GROUP BY ALL
-    """
-    assert_estimates(weekday_active_users(spark, str(RAW)), sql, 0.15, 2)
+def test_weekday_estimates(spark, rough_tables):
+    days = grouped(timed_events(rough_tables), lambda event: event["hour"].date())
+    weekdays = grouped(days, lambda day: f"{day:%u-%a}")
+    exact = [(name, len(dates), mean(users(days[day]) for day in dates)) for name, dates in weekdays.items()]
+    assert_estimates(weekday_active_users(spark, str(rough_tables)), exact, 0.15, 2)
 
 
-def test_hourly_traffic_counts_every_event_once_despite_a_stop_after_a_write(spark, warehouse):
+def test_hourly_traffic_counts_every_event_once_despite_a_stop_after_a_write(spark, warehouse, rough_tables):
     with interrupted(Table, "register", at_call=2):
-        web_events.stream_hourly_traffic(spark, str(RAW), warehouse.root)
+        web_events.stream_hourly_traffic(spark, str(rough_tables), warehouse.root)
     assert not spark.table("hourly_traffic").isEmpty()
-    hour = f"make_timestamptz(event_timestamp // {HOUR} * {HOUR})"
-    sql = f"SELECT traffic_source, {hour}, {COUNTS} WHERE event_timestamp IS NOT NULL GROUP BY ALL"
-    assert_estimates(web_events.stream_hourly_traffic(spark, str(RAW), warehouse.root), sql, 0.25, 4)
+    hours = grouped(timed_events(rough_tables), itemgetter("traffic_source", "hour"))
+    exact = [(*key, len(events), users(events)) for key, events in hours.items()]
+    assert_estimates(web_events.stream_hourly_traffic(spark, str(rough_tables), warehouse.root), exact, 0.25, 4)
 
 
-def test_users_by_source_survive_a_stop_and_are_known_to_sql(spark, warehouse):
+def test_users_by_source_survive_a_stop_and_are_known_to_sql(spark, warehouse, rough_tables):
     with interrupted(Table, "overwrite", at_call=2):
-        web_events.stream_users_by_source(spark, str(RAW), warehouse.root)
-    web_events.stream_users_by_source(spark, str(RAW), warehouse.root)
-    assert_estimates(spark.table("users_by_source"), f"SELECT traffic_source, {COUNTS} GROUP BY ALL", 0.15, 3)
+        web_events.stream_users_by_source(spark, str(rough_tables), warehouse.root)
+    web_events.stream_users_by_source(spark, str(rough_tables), warehouse.root)
+    sources = grouped(read_raw(rough_tables, "web_events"), itemgetter("traffic_source"))
+    exact = [(source, len(events), users(events)) for source, events in sources.items()]
+    assert_estimates(spark.table("users_by_source"), exact, 0.15, 3)
     assert active_streams(spark) == []
 
 
@@ -107,7 +118,7 @@ def test_events_count_until_their_hour_is_two_hours_behind(spark, warehouse, fra
             frame(schema, *(("u", hour * HOUR, None) for hour in hours)).coalesce(1).write.parquet(inbox, "append")
             traffic = web_events.hourly_traffic(spark.readStream.schema(schema).parquet(inbox))
             streams.start("hours", traffic.writeStream.outputMode("update").foreachBatch(remember)).awaitTermination()
-    assert counts == {datetime(1970, 1, 1, hour, tzinfo=timezone.utc): n for hour, n in [(1, 1), (3, 2), (5, 1)]}
+    assert counts == {EPOCH + timedelta(hours=hour): count for hour, count in [(1, 1), (3, 2), (5, 1)]}
 
 
 def test_small_state_is_not_spread_over_the_partitions_meant_for_large_joins(spark, warehouse, settings, tmp_path):

@@ -34,11 +34,12 @@ def account_combinations(ledger_lines: DataFrame, control: ControlSheet) -> Data
     combination = F.array_join(F.array(*SEGMENTS), ".", "").alias("combination")
     used = (
         with_segment_meanings(ledger_lines, control)
+        .withColumn("period_end", period_end())
         .groupBy("chart_code", combination)
         .agg(
             *(F.max(name).alias(name) for name in SEGMENT_LISTS),
-            F.min(period_end()).alias("first_period_end"),
-            F.max(period_end()).alias("last_period_end"),
+            F.min("period_end").alias("first_period_end"),
+            F.max("period_end").alias("last_period_end"),
         )
     )
     return COMBINATION_KEYS.attach(used)

@@ -97,7 +97,8 @@ def containment_join(texts: DataFrame, text: str, parts: DataFrame, part: str) -
     """Pair each row of ``texts`` with the rows of ``parts`` whose value occurs literally in its text.
 
     Instead of comparing all pairs, each text is cut into its substrings of the lengths that the parts
-    have, and these are joined by equality. That suits short values such as names, codes and numbers.
+    have, and these are joined by equality. That suits short values such as names, codes and numbers. As each
+    text becomes many rows, the texts are spread over the tasks first.
     """
     whole = F.col(text)
 
@@ -107,7 +108,8 @@ def containment_join(texts: DataFrame, text: str, parts: DataFrame, part: str) -
 
     fitting = F.filter("_lengths", lambda length: length <= F.length(whole))
     pieces = (
-        texts.withColumn("_lengths", parts.agg(F.collect_set(F.length(part))).scalar())
+        texts.hint("rebalance")
+        .withColumn("_lengths", parts.agg(F.collect_set(F.length(part))).scalar())
         .withColumn(part, F.explode(F.array_distinct(F.flatten(F.transform(fitting, substrings)))))
         .drop("_lengths")
     )

@@ -74,13 +74,13 @@ def _add_arguments(parser: argparse.ArgumentParser, function: Job) -> None:
     parser.set_defaults(function=function)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all subcommands."""
+def build_parser(functions: Sequence[Job] = ()) -> argparse.ArgumentParser:
+    """The parser with a subcommand for each function; by default, for all jobs and warehouse commands."""
     parser = argparse.ArgumentParser("tarnhouse", description="Build, check and report on a layered lakehouse.")
     parser.add_argument("--master", help="such as local[8]; leave it out under spark-submit")
     parser.add_argument("--conf", nargs=1, action=_Pairs, metavar="NAME=VALUE", help="a Spark setting; repeatable")
     commands = parser.add_subparsers(title="commands", metavar="COMMAND", required=True)
-    for function in (*WAREHOUSE_COMMANDS, *all_jobs().values()):
+    for function in functions or (*WAREHOUSE_COMMANDS, *all_jobs().values()):
         described = {"help": summary(function), "description": inspect.getdoc(function)}
         _add_arguments(commands.add_parser(function.__name__, **described), function)
     return parser
@@ -96,9 +96,9 @@ def _deliver(result: DataFrame, show: int, save_to: str | None, save_as: str, sa
         result.show(show, truncate=60)
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, commands: Sequence[Job] = ()) -> int:
     """Run one command. Exit with 1 if the data failed a check or a table wasn't built, with 2 for bad arguments."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(commands).parse_args(arguments))
     function, master, settings = options.pop("function"), options.pop("master"), options.pop("conf")
     delivery = {name: options.pop(name) for name in ("show", "save_to", "save_as", "save_table")}
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")

@@ -45,14 +45,18 @@ class Folder:
         found = self._files.globStatus(self._path_class(f"{literal_root}/{pattern}")) or []
         return sorted(status.getPath().toString()[len(self.path) + 1 :] for status in found)
 
-    def read_text(self, name: str) -> str:
-        """Read a small file."""
+    def read_bytes(self, name: str = "") -> bytes:
+        """Read a small file in the folder, or the path itself if that is a file."""
         stream = self._files.open(self._child(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def read_text(self, name: str) -> str:
+        """Read a small UTF-8 file."""
+        return self.read_bytes(name).decode()
+
     def write_once(self, name: str, text: str) -> bool:
         """Make a small file appear whole or not at all; false if it is there already."""
         draft = self.reserve(f"{name}.draft-")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+from numpy.typing import ArrayLike
 
 _POINTS_AT_ONCE = 2048
 
@@ -18,10 +19,12 @@ class IsolationForest:
     """Trees grown on ``tree_rows`` of the given points each. They are stored as heaps: node i splits into 2i, 2i + 1.
 
     A leaf above the last level is continued by nodes that send everything left, so all walks take equally many steps.
+    Points aren't split by a feature in which they differ by no more than its ``resolution``; otherwise the fringe of
+    even the tightest crowd would look as odd as a small cluster far away.
     """
 
-    def __init__(self, points: np.ndarray, trees: int, tree_rows: int, seed: int = 0):
-        self._random = np.random.default_rng(seed)
+    def __init__(self, points: np.ndarray, trees: int, tree_rows: int, resolution: ArrayLike = 0, seed: int = 0):
+        self._random, self._resolution = np.random.default_rng(seed), resolution
         tree_rows = min(tree_rows, len(points))
         self._height = math.ceil(math.log2(max(tree_rows, 2)))
         self._usual_path = _expected_path(max(tree_rows, 2))
@@ -33,7 +36,7 @@ class IsolationForest:
 
     def _grow(self, tree: int, node: int, points: np.ndarray) -> None:
         depth = node.bit_length() - 1
-        varying = np.flatnonzero((points != points[:1]).any(axis=0))
+        varying = np.flatnonzero(np.ptp(points, axis=0) > self._resolution) if len(points) else ()
         if depth == self._height or not len(varying):
             self._path[tree, node << (self._height - depth)] = depth + _expected_path(len(points))
             return

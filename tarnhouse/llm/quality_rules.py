@@ -22,9 +22,10 @@ from tarnhouse.operators.joins import lookup
 from tarnhouse.operators.staging import stage
 
 MIN_WORDS, MAX_REPEATED_PERCENT = 50, 50
+# The families of ratios, each ratio with the smallest difference that says anything about a text.
 FAMILIES = {
-    "characters": ("word_length", "symbols", "capitals", "punctuation"),
-    "repetition": ("repeated_lines", "repeated_words"),
+    "characters": {"word_length": 2.0, "symbols": 0.1, "capitals": 0.1, "punctuation": 0.05},
+    "repetition": {"repeated_lines": 0.1, "repeated_words": 0.1},
 }
 # Words can be too short as well as too long. For all other ratios, less than usual is no fault.
 _TWO_SIDED = ("word_length",)
@@ -95,10 +96,11 @@ def fit_rules(measured: DataFrame, labels: DataFrame, settings: ForestSettings)
     }
 
 
-def _grow_rule(sample: pa.Table, ratios: tuple[str, ...], settings: ForestSettings) -> AnomalyRule:
+def _grow_rule(sample: pa.Table, ratios: Mapping[str, float], settings: ForestSettings) -> AnomalyRule:
     points = np.column_stack([sample[name].to_numpy() for name in ratios])
-    floors = np.where(np.isin(ratios, _TWO_SIDED), 0, np.median(points, axis=0))
-    return AnomalyRule(ratios, floors, IsolationForest(points, settings.trees, settings.tree_rows, settings.seed))
+    floors = np.where(np.isin(list(ratios), _TWO_SIDED), 0, np.median(points, axis=0))
+    forest = IsolationForest(points, settings.trees, settings.tree_rows, list(ratios.values()), settings.seed)
+    return AnomalyRule(tuple(ratios), floors, forest)
 
 
 def best_threshold(counts: Iterable[tuple[int, bool, int]], settings: ForestSettings) -> float:

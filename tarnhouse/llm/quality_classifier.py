@@ -32,7 +32,8 @@ _SHAPES = bytes.maketrans(
     (string.ascii_lowercase + string.ascii_uppercase + string.digits).encode() + bytes(range(128, 256)),
     b"a" * 26 + b"A" * 26 + b"0" * 10 + b"a" * 128,
 )
-# The first features aren't hashed: a text's length, then how often its word pairs recur, both in powers of two.
+# The first features aren't hashed: a text's length in powers of two, then its words that repeat the one before, and
+# its word pairs that occur at least 2, 4, 8 or more times.
 _LENGTH_FEATURES, _PLAIN_FEATURES = 32, 64
 
 
@@ -45,7 +46,11 @@ def hashed_features(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     hashed = np.concatenate([words, shapes >> np.uint64(32)]) % np.uint64(FEATURES - _PLAIN_FEATURES)
     occurring = [
         np.full(len(words), len(words).bit_length()),
-        _LENGTH_FEATURES + np.repeat(np.log2(recurrences).astype(np.int64), recurrences),
+        np.full(np.count_nonzero(words[1:] == words[:-1]), _LENGTH_FEATURES),
+        *(
+            np.full(recurrences[recurrences >= 2**power].sum(), _LENGTH_FEATURES + power)
+            for power in range(1, int(recurrences.max(initial=0)).bit_length())
+        ),
         _PLAIN_FEATURES + hashed.astype(np.int64),
     ]
     numbers, counts = np.unique(np.concatenate(occurring).astype(np.int32), return_counts=True)

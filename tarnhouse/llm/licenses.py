@@ -23,8 +23,8 @@ UNRECOGNISED = "NOASSERTION"
 
 _LICENSE_FILE = r"(?i)(?:^|/)(?:(?:un)?licen[cs]e|copying)(?:-[\w.-]+|\.(?:txt|md|rst|lesser))?$"
 _LEGAL_WORDS = r"(?i)licen[cs]|copyright|rights reserved|released under|permission|redistribut|warrant"
-# A block of comment lines, or else a sentence.
-_PASSAGE = r"(?m)(?:^[ \t]*+(?:#|//|/\*|\*|--|;).*+\R?)++|\S.*?(?:[.!?](?=\s)|$)"
+# A block of comment lines, a copyright line, or else a sentence.
+_PASSAGE = r"(?m)(?:^[ \t]*+(?:#|//|/\*|\*|--|;).*+\R?)++|^[ \t]*+(?i:copyright).*+|\S.*?(?:[.!?](?=\s)|$)"
 _HOLDER_LINE = r"(?m)^[^\w\n]*+copyright[^\w\n]++(?:c[^\w\n]++)?\d{4}.*?(?=licen|released|$)"
 _TERM = r"[a-z]+|\d+(?:\.\d+)*+"
 _FOLDER = ("repo", "folder")

@@ -55,7 +55,7 @@ def find_near_copies(
         copies = lookup(comparable, originals.select("digest", F.col("doc_id").alias("original")), "digest", "inner")
 
         members = keep(_shared_buckets(originals, minhash))
-        suspects = keep(lookup(texts, members.select("doc_id").distinct(), "doc_id", "semi"))
+        suspects = keep(lookup(texts, members.select("doc_id").distinct(), "doc_id", "semi").distinct())
         compare = partial(_links, originals, suspects, minhash, block_shingles)
 
         likely = keep(connected_components(compare(_leaders_and_followers(members)), keep))

@@ -41,9 +41,20 @@ class Folder:
 
     def glob(self, pattern: str) -> list[str]:
         """The relative paths that match a pattern, sorted."""
+        return sorted(map(self._relative, self._matches(pattern)))
+
+    def last_match(self, pattern: str) -> str | None:
+        """The last of those paths, without fetching the others from the JVM."""
+        found = self._matches(pattern)
+        return self._relative(found[-1]) if found else None
+
+    def _matches(self, pattern: str):
+        """The file system gives these sorted by name."""
         literal_root = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path)
-        found = self._files.globStatus(self._path_class(f"{literal_root}/{pattern}")) or []
-        return sorted(status.getPath().toString()[len(self.path) + 1 :] for status in found)
+        return self._files.globStatus(self._path_class(f"{literal_root}/{pattern}")) or []
+
+    def _relative(self, status) -> str:
+        return status.getPath().toString()[len(self.path) + 1 :]
 
     def read_bytes(self, name: str = "") -> bytes:
         """Read a small file in the folder, or the path itself if that is a file."""

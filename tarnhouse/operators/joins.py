@@ -20,11 +20,15 @@ MAX_BROADCAST_BYTES = 64 * 1024**2
 _BYTES_PER_ROW, _BYTES_PER_VALUE = 32, 16
 
 
+def bytes_in_memory(columns: Sequence[str]) -> Column:
+    """A generous measure of what these columns of a row take in a broadcast."""
+    lengths = (F.coalesce(F.octet_length(named(name).cast("string")), F.lit(0)) for name in columns)
+    return sum(lengths, F.lit(_BYTES_PER_ROW + _BYTES_PER_VALUE * len(columns)))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure whether rows are small enough to be sent to every executor."""
-    lengths = (F.coalesce(F.octet_length(named(name).cast("string")), F.lit(0)) for name in rows.columns)
-    size = F.sum(sum(lengths, F.lit(_BYTES_PER_ROW + _BYTES_PER_VALUE * len(rows.columns))))
-    return (rows.agg(size).first()[0] or 0) <= MAX_BROADCAST_BYTES
+    return (rows.agg(F.sum(bytes_in_memory(rows.columns))).first()[0] or 0) <= MAX_BROADCAST_BYTES
 
 
 def with_values(rows: DataFrame, columns: Names) -> DataFrame:

@@ -108,14 +108,6 @@ def require_passed(results: DataFrame) -> None:
         raise DataQualityError("Failed checks: " + "; ".join(str(row.asDict()) for row in failures))
 
 
-def require_unique(rows: DataFrame, keys: Names, subject: str) -> None:
-    """Fail the run if any key repeats, naming the one that does so most; null keys are equal."""
-    worst = F.max(F.struct("copies", *map(named, name_list(keys))))
-    repeated, example = duplicate_keys(rows, keys).agg(F.count("*"), worst).first()
-    if repeated:
-        raise DuplicateKeyError(f"Repeated keys in the rows for {subject}: {repeated}, such as {example.asDict()}.")
-
-
 def check_references(references: Mapping[str, tuple[DataFrame, DataFrame, Names]]) -> DataFrame:
     """Count null and dangling references for each named ``(facts, dimension, columns)``.
 

@@ -25,14 +25,15 @@ Change = Callable[[DataFrame], DataFrame]
 
 def alter_table(table: Table, changes: Iterable[Change] = (), partition_by: Names | None = None) -> bool:
     """Apply changes and new partition columns; tell whether the table had to be rewritten."""
-    stored = changed = table.read()
+    base = table.current()
+    stored = changed = table.read(base.number)
     for change in changes:
         changed = change(changed)
-    layout = table.current().files.partition_by
+    layout = base.files.partition_by
     new_layout = layout if partition_by is None else tuple(name_list(partition_by))
     if changed is stored and new_layout == layout:
         return False
-    table.overwrite(changed, partition_by=new_layout, operation="alter")
+    table.overwrite(changed, partition_by=new_layout, operation="alter", base=base)
     return True
 
 

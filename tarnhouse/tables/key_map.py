@@ -12,7 +12,7 @@ from tarnhouse.operators.keys import lookup_key
 from tarnhouse.operators.ordering import number_rows
 from tarnhouse.operators.schemas import local_frame
 from tarnhouse.operators.staging import stage
-from tarnhouse.tables.table import Table
+from tarnhouse.tables.table import Table, noting
 from tarnhouse.tables.warehouse import Warehouse
 
 SCHEMA = "key_hash string, id bigint, source string, map_key string, nk string"
@@ -28,10 +28,10 @@ class KeyMap:
         if not self.table.exists():
             self.table.append(local_frame(warehouse.spark, [START_ROW], SCHEMA))
 
-    def extend(self, rows: DataFrame, natural_key: Names, source: str) -> None:
+    def extend(self, rows: DataFrame, natural_key: Names, source: str, **notes: object) -> None:
         """Give unmapped keys the next ids of their source, in the order of their hashes.
 
-        The new entries appear in one version, so a repeated or restarted load never uses an id twice.
+        The new entries appear in one version, with the ``notes``, so a repeated load never uses an id twice.
         """
         parts = [*name_list(natural_key), source]
         mapped = self.table.read()
@@ -45,7 +45,7 @@ class KeyMap:
         new_id = F.coalesce("last_id", F.lit(0)) + F.col("place")
         map_key = F.concat_ws("-", "source", new_id.cast("string"))
         numbered = lookup(new, last_ids, "source").withColumns({"id": new_id, "map_key": map_key})
-        self.table.append(numbered.select(*mapped.columns))
+        self.table.append(numbered.select(*mapped.columns), noting(**notes))
 
     def attach(self, rows: DataFrame, natural_key: Names, source: str, key: str) -> DataFrame:
         """Add the mapped key; rows that the map doesn't know get the unknown key."""
@@ -66,5 +66,6 @@ def repair_keys(facts: Table, row_keys: Names, dimension: DataFrame, on: Names,
 
 def rekey(facts: Table, dimension: DataFrame, on: Names, key: str) -> None:
     """Look up a key afresh for every stored row, as after a change in how the dimension is keyed."""
-    stored = facts.read()
-    facts.overwrite(lookup_key(stored, dimension, on, key).select(*stored.columns), operation="rekey")
+    base = facts.current()
+    stored = facts.read(base.number)
+    facts.overwrite(lookup_key(stored, dimension, on, key).select(*stored.columns), operation="rekey", base=base)

@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnhouse.operators.columns import Names, is_internal, name_list, stack
 from tarnhouse.operators.compare import with_changes
-from tarnhouse.operators.joins import fits_broadcast, lookup
+from tarnhouse.operators.joins import lookup
+from tarnhouse.tables.batch import Batch
 from tarnhouse.tables.table import Table
 
 FIGURES = ("raw_rows", "source_rows", "rows_inserted", "rows_updated", "rows_unchanged", "rows_after")
 
 
-def measured_upsert(table: Table, rows: DataFrame, keys: Names, ignore: Names = (), **notes: int) -> None:
+def measured_upsert(table: Table, rows: DataFrame, keys: Names, ignore: Names = (), **notes: Any) -> None:
     """Upsert rows, and record in the new version how many were inserted, changed and left alone.
 
     Internal columns and those in ``ignore`` don't count as changes. ``notes``, such as ``batch`` and
@@ -24,10 +26,10 @@ def measured_upsert(table: Table, rows: DataFrame, keys: Names, ignore: Names =
     stored = table.create(rows.schema).read()
     uncompared = {*name_list(keys), *name_list(ignore)}
 
-    def measure(written: DataFrame) -> dict[str, int]:
-        incoming, known = written.select(*name_list(keys)), stored
-        if fits_broadcast(incoming):
-            known = lookup(stored, F.broadcast(incoming), keys, "semi", match_nulls=True)
+    def measure(batch: Batch) -> dict[str, Any]:
+        written, known = batch.rows, stored.where(batch.in_key_range())
+        if batch.has_few_keys:
+            known = lookup(known, batch.key_rows(), keys, "semi", match_nulls=True)
         # Each side gets the columns that only the other has, as the merged table will.
         new, old = stack([written, stored.limit(0)]), stack([known, written.limit(0)])
         compared = [name for name in new.columns if name not in uncompared and not is_internal(name)]
@@ -47,7 +49,7 @@ def measured_upsert(table: Table, rows: DataFrame, keys: Names, ignore: Names =
 
 def collect_write_metrics(tables: Iterable[Table], metrics: Table) -> DataFrame:
     """Append the tables' writes that ``metrics`` doesn't hold yet, one record each, and return all records."""
-    figures = F.from_json("details", ", ".join(f"{name} bigint" for name in ("batch", *FIGURES)))
+    figures = F.from_json("details", ", ".join(f"{name} bigint" for name in ("batch", *FIGURES, "rows_deleted")))
     writes = stack(table.history().withColumn("table_name", F.lit(table.name)) for table in tables)
     records = writes.select("table_name", "version", "committed_at", "operation", F.inline(F.array(figures)))
     collected = metrics.create(records.schema).read()

@@ -1,15 +1,16 @@
 """A stored table with overwrite, append, upsert and delete, each one published as a new version.
 
-An upsert writes the incoming rows first, so they are computed once and need no cache. Their keys are then
-read back to check them and to find the folders that hold older rows. Only those folders are rewritten, and
-their rows aren't shuffled if the keys are few enough to be broadcast.
+An upsert writes the incoming rows first, so they are computed once and need no cache. One pass over their
+keys checks and measures them. Older rows are then searched within the keys' range, and only the partitions that
+hold some are rewritten, without a shuffle if the keys are few enough to be broadcast.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from contextlib import AbstractContextManager
+from dataclasses import dataclass, field
 from typing import Any, Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,15 +22,15 @@ from tarnhouse.functions.hashing import UNKNOWN_KEY
 from tarnhouse.functions.logic import all_of, is_true, named
 from tarnhouse.operators.columns import Names, is_key, name_list
 from tarnhouse.operators.joins import fits_broadcast, flag_matches, lookup
-from tarnhouse.operators.quality import require_unique
 from tarnhouse.operators.schemas import local_frame
 from tarnhouse.operators.stamps import DELETED, LOADED_AT
+from tarnhouse.tables.batch import Batch
 from tarnhouse.tables.versions import FileSet, Version, VersionedFolder
 
 # What becomes of stored rows that a complete batch or key list lacks.
 Missing = Literal["keep", "flag", "delete"]
 # Sees written rows before they are published. It may reject them, or return figures for the history.
-Audit = Callable[[DataFrame], Mapping[str, Any] | None]
+Audit = Callable[[Batch], Mapping[str, Any] | None]
 
 _FATE = "_fate"
 # A task may write this many files without their getting too small.
@@ -45,14 +46,23 @@ class Table:
     """A Parquet table at a path. ``partition_by`` is its layout when it is created or overwritten.
 
     Incoming rows are shuffled by partition, so that not every task writes a small file to each. Turn ``gather``
-    off where a write brings only a few partitions, or rows that are gathered already.
+    off where a write brings only a few partitions, or rows that are gathered already. ``watermark`` names the
+    column whose greatest value audits are told.
 
     Methods that store rows return those rows as they were written.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Names | None = None, gather: bool = True):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: Names | None = None,
+        gather: bool = True,
+        watermark: str | None = None,
+    ):
         self.spark = spark
         self.gather = gather
+        self.watermark = watermark
         self.name = path.rstrip("/").rpartition("/")[2]
         self.storage = VersionedFolder(spark, path)
         self._declared_partitions = None if partition_by is None else tuple(name_list(partition_by))
@@ -86,6 +96,10 @@ class Table:
         details = (self.storage.version(number).details for number in numbers)
         return next((noted[figure] for noted in details if figure in noted), None)
 
+    def as_one_change(self, operation: str) -> AbstractContextManager[None]:
+        """Let a block's writes through this object become one version at its end, or none if it fails."""
+        return self.storage.drafting(operation)
+
     def register(self) -> DataFrame:
         """Let the session's SQL query the newest version under the table's name, and return its rows."""
         rows = self.read()
@@ -106,13 +120,19 @@ class Table:
         partition_by: Names | None = None,
         audit: Audit | None = None,
         operation: str = "overwrite",
+        base: Version | None = None,
     ) -> DataFrame:
-        """Replace rows and schema, and the layout if ``partition_by`` is given."""
+        """Replace rows and schema, and the layout if ``partition_by`` is given.
+
+        If the rows derive from the table itself, pass the version that was read as ``base``. The write is then
+        refused if another has come in between.
+        """
+        base = base or self.storage.latest()
         new = self.storage.write(rows, self._checked_layout(rows.schema, partition_by), self.gather)
         written, details = self._audited(new, name_list(unique), audit)
-        self.storage.publish(self.storage.latest(), operation, new, details)
+        self.storage.publish(base, operation, new, details)
         self._declared_partitions = new.partition_by
-        return written
+        return written.rows
 
     def append(self, rows: DataFrame, audit: Audit | None = None) -> DataFrame:
         """Add rows, and any columns that they bring."""
@@ -124,7 +144,7 @@ class Table:
         """Replace the partitions that the rows fall in, judged by all partition columns or by some."""
         names = None if columns is None else name_list(columns)
 
-        def others(stored: FileSet, new: FileSet, written: DataFrame) -> FileSet:
+        def others(stored: FileSet, new: FileSet, written: Batch) -> FileSet:
             if not set(names or ()) <= set(stored.partition_by):
                 raise SchemaError(f"{self.name} isn't partitioned by {names}.")
             return stored.without(stored.sharing_partitions(new, names))
@@ -140,9 +160,9 @@ class Table:
     def replace_groups(self, rows: DataFrame, by: Names) -> DataFrame:
         """Replace whole groups, such as the rows of a file, so that loading a group twice does no harm."""
 
-        def others(stored: FileSet, new: FileSet, written: DataFrame) -> FileSet:
-            groups = written.select(*map(named, name_list(by))).distinct()
-            return self._rewritten(stored, stored, _Fates(groups, matched="delete"))
+        def others(stored: FileSet, new: FileSet, written: Batch) -> FileSet:
+            groups = written.rows.select(*map(named, name_list(by))).distinct()
+            return self._rewritten(stored, stored, _Fates(groups, matched="delete"))[0]
 
         return self._add(rows, "replace groups", others)
 
@@ -167,31 +187,45 @@ class Table:
         if insert_only and self.exists():
             rows = self._with_stored_values(rows, match, name_list(insert_only))
 
-        def survivors(stored: FileSet, new: FileSet, written: DataFrame) -> FileSet:
+        def survivors(stored: FileSet, new: FileSet, written: Batch) -> FileSet:
             deciding = match if missing == "keep" else scope
             searched = stored.sharing_partitions(new, deciding) if deciding else stored
             all_in_scope = set(scope) <= set(stored.partition_by)
-            fates = _Fates(written.select(*map(named, match)), "delete", missing, () if all_in_scope else scope)
+            candidates = written.in_key_range() if missing == "keep" else None
+            fates = _Fates(written.key_rows(), "delete", missing, () if all_in_scope else scope, written.has_few_keys)
             if missing == "delete" and all_in_scope and not fates.surrogate_keys:
                 return stored.without(searched)
-            return self._rewritten(stored, searched, fates)
+            return self._rewritten(stored, searched, fates, candidates)[0]
 
         return self._add(rows, "upsert", survivors, match, audit)
 
     def delete_where(self, condition: Column) -> None:
         """Delete the rows that meet a condition."""
         base = self.current()
-        self._publish_if_changed(base, "delete", self._without(base.files, condition))
+        if (files := self._without(base.files, condition)) != base.files:
+            self.storage.publish(base, "delete", files)
 
-    def delete_missing(self, keys: DataFrame, *, soft: bool, within: Names = ()) -> None:
+    def delete_missing(
+        self,
+        keys: DataFrame,
+        *,
+        soft: bool,
+        within: Names = (),
+        marks: Mapping[str, Column] | None = None,
+        **notes: Any,
+    ) -> None:
         """Flag or delete the rows that a source's full key list lacks; never the unknown member.
 
-        All columns of ``keys`` are compared. Those named by ``within`` limit the deletion, as for upserts.
+        All columns of ``keys`` are compared. Those named by ``within`` limit the deletion, as for upserts. Newly
+        flagged rows also get the values in ``marks``. The history records ``rows_deleted`` and the ``notes``.
         """
-        base = self.current()
-        fates = _Fates(keys.distinct(), "keep", "flag" if soft else "delete", name_list(within))
-        operation = "soft delete" if soft else "delete"
-        self._publish_if_changed(base, operation, self._rewritten(base.files, base.files, fates))
+        base, listed = self.current(), keys.distinct()
+        few = fits_broadcast(keys)
+        fate, operation = ("flag", "soft delete") if soft else ("delete", "delete")
+        fates = _Fates(F.broadcast(listed) if few else listed, "keep", fate, name_list(within), few, marks or {})
+        files, deleted = self._rewritten(base.files, base.files, fates)
+        if deleted or notes:
+            self.storage.publish(base, operation, files, {"rows_deleted": deleted, **notes})
 
     def _checked_layout(self, schema: T.StructType, partition_by: Names | None = None) -> tuple[str, ...]:
         if partition_by is None:
@@ -209,7 +243,7 @@ class Table:
         self,
         rows: DataFrame,
         operation: str,
-        survivors: Callable[[FileSet, FileSet, DataFrame], FileSet],
+        survivors: Callable[[FileSet, FileSet, Batch], FileSet],
         unique: Sequence[str] = (),
         audit: Audit | None = None,
     ) -> DataFrame:
@@ -221,15 +255,14 @@ class Table:
         written, details = self._audited(new, unique, audit)
         kept = survivors(stored, new, written) if stored.folders else stored
         self.storage.publish(base, operation, kept.plus(new), details)
-        return written
+        return written.rows
 
     def _audited(
         self, new: FileSet, unique: Sequence[str], audit: Audit | None = None
-    ) -> tuple[DataFrame, Mapping[str, Any] | None]:
-        written = self.storage.scan(new)
+    ) -> tuple[Batch, Mapping[str, Any] | None]:
+        written = Batch(self.storage.scan(new), unique, self.watermark)
         try:
-            if unique:
-                require_unique(written, unique, self.name)
+            written.require_unique(self.name)
             return written, audit(written) if audit else None
         except DataQualityError:
             self.storage.discard(new)
@@ -242,29 +275,28 @@ class Table:
         return lookup(rows, stored, keys, match_nulls=True).withColumns(values).drop("_stored")
 
     def _without(self, stored: FileSet, condition: Column) -> FileSet:
-        touched = self.storage.folders_holding(stored, self.storage.scan(stored, located=True).where(condition))
+        meeting = self.storage.scan(stored, located=True).where(condition)
+        touched = stored.with_folders(self.storage.rows_per_folder(stored, meeting))
         if not touched.folders:
             return stored
         remaining = self.storage.scan(touched).where(~is_true(condition))
         return stored.without(touched).plus(self.storage.write(remaining, stored.partition_by))
 
-    def _rewritten(self, stored: FileSet, searched: FileSet, fates: _Fates) -> FileSet:
-        """Carry out the fates of the rows in the searched folders."""
+    def _rewritten(
+        self, stored: FileSet, searched: FileSet, fates: _Fates, candidates: Column | None = None
+    ) -> tuple[FileSet, int]:
+        """Carry out the fates of the ``candidates`` in the searched folders, and count the rows that this changes."""
         if not searched.folders:
-            return stored
-        touched = self.storage.folders_holding(searched, fates.changing(self.storage.scan(searched, located=True)))
-        if not touched.folders:
-            return stored
-        gather = len(touched.partitions()) > _FEW_PARTITIONS
-        if gather and fits_broadcast(fates.keys):
-            # Joined to broadcast keys, rows stay with their partition and needn't be gathered by it again.
-            fates, gather = replace(fates, keys=F.broadcast(fates.keys)), False
-        remaining = fates.carried_out(self.storage.scan(touched))
-        return stored.without(touched).plus(self.storage.write(remaining, stored.partition_by, gather))
-
-    def _publish_if_changed(self, base: Version, operation: str, files: FileSet) -> None:
-        if files != base.files:
-            self.storage.publish(base, operation, files)
+            return stored, 0
+        rows = self.storage.scan(searched, located=True).where(F.lit(True) if candidates is None else candidates)
+        changes = self.storage.rows_per_folder(searched, fates.changing(rows))
+        if not changes:
+            return stored, 0
+        touched = searched.with_folders(changes)
+        # Joined to broadcast keys, rows stay with their partition and needn't be gathered by it again.
+        gather = len(touched.partitions()) > _FEW_PARTITIONS and not fates.keys_are_broadcast
+        remaining = self.storage.write(fates.carried_out(self.storage.scan(touched)), stored.partition_by, gather)
+        return stored.without(touched).plus(remaining), sum(changes.values())
 
 
 @dataclass(frozen=True, eq=False)
@@ -275,6 +307,8 @@ class _Fates:
     matched: Missing
     missing: Missing = "keep"
     within: Sequence[str] = ()
+    keys_are_broadcast: bool = False
+    marks: Mapping[str, Column] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         if self.missing not in ("keep", "flag", "delete"):
@@ -292,7 +326,7 @@ class _Fates:
     def carried_out(self, stored: DataFrame) -> DataFrame:
         """What is left of the stored rows."""
         fate = F.col(_FATE)
-        flags = {DELETED: F.lit(True), LOADED_AT: F.current_timestamp()} if self.missing == "flag" else {}
+        flags = {DELETED: F.lit(True), LOADED_AT: F.current_timestamp(), **self.marks} if self.missing == "flag" else {}
         flagged = {
             name: F.when(fate == "flag", value).otherwise(F.col(name))
             for name, value in flags.items()

@@ -8,7 +8,8 @@ leaves only unlisted files behind, and earlier versions stay readable.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 from typing import Any
@@ -111,7 +112,7 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = Folder(spark, path)
-        self._latest: Version | None = None
+        self._drafts: dict[int, Version] | None = None
 
     @staticmethod
     def _version_file(number: int) -> str:
@@ -119,22 +120,18 @@ class VersionedFolder:
 
     def version(self, number: int) -> Version:
         """The version with this number, counted from 0."""
+        if self._drafts and number in self._drafts:
+            return self._drafts[number]
         if not self.folder.exists(self._version_file(number)):
             raise MissingVersionError(f"{self.folder.path} has no version {number}.")
         return Version.from_json(self.folder.read_text(self._version_file(number)))
 
     def latest(self) -> Version | None:
-        """The newest version, found by probing ahead in doubling steps rather than by listing them all."""
-        known = self._latest.number if self._latest else -1
-        number, step = known, 1
-        while step:
-            if self.folder.exists(self._version_file(number + step)):
-                number, step = number + step, step * 2
-            else:
-                step //= 2
-        if number != known:
-            self._latest = self.version(number)
-        return self._latest
+        """The newest version."""
+        if self._drafts:
+            return self._drafts[max(self._drafts)]
+        newest = self.folder.last_match("versions/*.json")
+        return Version.from_json(self.folder.read_text(newest)) if newest else None
 
     def all_versions(self) -> list[Version]:
         """Every version, oldest first."""
@@ -176,12 +173,12 @@ class VersionedFolder:
         """The full paths of a set's folders."""
         return [f"{self.folder.path}/{folder}" for folder in files.folders]
 
-    def folders_holding(self, files: FileSet, located_rows: DataFrame) -> FileSet:
-        """The folders of a set in which some rows, read with their location, lie."""
-        found = {row[FOLDER] for row in located_rows.select(FOLDER).distinct().collect()}
-        if not found <= set(files.folders):
-            raise LookupError(f"Rows came from unlisted folders: {sorted(found - set(files.folders))}")
-        return files.with_folders(sorted(found))
+    def rows_per_folder(self, files: FileSet, located_rows: DataFrame) -> dict[str, int]:
+        """Count some rows of a set, read with their location, by the folder in which they lie."""
+        found = dict(sorted(located_rows.groupBy(FOLDER).count().collect()))
+        if unlisted := set(found) - set(files.folders):
+            raise LookupError(f"Rows came from unlisted folders: {sorted(unlisted)}")
+        return found
 
     def publish(
         self, base: Version | None, operation: str, files: FileSet, details: Mapping[str, Any] | None = None
@@ -189,9 +186,24 @@ class VersionedFolder:
         """Make a file set the version that follows ``base``."""
         number = base.number + 1 if base else 0
         text = Version(number, operation, datetime.now(timezone.utc), files, details or {}).to_json()
-        if not self.folder.write_once(self._version_file(number), text):
+        if self._drafts is not None:
+            self._drafts[number] = Version.from_json(text)
+        elif not self.folder.write_once(self._version_file(number), text):
             raise ConcurrentWriteError(f"Version {number} of {self.folder.path} was written by someone else.")
-        self._latest = Version.from_json(text)
+
+    @contextmanager
+    def drafting(self, operation: str) -> Iterator[None]:
+        """Keep a block's versions to this object, and publish only the last, with the latest of all their figures."""
+        base, outer = self.latest(), self._drafts
+        self._drafts = dict(outer or {})
+        try:
+            yield
+            drafts = [version for number, version in self._drafts.items() if not base or number > base.number]
+        finally:
+            self._drafts = outer
+        if drafts:
+            details = {name: value for draft in drafts for name, value in draft.details.items()}
+            self.publish(base, operation, drafts[-1].files, details)
 
     def unpublished(self, versions: Iterable[Version]) -> list[str]:
         """The folders of writes that none of the versions lists, because they died or are still running."""

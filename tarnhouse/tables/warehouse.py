@@ -39,9 +39,11 @@ class Warehouse:
             raise ValueError(f"Names are letters, digits and underscores, unlike {name!r}.")
         return f"{self.root}/{area}/{name}"
 
-    def table(self, name: str, partition_by: Names | None = None, gather: bool = True) -> Table:
+    def table(
+        self, name: str, partition_by: Names | None = None, gather: bool = True, watermark: str | None = None
+    ) -> Table:
         """The table of this name, which needn't exist yet."""
-        return Table(self.spark, self.path("tables", name), partition_by, gather)
+        return Table(self.spark, self.path("tables", name), partition_by, gather, watermark)
 
     def publish(self, name: str, rows: DataFrame, partition_by: Names | None = None) -> DataFrame:
         """Overwrite a table, let the session's SQL query it by its name, and return its rows."""

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarnhouse.functions.logic import ColumnOrName, as_column
+from tarnhouse.functions.logic import ColumnOrName, all_of, any_of, as_column
 from tarnhouse.operators.dedup import greatest_per_key
-from tarnhouse.operators.joins import lookup
 from tarnhouse.operators.schemas import conform, empty_frame, to_struct
 from tarnhouse.tables.table import Table
 
@@ -33,14 +32,25 @@ class Watermarks:
         """
         values = {"source": source, "cutoff": time, "sequence": sequence, "run_at": F.current_timestamp()}
         reached = loaded.select(*(as_column(value).alias(name) for name, value in values.items() if value is not None))
-        self.table.overwrite(greatest_per_key(conform(reached, SCHEMA).unionByName(self.read()), "source"))
+        base = self.table.create(to_struct(SCHEMA)).current()
+        raised = greatest_per_key(conform(reached, SCHEMA).unionByName(self.table.read(base.number)), "source")
+        self.table.overwrite(raised, base=base)
 
     def changed_since(self, rows: DataFrame, source: str, time: str, look_back_days: int = 0) -> DataFrame:
         """Keep the rows at or after their source's watermark minus the look-back; all, if it has none."""
-        start = F.col("cutoff") - F.make_dt_interval(F.lit(look_back_days))
-        starts = self.read().select(F.col("source").alias(source), start.alias("_start"))
-        due = F.col("_start").isNull() | (F.col(time) >= F.col("_start"))
-        return lookup(rows, starts, source, match_nulls=True).where(due).drop("_start")
+        return self._from_start(rows, source, time, F.col("cutoff") - F.make_dt_interval(F.lit(look_back_days)))
+
+    def numbered_after(self, rows: DataFrame, source: str, sequence: str) -> DataFrame:
+        """Keep the rows whose sequence number is above their source's; all, if it has none."""
+        return self._from_start(rows, source, sequence, F.col("sequence") + 1)
+
+    def _from_start(self, rows: DataFrame, source: str, column: str, start: Column) -> DataFrame:
+        """Source systems are few, so their starts become constants, by which a scan skips partitions and files."""
+        # Passing a time as text keeps the session's zone away from it.
+        starts = dict(self.read().where(start.isNotNull()).select("source", start.cast("string")).collect())
+        kind, of_source = rows.schema[column].dataType, F.col(source).eqNullSafe
+        due = any_of(of_source(name) & (F.col(column) >= F.lit(first).cast(kind)) for name, first in starts.items())
+        return rows.where(due | all_of(~of_source(name) for name in starts))
 
     def last_sequence(self) -> int | None:
         """The highest sequence number loaded from any source."""

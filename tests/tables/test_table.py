@@ -7,6 +7,7 @@ from tarnhouse.errors import ConcurrentWriteError, DuplicateKeyError, SchemaErro
 from tarnhouse.folders import Folder
 from tarnhouse.operators import joins
 from tarnhouse.operators.stamps import DELETED, LOADED_AT, stamp, with_unknown_member
+from tarnhouse.tables.alter import alter_table
 from tarnhouse.tables.table import noting
 from tarnhouse.tables.versions import VersionedFolder
 from tests.support import assert_rows, interrupted, rows_of
@@ -143,6 +144,31 @@ def test_the_slower_of_two_writers_is_refused(warehouse, frame):
     assert_rows(warehouse.table("t").read(), [(2,)])
 
 
+def test_a_rewrite_does_not_undo_a_write_made_since_it_read(warehouse, frame):
+    def overtaken(rows):
+        warehouse.table("t").append(frame("id int", (2,)))
+        return rows.withColumn("more", F.lit(0))
+
+    warehouse.table("t").append(frame("id int", (1,)))
+    with pytest.raises(ConcurrentWriteError):
+        alter_table(warehouse.table("t"), [overtaken])
+    assert_rows(warehouse.table("t").read(), [(1,), (2,)])
+
+
+def test_writes_made_as_one_change_appear_together_or_not_at_all(warehouse, frame):
+    table = warehouse.table("t")
+    table.append(frame("id int", (1,)))
+    with pytest.raises(DuplicateKeyError), table.as_one_change("rebuild"):
+        table.overwrite(frame("id int", (2,)))
+        table.upsert(frame("id int", (3,), (3,)), "id")
+    with table.as_one_change("rebuild"):
+        table.overwrite(frame("id int", (4,)), audit=noting(delivery=1))
+        table.append(frame("id int", (5,)))
+        assert_rows(warehouse.table("t").read(), [(1,)])
+    assert_rows(warehouse.table("t").read(), [(4,), (5,)])
+    assert (table.current().number, table.last_noted("delivery")) == (1, 1)
+
+
 def test_an_overtaken_alert_is_appended_again(warehouse, monkeypatch):
     publish = VersionedFolder.publish
 

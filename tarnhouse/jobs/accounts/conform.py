@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,9 +21,10 @@ from tarnhouse.operators.keys import EntityKeys
 from tarnhouse.operators.schemas import conform
 from tarnhouse.operators.staging import stage
 from tarnhouse.operators.stamps import DELETED, live_rows, stamp, with_unknown_member
-from tarnhouse.plans.load import deliveries
+from tarnhouse.plans.deliveries import DELIVERED_ROWS, deliveries
 from tarnhouse.sources.control import ControlSheet, topmost
 from tarnhouse.sources.inputs import ACCOUNT, Inputs, of_sources
+from tarnhouse.tables.table import noting
 from tarnhouse.tables.warehouse import Warehouse
 
 ALL_ACCOUNTS = "silver_all_accounts"
@@ -99,30 +101,31 @@ def erp_account_conform(
     input_dir: str,
     output_dir: str | None = None,
     source: str = "ERP1",
-    incremental: bool = False,
+    incremental: bool = True,
     date_patterns: Sequence[str] = DATE_PATTERNS[:1],
 ) -> DataFrame:
     """Conform one ERP's accounts, extract by extract, flagging those that it stops sending.
 
-    A full run rebuilds the table from the first extract; an incremental one continues after the last
-    extract loaded. Accounts that an extract holds twice are reported, and the later row is kept.
+    An incremental run loads only what has arrived since the last one. A full run rebuilds the table from the first
+    extract, and readers see it only when it is complete. Accounts that an extract holds twice are reported, and the
+    later row is kept.
     """
     extracts, warehouse = identified_accounts(Inputs(spark, input_dir), source), Warehouse(spark, output_dir)
     table = warehouse.table(f"silver_{source.lower()}_accounts")
-    watermarks = warehouse.watermarks(table.name)
-    loaded_up_to = watermarks.last_sequence() if incremental else None
-    if loaded_up_to is not None:
-        extracts = extracts.where(F.col("extract_no") > loaded_up_to)
+    duplicates = warehouse.table(f"{table.name}_duplicates", partition_by="extract_no", gather=False)
     natural_key = ["extract_no", "account_id"]
-    warehouse.table(f"{table.name}_duplicates").overwrite(duplicate_keys(extracts, natural_key))
     conformed = conformed_accounts(latest_per_key(extracts, natural_key, by="row_id"), date_patterns)
     accounts = in_standard_order(stamp(conformed, source=source))
-    if loaded_up_to is None:
-        watermarks.reset()
-        table.overwrite(with_unknown_member(accounts.limit(0), "unknown"))
-    for _, in_extract in deliveries(extracts, "extract_no"):
-        table.upsert(accounts.where(in_extract), "account_key", missing="flag")
-    watermarks.advance(extracts, F.lit(source), "modified_at", "extract_no")
+    watermarks, continuing = warehouse.watermarks(table.name), incremental and table.exists()
+    with nullcontext() if continuing else table.as_one_change("rebuild"):
+        if not continuing:
+            watermarks.reset()
+            table.overwrite(with_unknown_member(accounts.limit(0), "unknown"), audit=noting(**{DELIVERED_ROWS: {}}))
+        for extract in deliveries(extracts, "extract_no", new_to=table):
+            duplicates.replace_partitions(duplicate_keys(extracts.where(extract.rows), natural_key))
+            table.upsert(accounts.where(extract.rows), "account_key", missing="flag", audit=noting(**extract.notes))
+    unmarked = watermarks.numbered_after(extracts, "source_system", "extract_no")
+    watermarks.advance(unmarked, F.lit(source), "modified_at", "extract_no")
     values = ("account_number", "account_name", "customer_type", "forecast_group", "ecommerce", "created_on")
     return table.read().select("account_key", "account_id", *values, F.col(DELETED).alias("deleted"))
 

@@ -9,7 +9,7 @@ from tarnhouse.functions.hashing import UNKNOWN_KEY, hash_key
 from tarnhouse.jobs import job
 from tarnhouse.jobs.accounts.conform import identified_accounts
 from tarnhouse.operators.keys import lookup_key
-from tarnhouse.plans.load import deliveries
+from tarnhouse.plans.deliveries import deliveries
 from tarnhouse.sources.inputs import ACCOUNT, Inputs
 from tarnhouse.tables.key_map import KeyMap, rekey, repair_keys
 from tarnhouse.tables.warehouse import Warehouse
@@ -22,8 +22,8 @@ def account_key_map(spark: SparkSession, input_dir: str, output_dir: str | None
     """Give each account a short key like ``erp1-42`` that never changes, even if the account disappears."""
     accounts = identified_accounts(Inputs(spark, input_dir))
     key_map = KeyMap(Warehouse(spark, output_dir), "account_key_map")
-    for _, in_extract in deliveries(accounts, "extract_no"):
-        key_map.extend(accounts.where(in_extract), "account_id", "source_system")
+    for extract in deliveries(accounts, "extract_no", new_to=key_map.table):
+        key_map.extend(accounts.where(extract.rows), "account_id", "source_system", **extract.notes)
     return key_map.table.read()
 
 

@@ -16,7 +16,8 @@ from tarnhouse.operators.cleaning import trim_text
 from tarnhouse.operators.dedup import latest_per_key
 from tarnhouse.operators.joins import with_values
 from tarnhouse.operators.stamps import MONTH, live_rows
-from tarnhouse.plans.load import LoadSpec, create_target, deliveries, load, standardise
+from tarnhouse.plans.deliveries import deliveries
+from tarnhouse.plans.load import LoadSpec, create_target, load, standardise
 from tarnhouse.sources.inputs import ACCOUNT, Inputs
 from tarnhouse.tables.table import noting
 from tarnhouse.tables.warehouse import Warehouse
@@ -38,15 +39,15 @@ def bronze_order_merge(
 
     Extracts are applied in the order of their numbers, and the last one to send a line decides all of its
     values, even if it carries an older ``updated_at``. The table's history keeps each load's greatest
-    ``updated_at``, and a later run continues after the last extract stored. Modes that would lose the lines
-    which an extract lacks are refused.
+    ``updated_at``, and a later run loads only what has arrived since, a source's late rows of an earlier extract
+    included. Modes that would lose the lines which an extract lacks are refused.
     """
     spec = LoadSpec(table, keys, mode, incremental=True, month_of=month_of, watermark="updated_at")
     extracts, warehouse = Inputs(spark, input_dir)["order_extracts"], Warehouse(spark, output_dir)
     cleaned = standardise(extracts)
     target = create_target(warehouse, spec, cleaned)
-    for extract_no, in_extract in deliveries(extracts, "extract_no", new_to=target):
-        load(warehouse, spec, cleaned.where(in_extract), delivery=extract_no)
+    for extract in deliveries(extracts, "extract_no", new_to=target):
+        load(warehouse, spec, cleaned.where(extract.rows), target, **extract.notes)
     values = ("extract_no", "status", "customer_po", "quantity", "amount", "updated_at")
     return target.read().select("line_id", *values, F.col(MONTH).alias("part_month"))
 
@@ -59,7 +60,7 @@ def bronze_hard_delete(
 
     ``mode`` says what becomes of accounts that a source no longer sends: ``hard_delete`` removes them,
     ``soft_delete`` flags them and ``overwrite`` replaces the source's rows outright. ``inserted_in`` names
-    the extract that brought an account into the table.
+    the extract that brought an account into the table. A later run loads only what has arrived since.
     """
     spec = LoadSpec("bronze_source_accounts", ACCOUNT, mode, within="source_system", insert_only="inserted_in")
     extracts = with_values(Inputs(spark, input_dir)["account_extracts"], "account_id")
@@ -67,8 +68,8 @@ def bronze_hard_delete(
     last_in_extract = latest_per_key(extracts, [*ACCOUNT, "extract_no"], by="row_id")
     accounts = trim_text(last_in_extract, but=ACCOUNT).withColumn("inserted_in", F.col("extract_no"))
     table = create_target(warehouse, spec, accounts)
-    for extract_no, in_extract in deliveries(extracts, "extract_no"):
-        load(warehouse, spec, accounts.where(in_extract), delivery=extract_no)
+    for extract in deliveries(extracts, "extract_no", new_to=table):
+        load(warehouse, spec, accounts.where(extract.rows), table, **extract.notes)
     return live_rows(table.read()).select(*ACCOUNT, "account_name", "status", "inserted_in")
 
 
@@ -92,9 +93,9 @@ def bronze_snapshot_append(
     )
     history = Warehouse(spark, output_dir).table("bronze_supply_history", partition_by="generation_date", gather=False)
     history.create(orders.schema)
-    for exported_at, in_export in deliveries(exports, "exported_at", new_to=history):
+    for exported_at, in_export, notes in deliveries(exports, "exported_at", new_to=history):
         saturday = exported_at.date() + timedelta(days=(SATURDAY - exported_at.weekday()) % 7)
-        figures = noting(delivery=exported_at, watermark=saturday)
+        figures = noting(**notes, watermark=saturday)
         history.replace_where(orders.where(in_export), generation >= F.lit(saturday), figures)
     history.delete_where(past_retention(generation, run_date, retention_months))
     logger.info("%s is loaded up to the week of %s.", history.name, history.last_noted("watermark"))

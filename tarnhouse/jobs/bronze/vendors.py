@@ -13,7 +13,8 @@ from tarnhouse.operators.columns import is_internal, safe_name
 from tarnhouse.operators.joins import with_values
 from tarnhouse.operators.schemas import conform
 from tarnhouse.operators.stamps import DELETED, MONTH
-from tarnhouse.plans.load import LoadSpec, create_target, deliveries, load
+from tarnhouse.plans.deliveries import deliveries
+from tarnhouse.plans.load import LoadSpec, create_target, load
 from tarnhouse.sources.delimited import Dialect, cell_under, headed_rows, headings
 from tarnhouse.sources.inputs import Inputs
 from tarnhouse.tables.warehouse import Warehouse
@@ -49,10 +50,10 @@ def vendor_rows(files: DataFrame, further_headings: list[str]) -> DataFrame:
 def load_vendor_drops(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Load the drops that the table hasn't had yet, and give its published columns and its stamps."""
     table = create_target(warehouse, VENDORS, vendor_rows(files, []))
-    for arrived_at, in_drop in deliveries(files, "arrived_at", new_to=table):
+    for arrived_at, in_drop, notes in deliveries(files, "arrived_at", new_to=table):
         drop = files.where(in_drop)
         try:
-            load(warehouse, VENDORS, vendor_rows(drop, headings(drop, BACKSLASH_CSV)), delivery=arrived_at)
+            load(warehouse, VENDORS, vendor_rows(drop, headings(drop, BACKSLASH_CSV)), table, **notes)
         except DuplicateKeyError as error:
             warehouse.alert(VENDORS.table, f"The drop of {arrived_at} was rejected. {error}")
     stamps = {name: kind for name, kind in table.read().dtypes if is_internal(name)}

@@ -16,10 +16,12 @@ from tarnhouse.jobs import job
 from tarnhouse.jobs.products.catalogue import PRODUCT_SCHEMA
 from tarnhouse.jobs.shop.traffic import is_mobile
 from tarnhouse.operators.columns import stack
+from tarnhouse.operators.dedup import latest_per_key
 from tarnhouse.operators.joins import lookup
 from tarnhouse.operators.schemas import conform, to_struct
 from tarnhouse.operators.staging import stage
-from tarnhouse.plans.load import deliveries
+from tarnhouse.operators.stamps import MONTH, stamp
+from tarnhouse.plans.deliveries import deliveries
 from tarnhouse.sources.inputs import Inputs
 from tarnhouse.tables import alter
 from tarnhouse.tables.archive import Archive
@@ -53,8 +55,8 @@ def monthly_snapshot_archive(
     exports = Inputs(spark, input_dir)["supply_orders"]
     archive = Archive(Warehouse(spark, output_dir), "supply_orders", "plan_order_id", grain)
     archive.create_for(exports)
-    for exported_at, in_export in deliveries(exports, "exported_at", new_to=archive.table):
-        archive.add(exports.where(in_export).distinct(), exported_at.date(), audit=noting(delivery=exported_at))
+    for exported_at, in_export, notes in deliveries(exports, "exported_at", new_to=archive.table):
+        archive.add(exports.where(in_export).distinct(), exported_at.date(), audit=noting(**notes))
     values = ("exported_at", "order_kind", "item_code", "quantity")
     return archive.table.read().select(archive.stamp_column, "plan_order_id", *values)
 
@@ -111,18 +113,18 @@ def table_schema_change(spark: SparkSession, input_dir: str, output_dir: str | N
 def merge_history_metrics(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the order extracts as they came, and record how many rows each inserted, changed and left alone.
 
-    Many unchanged rows show that a source sends more than it needs to. Extracts merged before are skipped.
+    Many unchanged rows show that a source sends more than it needs to. Extracts merged before are skipped; if
+    late rows make one be merged again, its last merge counts.
     """
     extracts, warehouse = Inputs(spark, input_dir)["order_extracts"], Warehouse(spark, output_dir)
-    table = warehouse.table("bronze_raw_order_lines").create(extracts.schema)
-    merged = {version.details.get("batch") for version in table.storage.all_versions()}
-    for extract_no, raw_rows in sorted(extracts.groupBy("extract_no").count().collect()):
-        if extract_no not in merged:
-            lines = extracts.where(F.col("extract_no") == extract_no).distinct()
-            measured_upsert(table, lines, "line_id", ignore="extract_no", batch=extract_no, raw_rows=raw_rows)
+    lines = stamp(extracts.distinct(), month_of="ordered_at")
+    table = warehouse.table("bronze_raw_order_lines", partition_by=MONTH).create(lines.schema)
+    for extract in deliveries(extracts, "extract_no", new_to=table):
+        notes = extract.notes | {"batch": extract.value, "raw_rows": extract.raw_rows}
+        measured_upsert(table, lines.where(extract.rows), "line_id", ignore="extract_no", **notes)
     metrics = collect_write_metrics([table], warehouse.table("write_metrics"))
     merges = metrics.where((F.col("table_name") == table.name) & F.col("batch").isNotNull())
-    return merges.select(F.col("batch").cast("int").alias("extract_no"), *FIGURES)
+    return latest_per_key(merges, "batch", "version").select(F.col("batch").cast("int").alias("extract_no"), *FIGURES)
 
 
 def describe_registered(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:

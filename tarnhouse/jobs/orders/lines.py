@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarnhouse.functions.dates import plausible
+from tarnhouse.functions.dates import month_partition, plausible
 from tarnhouse.functions.numbers import total
 from tarnhouse.jobs import job
 from tarnhouse.jobs.orders.terms import MONEY, ORDER, amount_usd, is_cancelled
@@ -19,12 +19,13 @@ from tarnhouse.operators.partitioning import gather_by_month
 from tarnhouse.operators.sampling import sample_by_key
 from tarnhouse.operators.schemas import conform
 from tarnhouse.operators.stamps import MONTH, live_rows, stamp, with_unknown_member
-from tarnhouse.plans.load import DELIVERY, deliveries
+from tarnhouse.plans.deliveries import DELIVERY, deliveries
 from tarnhouse.sources.control import ControlSheet
 from tarnhouse.sources.inputs import Inputs, current_lines, of_sources
 from tarnhouse.tables.table import noting
 from tarnhouse.tables.warehouse import Warehouse
 
+ORDER_LINES = "silver_order_lines"
 LINE_KEYS = EntityKeys(
     "line_key",
     "line_id",
@@ -68,7 +69,7 @@ def order_line_conform(
     """Conform the order lines of all ERP systems, or of the named ``sources``, into one fact table."""
     inputs, warehouse = Inputs(spark, input_dir), Warehouse(spark, output_dir)
     lines = conformed_lines(of_sources(inputs.order_lines, sources), inputs.products, inputs.control)
-    table = warehouse.table("silver_order_lines", partition_by=["source_system", MONTH], gather=False)
+    table = warehouse.table(ORDER_LINES, partition_by=["source_system", MONTH], gather=False)
     loaded = table.upsert(with_unknown_member(stamp(lines, "ordered_at")), "line_key", within="source_system")
     warehouse.watermarks(table.name).advance(live_rows(loaded, "line_key"), F.col("source_system"), "updated_at")
     return live_rows(table.read(), "line_key").select(*LINE_SCHEMA).drop("source_system", "ordered_at", "updated_at")
@@ -101,22 +102,27 @@ def incremental_watermark_load(
 
     Each source system has its own watermark. The look-back catches lines that were committed late; lines
     older still are missed until that watermark is reset. A stopped job resumes with its last extract.
+
+    Bronze keeps the current lines by the month of their last change, so the watermarks skip most of its files.
     """
     extracts, warehouse = Inputs(spark, input_dir)["order_extracts"], Warehouse(spark, output_dir)
-    versions = extracts.select("line_id", "source_system", "extract_no", "status", "quantity", "updated_at")
-    target = warehouse.table("silver_order_changes").create(versions.withColumn("last_run", F.lit(0)).schema)
-    watermarks = warehouse.watermarks(target.name)
-    last_run = watermarks.last_sequence()
-    if last_run is None:
-        # After a reset of all watermarks, earlier extracts must not be played over later ones.
-        last_run = target.last_noted(DELIVERY)
-    pending = versions if last_run is None else versions.where(F.col("extract_no") >= last_run)
-    for run, _ in deliveries(pending, "extract_no"):
-        source = current_lines(versions.where(F.col("extract_no") <= run))
-        changed = watermarks.changed_since(source, "source_system", "updated_at", look_back_days)
-        loaded = target.upsert(changed.withColumn("last_run", F.lit(run)), "line_id", audit=noting(delivery=run))
+    values = ("line_id", "source_system", "extract_no", "status", "quantity", "updated_at")
+    versions = extracts.select(*values, month_partition("updated_at").alias(MONTH))
+    bronze = warehouse.table("bronze_order_changes", MONTH)
+    silver = warehouse.table("silver_order_changes", MONTH).create(versions.withColumn("last_run", F.lit(0)).schema)
+    watermarks = warehouse.watermarks(silver.name)
+
+    def copy_changes(run: int) -> None:
+        changed = watermarks.changed_since(bronze.read(), "source_system", "updated_at", look_back_days)
+        loaded = silver.upsert(changed.withColumn("last_run", F.lit(run)), "line_id")
         watermarks.advance(loaded, F.col("source_system"), "updated_at", "last_run")
-    return target.read()
+
+    if bronze.exists():
+        copy_changes(bronze.last_noted(DELIVERY))
+    for extract in deliveries(versions, "extract_no", new_to=bronze, merge_late=True):
+        bronze.upsert(current_lines(versions.where(extract.rows)), "line_id", audit=noting(**extract.notes))
+        copy_changes(extract.value)
+    return drop_internal(silver.read())
 
 
 @job

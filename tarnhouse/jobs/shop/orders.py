@@ -17,6 +17,7 @@ from tarnhouse.session import side_by_side
 from tarnhouse.sources.delimited import CSV, Dialect, declared_rows, fixed_width_rows
 from tarnhouse.sources.documents import json_documents
 from tarnhouse.sources.inputs import Inputs
+from tarnhouse.tables.file_ledger import FileLedger
 from tarnhouse.tables.warehouse import Warehouse
 
 # The fields of a backup line in every format, with their widths in the fixed-width one.
@@ -42,6 +43,7 @@ BACKUP_FIELDS = {
     "product_sold_price": 20,
 }
 DELIMITED_BACKUPS = {"backup_tsv": Dialect("\t"), "backup_csv": CSV}
+BACKUP_FEEDS = ("backup_fixed", *DELIMITED_BACKUPS)
 ORDER_FIELDS = """
     orderId string, customerId string, salesRepId string, submittedAt string,
     shippingAddress struct<attention string, address string, city string, state string, zip string>,
@@ -54,11 +56,11 @@ ITEM_COLUMNS = tuple(name for name in BACKUP_FIELDS if name.startswith("product_
 HEADER_COLUMNS = ("order_id", "customer_id", "sales_rep_id", "submitted_at", "submitted_yyyy_mm")
 
 
-def raw_backup_lines(inputs: Inputs) -> DataFrame:
-    """Give the lines of all three backup formats as text, under one set of column names."""
-    names = list(BACKUP_FIELDS)
-    delimited = stack(declared_rows(inputs.landing(feed), names, form) for feed, form in DELIMITED_BACKUPS.items())
-    fixed = fixed_width_rows(inputs.landing("backup_fixed"), BACKUP_FIELDS)
+def raw_backup_lines(files: DataFrame) -> DataFrame:
+    """Give the lines of landed files of all three backup formats as text, under one set of column names."""
+    names, of_feed = list(BACKUP_FIELDS), {feed: files.where(F.col("feed") == feed) for feed in BACKUP_FEEDS}
+    delimited = stack(declared_rows(of_feed[feed], names, form) for feed, form in DELIMITED_BACKUPS.items())
+    fixed = fixed_width_rows(of_feed["backup_fixed"], BACKUP_FIELDS)
     lines = stack([fixed, map_columns(delimited, names, lambda cell: null_if_in(cell, ["null"]))])
     return lines.select(*names, F.col("file_name").alias("ingest_file_name"), F.col("file_path").alias("_file_path"))
 
@@ -67,11 +69,15 @@ def raw_backup_lines(inputs: Inputs) -> DataFrame:
 def order_backup_ingest(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Unify the fixed-width, tab-separated and comma-separated order backups into one raw table.
 
-    Nothing is converted yet. New files are appended; one that is loaded again replaces its own lines.
+    Nothing is converted yet. Only new files are read; should a stopped job read one again, it replaces its own lines.
     """
-    lines = stamp(raw_backup_lines(Inputs(spark, input_dir)))
-    table = Warehouse(spark, output_dir).table("bronze_shop_order_lines")
-    return drop_internal(table.replace_groups(lines, "_file_path"))
+    warehouse = Warehouse(spark, output_dir)
+    table, ledger = warehouse.table("bronze_shop_order_lines"), FileLedger(warehouse.table("bronze_shop_order_files"))
+    files = ledger.unseen(Inputs(spark, input_dir).landing(*BACKUP_FEEDS))
+    if not table.exists() or not files.isEmpty():
+        table.replace_groups(stamp(raw_backup_lines(files)), "_file_path")
+        ledger.record(files)
+    return drop_internal(table.read())
 
 
 def _with_month(orders: DataFrame) -> DataFrame:
@@ -89,7 +95,8 @@ def backup_lines(inputs: Inputs) -> DataFrame:
         "product_quantity": whole_number("product_quantity", "int"),
         "product_sold_price": decimal_number("product_sold_price", PRICE),
     }
-    return _with_month(map_columns(raw_backup_lines(inputs), BACKUP_FIELDS, tidy).withColumns(typed))
+    lines = raw_backup_lines(inputs.landing(*BACKUP_FEEDS))
+    return _with_month(map_columns(lines, BACKUP_FIELDS, tidy).withColumns(typed))
 
 
 def json_orders(files: DataFrame) -> DataFrame:

@@ -3,20 +3,19 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnhouse.errors import EmptyBatchError
-from tarnhouse.functions.numbers import total
 from tarnhouse.operators.cleaning import null_nans, trim_text
-from tarnhouse.operators.columns import Names, name_list, rename_all, safe_name
+from tarnhouse.operators.columns import Names, name_list, rename_all, safe_name, stack
 from tarnhouse.operators.joins import lookup
 from tarnhouse.operators.quality import reconciles
 from tarnhouse.operators.stamps import MONTH, live_rows, stamp
+from tarnhouse.tables.batch import Batch
 from tarnhouse.tables.table import Table
 from tarnhouse.tables.warehouse import Warehouse
 
@@ -25,8 +24,7 @@ logger = logging.getLogger(__name__)
 # What each keyed mode does with stored rows that the batch lacks.
 _MISSING_ROWS = {"upsert": "keep", "soft_delete": "flag", "hard_delete": "delete"}
 MODES = (*_MISSING_ROWS, "append", "overwrite")
-# The figure by which a table's history says which delivery a version loaded.
-DELIVERY = "delivery"
+_ALERTS_PER_LOAD = 20
 
 
 @dataclass(frozen=True)
@@ -60,7 +58,7 @@ class LoadSpec:
     def open(self, warehouse: Warehouse) -> Table:
         """The target table."""
         months = [MONTH] if self.month_of else []
-        return warehouse.table(self.table, [*name_list(self.within), *months], gather=bool(months))
+        return warehouse.table(self.table, [*name_list(self.within), *months], bool(months), self.watermark)
 
 
 @dataclass(frozen=True)
@@ -71,22 +69,6 @@ class LoadReport:
     watermark: Any
 
 
-def deliveries(raw: DataFrame, column: str, new_to: Table | None = None) -> Iterator[tuple[Any, Column]]:
-    """Go through a raw table's deliveries, oldest first: each ``column`` value, and the filter for its rows.
-
-    Given a table, start after the last ``delivery`` that its history records.
-    """
-
-    def literal(value: Any) -> Column:
-        # Passing the value as text keeps the session's zone away from times that have none.
-        return F.lit(str(value)).cast(raw.schema[column].dataType)
-
-    loaded = new_to.last_noted(DELIVERY) if new_to else None
-    due = raw.where(F.col(column).isNotNull() if loaded is None else F.col(column) > literal(loaded))
-    for value in sorted(row[0] for row in due.select(column).distinct().collect()):
-        yield value, F.col(column) == literal(value)
-
-
 def standardise(batch: DataFrame) -> DataFrame:
     """The only cleaning that bronze rows get: safe column names, trimmed text, no NaN and no repeats."""
     return trim_text(null_nans(rename_all(batch, safe_name))).distinct()
@@ -97,17 +79,17 @@ def create_target(warehouse: Warehouse, spec: LoadSpec, like: DataFrame) -> Tabl
     return spec.open(warehouse).create(stamp(like, spec.month_of).schema)
 
 
-def load(warehouse: Warehouse, spec: LoadSpec, batch: DataFrame, **notes: Any) -> LoadReport:
+def load(warehouse: Warehouse, spec: LoadSpec, batch: DataFrame, into: Table | None = None, **notes: Any) -> LoadReport:
     """Stamp and store a batch. One that is empty or repeats a key is refused and changes nothing.
 
-    The table's history records the report's figures along with the ``notes``.
+    The table's history records the report's figures along with the ``notes``. ``into`` is the target table, if the
+    caller has it open.
     """
-    table, rows = spec.open(warehouse), stamp(batch, spec.month_of)
+    table, rows = into or spec.open(warehouse), stamp(batch, spec.month_of)
     figures: dict[str, Any] = {}
 
-    def audit(written: DataFrame) -> dict[str, Any]:
-        watermark = F.max(spec.watermark) if spec.watermark else F.lit(None)
-        figures.update(written.agg(F.count("*").alias("rows"), watermark.alias("watermark")).first().asDict())
+    def audit(written: Batch) -> dict[str, Any]:
+        figures.update(rows=written.size, watermark=written.watermark)
         if not figures["rows"] and not spec.allow_empty:
             raise EmptyBatchError(f"The batch for {spec.table} is empty.")
         return figures | notes
@@ -124,17 +106,17 @@ def load(warehouse: Warehouse, spec: LoadSpec, batch: DataFrame, **notes: Any) -
             rows, spec.keys, missing=missing, within=spec.within, insert_only=spec.insert_only, audit=audit
         )
         if not spec.incremental:
-            _reconcile(warehouse, spec, written, figures["rows"])
+            reconcile(warehouse, table, written, spec.within)
     logger.info("Loaded %s: %s", spec.table, figures)
     return LoadReport(**figures)
 
 
-def _reconcile(warehouse: Warehouse, spec: LoadSpec, batch: DataFrame, delivered: int) -> None:
-    """Alert if a complete batch has clearly more keys than the table has live rows in the same scope."""
-    scope = name_list(spec.within)
-    live = live_rows(spec.open(warehouse).read()).groupBy(*scope).agg(F.count("*").alias("_rows"))
-    if scope:
-        live = lookup(live, batch.select(*scope).distinct(), scope, "semi", match_nulls=True)
-    (stored,) = live.agg(total("_rows")).first()
-    if not reconciles(delivered, stored):
-        warehouse.alert(spec.table, f"The source has {delivered} keys, but only {stored} rows are live.")
+def reconcile(warehouse: Warehouse, table: Table, keys: DataFrame, within: Names = ()) -> None:
+    """Alert for each scope, such as a source, whose complete list has clearly more keys than there are live rows."""
+    scope = name_list(within)
+    sides = {"_keys": keys, "_live": live_rows(table.read())}
+    both = stack(rows.select(*scope, F.lit(1).alias(side)) for side, rows in sides.items())
+    counts = both.groupBy(*scope).agg(*(F.count(side).alias(side) for side in sides))
+    for *values, listed, live in counts.where(~reconciles(*map(F.col, sides))).take(_ALERTS_PER_LOAD):
+        subject = " ".join([table.name, *map(str, values)])
+        warehouse.alert(subject, f"The source has {listed} keys, but only {live} rows are live.")

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tarnhouse.errors import EmptyBatchError
 from tarnhouse.operators.stamps import DELETED
+from tarnhouse.plans.deliveries import deliveries
 from tarnhouse.plans.job_list import RUN_LOG, RunFailedError, TableJob, in_dependency_order, run_job_list
-from tarnhouse.plans.load import LoadReport, LoadSpec, deliveries, load
+from tarnhouse.plans.load import LoadReport, LoadSpec, load
 from tarnhouse.tables.table import Table
 from tests.support import assert_rows
 
@@ -76,9 +77,15 @@ def test_deliveries_continue_after_the_last_one_loaded(warehouse, frame):
     skipped_by_the_sessions_clock = datetime(2024, 9, 29, 2, 30, microsecond=7)
     times = [datetime(2024, 1, 1), skipped_by_the_sessions_clock, datetime(2025, 1, 1)]
     raw, spec = frame("at timestamp_ntz", *zip([*reversed(times), None])), LoadSpec("t", mode="append")
-    assert [(time, raw.where(rows).count()) for time, rows in deliveries(raw, "at")] == [(time, 1) for time in times]
-    load(warehouse, spec, raw, delivery=times[1])
-    assert [time for time, _ in deliveries(raw, "at", new_to=spec.open(warehouse))] == times[2:]
+    found = list(deliveries(raw, "at"))
+    assert [(one.value, raw.where(one.rows).count()) for one in found] == [(time, 1) for time in times]
+    load(warehouse, spec, raw, **found[1].notes)
+    assert [one.value for one in deliveries(raw, "at", new_to=spec.open(warehouse))] == times[2:]
+
+
+def test_more_deliveries_than_can_be_loaded_in_turn_are_refused(spark):
+    with pytest.raises(ValueError, match="archive"):
+        next(deliveries(spark.range(10_001), "id"))
 
 
 def table_job(name: str, build=None, *needs: str) -> TableJob:

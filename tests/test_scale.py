@@ -7,14 +7,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnhouse.jobs import DEFAULT_RUN_DATE
+from tarnhouse.jobs.bronze.extracts import bronze_order_merge
+from tarnhouse.jobs.maintenance.tables import merge_history_metrics
 from tarnhouse.jobs.orders.lines import conformed_lines, order_headers
 from tarnhouse.jobs.sales.reports import monthly_sales
 from tarnhouse.operators import joins, ordering
 from tarnhouse.operators.dedup import latest_per_key
 from tarnhouse.plans.daily import lakehouse_daily_run
 from tarnhouse.sources.inputs import BRONZE_SETTING, Inputs
+from tarnhouse.tables.batch import Batch
 from tarnhouse.tables.versions import VersionedFolder
-from tests.support import assert_rows, data_folder, final_plan, rows_of
+from tests.support import assert_rows, data_folder, final_plan, read_raw, rows_of, write_raw
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -78,6 +81,41 @@ def test_a_small_upsert_does_not_shuffle_the_stored_rows(spark, warehouse, monke
     assert incoming and not stored
 
 
+@pytest.mark.parametrize(
+    ("job", "table"), [(bronze_order_merge, "bronze_order_lines"), (merge_history_metrics, "bronze_raw_order_lines")]
+)
+def test_a_small_extract_leaves_most_files_in_place(spark, warehouse, tmp_path, job, table):
+    full, files = [row for row in read_raw(data_folder("sf0.001"), "order_extracts") if row["extract_no"] == 1], []
+    for rows in (full, [*full, full[0] | {"extract_no": 2}]):
+        job(spark.newSession(), write_raw(tmp_path, "order_extracts", rows), warehouse.root)
+        files.append(set(warehouse.table(table).read().inputFiles()))
+    assert len(files[0]) > 10 and len(files[0] - files[1]) == 1
+
+
+def test_a_batch_is_measured_in_one_pass_and_its_key_range_reaches_the_scan(spark, inputs, monkeypatch):
+    batch = Batch(spark.range(7, 10).toDF("line_id"), ["line_id"], watermark="line_id")
+    batch.require_unique("lines")
+    with monkeypatch.context() as no_more_passes:
+        no_more_passes.setattr(batch, "rows", None)
+        assert (batch.size, batch.watermark, batch.has_few_keys) == (3, 9, True)
+        searched = inputs["order_extracts"].where(batch.in_key_range())
+    assert "GreaterThanOrEqual(line_id,7), LessThanOrEqual(line_id,9)" in final_plan(searched)
+
+
+def test_watermarks_reach_the_scan(inputs, warehouse, settings):
+    settings({"spark.sql.maxMetadataStringLength": "2000"})
+    lines, marks = inputs["order_extracts"].select("source_system", "updated_at"), warehouse.watermarks("t")
+    marks.advance(lines, F.col("source_system"), "updated_at")
+    plan = final_plan(marks.changed_since(lines, "source_system", "updated_at", look_back_days=30))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(updated_at", plan) and "Join" not in plan
+
+
+def test_a_hot_key_is_split_without_the_recommended_settings_too(facts, settings):
+    settings({"spark.sql.adaptive.forceOptimizeSkewedJoin": "false"})
+    looked_up = joins.lookup(facts, facts.select("key").distinct(), "key", "inner")
+    assert "skew=true" in final_plan(looked_up.groupBy("key").agg(F.max("payload")))
+
+
 def test_long_keys_are_derived_after_the_last_shuffle(inputs):
     plan = final_plan(conformed_lines(inputs.order_lines, inputs.products, inputs.control))
     above_shuffle, _, below_shuffle = plan.partition("Exchange")

@@ -9,7 +9,8 @@ from tarnhouse.functions.numbers import float_number
 from tarnhouse.functions.text import null_if_in
 from tarnhouse.jobs import job
 from tarnhouse.operators.joins import with_values
-from tarnhouse.sources.documents import xml_elements
+from tarnhouse.operators.staging import stage
+from tarnhouse.sources.documents import gather_xml, xml_elements
 from tarnhouse.sources.inputs import Inputs
 from tarnhouse.tables.warehouse import Warehouse
 
@@ -22,12 +23,15 @@ PRODUCT_FIELDS = """
 
 def products_for_sale(files: DataFrame) -> DataFrame:
     """Give one flat row per catalogue entry that has a price; the others aren't for sale yet."""
+    return _priced_products(gather_xml(files, "product"))
 
+
+def _priced_products(gathered: DataFrame) -> DataFrame:
     def text(field: str) -> Column:
         return null_if_in(field, [""]).alias(field.lstrip("_"))
 
     price = F.get("price", 0)
-    return with_values(xml_elements(files, "product", PRODUCT_FIELDS), "price").select(
+    return with_values(xml_elements(gathered, "product", PRODUCT_FIELDS), "price").select(
         *map(text, ("_product_id", "color", "model_name", "model_number", "size")),
         *(float_number(price[f"_{name}"]).alias(name) for name in ("base_price", "color_adj", "size_adj")),
         float_number(price.usd).alias("price"),
@@ -36,6 +40,11 @@ def products_for_sale(files: DataFrame) -> DataFrame:
 
 @job
 def catalog_xml_ingest(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the XML catalogue into ``shop_products``, leaving out products that aren't for sale yet."""
-    products = products_for_sale(Inputs(spark, input_dir).landing("catalog_xml"))
-    return Warehouse(spark, output_dir).publish("shop_products", products)
+    """Load the XML catalogue into ``shop_products``, leaving out products that aren't for sale yet.
+
+    Files that aren't well-formed are listed, with the reason, in ``shop_products_unreadable``.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    gathered = stage(gather_xml(Inputs(spark, input_dir).landing("catalog_xml"), "product"))
+    warehouse.table("shop_products_unreadable").overwrite(with_values(gathered, "error").drop("content"))
+    return warehouse.publish("shop_products", _priced_products(gathered))

@@ -5,16 +5,24 @@ Declare a field as ``string`` where a feed can't be trusted with its type, and c
 
 from __future__ import annotations
 
+from xml.etree import ElementTree
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnhouse.sources.landing import FILE_COLUMNS, POSITION, lines
 
-_NOTE_MALFORMED = {"columnNameOfCorruptRecord": "_malformed"}
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", **_NOTE_MALFORMED}
-# Spark's XML parser stops at the end of the root element, so it misses a lost end tag and whatever follows.
-_XML_ASIDE = r"(?:\s++|\x{FEFF}|<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^>]*+>)*+"
-_ONE_XML_ROOT = rf"(?s)^{_XML_ASIDE}<([^\s/>]++)(?>.*?</\1\s*>){_XML_ASIDE}\z"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_broken"}
+
+
+def is_json_object(text: Column) -> Column:
+    """Tell whether a text is exactly one valid JSON object, whatever it holds; never null."""
+    # The parser stops after the first value. Only if it reaches the marker was nothing left over.
+    marked = F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}'))
+    skimmed = F.from_json(marked, "complete boolean, _broken string", _STRICT_JSON)
+    whole = F.struct(F.lit(True).alias("complete"), F.lit(None).cast("string").alias("_broken"))
+    return text.rlike(r"^\s*\{") & skimmed.eqNullSafe(whole)
 
 
 def json_objects(texts: Column, fields: str) -> Column:
@@ -23,19 +31,13 @@ def json_objects(texts: Column, fields: str) -> Column:
     Texts that aren't one valid object are left out. A field that doesn't fit its type is null on its own, and
     decimal numbers keep their exact digits.
     """
-    schema = f"struct<value struct<{fields}>, complete boolean, _malformed string>"
+    schema = f"struct<{fields}>"
 
     def parsed(text: Column) -> Column:
-        # The parser stops after the first value. Only if it reaches the marker was nothing left over.
-        marked = F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}'))
-        exact = F.try_variant_get(F.try_parse_json(marked), "$", schema)
         # A variant can't hold a name twice, or a very large document.
-        return F.coalesce(exact, F.from_json(marked, schema, _STRICT_JSON))
-
-    def is_valid(result: Column) -> Column:
-        return result.complete & result["_malformed"].isNull() & result.value.isNotNull()
+        return F.coalesce(F.try_variant_get(F.try_parse_json(text), "$", schema), F.from_json(text, schema))
 
-    return F.filter(F.transform(texts, parsed), is_valid).value
+    return F.transform(F.filter(texts, is_json_object), parsed)
 
 
 def json_line_objects(content: Column, fields: str) -> Column:
@@ -56,14 +58,37 @@ def json_documents(files: DataFrame, fields: str) -> DataFrame:
 
 def unreadable_json(files: DataFrame) -> DataFrame:
     """List the files that aren't one valid JSON object."""
-    return files.where(F.array_size(json_objects(F.array("content"), "any_field string")) == 0).select(*FILE_COLUMNS)
+    return files.where(~is_json_object(F.col("content"))).select(*FILE_COLUMNS)
 
 
-def xml_elements(files: DataFrame, tag: str, fields: str) -> DataFrame:
-    """Give one row per ``tag`` element under the root of well-formed files; attributes start with ``_``."""
-    schema = f"`{tag}` array<struct<{fields}>>, _malformed string"
-    document = F.from_xml("content", schema, _NOTE_MALFORMED)
-    well_formed = F.filter(F.array(document), lambda parsed: parsed["_malformed"].isNull())
-    complete = files.where(F.col("content").rlike(_ONE_XML_ROOT))
-    elements = complete.select(*FILE_COLUMNS, F.posexplode(F.get(well_formed, 0)[tag]).alias(POSITION, "element"))
+def gather_xml(files: DataFrame, tag: str) -> DataFrame:
+    """Reduce each file's ``content`` to its ``tag`` elements, of any depth and namespace, below one root.
+
+    A file that isn't well-formed has no content, and the parser's complaint as its ``error``. Spark's own parser can't
+    be the judge of that: it stops at the end of the root element, and knows no entities that a file declares.
+    """
+
+    def gathered(content: str) -> tuple[str | None, str | None]:
+        try:
+            document = ElementTree.fromstring(content.removeprefix("\ufeff"))
+        except ElementTree.ParseError as error:
+            return None, str(error)
+        for element in document.iter():
+            element.tag, element.tail = element.tag.rpartition("}")[2], None
+        root = ElementTree.Element("all")
+        root.extend(document.iter(tag))
+        return ElementTree.tostring(root, "unicode"), None
+
+    @F.arrow_udf("content string, error string")
+    def parse_xml(contents: pa.Array) -> pa.Array:
+        kind = pa.struct([("content", pa.string()), ("error", pa.string())])
+        return pa.array([gathered(content.as_py() or "") for content in contents], kind)
+
+    return files.select(*FILE_COLUMNS, parse_xml("content").alias("parsed")).select(*FILE_COLUMNS, "parsed.*")
+
+
+def xml_elements(gathered: DataFrame, tag: str, fields: str) -> DataFrame:
+    """Give one row per element that ``gather_xml`` has found; attributes start with ``_``."""
+    listed = F.from_xml("content", f"`{tag}` array<struct<{fields}>>")[tag]
+    elements = gathered.select(*FILE_COLUMNS, F.posexplode(listed).alias(POSITION, "element"))
     return elements.select(*FILE_COLUMNS, POSITION, "element.*")

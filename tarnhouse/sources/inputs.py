@@ -14,7 +14,7 @@ from tarnhouse.operators.columns import drop_internal, stack
 from tarnhouse.operators.dedup import latest_batch, latest_per_key
 from tarnhouse.operators.joins import with_values
 from tarnhouse.sources.control import ControlSheet
-from tarnhouse.sources.landing import read_landing_folder, worth_spreading
+from tarnhouse.sources.landing import read_landing_folder
 from tarnhouse.tables.warehouse import Warehouse
 
 # Source systems reuse each other's account ids.
@@ -22,6 +22,9 @@ ACCOUNT = ("source_system", "account_id")
 # The session setting that names a warehouse whose daily run has stored the current order lines and accounts.
 BRONZE_SETTING = "spark.tarnhouse.bronze.dir"
 BRONZE_ORDERS, BRONZE_ACCOUNTS = "bronze_orders", "bronze_accounts"
+# The session setting that has bundled files shuffled before they are parsed. Text compresses well and parses slowly,
+# so this pays where a feed fills fewer scan tasks than there are cores.
+SPREAD_SETTING = "spark.tarnhouse.landing.spread"
 
 
 def of_sources(rows: DataFrame, sources: Sequence[str], column: str = "source_system") -> DataFrame:
@@ -67,17 +70,13 @@ class Inputs:
         if self.loose_files:
             return stack(read_landing_folder(self.spark.read, self.loose_files, feed) for feed in feeds)
         files = self["landing_files"].where(F.col("feed").isin(*feeds))
-        return files.hint("rebalance", "file_path") if worth_spreading(self.spark, self._bundled_bytes) else files
+        spread = self.spark.conf.get(SPREAD_SETTING, "false").lower() == "true"
+        return files.hint("rebalance", "file_path") if spread else files
 
-    @property
+    @cached_property
     def loose_files(self) -> str | None:
         """The folder in which files land one by one, unless they come bundled."""
-        return f"{self.folder}/landing_files" if self._bundled_bytes is None else None
-
-    @cached_property
-    def _bundled_bytes(self) -> int | None:
-        bundle = Folder(self.spark, self.path("landing_files"))
-        return bundle.size() if bundle.exists() else None
+        return None if Folder(self.spark, self.path("landing_files")).exists() else f"{self.folder}/landing_files"
 
     @property
     def order_lines(self) -> DataFrame:

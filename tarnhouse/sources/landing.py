@@ -20,18 +20,6 @@ POSITION = "position"
 ARRIVAL_ORDER = ("arrived_at", "file_path", POSITION)
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_QUICKLY_PARSED_BYTES = 2 * 1024**2
-# Some twenty scan tasks' worth, as a feed is about a twentieth of the bundle.
-_AMPLE_BYTES_PER_CORE = 20 * 128 * 1024**2
-
-
-def worth_spreading(spark: SparkSession, bundled_bytes: int) -> bool:
-    """Tell whether a feed's files should be shuffled before they are parsed.
-
-    Text compresses well and parses slowly, so one scan task can hold minutes of work. Only in a bundle that
-    is large for the cluster does each feed fill enough scan tasks by itself.
-    """
-    return _QUICKLY_PARSED_BYTES < bundled_bytes < spark.sparkContext.defaultParallelism * _AMPLE_BYTES_PER_CORE
 
 
 def read_landing_folder(reader: DataFrameReader | DataStreamReader, folder: str, feed: str) -> DataFrame:

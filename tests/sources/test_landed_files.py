@@ -11,7 +11,7 @@ import pytest
 
 from tarnhouse.sources import delimited, documents, landing
 from tarnhouse.sources.control import ControlSheet
-from tarnhouse.sources.inputs import Inputs
+from tarnhouse.sources.inputs import SPREAD_SETTING, Inputs
 from tests.support import assert_rows, final_plan, landed, rows_of, write_raw
 
 
@@ -69,6 +69,14 @@ def test_json_may_repeat_a_name_but_not_bend_the_syntax(files):
     assert_rows(documents.json_documents(mixed, "id int, `in` struct<n int>").select("id"), [(2,)])
 
 
+def test_a_misfit_field_is_null_on_its_own_also_where_a_name_repeats(files):
+    listed = '"items":[{"id":"c"},{"id":"d","sizes":"XL"},{"sizes":{"a":[1]},"id":"e"},{"id":"f","sizes":["S"]}]'
+    both = files(f"{{{listed}}}", f'{{"x":1,"x":2,{listed}}}')
+    items = documents.json_documents(both, "items array<struct<id string, sizes array<string>>>")
+    assert_rows(items.selectExpr("inline(items)"), [("c", None), ("d", None), ("e", None), ("f", ["S"])] * 2)
+    assert documents.unreadable_json(both).isEmpty()
+
+
 def test_unreadable_documents_are_listed(files):
     mixed = files('{\n "id": 1\n}', '{\n "id": 2', "")
     assert_rows(documents.json_documents(mixed, "id int").select("id"), [(1,)])
@@ -79,8 +87,21 @@ def test_only_well_formed_xml_counts(files):
     whole = '<all><item id="1"><name>A &amp; B</name></item><item/></all>'
     broken = [whole[:-6], whole.replace("&amp;", "&"), whole.replace("</name>", "</nam>"), whole + "<all/>", ""]
     mixed = files(f'<?xml version="1.0"?>\n{whole}<!-- end -->\n', *broken)
-    rows = documents.xml_elements(mixed, "item", "_id string, name string")
+    gathered = documents.gather_xml(mixed, "item")
+    rows = documents.xml_elements(gathered, "item", "_id string, name string")
     assert_rows(rows.select("_id", "name"), [("1", "A & B"), (None, None)])
+    assert gathered.where("error IS NOT NULL").count() == len(broken)
+
+
+def test_unusual_but_well_formed_xml_is_read(files):
+    unusual = files(
+        "<all><!-- </all> --><item><name>comment</name></item></all>",
+        "<all><item><name><![CDATA[</all>]]></name></item></all>",
+        '<all xmlns="urn:made-up"><all><item><name>nested</name></item></all></all>',
+        '<!DOCTYPE all [<!ENTITY own "declared">]><all><item><name>&own;</name></item></all>',
+    )
+    rows = documents.xml_elements(documents.gather_xml(unusual, "item"), "item", "name string")
+    assert_rows(rows.select("name"), [("comment",), ("</all>",), ("nested",), ("declared",)])
 
 
 def test_the_last_record_of_the_last_file_wins(files):
@@ -98,8 +119,9 @@ def test_loose_files_are_read_like_bundled_ones(spark, tmp_path):
     assert_rows(Inputs(spark, str(tmp_path)).landing("notes"), [expected])
 
 
-def test_bundles_too_small_for_the_cluster_are_spread_before_parsing(spark, tmp_path):
-    assert [landing.worth_spreading(spark, size) for size in (10**4, 10**9, 10**14)] == [False, True, False]
+def test_bundles_can_be_spread_before_parsing(spark, tmp_path):
+    spark = spark.newSession()
+    spark.conf.set(SPREAD_SETTING, "true")
     contents = [random.Random(seed).randbytes(50_000).hex() for seed in range(50)]
     spread = Inputs(spark, write_raw(tmp_path, "landing_files", landed("feed", *contents))).landing("feed")
     assert "REBALANCE" in final_plan(spread)

@@ -19,7 +19,7 @@ OPEN_END = date(2999, 12, 12)
 _YEAR = r"(?!0000)\d{4}"
 _ISO_DAY = _YEAR + r"-\d\d-\d\d"
 _A_MONDAY = date(1970, 1, 5)
-_SECONDS_PER_DAY = 86_400
+SECONDS_PER_DAY = 86_400
 
 
 def _shape(pattern: str) -> str:
@@ -52,17 +52,6 @@ def compact_date(text: ColumnOrName) -> Column:
     return parse_date(F.substring(text, 1, 8), "yyyyMMdd")
 
 
-def parse_timestamp(text: ColumnOrName, *patterns: str, zone: str = "UTC") -> Column:
-    """Read a wall-clock time of ``zone`` by the first numeric pattern that fits exactly, as an instant."""
-    text = as_column(text)
-    zoned = F.concat(text, F.lit(f" {zone}"))
-    attempts = (
-        F.when(text.rlike(_shape(pattern)), F.try_to_timestamp(zoned, F.lit(f"{pattern} VV")))
-        for pattern in patterns
-    )
-    return F.coalesce(*attempts)
-
-
 def parse_local_time(text: ColumnOrName) -> Column:
     """Read ``yyyy-MM-dd HH:mm:ss`` as a time without zone."""
     return cast_if_matches(text, _ISO_DAY + r" \d\d:\d\d:\d\d", "timestamp_ntz")
@@ -83,7 +72,7 @@ def localize(local_time: ColumnOrName, zone: Column | str) -> Column:
 
 def utc_date(instant: ColumnOrName) -> Column:
     """The UTC day on which an instant falls."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
 
 
 def whole_seconds(epoch_millis: ColumnOrName) -> Column:
@@ -91,6 +80,12 @@ def whole_seconds(epoch_millis: ColumnOrName) -> Column:
     return F.timestamp_seconds(F.floor(as_column(epoch_millis) / 1000))
 
 
+def seconds_between(start: Column, end: Column) -> Column:
+    """The seconds from one time without zone to another, both cut to whole seconds first."""
+    origin = F.lit("0001-01-01").cast("timestamp_ntz")
+    return F.timestamp_diff("SECOND", origin, end) - F.timestamp_diff("SECOND", origin, start)
+
+
 def plausible(day: ColumnOrName) -> Column:
     """Turn dates and times before 1900 into null."""
     day = as_column(day)

@@ -1,4 +1,4 @@
-"""Strict number parsing and exact arithmetic. Bad input gives null, with or without ANSI mode."""
+"""Strict number parsing and exact arithmetic. Bad text gives null, with or without ANSI mode."""
 
 from __future__ import annotations
 
@@ -46,6 +46,13 @@ def integer_digits(text: ColumnOrName) -> Column:
     return F.when(text.rlike(r"^\d+(\.\d+)?\z"), F.substring_index(text, ".", 1))
 
 
+def exact(number: ColumnOrName, data_type: str) -> Column:
+    """Turn a number into a decimal. One that is too large stops the job, with or without ANSI mode."""
+    number = as_column(number)
+    complaint = F.concat(number.cast("string"), F.lit(f" is too large for {data_type}."))
+    return F.coalesce(number.try_cast(data_type), F.when(number.isNotNull(), F.raise_error(complaint)))
+
+
 def quotient(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     """Divide as floating point numbers; null for a zero denominator."""
     return F.try_divide(as_column(numerator).cast("double"), as_column(denominator).cast("double"))
@@ -69,8 +76,8 @@ def share(part: ColumnOrName, whole: ColumnOrName) -> Column:
 
 def cut_to_cents(amount: ColumnOrName) -> Column:
     """Drop everything after the second decimal place, without rounding."""
-    exact = as_column(amount).try_cast("decimal(36,12)")
-    return (exact - exact % F.lit(Decimal("0.01"))).cast("decimal(26,2)")
+    uncut = exact(amount, "decimal(36,12)")
+    return (uncut - uncut % F.lit(Decimal("0.01"))).cast("decimal(26,2)")
 
 
 def not_negative(value: ColumnOrName) -> Column:

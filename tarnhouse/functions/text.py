@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
@@ -31,6 +32,11 @@ def trim_to_null(text: ColumnOrName) -> Column:
     return null_if_in(F.trim(text), [""])
 
 
+def or_unknown(text: ColumnOrName) -> Column:
+    """Trim spaces; null and what is left empty become ``Unknown``."""
+    return F.coalesce(trim_to_null(text), F.lit("Unknown"))
+
+
 def tidy(text: ColumnOrName) -> Column:
     """Trim spaces; empty text and the word ``null`` become null."""
     return null_if_in(F.trim(text), ["", "null"])
@@ -88,6 +94,14 @@ def path_level(path: ColumnOrName, level: int, separator: str = ">") -> Column:
     return trim_to_null(F.split_part(as_column(path), F.lit(separator), F.lit(level)))
 
 
+def whole_words(phrase: str) -> str:
+    """A regular expression for a phrase's words in any case, however separated, but not inside other words."""
+    words = re.findall(r"[^\W_]+", phrase)
+    if not words:
+        raise ValueError(f"There is no word in {phrase!r}.")
+    return r"(?iu)(?<![\p{L}\p{N}])" + r"[^\p{L}\p{N}]+".join(words) + r"(?![\p{L}\p{N}])"
+
+
 def classify(
     text: ColumnOrName,
     patterns: Mapping[str, str],

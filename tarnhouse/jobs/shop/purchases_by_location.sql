@@ -12,6 +12,6 @@ SELECT
     count(DISTINCT user_id) AS buyers,
     coalesce(sum(quantity), 0)::BIGINT AS item_quantity,
     avg(quantity) AS avg_quantity,
-    trunc(coalesce(sum(revenue::DECIMAL(24, 8)), 0), 2)::DECIMAL(26, 2) AS revenue_usd
+    trunc(coalesce(sum(revenue::DECIMAL(32, 8)), 0), 2)::DECIMAL(26, 2) AS revenue_usd
 FROM bought
 GROUP BY GROUPING SETS ((state, city), (state))

@@ -1,8 +1,8 @@
 WITH sources AS (
     SELECT
         traffic_source,
-        round(sum(ecommerce.purchase_revenue_in_usd::DECIMAL(24, 8)), 2)::DOUBLE AS total_rev,
-        round(avg(ecommerce.purchase_revenue_in_usd)::DECIMAL(24, 8), 2)::DOUBLE AS avg_rev
+        round(sum(ecommerce.purchase_revenue_in_usd::DECIMAL(32, 8)), 2)::DOUBLE AS total_rev,
+        round(avg(ecommerce.purchase_revenue_in_usd)::DECIMAL(32, 8), 2)::DOUBLE AS avg_rev
     FROM web_events
     WHERE isfinite(ecommerce.purchase_revenue_in_usd)
     GROUP BY ALL

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tarnhouse.functions.dates import utc_date
 from tarnhouse.functions.logic import first_rule
-from tarnhouse.functions.numbers import cut_to_cents, finite_or_null, rounded_quotient, total
+from tarnhouse.functions.numbers import cut_to_cents, exact, finite_or_null, rounded_quotient, total
 from tarnhouse.jobs import job
 from tarnhouse.operators.joins import lookup, with_values
 from tarnhouse.operators.ordering import top_rows
@@ -37,7 +37,7 @@ def event_time() -> Column:
 
 def revenue() -> Column:
     """An event's revenue as a decimal, whose sums don't depend on the order of adding."""
-    return finite_or_null("ecommerce.purchase_revenue_in_usd").try_cast("decimal(24,8)")
+    return exact(finite_or_null("ecommerce.purchase_revenue_in_usd"), "decimal(32,8)")
 
 
 def active_users() -> Column:

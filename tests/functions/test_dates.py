@@ -33,12 +33,6 @@ def test_compact_date_reads_only_the_start(spark):
     assert evaluate(spark, dates.compact_date("x"), texts) == [date(2024, 7, 1), None, None]
 
 
-def test_timestamps_are_read_in_the_given_zone_on_a_24_hour_clock(spark):
-    parsed = dates.parse_timestamp("x", "yyyy-MM-dd'T'HH:mm:ss", "MM/dd/yyyy HH:mm", zone="Europe/Paris")
-    texts = ["2024-01-05T15:30:00", "07/05/2024 15:30", "07/05/2024 25:30", "soon"]
-    assert evaluate(spark, parsed, texts) == [utc(2024, 1, 5, 14, 30), utc(2024, 7, 5, 13, 30), None, None]
-
-
 def test_an_instant_needs_its_offset(spark):
     texts = ["2024-01-01T00:30:00+01:00", "2024-01-01T00:30:00.5Z", "2024-01-01T00:30:00"]
     expected = [utc(2023, 12, 31, 23, 30), utc(2024, 1, 1, 0, 30, 0, 500_000), None]

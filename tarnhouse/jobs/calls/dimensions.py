@@ -4,16 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnhouse.functions.hashing import hash_key
 from tarnhouse.functions.logic import label
-from tarnhouse.functions.text import classify
 from tarnhouse.jobs import job
 from tarnhouse.jobs.calls.records import SOURCE_NAME, with_true_nulls
 from tarnhouse.operators.columns import drop_internal
-from tarnhouse.operators.dedup import latest_per_key
+from tarnhouse.operators.dedup import first_per_key, latest_per_key
 from tarnhouse.operators.joins import containment_join, lookup, with_values
 from tarnhouse.operators.stamps import stamp, with_unknown_member
 from tarnhouse.session import side_by_side
@@ -22,24 +21,6 @@ from tarnhouse.sources.inputs import Inputs
 from tarnhouse.tables.warehouse import Warehouse
 
 NO_REGION = "N/A"
-# Words in the names of queues, and the country and continent that each points to; the first one found decides.
-PLACES = {
-    "BRAZIL": ("Brazil", "South America"),
-    "CANADA": ("Canada", "North America"),
-    "MEXICO": ("Mexico", "North America"),
-    "CHINA": ("China", "Asia"),
-    "KOREA": ("Korea", "Asia"),
-    "JAPAN": ("Japan", "Asia"),
-    "GERMANY": ("Germany", "Europe"),
-    "FRANCE": ("France", "Europe"),
-    "UK": ("UK", "Europe"),
-    "BELGIUM": ("Belgium", "Europe"),
-    "AUSTRALIA": ("Australia", "Australia"),
-    "NA": (NO_REGION, "North America"),
-    "APAC": (NO_REGION, "Asia"),
-    "EMEA": (NO_REGION, "Europe"),
-    "EUROPE": (NO_REGION, "Europe"),
-}
 
 
 def latest_names(records: DataFrame, entity: str) -> DataFrame:
@@ -75,23 +56,40 @@ def call_queue_dimension(spark: SparkSession, input_dir: str, output_dir: str |
     return stored_queues
 
 
-def with_geography(named_queues: DataFrame, overrides: Mapping[str, str] | None = None) -> DataFrame:
-    """Add country and continent by the whole words of a queue's name, so that ``DUKE`` isn't taken for ``UK``."""
-    words = {f"(?<![A-Z]){word}(?![A-Z])": word for word in PLACES}
-    places = {
-        level: label("_word", {word: names[number] for word, names in PLACES.items()}, NO_REGION)
-        for number, level in enumerate(("country", "continent"))
-    }
-    return named_queues.withColumn("_word", classify("queue_name", words, overrides)).withColumns(places).drop("_word")
+def _spaced_words(text: Column) -> Column:
+    """A text's words in capitals, each between spaces, so that one such text contains another only word by word."""
+    return F.regexp_replace(F.concat(F.lit(" "), F.upper(text), F.lit(" ")), r"[^\p{L}\p{N}]+", " ")
+
+
+def with_geography(
+    named_queues: DataFrame, control: ControlSheet, overrides: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Add ``country`` and ``region`` by those of the control sheet's queue keywords that are whole words of a name.
+
+    A keyword between underscores marks only a region; any other is a country. As the more exact place, a country
+    beats a region, and otherwise the topmost keyword wins.
+    """
+    keyword = F.col("key_value")
+    country = F.when(~keyword.rlike("^_.*_$"), F.trim(_spaced_words(keyword)))
+    places = control.entries("QUEUE_REGION").select(
+        _spaced_words(keyword).alias("place"), country.alias("country"), F.col("cvalue").alias("region"), "row_no"
+    )
+    words = _spaced_words(label("queue_name", overrides or {}, F.col("queue_name")))
+    names = named_queues.select("queue_name", words.alias("words")).distinct()
+    hits = containment_join(names, "words", places.where(F.col("place") != " "), "place")
+    best = first_per_key(hits, "queue_name", F.col("country").isNull(), F.col("row_no"))
+    placed = lookup(named_queues, best.select("queue_name", "country", "region"), "queue_name")
+    return placed.fillna(NO_REGION, ["country", "region"])
 
 
 @job
 def call_queue_geography(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, overrides: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """Place each queue in a country and continent, for the maps of the call centre's dashboards.
+    """Place each queue in a country and region, for the maps of the call centre's dashboards.
 
-    ``overrides`` gives the place word, such as ``CANADA``, for upper-case names that hold none or mislead.
+    ``overrides`` gives the keyword to go by for upper-case names that hold none or mislead.
     """
-    placed = with_geography(latest_names(Inputs(spark, input_dir)["call_records"], "queue"), overrides)
+    inputs = Inputs(spark, input_dir)
+    placed = with_geography(latest_names(inputs["call_records"], "queue"), inputs.control, overrides)
     return Warehouse(spark, output_dir).publish("silver_call_queue_geography", placed)

@@ -1,28 +1,19 @@
 WITH used AS (
-    SELECT source_system, order_type, upper(order_type) AS words, max(ordered_at)::DATE AS last_used
+    SELECT
+        source_system, order_type,
+        max(ordered_at)::DATE AS last_used,
+        count(*) FILTER (amount > 0) AS charged,
+        count(*) FILTER (amount < 0) AS refunded,
+        count(*) FILTER (amount = 0) AS free
     FROM order_extracts
     WHERE order_type IS NOT NULL
     GROUP BY ALL
 )
 SELECT
     sha256(order_type || '||' || source_system) AS order_type_key, source_system, order_type, last_used,
-    CASE
-        WHEN words LIKE '%DIRECT SHIP%' THEN 'Direct Shipment'
-        WHEN words LIKE '%CONSIGNMENT%' THEN 'Consignment'
-        WHEN words LIKE '%CREDIT MEMO%' THEN 'Credit Memo'
-        WHEN words LIKE '%DROP SHIP%' THEN 'Drop Shipment'
-        WHEN words LIKE '%FREE OF CHARGE%' THEN 'Free Of Charge'
-        WHEN words LIKE '%INTERCOMPANY%' THEN 'Intercompany'
-        WHEN words LIKE '%REPLACEMENT%' THEN 'Replacement'
-        WHEN words LIKE '%SAMPLE RETURN%' THEN 'Sample Return'
-        WHEN words LIKE '%RETURN%' OR words LIKE '%RMA%' THEN 'Return'
-        WHEN words LIKE '%SAMPLE%' THEN 'Sample'
-        WHEN words LIKE '%SERVICE%' THEN 'Service'
-        WHEN words LIKE '%STANDARD%' THEN 'Standard'
-        WHEN words LIKE '%SAFETY_STOCK%' THEN 'Safety Stock'
-        ELSE 'Other'
-    END AS category,
-    category IN ('Standard', 'Direct Shipment', 'Drop Shipment', 'Intercompany') AS is_sale
+    CASE greatest(charged, refunded, free) WHEN charged THEN 'Sale' WHEN refunded THEN 'Refund' ELSE 'No charge' END
+        AS category,
+    category = 'Sale' AS is_sale
 FROM used
 UNION ALL
 SELECT '0', 'DEFAULT', 'Unknown', DATE '1900-01-01', 'Unknown', NULL

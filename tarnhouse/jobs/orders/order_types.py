@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarnhouse.functions.text import classify
+from tarnhouse.functions.logic import first_rule
+from tarnhouse.functions.text import classify, whole_words
 from tarnhouse.jobs import job
 from tarnhouse.operators.columns import drop_internal, in_standard_order
 from tarnhouse.operators.keys import EntityKeys
@@ -14,35 +17,33 @@ from tarnhouse.sources.inputs import Inputs
 from tarnhouse.tables.warehouse import Warehouse
 
 ORDER_TYPE_KEYS = EntityKeys("order_type_key", "order_type", source="source_system")
-# Patterns in a type's upper-case name and the category that each gives; the first one found decides.
-CATEGORIES = {
-    "DIRECT SHIP": "Direct Shipment",
-    "CONSIGNMENT": "Consignment",
-    "CREDIT MEMO": "Credit Memo",
-    "DROP SHIP": "Drop Shipment",
-    "FREE OF CHARGE": "Free Of Charge",
-    "INTERCOMPANY": "Intercompany",
-    "REPLACEMENT": "Replacement",
-    "SAMPLE RETURN": "Sample Return",
-    "RETURN|RMA": "Return",
-    "SAMPLE": "Sample",
-    "SERVICE": "Service",
-    "STANDARD": "Standard",
-    "SAFETY.STOCK": "Safety Stock",
-}
-SALE_CATEGORIES = ("Standard", "Direct Shipment", "Drop Shipment", "Intercompany")
-
-
-def order_types(extracts: DataFrame) -> DataFrame:
-    """Give each type that a source has used, with its category and whether that is a sale of goods."""
-    used = extracts.groupBy("source_system", "order_type").agg(F.to_date(F.max("ordered_at")).alias("last_used"))
-    categorised = used.withColumn("category", classify(F.upper("order_type"), CATEGORIES, default="Other"))
-    return ORDER_TYPE_KEYS.attach(categorised.withColumn("is_sale", F.col("category").isin(*SALE_CATEGORIES)))
+SALE, REFUND, NO_CHARGE = "Sale", "Refund", "No charge"
+
+
+def order_types(extracts: DataFrame, rules: Mapping[str, str]) -> DataFrame:
+    """Give each type that a source has used, with its category and whether that is a sale.
+
+    The first of the ``rules`` whose phrase is in the name, as whole words, gives the category. Without one, it is
+    what most of the type's lines do: charge the customer, give money back, or neither.
+    """
+    amount = F.col("amount")
+    charged, refunded, free = (F.count_if(test) for test in (amount > 0, amount < 0, amount == 0))
+    by_amounts = first_rule([(charged >= F.greatest(refunded, free), SALE), (refunded >= free, REFUND)], NO_CHARGE)
+    by_name = classify("order_type", {whole_words(phrase): category for phrase, category in rules.items()})
+    used = extracts.groupBy("source_system", "order_type").agg(
+        F.to_date(F.max("ordered_at")).alias("last_used"), F.coalesce(by_name, by_amounts).alias("category")
+    )
+    return ORDER_TYPE_KEYS.attach(used.withColumn("is_sale", F.col("category") == SALE))
 
 
 @job
-def order_type_dimension(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Sort the order types of all systems into common categories, by which reports tell sales from the rest."""
-    members = with_unknown_member(stamp(order_types(Inputs(spark, input_dir)["order_extracts"])))
+def order_type_dimension(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, rules: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Sort the order types of all systems into common categories, by which reports tell sales from the rest.
+
+    ``rules`` are pairs of a phrase and its category, in order of precedence, for types that their amounts misjudge.
+    """
+    members = with_unknown_member(stamp(order_types(Inputs(spark, input_dir)["order_extracts"], rules or {})))
     table = Warehouse(spark, output_dir).table("silver_order_types")
     return drop_internal(table.upsert(in_standard_order(members), "order_type_key"))

@@ -8,15 +8,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarnhouse.functions.hashing import hash_key
 from tarnhouse.functions.logic import label
 from tarnhouse.functions.phones import typed_number
 from tarnhouse.jobs import job
+from tarnhouse.jobs.accounts.conform import with_standard_country
 from tarnhouse.jobs.calls.records import live_sessions
 from tarnhouse.operators.columns import stack
 from tarnhouse.operators.dedup import first_per_key
 from tarnhouse.operators.joins import containment_join, lookup, with_values
 from tarnhouse.operators.staging import stage
+from tarnhouse.sources.control import ControlSheet
 from tarnhouse.sources.inputs import Inputs, of_sources
+from tarnhouse.tables.dimensions import store_dimension
 from tarnhouse.tables.warehouse import Warehouse
 
 # Per rule: how many leading digits, such as a country code, the call's and the directory's number lose.
@@ -70,8 +74,9 @@ def _containment_matches(numbers: DataFrame, directory: DataFrame) -> DataFrame:
 def match_companies(calls: DataFrame, directory: DataFrame) -> DataFrame:
     """Link each call to an account by the first rule that finds one."""
     numbers = with_values(calls.select("call_number"), "call_number").distinct()
-    matches = stack([_prefix_matches(numbers, directory), _containment_matches(numbers, directory)])
-    best = first_per_key(matches, "call_number", F.asc("match_rule"), F.asc("account_id"))
+    first_rule_first = F.asc("match_rule"), F.asc("account_id")
+    by_prefix = stage(first_per_key(_prefix_matches(numbers, directory), "call_number", *first_rule_first))
+    best = stack([by_prefix, _containment_matches(numbers.join(by_prefix, "call_number", "anti"), directory)])
     return lookup(calls, best, "call_number", "inner").select("sid", "account_id", "match_rule")
 
 
@@ -82,3 +87,25 @@ def call_company_bridge(spark: SparkSession, input_dir: str, output_dir: str | N
     calls = stage(customer_numbers(inputs["call_records"]))
     directory = stage(phone_directory(of_sources(inputs.accounts, ["CRM"])))
     return Warehouse(spark, output_dir).table("silver_call_companies").overwrite(match_companies(calls, directory))
+
+
+def companies(accounts: DataFrame, control: ControlSheet) -> DataFrame:
+    """Give each account that has a name its key and standard country. Leading question marks are lost characters."""
+    return (
+        with_standard_country(accounts, control)
+        .select(
+            hash_key("account_id", "source_system").alias("company_key"),
+            "account_id",
+            F.upper(F.ltrim("account_name", F.lit("?"))).alias("company_name"),
+            F.coalesce("country", F.lit("Unknown")).alias("country"),
+        )
+        .where(F.col("company_name") != "")
+    )
+
+
+@job
+def call_company_dimension(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Build, from the CRM's accounts, the company dimension to which the bridge links calls."""
+    inputs = Inputs(spark, input_dir)
+    members = companies(of_sources(inputs.accounts, ["CRM"]), inputs.control)
+    return store_dimension(Warehouse(spark, output_dir).table("silver_companies"), members, "company_key", source="CRM")

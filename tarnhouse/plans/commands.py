@@ -10,17 +10,28 @@ from pyspark.sql import functions as F
 
 from tarnhouse.errors import EmptyBatchError
 from tarnhouse.jobs.accounts.conform import retire_account_source
+from tarnhouse.jobs.quality.star_keys import check_keys
+from tarnhouse.operators.columns import rename_all, safe_name, transform_if
 from tarnhouse.operators.quality import require_passed, run_checks, stored_table_checks
 from tarnhouse.operators.schemas import conform, export_schema, local_frame
-from tarnhouse.plans.load import LoadSpec, load, standardise
-from tarnhouse.sources.files import named_format
+from tarnhouse.plans.load import LoadSpec, load, reconcile, standardise
+from tarnhouse.sources.files import read_delivered
 from tarnhouse.tables.archive import Archive
+from tarnhouse.tables.catalog_table import CatalogTable
 from tarnhouse.tables.compaction import DEFAULT_RETENTION, TARGET_FILE_BYTES, compact, remove_superseded
+from tarnhouse.tables.table import Table
 from tarnhouse.tables.warehouse import Warehouse
 
 _MEGABYTE = 1024**2
 
 
+def _standard_rows(
+    target: Table, path: str, file_format: str, options: Mapping[str, str] | None, schema: str | None
+) -> DataFrame:
+    stored = target.current().files.schema if target.exists() else None
+    return standardise(read_delivered(target.spark, path, file_format, options, schema, stored, safe_name))
+
+
 def load_files(
     spark: SparkSession,
     path: str,
@@ -38,13 +49,39 @@ def load_files(
 ) -> DataFrame:
     """Load CSV, JSON, XML or Parquet files of any size into a bronze table, and give the table's history.
 
-    ``mode`` is upsert, soft_delete, hard_delete, append or overwrite. ``options`` go to Spark's reader, which
-    infers the types unless ``schema`` declares them. A batch that is empty or repeats a key is refused.
+    ``mode`` is upsert, soft_delete, hard_delete, append or overwrite. ``options`` go to Spark's reader; CSV cells
+    with line breaks need multiLine=true. Types are those that ``schema`` declares, else those stored, else inferred.
+    A batch that is empty, repeats a key or doesn't fit its types is refused.
     """
     spec = LoadSpec(table, keys, mode, incremental, within, month_of, watermark=watermark)
     warehouse = Warehouse(spark, warehouse_dir)
-    load(warehouse, spec, standardise(named_format(file_format, options).read(spark, path, schema)), path=path)
-    return spec.open(warehouse).history()
+    target = spec.open(warehouse)
+    load(warehouse, spec, _standard_rows(target, path, file_format, options, schema), target, path=path)
+    return target.history()
+
+
+def load_csv_table(
+    spark: SparkSession,
+    path: str,
+    table: str,
+    mode: str = "append",
+    options: Mapping[str, str] | None = None,
+    safe_names: bool = True,
+    root: str | None = None,
+) -> DataFrame:
+    """Load a folder of CSV files into a table of Spark's catalog, by ``overwrite`` or ``append``, and give its rows.
+
+    An overwrite infers the types, and appends keep them. ``safe_names`` reduces headers to letters, digits and
+    underscores. The files lie below ``root``, by default Spark's warehouse folder, where later sessions find them.
+    """
+    if mode not in ("overwrite", "append"):
+        raise ValueError(f"The mode is overwrite or append, not {mode!r}.")
+    target = CatalogTable(spark, table, root)
+    stored = target.read().schema if mode == "append" and target.exists() else None
+    rows = read_delivered(spark, path, "csv", options, stored=stored, stored_name=safe_name if safe_names else str)
+    write = target.append if mode == "append" else target.overwrite
+    write(rows.transform(transform_if, safe_names, lambda raw: rename_all(raw, safe_name)))
+    return target.read()
 
 
 def delete_missing_keys(
@@ -57,18 +94,24 @@ def delete_missing_keys(
     schema: str | None = None,
     within: Sequence[str] = (),
     hard: bool = False,
+    keys: Sequence[str] = (),
+    source: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Flag, or remove, the stored rows that a source's full list of keys lacks, and give the table's history.
 
     Incremental extracts never tell what was deleted, so such a list is sent beside them. An empty list is
-    taken for a failed export and refused.
+    taken for a failed export and refused. ``keys`` are the list's columns to compare, by default all. ``source``,
+    such as source_system=ERP1, limits the deletion to the rows that the list speaks for.
     """
-    target = Warehouse(spark, warehouse_dir).table(table)
-    keys = standardise(named_format(file_format, options).read(spark, path, schema))
-    if keys.isEmpty():
+    warehouse, constants = Warehouse(spark, warehouse_dir), {name: F.lit(text) for name, text in (source or {}).items()}
+    target, scope = warehouse.table(table), [*within, *constants]
+    delivered = _standard_rows(target, path, file_format, options, schema).withColumns(constants)
+    if delivered.isEmpty():
         raise EmptyBatchError(f"The key list for {table} is empty.")
-    stored_types = export_schema(target.read().select(*keys.columns))
-    target.delete_missing(conform(keys, stored_types), soft=not hard, within=within)
+    compared = dict.fromkeys([*scope, *(keys or delivered.columns)])
+    listed = conform(delivered, export_schema(target.read().select(*compared))).distinct()
+    target.delete_missing(listed, soft=not hard, within=scope)
+    reconcile(warehouse, target, listed, scope)
     return target.history()
 
 
@@ -147,9 +190,11 @@ def query(spark: SparkSession, warehouse_dir: str, sql: str) -> DataFrame:
 
 WAREHOUSE_COMMANDS = (
     load_files,
+    load_csv_table,
     delete_missing_keys,
     archive_table,
     check_table,
+    check_keys,
     compact_tables,
     reset_watermark,
     retire_account_source,

@@ -1,14 +1,14 @@
-"""Exporting to files and reading them back, with options under which no value changes on the way."""
+"""Reading other systems' files, and exporting our own with options under which no value changes on the way back."""
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from tarnhouse.functions.logic import all_of, named
 from tarnhouse.operators.columns import Names, name_list
@@ -23,6 +23,9 @@ _LOSSLESS_CSV = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# Lines may end in any way, so that Spark can split large files. A file with other columns, or a row that doesn't fit
+# them, stops the read. Line breaks inside cells need the option ``multiLine``, which makes each file one task.
+_PLAIN_CSV = {"header": "true", "escape": '"', "mode": "FAILFAST"}
 _MICROSECONDS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -98,6 +101,39 @@ def named_format(name: str, options: Mapping[str, str] | None = None) -> FileFor
     return FileFormat(name, {**formats[name]().options, **(options or {})})
 
 
+def read_delivered(
+    spark: SparkSession,
+    path: str,
+    file_format: str,
+    options: Mapping[str, str] | None = None,
+    schema: str | None = None,
+    stored: StructType | None = None,
+    stored_name: Callable[[str], str] = str,
+) -> DataFrame:
+    """Read files that another system wrote. Empty CSV cells are null.
+
+    Unless ``schema`` declares the types, a text format's column takes that of its namesake in the ``stored`` table,
+    even if it is empty. Other types are inferred, whole numbers as ``bigint``, which leaves room for later batches.
+    """
+    settings = {**(_PLAIN_CSV if file_format == "csv" else named_format(file_format).options), **(options or {})}
+
+    def read(layout: StructType | str | None = None, **further: bool) -> DataFrame:
+        return spark.read.load(path, file_format, layout, **further, **settings)
+
+    if schema or file_format in ("parquet", "text"):
+        return read(schema)
+    known = {column.name: column.dataType for column in stored or ()}
+    found = read().schema
+    if file_format == "csv" and any(stored_name(name) not in known for name in found.names):
+        found = read(inferSchema=True).schema
+
+    def typed(column: StructField) -> StructField:
+        inferred = LongType() if column.dataType == IntegerType() else column.dataType
+        return StructField(column.name, known.get(stored_name(column.name), inferred))
+
+    return read(StructType([typed(column) for column in found]), enforceSchema=False)
+
+
 def read_parquet_folder(spark: SparkSession, path: str, **partitions: Sequence[object]) -> DataFrame:
     """Read a folder whose files have differing columns as one table, keeping only the chosen partitions.
 

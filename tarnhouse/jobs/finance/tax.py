@@ -2,56 +2,59 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from types import MappingProxyType
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnhouse.functions.dates import fiscal_year, month_start
 from tarnhouse.functions.logic import is_true, label
 from tarnhouse.functions.numbers import total
+from tarnhouse.functions.text import or_unknown
 from tarnhouse.jobs import job
 from tarnhouse.jobs.accounts.conform import conformed_accounts
+from tarnhouse.jobs.inventory.sites import SITE, current_sites
 from tarnhouse.jobs.orders.terms import MONEY, exact_amount_usd
 from tarnhouse.jobs.products.costs import cost_per_piece
 from tarnhouse.jobs.products.units import PAIR, own_unit_size
+from tarnhouse.operators.dedup import latest_per_key
 from tarnhouse.operators.joins import lookup, with_values
 from tarnhouse.sources.inputs import ACCOUNT, Inputs
 from tarnhouse.tables.warehouse import Warehouse
 
 # The units whose size needs no conversion table.
 FIXED_UNIT_SIZES = {"PC": 1, PAIR: 2}
-CUSTOMER_COLUMNS = {
-    "account_name": "account_name",
-    "customer_type": "customer_type",
-    "country": "ship_to_country",
-    "sales_region": "ship_to_region",
-}
+CUSTOMER_COLUMNS = ("account_name", "customer_type")
+AREA_COLUMNS = {level: f"ship_to_{level}" for level in ("country", "state", "county")}
 USD_FIGURES = ("gross_sales_usd", "returns_usd", "net_sales_usd", "cost_usd")
 LINE_COUNTS = ("line_count", "unconverted_lines", "uncosted_lines")
 
 
-def valued_invoice_lines(lines: DataFrame, products: DataFrame, owners: Mapping[str, str]) -> DataFrame:
+def valued_invoice_lines(lines: DataFrame, products: DataFrame, sites: DataFrame) -> DataFrame:
     """Give every invoiced line its legal entity, its period, and its ``usd`` amount and standard ``cost``.
 
-    A sale belongs to the entity that ``owners`` names for its warehouse, else to the one that runs its ERP.
-    Lines are rounded to cents before they are added, so packages of any grain agree.
+    A sale belongs to the entity that owns its warehouse. Lines are rounded to cents before they are added, so
+    packages of any grain agree.
     """
     costed = lookup(with_values(lines, "invoice_date"), products.select("item_code", "uom_rates", "costs"), "item_code")
     pieces = F.col("quantity").cast("bigint") * F.coalesce(own_unit_size(F.col("uom")), label("uom", FIXED_UNIT_SIZES))
     per_line = {
-        "legal_entity": label("warehouse", owners, F.col("source_system")),
+        "legal_entity": or_unknown("legal_entity"),
         "fiscal_year": fiscal_year("invoice_date"),
         "invoice_month": month_start("invoice_date"),
         "usd": exact_amount_usd().cast(MONEY),
         "cost": (pieces * cost_per_piece(F.year("invoice_date"))).cast(MONEY),
     }
-    return costed.withColumns(per_line)
+    return lookup(costed, sites.select(*SITE, "legal_entity"), SITE).withColumns(per_line)
+
+
+def with_ship_to_area(lines: DataFrame, supplements: DataFrame) -> DataFrame:
+    """Add where each order's goods went, by its last ship-to address, in capitals; Unknown where that doesn't say."""
+    addresses = latest_per_key(supplements.where(F.col("row_kind") == "SHIP_TO"), "order_id", by="row_id")
+    areas = {name: or_unknown(F.upper(level)) for level, name in AREA_COLUMNS.items()}
+    return lookup(lines, addresses.select("order_id", *AREA_COLUMNS), "order_id").withColumns(areas)
 
 
 def tax_package(valued_lines: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Total the lines per legal entity, month, warehouse, customer and currency.
+    """Total the lines per legal entity, month, warehouse, customer, currency and ship-to area.
 
     None is left out: those without a usable rate or standard cost are counted, and unknown customers are shown
     as such.
@@ -64,16 +67,16 @@ def tax_package(valued_lines: DataFrame, accounts: DataFrame) -> DataFrame:
         "net_sales_usd": total("usd"),
         "cost_usd": total("cost"),
     }
-    grain = ("legal_entity", "fiscal_year", "invoice_month", "warehouse", *ACCOUNT, "currency")
+    grain = ("legal_entity", "fiscal_year", "invoice_month", "warehouse", *ACCOUNT, "currency", *AREA_COLUMNS.values())
     totals = valued_lines.groupBy(*grain).agg(
         *(amount.cast(MONEY).alias(name) for name, amount in amounts.items()),
         F.count("*").alias("line_count"),
         F.count_if(F.col("usd").isNull()).alias("unconverted_lines"),
         F.count_if(F.col("cost").isNull()).alias("uncosted_lines"),
     )
-    customers = conformed_accounts(accounts).select(*ACCOUNT, *CUSTOMER_COLUMNS).withColumnsRenamed(CUSTOMER_COLUMNS)
-    described = lookup(totals, customers, ACCOUNT).fillna("Unknown", list(CUSTOMER_COLUMNS.values()))
-    return described.select(*grain, *CUSTOMER_COLUMNS.values(), *amounts, *LINE_COUNTS)
+    customers = conformed_accounts(accounts).select(*ACCOUNT, *CUSTOMER_COLUMNS)
+    described = lookup(totals, customers, ACCOUNT).fillna("Unknown", list(CUSTOMER_COLUMNS))
+    return described.select(*grain, *CUSTOMER_COLUMNS, *amounts, *LINE_COUNTS)
 
 
 def cover_sheet(package: DataFrame) -> DataFrame:
@@ -83,15 +86,11 @@ def cover_sheet(package: DataFrame) -> DataFrame:
 
 
 @job
-def tax_package_report(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str | None = None,
-    warehouse_owners: Mapping[str, str] = MappingProxyType({}),
-) -> DataFrame:
+def tax_package_report(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build each legal entity's package of invoiced sales, returns and cost per customer and ship-to area."""
     inputs, warehouse = Inputs(spark, input_dir), Warehouse(spark, output_dir)
-    rows = tax_package(valued_invoice_lines(inputs.order_lines, inputs.products, warehouse_owners), inputs.accounts)
+    lines = valued_invoice_lines(inputs.order_lines, inputs.products, current_sites(inputs["org_master"]))
+    rows = tax_package(with_ship_to_area(lines, inputs["order_supplements"]), inputs.accounts)
     package = warehouse.publish("gold_tax_package", rows, partition_by="legal_entity, fiscal_year")
     warehouse.publish("gold_tax_package_cover", cover_sheet(package))
     return package

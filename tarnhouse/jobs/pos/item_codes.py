@@ -4,23 +4,26 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarnhouse.jobs import DEFAULT_RUN_DATE, job
 from tarnhouse.jobs.pos.claims import ALIAS, item_aliases
 from tarnhouse.operators.joins import with_values
-from tarnhouse.operators.ordering import number_rows
 from tarnhouse.sources.inputs import Inputs
 from tarnhouse.tables.warehouse import Warehouse
 
 
 def item_references(products: DataFrame, run_date: date) -> DataFrame:
-    """Number the items that each code stands for on the run date; claims are booked on preference 1."""
+    """Number the items that each code stands for on the run date; claims are booked on preference 1.
+
+    A code names a few items of the master at most, so a plain window does.
+    """
     valid = F.lit(run_date).between(F.col("valid_from"), F.col("valid_to"))
     aliases = with_values(item_aliases(products), ALIAS).where(valid)
     references = aliases.groupBy(*ALIAS, "item_code").agg(F.max("valid_from").alias("valid_from"))
-    return number_rows(references, "preference", [F.desc("valid_from"), "item_code"], within=ALIAS)
+    newest_first = Window.partitionBy(*ALIAS).orderBy(F.desc("valid_from"), "item_code")
+    return references.withColumn("preference", F.row_number().over(newest_first).cast("bigint"))
 
 
 @job

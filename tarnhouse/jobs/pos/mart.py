@@ -1,4 +1,4 @@
-"""One mart of what was sold to distributors and what they sold on."""
+"""One mart of what distributors sold on: their claims, their sales reports, and the corrections made by hand."""
 
 from __future__ import annotations
 
@@ -6,97 +6,63 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnhouse.functions.dates import day_number
-from tarnhouse.functions.numbers import quotient, total
-from tarnhouse.functions.text import clean_cell, tidy
+from tarnhouse.functions.numbers import total
 from tarnhouse.jobs import job
-from tarnhouse.jobs.orders.terms import MONEY, exact_amount_usd, is_cancelled, order_type_mentions
+from tarnhouse.jobs.orders.terms import MONEY
+from tarnhouse.jobs.pos import territories
 from tarnhouse.jobs.pos.claims import UNKNOWN_ITEM, typed_claims
-from tarnhouse.jobs.pos.territories import ORGANISATIONS, RULES, territory_coverage, with_candidate_territories
-from tarnhouse.jobs.products.units import CASE, fixed_unit_size, pieces_per_standard_unit, with_unit_size
-from tarnhouse.jobs.sales.reports import external_accounts
+from tarnhouse.jobs.products.units import CASE, fixed_unit_size, pieces_per_standard_unit
 from tarnhouse.operators.cleaning import fill_nulls
 from tarnhouse.operators.columns import drop_internal, stack
-from tarnhouse.operators.joins import lookup, with_values
+from tarnhouse.operators.joins import lookup
 from tarnhouse.operators.stamps import stamp
 from tarnhouse.sources.control import ControlSheet
-from tarnhouse.sources.inputs import ACCOUNT, Inputs
+from tarnhouse.sources.inputs import Inputs
 from tarnhouse.tables.warehouse import Warehouse
 
-DESCRIPTIONS = ("distributor_name", "location", *ORGANISATIONS)
-GRAIN = ("record_type", "distributor", "item_code", "transaction_date", *DESCRIPTIONS)
-QUANTITY = "decimal(28,6)"
+SALE = ("distributor", "item_code", "end_user_id", "postal_code", "vertical", "quantity")
+DESCRIPTIONS = ("distributor", "postal_area", "first_territory", *territories.OTHER_ORGANISATIONS.values())
+GRAIN = ("record_type", "item_code", "transaction_date", *DESCRIPTIONS)
 
 
-def end_user_sales(claims: DataFrame, products: DataFrame, control: ControlSheet) -> DataFrame:
-    """Claims in the mart's layout. Distributors report in cases and USD; the location is the postal area."""
-    assigned = with_candidate_territories(typed_claims(claims, products), territory_coverage(control), control)
-    return assigned.select(
-        F.lit("END_USER").alias("record_type"),
-        "distributor",
-        F.col("distributor").alias("distributor_name"),
-        "item_code",
-        F.col("invoice_date").alias("transaction_date"),
-        F.substring(clean_cell("postal_code"), 1, 3).alias("location"),
-        F.coalesce(*RULES.values()).alias(ORGANISATIONS[0]),
-        *ORGANISATIONS[1:],
-        F.lit(CASE).alias("uom"),
-        "quantity",
-        F.col("amount").alias("amount_usd"),
-    )
-
+def reported_sales(claims: DataFrame, entries: DataFrame, products: DataFrame) -> DataFrame:
+    """Put claims, sales reports and adjustments into one layout, each once. All are in cases and USD."""
+    claimed = typed_claims(claims, products).select(F.lit("END_USER"), "invoice_date", "amount", *SALE)
+    value = F.col("quantity") * F.col("unit_price")
+    entered = entries.dropDuplicates(["entry_id"]).select("entry_kind", "sold_on", value, *SALE)
+    return stack(rows.toDF("record_type", "transaction_date", "amount_usd", *SALE) for rows in (claimed, entered))
 
-def distributor_sales(lines: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Invoices to distributors in the mart's layout; credit memos are the adjustments entered by hand.
 
-    No end user is known for these, so they go to the account's sales region and country.
-    """
-    distributors = external_accounts(accounts).where(tidy("forecast_group") == "Distributor")
-    invoiced = with_values(lines, "invoice_date").where(~is_cancelled())
-    described = distributors.select(*ACCOUNT, "account_name", "country", "sales_region")
-    return lookup(invoiced, described, ACCOUNT, "inner").select(
-        F.when(order_type_mentions("CREDIT MEMO"), "ADJUSTMENT").otherwise("DISTRIBUTOR").alias("record_type"),
-        F.concat_ws("-", "source_system", F.col("account_id").cast("string")).alias("distributor"),
-        tidy("account_name").alias("distributor_name"),
-        "item_code",
-        F.col("invoice_date").alias("transaction_date"),
-        tidy("country").alias("location"),
-        F.upper(tidy("sales_region")).alias(ORGANISATIONS[0]),
-        "uom",
-        "quantity",
-        exact_amount_usd().alias("amount_usd"),
-    )
+def with_territories(sales: DataFrame, control: ControlSheet, org_master: DataFrame) -> DataFrame:
+    """Credit every sale to a territory of each of the three organisations, which divide the market independently."""
+    candidates = territories.with_candidate_territories(sales, territories.territory_coverage(control), control)
+    first = candidates.withColumn("first_territory", F.coalesce(*territories.RULES.values()))
+    return territories.with_other_organisations(first, org_master)
 
 
 def combined_sales(sales: DataFrame, products: DataFrame, control: ControlSheet) -> DataFrame:
-    """Total sales of any kind per day, with quantities in cases and in the item's standard unit.
+    """Total credited sales per day, with quantities in cases and, where a case's size is known, in standard units.
 
-    Lines whose quantity or amount can't be converted are counted, so that gaps in the totals show.
+    Lines without a quantity or an amount are counted, so that gaps in the totals show.
     """
     described = fill_nulls(sales, {"item_code": UNKNOWN_ITEM} | dict.fromkeys(DESCRIPTIONS, "unknown"))
-    items = products.select("item_code", "uom_rates", "std_uom")
-    pieces = F.col("quantity") * F.col("unit_size")
-    cases = F.when(F.col("uom") == CASE, F.col("quantity")).otherwise(quotient(pieces, "per_case"))
-    return (
-        with_unit_size(lookup(described, items, "item_code"), control)
-        .withColumn("per_case", fixed_unit_size(control, CASE))
-        .groupBy(*GRAIN)
-        .agg(
-            day_number("transaction_date").alias("date_id"),
-            F.count("*").alias("line_count"),
-            F.count_if(cases.isNull() | pieces.isNull() | F.col("amount_usd").isNull()).alias("incomplete_lines"),
-            total(cases.cast(QUANTITY)).cast(QUANTITY).alias("quantity_cases"),
-            total(pieces / pieces_per_standard_unit()).cast(QUANTITY).alias("quantity_std"),
-            total("amount_usd").cast(MONEY).alias("amount_usd"),
-        )
+    totals = described.groupBy(*GRAIN).agg(
+        day_number("transaction_date").alias("date_id"),
+        F.count("*").alias("line_count"),
+        F.count_if(F.col("quantity").isNull() | F.col("amount_usd").isNull()).alias("incomplete_lines"),
+        total("amount_usd").cast(MONEY).alias("amount_usd"),
+        total("quantity").alias("quantity_cases"),
     )
+    standard = F.col("quantity_cases") * fixed_unit_size(control, CASE).cast("double") / pieces_per_standard_unit()
+    items = products.select("item_code", "uom_rates", "std_uom")
+    return lookup(totals, items, "item_code").select(*totals.columns, standard.alias("quantity_std"))
 
 
 @job
 def global_pos_mart(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Combine end-user claims, sales to distributors and manual adjustments, with three sales organisations."""
+    """Combine end-user claims, distributors' sales and manual adjustments, with three sales organisations."""
     inputs = Inputs(spark, input_dir)
-    sold_on = end_user_sales(inputs["pos_claims"], inputs.products, inputs.control)
-    sold_in = distributor_sales(inputs.order_lines, inputs.accounts)
-    mart = stamp(combined_sales(stack([sold_on, sold_in]), inputs.products, inputs.control))
+    sales = reported_sales(inputs["pos_claims"], inputs["pos_entries"], inputs.products)
+    credited = with_territories(sales, inputs.control, inputs["org_master"])
     table = Warehouse(spark, output_dir).table("gold_point_of_sale", partition_by="record_type", gather=False)
-    return drop_internal(table.overwrite(mart))
+    return drop_internal(table.overwrite(stamp(combined_sales(credited, inputs.products, inputs.control))))

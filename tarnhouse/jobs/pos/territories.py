@@ -7,26 +7,32 @@ from pyspark.sql import functions as F
 
 from tarnhouse.functions.logic import first_rule
 from tarnhouse.jobs import job
-from tarnhouse.operators.dedup import first_values_as_columns
-from tarnhouse.operators.joins import lookup
+from tarnhouse.operators.joins import lookup, with_values
 from tarnhouse.operators.reshape import split_to_rows
-from tarnhouse.sources.control import ControlSheet
+from tarnhouse.sources.control import ControlSheet, topmost
 from tarnhouse.sources.inputs import Inputs
 from tarnhouse.tables.warehouse import Warehouse
 
-# Up to three sales organisations have a territory that covers the same postal area and market.
-ORGANISATIONS = ("primary_territory", "second_territory", "third_territory")
-# The assignment rules in order of precedence, and the column that holds each one's candidate.
-RULES = {"override": "override_territory", "zip": "primary_territory", "default": "default_territory"}
+# The second and third sales organisation, whose rules are in the organisation master, and their territory's column.
+OTHER_ORGANISATIONS = {2: "second_territory", 3: "third_territory"}
+# Their kinds of rule in order of precedence, with the columns of a sale that each compares.
+MASTER_RULES = (
+    ("CUSTOMER", ("distributor",)),
+    ("PRODUCT", ("item_code",)),
+    ("ZIP", ("postal_area", "vertical")),
+    ("ZIP", ("postal_area",)),
+)
+# The first organisation's rules in order of precedence, and the column that holds each one's candidate.
+RULES = {"override": "override_territory", "zip": "zip_territory", "default": "default_territory"}
 
 
 def territory_coverage(control: ControlSheet) -> DataFrame:
-    """Give, per postal area and vertical, the territories that cover both, in code order."""
+    """Give, per postal area and vertical, the first territory by code that covers both."""
     territory = F.col("key_value").alias("territory")
     areas = control.entries("TERRITORY_ZIP").select(territory, F.col("cvalue").alias("postal_area"))
     lists = control.entries("TERRITORY_VERTICALS").select(territory, F.col("cvalue").alias("vertical"))
     covered = lookup(areas.dropna().distinct(), split_to_rows(lists, "vertical").distinct(), "territory", "inner")
-    return first_values_as_columns(covered, "postal_area, vertical", "territory", ORGANISATIONS, F.col("territory"))
+    return covered.groupBy("postal_area", "vertical").agg(F.min("territory").alias(RULES["zip"]))
 
 
 def with_candidate_territories(claims: DataFrame, coverage: DataFrame, control: ControlSheet) -> DataFrame:
@@ -41,6 +47,25 @@ def with_candidate_territories(claims: DataFrame, coverage: DataFrame, control:
     return lookup(rows, proposals("TERRITORY_DEFAULT", "vertical", RULES["default"]), "vertical")
 
 
+def with_other_organisations(sales: DataFrame, org_master: DataFrame) -> DataFrame:
+    """Add the territory that each further organisation credits, by its own first rule that fits; else null.
+
+    A postal rule without a market fits any. Of conflicting rules, the one listed first counts.
+    """
+    rules = with_values(org_master.where(F.col("row_kind") == "TERRITORY"), "territory")
+    credited = sales.withColumns(dict.fromkeys(OTHER_ORGANISATIONS.values(), F.lit(None).cast("string")))
+    owner = F.col("organisation")
+    offers = {f"_{name}": topmost("territory", owner == number) for number, name in OTHER_ORGANISATIONS.items()}
+    for kind, keys in MASTER_RULES:
+        of_kind = rules.where(F.col("rule_kind") == kind).withColumnRenamed("match_value", keys[0])
+        if kind == "ZIP" and "vertical" not in keys:
+            of_kind = of_kind.where(F.col("vertical").isNull())
+        offered = of_kind.groupBy(*keys).agg(*(offer.alias(name) for name, offer in offers.items()))
+        settled = {name: F.coalesce(name, f"_{name}") for name in OTHER_ORGANISATIONS.values()}
+        credited = lookup(credited, offered, keys).withColumns(settled).drop(*offers)
+    return credited
+
+
 @job
 def pos_territory_assignment(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Credit each claim to a territory: by its end user, else by postal area and market, else by market."""

@@ -1,8 +1,7 @@
-"""After-sales service as the ERP systems record it.
+"""Service cases, quality complaints, defects, credit notes and lost business, conformed across their systems.
 
-They have no case module: a repair, return, replacement or credit is entered as an order of that type, and
-business that falls through is cancelled. This module conforms those orders into five silver tables that
-share one layout and point to the account and order tables by their usual keys.
+The five silver tables share one layout. A complaint points to its case, and a defect or credit note to its
+complaint, by the key of a record that may come from another system.
 """
 
 from __future__ import annotations
@@ -10,150 +9,87 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarnhouse.functions.dates import business_days
 from tarnhouse.functions.hashing import UNKNOWN_KEY, hash_key
-from tarnhouse.functions.logic import first_rule, is_true
-from tarnhouse.functions.numbers import total
-from tarnhouse.functions.text import tidy
+from tarnhouse.functions.logic import is_true
+from tarnhouse.functions.numbers import rounded_quotient
+from tarnhouse.functions.text import classify, null_if_in, or_unknown, tidy
 from tarnhouse.jobs import job
-from tarnhouse.jobs.accounts.conform import conformed_accounts
-from tarnhouse.jobs.orders.terms import (
-    MONEY,
-    ORDER,
-    active_holds,
-    exact_amount_usd,
-    has_status,
-    is_cancelled,
-    order_type_mentions,
-)
+from tarnhouse.jobs.orders.terms import MONEY
+from tarnhouse.jobs.products.dimension import ERP_SOURCES
 from tarnhouse.operators.columns import drop_internal, stack
-from tarnhouse.operators.joins import lookup, with_values
-from tarnhouse.operators.schemas import conform
+from tarnhouse.operators.dedup import latest_per_key
+from tarnhouse.operators.joins import flag_matches, lookup, lookup_valid_on, with_values
 from tarnhouse.operators.staging import stage
 from tarnhouse.operators.stamps import live_rows, stamp, with_unknown_member
 from tarnhouse.session import side_by_side
-from tarnhouse.sources.inputs import ACCOUNT, Inputs
+from tarnhouse.sources.control import ControlSheet
+from tarnhouse.sources.inputs import Inputs, of_sources
 from tarnhouse.tables.warehouse import Warehouse
 
-# Each category of case, and the words by which the order types of any system announce it.
-CASE_CATEGORIES = {
-    "Return": ("RETURN", "RMA"),
-    "Replacement": ("REPLACEMENT",),
-    "Credit": ("CREDIT MEMO",),
-    "Service": ("SERVICE",),
-}
-QUALITY_CATEGORIES = ("Return", "Replacement")
-LOST = "Lost business"
-UNSPECIFIED = "Unspecified"
-RECORD_SCHEMA = {
-    "record_key": "string",
-    "order_key": "string",
-    "account_key": "string",
-    "item_key": "string",
-    "record_type": "string",
-    "source_system": "string",
-    "order_id": "bigint",
-    "account_id": "bigint",
-    "account_name": "string",
-    "sales_region": "string",
-    "item_code": "string",
-    "lot_number": "string",
-    "category": "string",
-    "reason": "string",
-    "status": "string",
-    "opened_on": "date",
-    "closed_on": "date",
-    "days_to_close": "int",
-    "line_count": "bigint",
-    "amount_usd": MONEY,
-}
+# Source systems reuse each other's record ids.
+RECORD = ("source_system", "record_id")
+PARENT = ("parent_source", "parent_id")
+RECORD_KINDS = ("CASE", "COMPLAINT", "DEFECT", "CREDIT_NOTE", "LOST_BUSINESS")
+# How the statuses that end a record begin, in any system. With any other it is open.
+FINAL_STATES = {"(?i)^ *closed": "Closed", "(?i)^ *cancelled": "Cancelled"}
 
 
-def service_lines(lines: DataFrame) -> DataFrame:
-    """Keep and classify the lines of after-sales orders, and the cancelled lines of real sales."""
-    lost = is_cancelled() & ~is_true(order_type_mentions("SAMPLE", "INTERCOMPANY"))
-    rules = [(order_type_mentions(*words), category) for category, words in CASE_CATEGORIES.items()]
-    lots = F.array_distinct(F.array_compact(F.transform("deliveries.lot_number", lambda lot: tidy(lot))))
-    done = has_status("CLOSED", "CANCELLED")
-    return with_values(lines.withColumn("category", first_rule([*rules, (lost, LOST)])), "category").select(
-        *ORDER,
-        "account_id",
-        "item_code",
-        "category",
-        F.array_min(active_holds().hold_name).alias("reason"),
-        is_cancelled().alias("cancelled"),
-        F.to_date("ordered_at").alias("opened_on"),
-        F.when(done, F.coalesce("invoice_date", F.to_date("updated_at"))).alias("closed_on"),
-        F.abs(exact_amount_usd()).alias("amount_usd"),
-        lots.alias("lots"),
-        "updated_at",
-    )
-
-
-def rolled_up(lines: DataFrame, record_type: str, *details: str) -> DataFrame:
-    """Give one record per order and ``details``. It is open as long as any of its lines is."""
-    all_closed = F.count("closed_on") == F.count("*")
-    status = first_rule([(F.bool_and("cancelled"), "Cancelled"), (all_closed, "Closed")], "Open")
-    identity = (F.coalesce(name, F.lit("")) for name in details)
-    return lines.groupBy(*ORDER, *details).agg(
-        hash_key(F.lit(record_type), "order_id", *identity, "source_system").alias("record_key"),
-        F.lit(record_type).alias("record_type"),
-        F.max("account_id").alias("account_id"),
-        *(F.min(name).alias(name) for name in ("category", "reason", "opened_on")),
-        status.alias("status"),
-        F.when(all_closed, F.max("closed_on")).alias("closed_on"),
-        F.count("*").alias("line_count"),
-        total("amount_usd").alias("amount_usd"),
-    )
+def live_records(versions: DataFrame) -> DataFrame:
+    """Each record as it was last modified, unless that deleted it. Of equally recent versions, the last to arrive."""
+    latest = latest_per_key(with_values(versions, "record_id"), RECORD, by="modified_at, row_id")
+    return latest.where(~is_true("deleted"))
 
 
-def service_records(lines: DataFrame) -> DataFrame:
-    """Derive all five kinds of record from classified lines.
+def conformed_records(records: DataFrame, accounts: DataFrame, control: ControlSheet) -> DataFrame:
+    """Key live records, name their customer, and value them at the CRM's rate of the day they were created.
 
-    A complaint concerns one item of a case. Its defects name the lots involved and share its value evenly.
+    A record whose parent isn't live points to the unknown member. One without a region takes its customer's.
     """
-    category = F.col("category")
-    faulty = lines.where(category.isin(*QUALITY_CATEGORIES)).withColumn("item_code", tidy("item_code"))
-    share = F.col("amount_usd") / F.greatest(F.array_size("lots"), F.lit(1))
-    per_lot = faulty.withColumn("amount_usd", share).withColumn("lot_number", F.explode_outer("lots"))
-    records = [
-        rolled_up(lines.where(category != LOST), "case"),
-        rolled_up(faulty, "complaint", "item_code"),
-        rolled_up(per_lot, "defect", "item_code", "lot_number"),
-        rolled_up(lines.where(category == "Credit"), "credit_note"),
-        rolled_up(lines.where(category == LOST), "lost_business"),
-    ]
-    return stack(records)
-
-
-def conformed_records(records: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Describe each record's customer, add its foreign keys and cast it to the common layout."""
-    customers = conformed_accounts(accounts).select(*ACCOUNT, "account_key", "account_name", "sales_region")
-    dated = F.col("opened_on").isNotNull() & F.col("closed_on").isNotNull()
-    derived = {
-        "order_key": hash_key("order_id", "source_system"),
-        "item_key": hash_key("item_code", "source_system"),
-        "days_to_close": F.when(dated, business_days("opened_on", "closed_on")),
-    }
-    defaults = {"account_key": UNKNOWN_KEY, "account_name": "Unknown", "sales_region": "Unknown", "reason": UNSPECIFIED}
-    return conform(lookup(records, customers, ACCOUNT).fillna(defaults).withColumns(derived), RECORD_SCHEMA)
+    customers = of_sources(accounts, ["CRM"]).select("account_id", "account_name", F.col("sales_region").alias("home"))
+    rates = control.entries("CRM_RATE").where(F.col("nvalue") > 0).withColumnRenamed("key_value", "currency")
+    rated = lookup_valid_on(
+        records.withColumn("created_on", F.to_date("created_at")),
+        rates.select("currency", "nvalue", "valid_from", "valid_to", "row_no"),
+        "currency",
+        "created_on",
+        prefer=[F.col("row_no")],
+    )
+    region = F.coalesce(*(null_if_in(F.upper(tidy(name)), ["ALL"]) for name in ("sales_region", "home")))
+    parent_key = F.when(F.col("has_parent"), hash_key("parent_id", "parent_source")).otherwise(UNKNOWN_KEY)
+    linked = flag_matches(rated, records.select(*RECORD).toDF(*PARENT), PARENT, "has_parent")
+    return lookup(linked, customers, "account_id").select(
+        hash_key("record_id", "source_system").alias("record_key"),
+        parent_key.alias("parent_key"),
+        hash_key("account_id", F.lit("CRM")).alias("account_key"),
+        hash_key("item_code", F.lit(ERP_SOURCES[0])).alias("item_key"),
+        "record_kind",
+        *RECORD,
+        or_unknown("account_name").alias("account_name"),
+        or_unknown(region).alias("sales_region"),
+        or_unknown("category").alias("category"),
+        classify("status", FINAL_STATES, default="Open").alias("state"),
+        "created_on",
+        rounded_quotient(F.col("amount"), F.col("nvalue"), scale=2).cast(MONEY).alias("amount_usd"),
+        "modified_at",
+    )
 
 
 @job
 def service_case_conform(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Conform service cases, quality complaints, defects, credit notes and lost business of all systems.
 
-    Each kind gets a table with an unknown member; records that no longer arise are flagged as deleted.
+    Each kind gets a table with an unknown member, in which records that their system has deleted are flagged.
     The result holds the live records of all five.
     """
     inputs, warehouse = Inputs(spark, input_dir), Warehouse(spark, output_dir)
-    lines = stage(service_lines(inputs.order_lines))
-    records = stage(conformed_records(service_records(lines), inputs.accounts))
+    live = stage(live_records(inputs["service_records"].drop("history")))
+    records = stage(conformed_records(live, inputs.accounts, inputs.control))
 
-    def store(record_type: str) -> DataFrame:
-        members = with_unknown_member(stamp(records.where(F.col("record_type") == record_type)))
-        return warehouse.table(f"silver_service_{record_type}").upsert(members, "record_key", missing="flag")
+    def store(kind: str) -> DataFrame:
+        members = with_unknown_member(stamp(records.where(F.col("record_kind") == kind)))
+        table = warehouse.table(f"silver_service_{kind.lower()}", partition_by="source_system", gather=False)
+        return table.upsert(members, "record_key", missing="flag")
 
-    stored = stack(side_by_side(spark, store, ("case", "complaint", "defect", "credit_note", "lost_business")))
-    warehouse.watermarks("silver_service").advance(lines, F.col("source_system"), "updated_at")
+    stored = stack(side_by_side(spark, store, RECORD_KINDS))
+    warehouse.watermarks("silver_service").advance(live, F.col("source_system"), "modified_at")
     return drop_internal(live_rows(stored, "record_key"))

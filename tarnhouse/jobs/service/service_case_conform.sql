@@ -1,71 +1,42 @@
-WITH lines AS (
-    SELECT * FROM order_extracts QUALIFY row_number() OVER (PARTITION BY line_id ORDER BY extract_no DESC) = 1
+WITH latest AS (
+    SELECT * FROM service_records
+    WHERE record_id IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY source_system, record_id ORDER BY modified_at DESC NULLS LAST, row_id DESC
+    ) = 1
+), live AS (
+    SELECT * FROM latest WHERE deleted IS NOT TRUE
 ), accounts AS (
-    SELECT
-        source_system, account_id, parent_id,
-        nullif(nullif(trim(COLUMNS('account_name|customer_type|forecast_group|country|sales_region'), ' '), ''), 'null')
-    FROM account_extracts
-    WHERE account_id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY source_system, account_id ORDER BY row_id DESC) = 1
-), classified AS (
-    SELECT
-        source_system, order_id, account_id,
-        nullif(nullif(trim(item_code, ' '), ''), 'null') AS item,
-        upper(status) IS NOT DISTINCT FROM 'CANCELLED' AS cancelled,
-        CASE
-            WHEN order_type ILIKE '%return%' OR order_type ILIKE '%rma%' THEN 'Return'
-            WHEN order_type ILIKE '%replacement%' THEN 'Replacement'
-            WHEN order_type ILIKE '%credit memo%' THEN 'Credit'
-            WHEN order_type ILIKE '%service%' THEN 'Service'
-            WHEN order_type ILIKE '%sample%' OR order_type ILIKE '%intercompany%' THEN NULL
-            WHEN cancelled THEN 'Lost business'
-        END AS kind,
-        list_min([h.hold_name FOR h IN holds IF h.released IS NOT TRUE]) AS hold,
-        ordered_at::DATE AS opened,
-        CASE WHEN upper(status) IN ('CLOSED', 'CANCELLED') THEN coalesce(invoice_date, updated_at::DATE) END AS closed,
-        abs(amount / nullif(spot_rate, 0))::DOUBLE AS usd,
-        list_distinct([nullif(nullif(trim(d.lot_number, ' '), ''), 'null') FOR d IN deliveries]) AS lots
-    FROM lines
-), typed AS (
-    SELECT *, if(kind = 'Lost business', 'lost_business', 'case') AS record_type FROM classified WHERE kind IS NOT NULL
-    UNION ALL BY NAME
-    SELECT *, 'credit_note' AS record_type FROM classified WHERE kind = 'Credit'
-    UNION ALL BY NAME
-    SELECT *, 'complaint' AS record_type, item AS item_code, concat(item) AS detail
-    FROM classified
-    WHERE kind IN ('Return', 'Replacement')
-    UNION ALL BY NAME
-    SELECT
-        * REPLACE (usd / greatest(len(lots), 1) AS usd),
-        'defect' AS record_type, item AS item_code, concat(item, '||', lot_number) AS detail
-    FROM classified, unnest(if(len(lots) > 0, lots, [NULL])) AS named(lot_number)
-    WHERE kind IN ('Return', 'Replacement')
-), records AS (
-    SELECT
-        record_type, source_system, order_id, item_code, lot_number, detail,
-        max(account_id) AS account_id,
-        min(kind) AS category,
-        coalesce(min(hold), 'Unspecified') AS reason,
-        CASE WHEN bool_and(cancelled) THEN 'Cancelled' WHEN bool_or(closed IS NULL) THEN 'Open' ELSE 'Closed' END
-            AS status,
-        min(opened) AS opened_on,
-        CASE WHEN bool_and(closed IS NOT NULL) THEN max(closed) END AS closed_on,
-        count(*) AS line_count,
-        round(coalesce(sum(usd), 0)::DECIMAL(30, 7), 2)::DECIMAL(24, 2) AS amount_usd
-    FROM typed
-    GROUP BY ALL
+    SELECT * FROM account_extracts
+    WHERE source_system = 'CRM'
+    QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY row_id DESC) = 1
 )
 SELECT
-    sha256(concat_ws('||', record_type, order_id, detail, source_system)) AS record_key,
-    sha256(order_id || '||' || source_system) AS order_key,
-    coalesce(sha256(a.account_id || '||' || source_system), '0') AS account_key,
-    coalesce(sha256(item_code || '||' || source_system), '0') AS item_key,
-    record_type, source_system, order_id, account_id,
-    coalesce(a.account_name, 'Unknown') AS account_name,
-    coalesce(a.sales_region, 'Unknown') AS sales_region,
-    item_code, lot_number, category, reason, status, opened_on, closed_on,
-    (sign(closed_on - opened_on) * len(list_filter(
-        range(least(opened_on, closed_on), greatest(opened_on, closed_on), INTERVAL 1 DAY), lambda d: isodow(d) < 6
-    )))::INT AS days_to_close,
-    line_count, amount_usd
-FROM records LEFT JOIN accounts a USING (source_system, account_id)
+    sha256(r.record_id || '||' || r.source_system) AS record_key,
+    coalesce(sha256(parent.record_id || '||' || parent.source_system), '0') AS parent_key,
+    coalesce(sha256(r.account_id || '||CRM'), '0') AS account_key,
+    coalesce(sha256(r.item_code || '||ERP1'), '0') AS item_key,
+    r.record_kind, r.source_system, r.record_id,
+    coalesce(nullif(trim(account_name, ' '), ''), 'Unknown') AS account_name,
+    coalesce(
+        CASE WHEN trim(r.sales_region, ' ') NOT IN ('', 'null') THEN nullif(upper(trim(r.sales_region, ' ')), 'ALL') END,
+        CASE WHEN trim(a.sales_region, ' ') NOT IN ('', 'null') THEN nullif(upper(trim(a.sales_region, ' ')), 'ALL') END,
+        'Unknown'
+    ) AS sales_region,
+    coalesce(nullif(trim(r.category, ' '), ''), 'Unknown') AS category,
+    CASE
+        WHEN ltrim(r.status, ' ') ILIKE 'closed%' THEN 'Closed'
+        WHEN ltrim(r.status, ' ') ILIKE 'cancelled%' THEN 'Cancelled'
+        ELSE 'Open'
+    END AS state,
+    r.created_at::DATE AS created_on,
+    round((r.amount / rate.nvalue)::DECIMAL(30, 9), 2)::DECIMAL(24, 2) AS amount_usd,
+    r.modified_at
+FROM live AS r
+LEFT JOIN live AS parent ON parent.source_system = r.parent_source AND parent.record_id = r.parent_id
+LEFT JOIN accounts AS a ON a.account_id = r.account_id
+LEFT JOIN control_rows AS rate
+    ON rate.active_flg AND rate.table_id = 'CRM_RATE' AND rate.nvalue > 0 AND rate.key_value = r.currency
+    AND r.created_at::DATE BETWEEN rate.valid_from AND rate.valid_to
+WHERE r.record_kind IN ('CASE', 'COMPLAINT', 'DEFECT', 'CREDIT_NOTE', 'LOST_BUSINESS')
+QUALIFY row_number() OVER (PARTITION BY r.row_id ORDER BY rate.row_no) = 1

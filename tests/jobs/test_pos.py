@@ -1,23 +1,13 @@
 """The point-of-sale jobs that SQL doesn't state, against plain Python on damaged tables."""
 
 from collections import defaultdict
-from decimal import ROUND_HALF_UP, Decimal
 
 from tarnhouse.jobs.pos.claims import pos_claim_conform, text_value_cleanup
 from tarnhouse.jobs.pos.mart import global_pos_mart
 from tarnhouse.jobs.pos.territories import pos_territory_assignment
 from tarnhouse.plans.catalog import result_sql
 from tests.plain_feeds import cleaned_cell, unit_size
-from tests.support import assert_rows, latest_lines, query_tables, read_raw
-
-
-def tidied(cell):
-    text = (cell or "").strip(" ")
-    return None if text in ("", "null") else text
-
-
-def rounded(value, places):
-    return Decimal(value).quantize(Decimal(1).scaleb(-places), ROUND_HALF_UP)
+from tests.support import assert_rows, query_tables, read_raw
 
 
 def test_text_cleanup(spark, rough_tables):
@@ -31,45 +21,36 @@ def test_text_cleanup(spark, rough_tables):
     assert_rows(text_value_cleanup(spark, str(rough_tables)), expected)
 
 
-def end_user_sales(folder, sheet):
-    """The mart's grain, then unit, quantity and USD, for each claim."""
+def reported_sales(folder):
+    """Every claim and entry once, with its ``kind``, ``day`` and ``amount``."""
     claims = {claim["claim_id"]: claim for claim in read_raw(folder, "pos_claims")}
-    for job in (pos_claim_conform, pos_territory_assignment):
-        for row in query_tables(folder, result_sql(job)).to_pylist():
-            claims[row["claim_id"]] |= row
-    markets = {
-        (row["key_value"], vertical.strip(" "))
-        for row in sheet["TERRITORY_VERTICALS"]
-        if None not in (row["key_value"], row["cvalue"])
-        for vertical in row["cvalue"].split(",")
-    }
-    for claim in claims.values():
-        area = claim["postal_code"] and claim["postal_code"].strip(" ")[:3]
-        near = {row["key_value"] for row in sheet["TERRITORY_ZIP"] if area is not None and row["cvalue"] == area}
-        _, second, third, *_ = *sorted(one for one in near if (one, claim["vertical"]) in markets), None, None, None
-        location = cleaned_cell(claim["postal_code"]) and cleaned_cell(claim["postal_code"])[:3]
-        described = claim["distributor"], location, claim["territory"], second, third
-        grain = "END_USER", claim["distributor"], claim["item_code"], claim["invoice_date"], *described
-        yield grain, "CA", claim["quantity"], claim["amount"]
-
-
-def distributor_sales(folder):
-    """The same for each invoiced line of an external distributor."""
-    extracts = sorted(read_raw(folder, "account_extracts"), key=lambda row: row["row_id"])
-    accounts = {(row["source_system"], row["account_id"]): row for row in extracts if row["account_id"] is not None}
-    for line in latest_lines(folder):
-        account = accounts.get((line["source_system"], line["account_id"]), {})
-        name, country, region, group, kind = (
-            tidied(account.get(column))
-            for column in ("account_name", "country", "sales_region", "forecast_group", "customer_type")
-        )
-        invoiced = line["invoice_date"] and (line["status"] or "").upper() != "CANCELLED"
-        if invoiced and group == "Distributor" and kind != "I":
-            record_type = "ADJUSTMENT" if "CREDIT MEMO" in (line["order_type"] or "").upper() else "DISTRIBUTOR"
-            what = f"{line['source_system']}-{line['account_id']}", line["item_code"], line["invoice_date"]
-            usd = line["amount"] / line["spot_rate"] if line["amount"] is not None and line["spot_rate"] else None
-            described = name, country, region and region.upper(), None, None
-            yield (record_type, *what, *described), line["uom"], line["quantity"], usd
+    for row in query_tables(folder, result_sql(pos_claim_conform)).to_pylist():
+        yield claims[row["claim_id"]] | row | {"kind": "END_USER", "day": row["invoice_date"]}
+    for entry in {entry["entry_id"]: entry for entry in read_raw(folder, "pos_entries")}.values():
+        amount = None if None in (entry["quantity"], entry["unit_price"]) else entry["quantity"] * entry["unit_price"]
+        yield entry | {"kind": entry["entry_kind"], "day": entry["sold_on"], "amount": amount}
+
+
+def first_territory(sale, area, sheet):
+    def texts(table_id, key):
+        return {row["cvalue"] for row in sheet[table_id] if key is not None and row["key_value"] == key} - {None}
+
+    def markets(territory):
+        return {market.strip(" ") for listed in texts("TERRITORY_VERTICALS", territory) for market in listed.split(",")}
+
+    near = {row["key_value"] for row in sheet["TERRITORY_ZIP"] if area is not None and row["cvalue"] == area}
+    covering = {territory for territory in near if sale["vertical"] in markets(territory)}
+    overrides, defaults = texts("TERRITORY_OVERRIDE", sale["end_user_id"]), texts("TERRITORY_DEFAULT", sale["vertical"])
+    return min(overrides or covering or defaults, default=None)
+
+
+def other_territory(sale, area, rules):
+    compared, fitting = {"CUSTOMER": sale["distributor"], "PRODUCT": sale["item_code"], "ZIP": area}, []
+    for rule in rules:
+        kind, market = rule["rule_kind"], rule["vertical"] if rule["rule_kind"] == "ZIP" else None
+        if compared.get(kind) == rule["match_value"] and market in (None, sale["vertical"]):
+            fitting.append((list(compared).index(kind), market is None, rule["row_no"], rule["territory"]))
+    return min(fitting, default=[None])[-1]
 
 
 def test_point_of_sale_mart(spark, rough_tables):
@@ -77,20 +58,24 @@ def test_point_of_sale_mart(spark, rough_tables):
     for row in read_raw(rough_tables, "control_rows"):
         if row["active_flg"]:
             sheet[row["table_id"]].append(row)
-
-    groups = defaultdict(list)
-    for grain, unit, quantity, usd in [*end_user_sales(rough_tables, sheet), *distributor_sales(rough_tables)]:
-        item = items.get(grain[2], {})
-        size, per_case = unit_size(item, unit, sheet["UOM"]), unit_size(item, "CA", sheet["UOM"])
-        pieces = None if None in (quantity, size) else quantity * size
-        in_cases = None if None in (pieces, per_case) else rounded(pieces / per_case, 6)
-        standard = None if pieces is None else pieces / (2 if item.get("std_uom") == "PR" else 1)
-        filled = tuple("unknown" if value is None and place != 3 else value for place, value in enumerate(grain))
-        groups[filled].append((quantity if unit == "CA" else in_cases, standard, usd))
+    rules, groups = defaultdict(list), defaultdict(list)
+    for rule in read_raw(rough_tables, "org_master"):
+        if None not in (rule["match_value"], rule["territory"]):
+            rules[rule["organisation"]].append(rule)
+    for sale in reported_sales(rough_tables):
+        area = sale["postal_code"] and sale["postal_code"].strip(" ")[:3]
+        credited = first_territory(sale, area, sheet), *(other_territory(sale, area, rules[n]) for n in (2, 3))
+        codes = sale["item_code"], sale["distributor"], area, *credited
+        item, *described = ("unknown" if code is None else code for code in codes)
+        groups[sale["kind"], item, sale["day"], *described].append((sale["amount"], sale["quantity"]))
 
     def totalled(grain, lines):
-        sums = (rounded(sum(filter(None, values)), places) for values, places in zip(zip(*lines), (6, 6, 2)))
-        return *grain, grain[3] and int(f"{grain[3]:%Y%m%d}"), len(lines), sum(None in line for line in lines), *sums
+        item, day = items.get(grain[1], {}), grain[2]
+        amount, cases = (sum(filter(None, values)) for values in zip(*lines))
+        per_case = unit_size(item, "CA", sheet["UOM"])
+        standard = per_case and cases * float(per_case) / (2 if item.get("std_uom") == "PR" else 1)
+        counts = len(lines), sum(None in line for line in lines)
+        return *grain, day and int(f"{day:%Y%m%d}"), *counts, amount, cases, standard
 
     assert {grain[0] for grain in groups} == {"END_USER", "DISTRIBUTOR", "ADJUSTMENT"}
     assert_rows(global_pos_mart(spark, str(rough_tables)), [totalled(*group) for group in groups.items()])

@@ -31,6 +31,10 @@ GUARANTEED = {
     "web_events": set(),
     "control_rows": {"row_no"},
     "landing_files": {"arrived_at", "content", "feed", "file_name", "file_path"},
+    "order_supplements": {"row_id"},
+    "org_master": {"row_kind", "row_no"},
+    "pos_entries": {"entry_id", "entry_kind"},
+    "service_records": {"record_kind", "row_id", "source_system"},
     "customer": {"c_custkey"},
     "orders": {"o_orderkey"},
 }
@@ -43,6 +47,8 @@ HOT_COLUMNS = {
     "forecast_exports": ("item_code",),
     "call_records": ("queue_id", "agent_id"),
     "web_events": ("user_id",),
+    "pos_entries": ("item_code", "distributor"),
+    "service_records": ("account_id", "parent_id"),
 }
 DAMAGE_RATE = 0.06
 

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable, Sequence
+from datetime import date
+from decimal import Decimal
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnhouse.functions.dates import fiscal_month
 from tarnhouse.functions.logic import is_true
-from tarnhouse.functions.numbers import rounded_quotient
+from tarnhouse.functions.numbers import positive_or, rounded_quotient
 from tarnhouse.jobs import job
 from tarnhouse.jobs.accounts.conform import customer_group, is_internal_customer
 from tarnhouse.jobs.finance.ledger import period_end, posted
@@ -16,6 +22,7 @@ from tarnhouse.operators.columns import drop_internal
 from tarnhouse.operators.joins import lookup, with_values
 from tarnhouse.operators.keys import EntityKeys
 from tarnhouse.operators.partitioning import gather_by_month
+from tarnhouse.operators.schemas import local_frame
 from tarnhouse.operators.stamps import MONTH, stamp
 from tarnhouse.sources.inputs import ACCOUNT, Inputs
 from tarnhouse.tables.warehouse import Warehouse
@@ -25,15 +32,13 @@ FUND_SCHEMA = """
     fund_id string, category string, forecast_group string, rate decimal(6,4), settlement_months int,
     valid_from date, valid_to date
 """
-CATEGORIES = (
-    "contract_rebate",
-    "volume_discount",
-    "admin_fee",
-    "price_reduction",
-    "slotting_fee",
-    "advertising",
-    "settlement_discount",
-    "free_goods",
+_FUND_TERMS = r"([^,]+),(\w+),([^,]+),(\d\.\d{1,4}),(\d+)(?:,([\d-]*))?(?:,([\d-]*))?"
+# Placeholder terms, so that the job can be tried out; pass those of your own agreements instead.
+EXAMPLE_FUNDS = (
+    "distributor_rebate,rebate,Distributor,0.03,3",
+    "distributor_volume,volume_bonus,Distributor,0.01,12",
+    "hospital_fee,admin_fee,Hospital,0.02,1",
+    "retail_rebate,rebate,Retail,0.02,6",
 )
 # Orders whose type mentions one of these words earn nothing.
 INELIGIBLE_TYPES = ("SAMPLE", "REPLACEMENT", "INTERCOMPANY", "SERVICE")
@@ -52,6 +57,26 @@ ACCRUAL_KEYS = EntityKeys(
 )
 
 
+class Fund(NamedTuple):
+    """The terms of one promotion fund."""
+
+    fund_id: str
+    category: str
+    forecast_group: str
+    rate: Decimal
+    settlement_months: int
+    valid_from: date | None
+    valid_to: date | None
+
+    @classmethod
+    def parse(cls, terms: str) -> Fund:
+        """Read the fields in this order, joined by commas. Dates that are empty or left out set no limit."""
+        if not (parts := re.fullmatch(_FUND_TERMS, terms)):
+            raise ValueError(f"A fund is written as {','.join(cls._fields)}, unlike {terms!r}.")
+        days = (date.fromisoformat(day) if day else None for day in parts.group(6, 7))
+        return cls(*parts.group(1, 2, 3), Decimal(parts[4]), int(parts[5]), *days)
+
+
 def earned_accruals(lines: DataFrame, accounts: DataFrame, funds: DataFrame) -> DataFrame:
     """Give one row per invoiced line of an external customer and fund that its group had on that day.
 
@@ -61,7 +86,7 @@ def earned_accruals(lines: DataFrame, accounts: DataFrame, funds: DataFrame) ->
     customers = accounts.where(~is_internal_customer()).select(*ACCOUNT, customer_group(), bill_to)
     eligible = ~is_cancelled() & ~is_true(order_type_mentions(*INELIGIBLE_TYPES)) & (F.col("amount") != 0)
     invoiced = lookup(with_values(lines, "invoice_date").where(eligible), customers, ACCOUNT, "inner")
-    in_force = F.col("invoice_date").between(F.col("valid_from"), F.coalesce("valid_to", "invoice_date"))
+    in_force = F.col("invoice_date").between(*(F.coalesce(end, "invoice_date") for end in ("valid_from", "valid_to")))
     earned = lookup(invoiced, funds, "forecast_group", "inner").where(in_force)
     return earned.withColumn("amount_accrued", (F.col("amount") * F.col("rate")).cast(MONEY))
 
@@ -72,12 +97,12 @@ def receivables_closed_until(ledger_lines: DataFrame) -> Column:
     return receivables.agg(F.last_day(F.add_months(F.max(period_end()), -1))).scalar()
 
 
-def conformed_accruals(accruals: DataFrame, closed_until: Column) -> DataFrame:
+def conformed_accruals(accruals: DataFrame, closed_until: Column, categories: Iterable[str]) -> DataFrame:
     """Key accruals and split what is still owed by fund category.
 
     An accrual is paid out when the ledger closes the period in which its fund settles. Returns reverse.
     """
-    months_left = F.pmod(-fiscal_month("invoice_date"), F.col("settlement_months"))
+    months_left = F.pmod(-fiscal_month("invoice_date"), positive_or("settlement_months", 1))
     accrued, remaining = F.col("amount_accrued"), F.col("amount_remaining")
     settled = accruals.withColumn("settles_on", F.last_day(F.add_months("invoice_date", months_left))).withColumn(
         "amount_remaining", F.when(F.col("settles_on") <= closed_until, 0).otherwise(accrued)
@@ -98,21 +123,23 @@ def conformed_accruals(accruals: DataFrame, closed_until: Column) -> DataFrame:
         (accrued - remaining).cast(MONEY).alias("amount_settled"),
         remaining,
         rounded_quotient(remaining, F.col("spot_rate"), scale=2).cast(MONEY).alias("remaining_usd"),
-        *(F.when(F.col("category") == name, remaining).otherwise(0).alias(name) for name in CATEGORIES),
+        *(F.when(F.col("category") == name, remaining).otherwise(0).alias(name) for name in categories),
     )
 
 
 @job
 def trade_promotion_accruals(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, funds: DataFrame | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, funds: Sequence[str] = EXAMPLE_FUNDS
 ) -> DataFrame:
     """Accrue what customers earn under promotion funds, linked to their orders, invoices and sites.
 
-    The terms come from the raw table ``promotion_funds`` unless ``funds`` is given; see ``FUND_SCHEMA``.
+    No source system sends the terms. Give each of the ``funds`` as id, category, customer group, rate, months between
+    settlements and, if it has them, first and last day, joined by commas. Each category gets a column of what is owed.
     """
     inputs, warehouse = Inputs(spark, input_dir), Warehouse(spark, output_dir)
-    earned = earned_accruals(inputs.order_lines, inputs.accounts, inputs["promotion_funds"] if funds is None else funds)
-    closed_until = receivables_closed_until(inputs["ledger_lines"])
-    accruals = conformed_accruals(gather_by_month(earned, "invoice_date"), closed_until)
+    terms = [Fund.parse(fund) for fund in funds]
+    earned = earned_accruals(inputs.order_lines, inputs.accounts, local_frame(spark, terms, FUND_SCHEMA))
+    closed_until, categories = receivables_closed_until(inputs["ledger_lines"]), {fund.category for fund in terms}
+    accruals = conformed_accruals(gather_by_month(earned, "invoice_date"), closed_until, sorted(categories))
     table = warehouse.table("silver_promotion_accruals", partition_by=MONTH, gather=False)
     return drop_internal(table.upsert(stamp(accruals, month_of="invoice_date"), "accrual_key", missing="flag"))

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from tarnhouse.functions.arrays import entry_count
 from tarnhouse.functions.dates import business_day_on_or_after, month_start, plausible
-from tarnhouse.functions.numbers import share
+from tarnhouse.functions.logic import is_true
+from tarnhouse.functions.numbers import share, total
 from tarnhouse.jobs import DEFAULT_RUN_DATE, job
 from tarnhouse.jobs.orders.terms import DROP_SHIP_CHANNEL, ORDER, active_holds, is_booked, is_open
+from tarnhouse.jobs.products.units import with_unit_size
 from tarnhouse.operators.columns import drop_internal
 from tarnhouse.operators.joins import lookup, with_group_totals, with_values
 from tarnhouse.operators.keys import EntityKeys
@@ -50,9 +52,14 @@ def shipping_line_fact(spark: SparkSession, input_dir: str, output_dir: str | No
 
 
 def punctuality(lines: DataFrame) -> DataFrame:
-    """Count the lines whose last delivery left by each due date, or within a few days of it."""
-    shipped = lines.withColumn("shipped_on", F.array_max("deliveries.delivery_date"))
-    grain = ["source_system", "warehouse", month_start("shipped_on").alias("ship_month")]
+    """Count the lines, and their pieces, whose last delivery left by each due date or within a few days of it.
+
+    Returns come in rather than go out, and are left out. The lines must carry their ``unit_size``.
+    """
+    outgoing = lines.where(~is_true(F.col("quantity") < 0))
+    shipped = outgoing.withColumn("shipped_on", F.array_max("deliveries.delivery_date"))
+    pieces = (F.col("quantity") * F.col("unit_size")).alias("pieces")
+    grain = ["source_system", "warehouse", month_start("shipped_on").alias("ship_month"), pieces]
     delays = [_days_late(column).alias(name) for name, column in DUE_DATES.items()]
     late = F.col("days_late")
     return (
@@ -62,6 +69,8 @@ def punctuality(lines: DataFrame) -> DataFrame:
             F.count("*").alias("line_count"),
             F.count_if(late <= 0).alias("on_time"),
             *(F.count_if(late <= days).alias(f"within_{days}_days") for days in TOLERANCES),
+            total("pieces").cast("double").alias("pieces"),
+            total("pieces", late <= 0).cast("double").alias("on_time_pieces"),
         )
         .withColumn("on_time_share", share("on_time", "line_count"))
     )
@@ -69,8 +78,10 @@ def punctuality(lines: DataFrame) -> DataFrame:
 
 @job
 def on_time_shipping(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Report per warehouse and month how many lines were shipped by the requested and by the promised date."""
-    report = punctuality(Inputs(spark, input_dir).order_lines)
+    """Report per warehouse and month how much was shipped by the requested and by the promised date."""
+    inputs = Inputs(spark, input_dir)
+    lines = lookup(inputs.order_lines, inputs.products.select("item_code", "uom_rates"), "item_code")
+    report = punctuality(with_unit_size(lines, inputs.control))
     return Warehouse(spark, output_dir).publish("gold_on_time_shipping", report)
 
 

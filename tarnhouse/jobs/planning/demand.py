@@ -32,15 +32,17 @@ def period_setting(control: ControlSheet, name: str, run_date: date) -> Column:
     return F.coalesce(period, month_number(F.lit(run_date)))
 
 
-def monthly_demand(lines: DataFrame, products: DataFrame, control: ControlSheet, run_date: date) -> DataFrame:
-    """Total the booked lines of planned items per requested month, under their successors' codes.
+def monthly_demand(
+    lines: DataFrame, products: DataFrame, control: ControlSheet, run_date: date, day: str = "request_date"
+) -> DataFrame:
+    """Total the booked lines of planned items per month of ``day``, under their successors' codes.
 
     The control sheet names the source systems and the first month.
     """
     sources = control.setting_rows("SOURCE_SYSTEM", run_date).select(F.col("cvalue").alias("source_system"))
     since_start = F.col("demand_period") >= period_setting(control, "START_PERIOD", run_date)
     monthly = (
-        lookup(lines.withColumn("demand_period", month_number("request_date")), sources, "source_system", "semi")
+        lookup(lines.withColumn("demand_period", month_number(day)), sources, "source_system", "semi")
         .where(is_booked() & ~is_cancelled() & since_start)
         .groupBy(*DEMAND_KEY)
         .agg(F.sum("quantity").alias("quantity"), F.count("*").alias("order_lines"))

@@ -34,6 +34,8 @@ ENVELOPE_SOURCES = {
     "location_code": ("location_code", "warehouse", "destination"),
     "quantity": ("quantity",),
 }
+# Beside what was asked for, the history holds what was shipped and invoiced, each under the month of this date.
+FULFILLED_DEMAND = {"SHIPPED_DEMAND": "ship_date", "INVOICED_DEMAND": "invoice_date"}
 
 
 def enveloped(record_type: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -73,7 +75,11 @@ def master_records(inputs: Inputs) -> list[DataFrame]:
 def interface_records(inputs: Inputs, run_date: date) -> DataFrame:
     """Give the ``current`` and ``history`` sets of all master, demand and supply record types."""
     products, control, forecasts = inputs.products, inputs.control, inputs["forecast_exports"]
-    months = stage(demand.monthly_demand(inputs.order_lines, products, control, run_date))
+    lines = inputs.order_lines.withColumn("ship_date", F.array_max("deliveries.delivery_date"))
+    months = stage(demand.monthly_demand(lines, products, control, run_date))
+    measures = {"DEMAND": months} | {
+        kind: demand.monthly_demand(lines, products, control, run_date, day) for kind, day in FULFILLED_DEMAND.items()
+    }
     closed = demand.is_history(control, run_date)
     documents = supply.supply_documents(inputs.order_lines, inputs.supply_plan, products, run_date)
     stock = supply.opening_stock(inputs.lots, products, control, run_date)
@@ -85,7 +91,8 @@ def interface_records(inputs: Inputs, run_date: date) -> DataFrame:
         enveloped("OPEN_ORDER", documents, ["doc_type", "doc_id"]),
         enveloped("OPENING_STOCK", stock, ["item_code", "warehouse", "expiry_date"]),
     ]
-    sets = {"current": stack(current), "history": enveloped("DEMAND", months.where(closed), demand.DEMAND_KEY)}
+    history = (enveloped(kind, rows.where(closed), demand.DEMAND_KEY) for kind, rows in measures.items())
+    sets = {"current": stack(current), "history": stack(history)}
     return stack(rows.select(F.lit(name).alias("record_set"), "*") for name, rows in sets.items())
 
 

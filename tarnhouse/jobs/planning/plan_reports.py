@@ -44,17 +44,12 @@ def planned_order_horizon(spark: SparkSession, input_dir: str, output_dir: str |
 
 
 def monthly_plan(supply_plan: DataFrame) -> DataFrame:
-    """Total the planned orders per route, resource and month of shipping.
-
-    The plan lists a shipment once for every resource that it occupies, so only the first resource counts.
-    """
+    """Total the planned orders per route, resource and month of shipping."""
     dates = {"generation_date": saturday_on_or_after("exported_at"), "ship_date": compact_date("ship_date")}
     orders = with_values(supply_plan.where(F.col("order_kind") == "PLANNED").withColumns(dates), "ship_date")
-    route = ("item_code", "location_dc", "source_location")
-    return (
-        smallest_with_ties(orders, [*route, "ship_date"], "resource_id")
-        .groupBy("generation_date", *route, "resource_id", "uom", F.last_day("ship_date").alias("planned_month"))
-        .agg(total("quantity").alias("quantity"), F.count("*").alias("order_count"))
+    route, month = ("item_code", "location_dc", "source_location"), F.last_day("ship_date").alias("planned_month")
+    return orders.groupBy("generation_date", *route, "resource_id", "uom", month).agg(
+        total("quantity").alias("quantity"), F.count("*").alias("order_count")
     )
 
 
@@ -118,7 +113,7 @@ def purchase_date_history(supply_orders: DataFrame, supply_plan: DataFrame) -> D
         compact_date("ship_date").alias("ship_date"),
     )
     slip = F.datediff("ship_date", "first_ship_date")
-    return lookup(orders, origins, "plan_order_id").withColumn("days_slipped", slip)
+    return orders.join(origins, "plan_order_id", "left").withColumn("days_slipped", slip)
 
 
 @job
@@ -157,3 +152,25 @@ def in_transit_report(
     inputs = Inputs(spark, input_dir)
     shipments = shipments_in_transit(inputs.supply_plan, inputs.control, run_date)
     return Warehouse(spark, output_dir).table("gold_in_transit").overwrite(shipments)
+
+
+def lowest_offers(supply_plan: DataFrame) -> DataFrame:
+    """Give, per item and unit, every vendor with the lowest price, and what buying everything at it would save."""
+    price, item = F.col("unit_price"), ("item_code", "uom")
+    orders = supply_plan.where((F.col("order_kind") == "PURCHASE") & (F.col("quantity") > 0) & (price > 0))
+    named = with_values(orders.withColumnRenamed("source_location", "vendor"), [*item, "vendor"])
+    offers = named.groupBy(*item, "vendor").agg(
+        F.min(price).alias("unit_price"),
+        F.sum("quantity").alias("quantity"),
+        F.sum(F.col("quantity") * price).alias("spend"),
+    )
+    saving = F.sum("spend") - F.sum("quantity") * F.min(price)
+    figures = F.count("*").alias("vendor_count"), saving.cast("decimal(32,4)").alias("possible_saving_usd")
+    return smallest_with_ties(with_group_totals(offers, item, *figures), item, "unit_price").drop("spend")
+
+
+@job
+def cheapest_vendors(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Show buyers which vendors of the latest plan ask least for each item; vendors that tie are all listed."""
+    offers = lowest_offers(Inputs(spark, input_dir).supply_plan)
+    return Warehouse(spark, output_dir).publish("gold_cheapest_vendors", offers)

@@ -1,10 +1,9 @@
 WITH plan AS (
     SELECT DISTINCT * FROM supply_orders WHERE exported_at = (SELECT max(exported_at) FROM supply_orders)
-), on_first_resource AS (
+), dated AS (
     SELECT *, try_strptime(regexp_extract(ship_date, '^\d{8}'), '%Y%m%d')::DATE AS ships_on
     FROM plan
     WHERE order_kind = 'PLANNED' AND ships_on IS NOT NULL
-    QUALIFY rank() OVER (PARTITION BY item_code, location_dc, source_location, ships_on ORDER BY resource_id) = 1
 )
 SELECT
     exported_at::DATE + (6 - dayofweek(exported_at))::INT AS generation_date,
@@ -12,5 +11,5 @@ SELECT
     last_day(ships_on) AS planned_month,
     coalesce(sum(quantity), 0)::BIGINT AS quantity,
     count(*) AS order_count
-FROM on_first_resource
+FROM dated
 GROUP BY ALL

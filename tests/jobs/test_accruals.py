@@ -1,17 +1,35 @@
 from datetime import date, datetime
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
 
-from tarnhouse.jobs.finance.accruals import FUND_SCHEMA, trade_promotion_accruals
-from tests.support import assert_rows, write_raw
+import pytest
+
+from tarnhouse.jobs.finance.accruals import EXAMPLE_FUNDS, Fund, trade_promotion_accruals
+from tests.plain_feeds import month_end
+from tests.support import assert_rows, query_tables, rows_of, write_raw
 
 # Made-up terms: a rebate that is settled quarterly, and a monthly fee that ended in January.
-FUNDS = [
-    ("rebate", "contract_rebate", "Retail", Decimal("0.1000"), 3, date(2024, 1, 1), None),
-    ("fee", "admin_fee", "Retail", Decimal("0.0125"), 1, date(2024, 1, 1), date(2024, 1, 31)),
-]
+FUNDS = ["rebate,contract_rebate,Retail,0.1,3", "fee,admin_fee,Retail,0.0125,1,2024-01-01,2024-01-31"]
+# The lines that earn anything, and the ledger's open period.
+EARNING_LINES = """
+    WITH lines AS (
+        SELECT * FROM order_extracts QUALIFY row_number() OVER (PARTITION BY line_id ORDER BY extract_no DESC) = 1
+    ), accounts AS (
+        SELECT * FROM account_extracts
+        QUALIFY row_number() OVER (PARTITION BY source_system, account_id ORDER BY row_id DESC) = 1
+    )
+    SELECT line_id, invoice_date, amount, coalesce(nullif(nullif(trim(forecast_group, ' '), ''), 'null'), 'Other')
+    FROM lines JOIN accounts USING (source_system, account_id)
+    WHERE invoice_date IS NOT NULL AND amount <> 0
+        AND upper(lines.status) IS DISTINCT FROM 'CANCELLED' AND trim(customer_type, ' ') IS DISTINCT FROM 'I'
+        AND regexp_matches(upper(order_type), 'SAMPLE|REPLACEMENT|INTERCOMPANY|SERVICE') IS NOT TRUE
+"""
+OPEN_PERIOD = r"""
+    SELECT max(try_strptime(period_name, '%b-%y'))::DATE FROM ledger_lines
+    WHERE status = 'P' AND subledger = 'AR' AND period_name SIMILAR TO '[A-Z][a-z]{2}-\d\d'
+"""
 
 
-def test_accruals_are_earned_reversed_and_settled_as_periods_close(spark, frame, warehouse, tmp_path):
+def test_accruals_are_earned_reversed_and_settled_as_periods_close(spark, warehouse, tmp_path):
     accounts = [{"row_id": 1, "account_id": 1}, {"row_id": 2, "account_id": 2, "customer_type": " I"}]
     write_raw(tmp_path, "account_extracts", accounts, source_system="A", extract_no=1, forecast_group=" Retail")
     oddities = [
@@ -31,7 +49,7 @@ def test_accruals_are_earned_reversed_and_settled_as_periods_close(spark, frame,
     def accrued_while_posting_to(period: str):
         posting = {"journal_line_id": 1, "journal_id": 1, "chart_code": "C", "status": "P", "subledger": "AR"}
         raw = write_raw(tmp_path, "ledger_lines", [posting], period_name=period)
-        accruals = trade_promotion_accruals(spark, raw, warehouse.root, frame(FUND_SCHEMA, *FUNDS))
+        accruals = trade_promotion_accruals(spark, raw, warehouse.root, FUNDS)
         return accruals.select("fund_id", "accrual_type", "amount_accrued", "contract_rebate", "remaining_usd")
 
     fee, rebate = ("fee", "ACCRUAL", Decimal("1.28")), ("rebate", "ACCRUAL", Decimal("10.20"))
@@ -39,3 +57,21 @@ def test_accruals_are_earned_reversed_and_settled_as_periods_close(spark, frame,
     owed = [(*fee, 0, 0), (*rebate, Decimal("10.20"), Decimal("5.10")), (*reversal, -5, None)]
     assert_rows(accrued_while_posting_to("Mar-24"), owed)
     assert_rows(accrued_while_posting_to("Apr-24"), [(*fee, 0, 0), (*rebate, 0, 0), (*reversal, 0, None)])
+
+
+def test_accruals_agree_with_trying_every_fund_on_every_line(spark, rough_tables):
+    ((open_from,),), expected = rows_of(query_tables(rough_tables, OPEN_PERIOD)), []
+    for line_id, invoiced, amount, group in rows_of(query_tables(rough_tables, EARNING_LINES)):
+        for fund_id, _, fund_group, rate, months, *_ in map(Fund.parse, EXAMPLE_FUNDS):
+            if group == fund_group:
+                ends = (month_end(invoiced.year + ahead // 12, ahead % 12 + 1) for ahead in range(24))
+                settles_on = next(end for end in ends if end >= invoiced and (end.month - 6) % months == 0)
+                accrued = (amount * rate).quantize(Decimal("0.01"), ROUND_HALF_UP)
+                expected.append((line_id, fund_id, settles_on, accrued, 0 if settles_on < open_from else accrued))
+    columns = ("line_id", "fund_id", "settles_on", "amount_accrued", "amount_remaining")
+    assert_rows(trade_promotion_accruals(spark, str(rough_tables)).select(*columns), expected)
+
+
+def test_unreadable_terms_are_refused():
+    with pytest.raises(ValueError, match="fund_id,category"):
+        Fund.parse("rebate,Retail,3 percent")

@@ -16,7 +16,8 @@ from tarnhouse.tables.warehouse import Warehouse
 logger = logging.getLogger(__name__)
 
 REPORT_SCHEMA = "name string, id string, status string, last_batch bigint, input_rows bigint"
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+# Enough for state that is a few figures per group, as rows are summed before they reach it.
+STATE_PARTITIONS = 8
 
 
 class StreamReport(NamedTuple):
@@ -42,6 +43,19 @@ def active_streams(spark: SparkSession) -> list[StreamReport]:
     return [StreamReport.of(query) for query in spark.streams.active]
 
 
+def stateful_session(spark: SparkSession, state_partitions: int) -> SparkSession:
+    """A session like the given one, whose streams keep their state in so many partitions.
+
+    Every batch writes a state file per partition, and a stream's first run fixes their number for good.
+    """
+    own = spark.newSession()
+    inherited = own.conf.getAll
+    for name, value in (spark.conf.getAll | {"spark.sql.shuffle.partitions": str(state_partitions)}).items():
+        if inherited.get(name) != value:
+            own.conf.set(name, value)
+    return own
+
+
 class Streams:
     """The streams of one job. Each is known by a name, under which the warehouse keeps its files."""
 
@@ -50,7 +64,7 @@ class Streams:
         self._started: list[StreamingQuery] = []
 
     def folder(self, name: str, purpose: str) -> str:
-        """Where a stream keeps its ``checkpoint``, its ``output`` or its ``input``."""
+        """Where a stream keeps its ``checkpoint``, its ``output`` or its notes on its ``input``."""
         return f"{self.warehouse.path('streams', name)}/{purpose}"
 
     def start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
@@ -59,19 +73,6 @@ class Streams:
         self._started.append(named.trigger(availableNow=True).start())
         return self._started[-1]
 
-    def start_stateful(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
-        """Start a stream whose state is small, in no more partitions than there are cores.
-
-        Every batch writes a state file per partition, and the checkpoint fixes their number for good.
-        """
-        spark = self.warehouse.spark
-        usual = spark.conf.get(_SHUFFLE_PARTITIONS)
-        spark.conf.set(_SHUFFLE_PARTITIONS, min(int(usual), spark.sparkContext.defaultParallelism))
-        try:
-            return self.start(name, writer)
-        finally:
-            spark.conf.set(_SHUFFLE_PARTITIONS, usual)
-
     def append(self, name: str, rows: DataFrame, partition_by: Names = ()) -> StreamingQuery:
         """Start appending to the stream's Parquet folder, whose log makes each row count exactly once."""
         writer = rows.writeStream.format("parquet").option("path", self.folder(name, "output"))

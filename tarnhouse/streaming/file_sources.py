@@ -1,24 +1,19 @@
-"""Reading stored tables as file streams, as when a new stream has to catch up on history."""
+"""Reading folders as file streams, where they lie, in batches of a fixed size."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from tarnhouse.errors import DataQualityError
 from tarnhouse.folders import Folder
-from tarnhouse.functions.logic import first_rule
-from tarnhouse.operators.joins import with_values
-from tarnhouse.operators.schemas import Schema, conform, to_struct
+from tarnhouse.operators.schemas import Schema, to_struct
 from tarnhouse.sources.inputs import Inputs
 from tarnhouse.sources.landing import read_landing_folder
-from tarnhouse.tables.table import Table, noting
 
-DEFAULT_BATCHES = 3
+# A batch takes the oldest waiting files up to this size, and at least one.
+BATCH_BYTES = 4 * 1024**3
 LANDING_SCHEMA = {
     "file_path": "string",
     "feed": "string",
@@ -27,85 +22,35 @@ LANDING_SCHEMA = {
     "content": "string",
 }
 
-_BATCH = "replay_batch"
-
 
-def _batched_reader(files: DataFrame, batches: int) -> DataStreamReader:
-    """A stream reader whose batches are of a size that takes the present files in the given number."""
-    return files.sparkSession.readStream.option("maxFilesPerTrigger", max(1, math.ceil(files.count() / batches)))
+def _reader(spark: SparkSession, batch_bytes: int) -> DataStreamReader:
+    # By default, Spark silently skips a file that is dated a week before the newest one.
+    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
 
 
-def folder_stream(spark: SparkSession, folder: str, schema: Schema, batches: int) -> DataFrame:
+def folder_stream(spark: SparkSession, folder: str, schema: Schema, batch_bytes: int) -> DataFrame:
     """Stream the declared columns of a Parquet folder."""
-    reader = _batched_reader(spark.read.format("binaryFile").load(folder), batches)
-    return reader.schema(to_struct(schema)).parquet(folder).select(*schema)
+    return _reader(spark, batch_bytes).schema(to_struct(schema)).parquet(folder).select(*schema)
 
 
-def _stream(source: str, rows: DataFrame, schema: Schema, staging: str, batches: int) -> DataFrame:
-    """Stream the Parquet table at ``source``, of which only ``rows`` are wanted, in several batches.
+def table_stream(inputs: Inputs, table: str, schema: Schema, memory: str, batch_bytes: int) -> DataFrame:
+    """Stream the declared columns of a raw table, normally a folder to which files are added.
 
-    A folder of files is read where it lies, so later runs pick up new files. A stream can't split a single
-    file into batches, so the wanted rows of one are copied, once, to smaller files in ``staging``.
+    A table that is a single file makes a single batch. A stream never reads a file twice, so the folder ``memory``
+    keeps that file's size and time, and a later run fails if it has been replaced.
     """
-    spark = rows.sparkSession
-    if not Folder(spark, source).is_folder():
-        copy = Table(spark, staging)
-        if not copy.exists():
-            files = copy.storage.write(conform(rows, schema), (), rows_per_file=math.ceil(rows.count() / batches))
-            copy.storage.publish(None, "replay", files)
-        (source,) = copy.storage.paths(copy.current().files)
-    return folder_stream(spark, source, schema, batches)
-
-
-def table_stream(inputs: Inputs, table: str, schema: Schema, staging: str, batches: int) -> DataFrame:
-    """Stream the declared columns of a raw table."""
-    return _stream(inputs.path(table), inputs[table], schema, staging, batches)
+    source, path = Folder(inputs.spark, inputs.path(table)), inputs.path(table)
+    if source.exists() and not source.is_folder():
+        noted, state = Folder(inputs.spark, memory), f"{source.size()} bytes of {source.modified_at('')}"
+        if not noted.write_once("source", state) and noted.read_text("source") != state:
+            raise DataQualityError(f"{path} has changed since it was streamed. Deliver new rows as files of a folder.")
+        # Spark streams folders and patterns only, so this is a pattern that matches just the one file.
+        path = f"{path[:-1]}[{path[-1]}]"
+    return folder_stream(inputs.spark, path, schema, batch_bytes)
 
 
-def landing_stream(inputs: Inputs, feed: str, staging: str, batches: int) -> DataFrame:
+def landing_stream(inputs: Inputs, feed: str, memory: str, batch_bytes: int) -> DataFrame:
     """Stream the landed files of one feed, loose or bundled."""
     if inputs.loose_files:
-        return read_landing_folder(_batched_reader(inputs.landing(feed), batches), inputs.loose_files, feed)
-    files = _stream(inputs.path("landing_files"), inputs.landing(feed), LANDING_SCHEMA, staging, batches)
-    return files.where(F.col("feed") == feed)
-
-
-class OrderedReplay:
-    """Delivers a raw table to an inbox in slices of ascending time, so that a watermark drops no stored row.
-
-    Each run slices the files that have appeared since the last one. Rows without a time are left out.
-    """
-
-    def __init__(self, inputs: Inputs, table: str, schema: Schema, staging: str):
-        self._inputs, self._table, self._schema = inputs, table, schema
-        self._inbox = Folder(inputs.spark, f"{staging}/inbox")
-        self._slices = Table(inputs.spark, f"{staging}/slices", partition_by=_BATCH, gather=False)
-
-    def stream(self) -> DataFrame:
-        """The inbox as a stream."""
-        return self._inputs.spark.readStream.schema(to_struct(self._schema)).parquet(f"{self._inbox.path}/*")
-
-    def deliveries(self, time: str, batches: int) -> Iterator[None]:
-        """Deliver one slice at a time; let the stream catch up before asking for the next.
-
-        After a restart the first step delivers nothing, so that the stream finishes the slice it was stopped in.
-        """
-        if self._inbox.glob("*"):
-            yield
-        self._slice_new_files(time, batches)
-        folders = self._slices.current().files.folders if self._slices.exists() else ()
-        for number, folder in sorted((int(folder.rpartition("=")[2]), folder) for folder in folders):
-            if self._slices.storage.folder.move(folder, f"{self._inbox.path}/{number}"):
-                yield
-
-    def _slice_new_files(self, time: str, batches: int) -> None:
-        earlier = self._slices.storage.all_versions()
-        sliced = {file for version in earlier for file in version.details["files"]}
-        files = sorted(set(self._inputs[self._table].inputFiles()) - sliced)
-        if not files:
-            return
-        rows = with_values(conform(self._inputs.spark.read.parquet(*map(unquote, files)), self._schema), time)
-        bounds = rows.approxQuantile(time, [(batch + 1) / batches for batch in range(batches)], 0.01)[:-1]
-        batch = first_rule(((F.col(time) <= int(bound), number) for number, bound in enumerate(bounds)), batches - 1)
-        first = sum(version.details["batches"] for version in earlier)
-        self._slices.append(rows.withColumn(_BATCH, batch + first), noting(files=files, batches=batches))
+        return read_landing_folder(_reader(inputs.spark, batch_bytes), inputs.loose_files, feed)
+    return table_stream(inputs, "landing_files", LANDING_SCHEMA, memory, batch_bytes).where(F.col("feed") == feed)

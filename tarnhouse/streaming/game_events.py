@@ -14,7 +14,7 @@ from tarnhouse.sources.documents import json_lines
 from tarnhouse.sources.inputs import Inputs
 from tarnhouse.sources.landing import POSITION, last_arrival
 from tarnhouse.streaming.control import running_streams
-from tarnhouse.streaming.replay import DEFAULT_BATCHES, folder_stream, landing_stream
+from tarnhouse.streaming.file_sources import BATCH_BYTES, folder_stream, landing_stream
 from tarnhouse.tables.warehouse import Warehouse
 
 BRONZE, SILVER = "game_events_bronze", "game_events_silver"
@@ -49,7 +49,7 @@ def weekly_users(events: DataFrame) -> DataFrame:
 
 @job
 def stream_game_weekly_users(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Stream game events to bronze, those of known devices on to silver, and publish ``gold_weekly_game_users``.
 
@@ -67,9 +67,9 @@ def stream_game_weekly_users(
         silver.replace_partitions(enriched(events, batch_id))
 
     with running_streams(warehouse) as streams:
-        bronze = bronze_events(landing_stream(inputs, "game_json", streams.folder(BRONZE, "input"), batches))
+        bronze = bronze_events(landing_stream(inputs, "game_json", streams.folder(BRONZE, "input"), batch_bytes))
         streams.append(BRONZE, bronze).awaitTermination()
         silver.create(enriched(bronze, 0).schema)
-        stored = folder_stream(spark, streams.folder(BRONZE, "output"), export_schema(bronze), batches)
+        stored = folder_stream(spark, streams.folder(BRONZE, "output"), export_schema(bronze), batch_bytes)
         streams.start(SILVER, stored.writeStream.foreachBatch(append_to_silver))
     return warehouse.publish("gold_weekly_game_users", weekly_users(silver.read()))

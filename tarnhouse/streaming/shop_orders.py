@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tarnhouse.jobs import job
 from tarnhouse.jobs.shop.orders import HEADER_COLUMNS, ITEM_COLUMNS, json_orders
+from tarnhouse.operators.schemas import export_schema
 from tarnhouse.operators.stamps import LOADED_AT, stamp
 from tarnhouse.sources.inputs import Inputs
 from tarnhouse.streaming.control import running_streams
-from tarnhouse.streaming.replay import DEFAULT_BATCHES, landing_stream
+from tarnhouse.streaming.file_sources import BATCH_BYTES, folder_stream, landing_stream
 from tarnhouse.tables.warehouse import Warehouse
 
 ORDERS, LINE_ITEMS = "shop_orders", "shop_line_items"
@@ -18,18 +19,19 @@ ORDERS, LINE_ITEMS = "shop_orders", "shop_line_items"
 
 @job
 def stream_order_append(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Append each order file to the orders and the line items, and return the two tables side by side.
 
-    Rows are tied together by the file they came from, so an order that is sent twice stays two orders.
+    Files are parsed once: an order keeps its list of products, from which a second stream makes the line items. Rows
+    are tied together by the file they came from, so an order that is sent twice stays two orders.
     """
     with running_streams(Warehouse(spark, output_dir)) as streams:
-        files = landing_stream(Inputs(spark, input_dir), "order_json", streams.folder(ORDERS, "input"), batches)
-        parsed = stamp(json_orders(files))
-        orders = parsed.drop("products")
-        line_items = parsed.select("file_path", "ingest_file_name", "order_id", F.inline("products"), LOADED_AT)
-        streams.append(ORDERS, orders, partition_by="submitted_yyyy_mm")
+        files = landing_stream(Inputs(spark, input_dir), "order_json", streams.folder(ORDERS, "input"), batch_bytes)
+        orders = stamp(json_orders(files))
+        streams.append(ORDERS, orders, partition_by="submitted_yyyy_mm").awaitTermination()
+        stored = folder_stream(spark, streams.folder(ORDERS, "output"), export_schema(orders), batch_bytes)
+        line_items = stored.select("file_path", "ingest_file_name", "order_id", F.inline("products"), LOADED_AT)
         streams.append(LINE_ITEMS, line_items)
     items = streams.written(LINE_ITEMS, line_items).select("file_path", *ITEM_COLUMNS)
     address = ("shipping_address_state", "shipping_address_zip")

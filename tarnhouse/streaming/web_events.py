@@ -14,8 +14,8 @@ from tarnhouse.operators.columns import drop_internal
 from tarnhouse.operators.joins import with_values
 from tarnhouse.operators.stamps import MONTH, stamp
 from tarnhouse.sources.inputs import Inputs
-from tarnhouse.streaming.control import running_streams
-from tarnhouse.streaming.replay import DEFAULT_BATCHES, OrderedReplay, table_stream
+from tarnhouse.streaming.control import STATE_PARTITIONS, running_streams, stateful_session
+from tarnhouse.streaming.file_sources import BATCH_BYTES, table_stream
 from tarnhouse.tables.warehouse import Warehouse
 
 VISIT_SCHEMA = {"user_id": "string", "event_timestamp": "bigint", "traffic_source": "string", "device": "string"}
@@ -50,30 +50,30 @@ def _append_events(
     name: str,
     schema: dict[str, str],
     transformation: Callable[[DataFrame], DataFrame],
-    batches: int,
+    batch_bytes: int,
 ) -> DataFrame:
     with running_streams(warehouse) as streams:
-        rows = transformation(table_stream(inputs, "web_events", schema, streams.folder(name, "input"), batches))
+        rows = transformation(table_stream(inputs, "web_events", schema, streams.folder(name, "input"), batch_bytes))
         streams.append(name, rows)
     return streams.written(name, rows)
 
 
 @job
 def stream_email_traffic(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Stream the events that e-mail campaigns brought to a Parquet folder, and return all that it holds."""
     inputs, warehouse = Inputs(spark, input_dir), Warehouse(spark, output_dir)
-    return _append_events(inputs, warehouse, "email_traffic", VISIT_SCHEMA, email_visits, batches)
+    return _append_events(inputs, warehouse, "email_traffic", VISIT_SCHEMA, email_visits, batch_bytes)
 
 
 @job
 def stream_coupon_sales(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Stream the items bought with a coupon to a Parquet folder, and return all that it holds."""
     inputs, warehouse = Inputs(spark, input_dir), Warehouse(spark, output_dir)
-    return _append_events(inputs, warehouse, "coupon_sales", CART_SCHEMA, coupon_sales, batches)
+    return _append_events(inputs, warehouse, "coupon_sales", CART_SCHEMA, coupon_sales, batch_bytes)
 
 
 def _traffic_figures() -> tuple[Column, Column]:
@@ -93,15 +93,19 @@ def hourly_traffic(events: DataFrame) -> DataFrame:
 
 @job
 def stream_hourly_traffic(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
+    state_partitions: int = STATE_PARTITIONS,
 ) -> DataFrame:
     """Keep the table ``hourly_traffic`` up to date with each source's events and estimated users per hour.
 
     Every batch upserts the hours that it changed, so hours that are still open can be queried too, and
-    repeating a batch after a failure does no harm. Each run takes the new events in the order of their times;
-    those more than two hours behind the newest of an earlier run may come too late.
+    repeating a batch after a failure does no harm. Files are taken in the order of their arrival; events more
+    than two hours behind the newest of an earlier batch may come too late.
     """
-    inputs, warehouse = Inputs(spark, input_dir), Warehouse(spark, output_dir)
+    inputs, warehouse = Inputs(stateful_session(spark, state_partitions), input_dir), Warehouse(spark, output_dir)
 
     def stamped(hours: DataFrame) -> DataFrame:
         return stamp(hours, month_of=utc_date("hour_start"))
@@ -114,10 +118,8 @@ def stream_hourly_traffic(
         table.register()
 
     with running_streams(warehouse) as streams:
-        replay = OrderedReplay(inputs, "web_events", VISIT_SCHEMA, streams.folder(table.name, "input"))
-        for _ in replay.deliveries("event_timestamp", batches):
-            writer = hourly_traffic(replay.stream()).writeStream.outputMode("update").foreachBatch(upsert_hours)
-            streams.start_stateful(table.name, writer).awaitTermination()
+        events = table_stream(inputs, "web_events", VISIT_SCHEMA, streams.folder(table.name, "input"), batch_bytes)
+        streams.start(table.name, hourly_traffic(events).writeStream.outputMode("update").foreachBatch(upsert_hours))
     return drop_internal(table.register())
 
 
@@ -128,10 +130,14 @@ def users_by_source(events: DataFrame) -> DataFrame:
 
 @job
 def stream_users_by_source(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
+    state_partitions: int = STATE_PARTITIONS,
 ) -> DataFrame:
     """Refresh the table ``users_by_source`` after every batch with each source's events and estimated users."""
-    inputs, warehouse = Inputs(spark, input_dir), Warehouse(spark, output_dir)
+    inputs, warehouse = Inputs(stateful_session(spark, state_partitions), input_dir), Warehouse(spark, output_dir)
     table = warehouse.table("users_by_source")
 
     def refresh(sources: DataFrame, batch_id: int) -> None:
@@ -139,8 +145,8 @@ def stream_users_by_source(
         table.register()
 
     with running_streams(warehouse) as streams:
-        events = table_stream(inputs, "web_events", VISIT_SCHEMA, streams.folder(table.name, "input"), batches)
+        events = table_stream(inputs, "web_events", VISIT_SCHEMA, streams.folder(table.name, "input"), batch_bytes)
         totals = users_by_source(events)
         table.create(totals.schema)
-        streams.start_stateful(table.name, totals.writeStream.outputMode("complete").foreachBatch(refresh))
+        streams.start(table.name, totals.writeStream.outputMode("complete").foreachBatch(refresh))
     return table.register()

@@ -9,6 +9,7 @@ from statistics import mean
 import pytest
 from pyspark.sql import functions as F
 
+from tarnhouse.errors import DataQualityError
 from tarnhouse.jobs.shop.traffic import weekday_active_users
 from tarnhouse.streaming import web_events
 from tarnhouse.streaming.control import active_streams, running_streams
@@ -40,15 +41,23 @@ def users(events: list[dict]) -> int:
     return len({event["user_id"] for event in events} - {None})
 
 
-def with_new_file(folder, name: str, events: list[dict]) -> str:
-    """Let a file of web events arrive, and give the input folder."""
-    arrived = folder / "raw tables/web_events.parquet"
+def with_new_file(folder, name: str, events: list[dict], table: str = "web_events") -> str:
+    """Let a file of a table arrive, and give the input folder."""
+    arrived = folder / f"raw tables/{table}.parquet"
     arrived.mkdir(parents=True, exist_ok=True)
-    write_raw(folder, "web_events", events)
-    (folder / "web_events.parquet").rename(arrived / f"{name}.parquet")
+    write_raw(folder, table, events)
+    (folder / f"{table}.parquet").rename(arrived / f"{name}.parquet")
     return str(arrived.parent)
 
 
+def in_three_files(folder, table: str, rows: list[dict]) -> str:
+    """Let a table arrive as three files, in the order of its rows, and give the input folder."""
+    size = len(rows) // 3 + 1
+    for start in range(0, len(rows), size):
+        raw = with_new_file(folder, str(start), rows[start : start + size], table)
+    return raw
+
+
 def test_weekday_estimates(spark, rough_tables):
     days = grouped(timed_events(rough_tables), lambda event: event["hour"].date())
     weekdays = grouped(days, lambda day: f"{day:%u-%a}")
@@ -56,30 +65,35 @@ def test_weekday_estimates(spark, rough_tables):
     assert_estimates(weekday_active_users(spark, str(rough_tables)), exact, 0.15, 2)
 
 
-def test_hourly_traffic_counts_every_event_once_despite_a_stop_after_a_write(spark, warehouse, rough_tables):
+def test_hourly_traffic_counts_every_event_once_despite_a_stop_after_a_write(spark, warehouse, rough_tables, tmp_path):
+    in_order = sorted(read_raw(rough_tables, "web_events"), key=lambda event: event["event_timestamp"] or 0)
+    raw = in_three_files(tmp_path, "web_events", in_order)
     with interrupted(Table, "register", at_call=2):
-        web_events.stream_hourly_traffic(spark, str(rough_tables), warehouse.root)
+        web_events.stream_hourly_traffic(spark, raw, warehouse.root, batch_bytes=1)
     assert not spark.table("hourly_traffic").isEmpty()
     hours = grouped(timed_events(rough_tables), itemgetter("traffic_source", "hour"))
     exact = [(*key, len(events), users(events)) for key, events in hours.items()]
-    assert_estimates(web_events.stream_hourly_traffic(spark, str(rough_tables), warehouse.root), exact, 0.25, 4)
+    assert_estimates(web_events.stream_hourly_traffic(spark, raw, warehouse.root, batch_bytes=1), exact, 0.25, 4)
 
 
-def test_users_by_source_survive_a_stop_and_are_known_to_sql(spark, warehouse, rough_tables):
+def test_users_by_source_survive_a_stop_and_are_known_to_sql(spark, warehouse, rough_tables, tmp_path):
+    raw = in_three_files(tmp_path, "web_events", read_raw(rough_tables, "web_events"))
     with interrupted(Table, "overwrite", at_call=2):
-        web_events.stream_users_by_source(spark, str(rough_tables), warehouse.root)
-    web_events.stream_users_by_source(spark, str(rough_tables), warehouse.root)
+        web_events.stream_users_by_source(spark, raw, warehouse.root, batch_bytes=1)
+    web_events.stream_users_by_source(spark, raw, warehouse.root, batch_bytes=1)
     sources = grouped(read_raw(rough_tables, "web_events"), itemgetter("traffic_source"))
     exact = [(source, len(events), users(events)) for source, events in sources.items()]
     assert_estimates(spark.table("users_by_source"), exact, 0.15, 3)
     assert active_streams(spark) == []
 
 
-def test_game_events_reach_gold_once_despite_a_stop_in_silver(spark, warehouse):
+def test_game_events_reach_gold_once_despite_a_stop_in_silver(spark, warehouse, tmp_path):
+    files = [file for file in read_raw(RAW, "landing_files") if file["feed"] in ("game_json", "device_csv")]
+    raw = in_three_files(tmp_path, "landing_files", files)
     with interrupted(Table, "replace_partitions", at_call=2):
-        stream_game_weekly_users(spark, str(RAW), warehouse.root)
+        stream_game_weekly_users(spark, raw, warehouse.root, batch_bytes=1)
     expected = PlainFeeds(RAW).stream_game_weekly_users()
-    assert_rows(stream_game_weekly_users(spark, str(RAW), warehouse.root), expected)
+    assert_rows(stream_game_weekly_users(spark, raw, warehouse.root, batch_bytes=1), expected)
 
 
 def test_a_later_run_appends_only_new_files_under_the_same_stream_id(spark, warehouse, tmp_path):
@@ -91,10 +105,16 @@ def test_a_later_run_appends_only_new_files_under_the_same_stream_id(spark, ware
     assert_rows(runs.agg(F.count_distinct("id"), F.sum("input_rows"), F.max("last_batch")), [(1, 4, 1)])
 
 
+def test_a_single_file_that_was_replaced_is_not_passed_over_in_silence(spark, warehouse, tmp_path):
+    web_events.stream_email_traffic(spark, write_raw(tmp_path, "web_events", [{}]), warehouse.root)
+    with pytest.raises(DataQualityError, match="has changed"):
+        web_events.stream_email_traffic(spark, write_raw(tmp_path, "web_events", [{"user_id": "u"}]), warehouse.root)
+
+
 def test_hourly_traffic_continues_open_hours_with_new_files(spark, warehouse, tmp_path):
     for name, hours in (("first", [9, 1]), ("second", [9, 10, 1])):
         raw = with_new_file(tmp_path, name, [{"event_timestamp": hour * HOUR} for hour in hours])
-        traffic = web_events.stream_hourly_traffic(spark, raw, warehouse.root, batches=1)
+        traffic = web_events.stream_hourly_traffic(spark, raw, warehouse.root)
     assert_rows(traffic.selectExpr("hour(hour_start)", "event_count"), [(1, 1), (9, 2), (10, 1)])
 
 
@@ -123,8 +143,8 @@ def test_events_count_until_their_hour_is_two_hours_behind(spark, warehouse, fra
 
 def test_small_state_is_not_spread_over_the_partitions_meant_for_large_joins(spark, warehouse, settings, tmp_path):
     settings({"spark.sql.shuffle.partitions": "5000"})
-    web_events.stream_users_by_source(spark, with_new_file(tmp_path, "one", [{}]), warehouse.root)
-    assert len(list(tmp_path.rglob("state/0/[0-9]*"))) == spark.sparkContext.defaultParallelism
+    web_events.stream_users_by_source(spark, with_new_file(tmp_path, "one", [{}]), warehouse.root, state_partitions=3)
+    assert len(list(tmp_path.rglob("state/0/[0-9]*"))) == 3
     assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
 
 

@@ -23,6 +23,11 @@ SETTINGS = {
 }
 
 
+def pytest_sessionstart() -> None:
+    """Stop at once, with one message, if the tables can't be found."""
+    data_folder("sf0.001")
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     shared = tmp_path_factory.mktemp("shared")

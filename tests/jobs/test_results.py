@@ -2,19 +2,41 @@
 
 import inspect
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
+from pyspark.sql.types import DataType
 
 from tarnhouse.plans.catalog import all_jobs, result_sql
+from tarnhouse.tables.warehouse import Warehouse
 from tests.plain_feeds import PlainFeeds
 from tests.support import FAR_FROM_UTC, assert_rows, data_folder, query_tables
 
-# The accruals need the terms of promotion funds, which their own tests supply.
-JOBS = {name: job for name, job in all_jobs().items() if name != "trade_promotion_accruals"}
+JOBS = all_jobs()
+# The names and types of the columns that consumers rely on.
+COLUMNS = dict(line.split(": ") for line in Path(__file__).with_name("result_columns.txt").read_text().splitlines())
 STATED = [name for name, job in JOBS.items() if result_sql(job) or hasattr(PlainFeeds, name)]
 STORING = [name for name, job in JOBS.items() if "output_dir" in inspect.signature(job).parameters]
 # A second run of these adds versions, or refuses to overwrite its exports.
 NOT_REPEATABLE = ("versioned_table_history", "file_format_round_trip")
+# Jobs that continue from what they stored. Every test run tries these on empty tables and twice in a row.
+LOADS = (
+    "bronze_order_merge",
+    "bronze_hard_delete",
+    "bronze_snapshot_append",
+    "bronze_csv_merge",
+    "erp_account_conform",
+    "incremental_watermark_load",
+    "key_list_soft_delete",
+    "merge_history_metrics",
+    "order_backup_ingest",
+    "purchase_order_fact",
+    "sales_star_refresh",
+)
+
+
+def exhaustive_but_for_loads(names):
+    return [pytest.param(name, marks=() if name in LOADS else pytest.mark.exhaustive) for name in names]
 
 
 def expected_rows(name, folder):
@@ -23,7 +45,7 @@ def expected_rows(name, folder):
 
 
 @pytest.fixture(scope="module")
-def runs(request, spark, rough_tables, odd_feeds):
+def runs(request, spark, rough_tables, odd_feeds, empty_tables):
     """Run the selected cases a few at a time, as one small job leaves most cores idle.
 
     Those on damaged data get a session of their own, in another time zone.
@@ -33,12 +55,21 @@ def runs(request, spark, rough_tables, odd_feeds):
     settings = {
         "delivered": (spark, data_folder("sf0.01"), data_folder("sf0.1")),
         "damaged": (elsewhere, rough_tables, odd_feeds),
+        "empty": (spark, empty_tables, empty_tables),
     }
 
+    def run_and_look(name, warehouse):
+        result = JOBS[name](spark, str(data_folder("sf0.001")), warehouse.root).toArrow()
+        return result, {table: warehouse.table(table).current().number for table in warehouse.table_names()}
+
     def run(name, data):
+        if data == "twice":
+            warehouse = Warehouse(spark)
+            return run_and_look(name, warehouse), run_and_look(name, warehouse)
         session, tables, feeds = settings[data]
         folder = tables if result_sql(JOBS[name]) else feeds
-        return JOBS[name](session, str(folder)).toArrow(), folder
+        result = JOBS[name](session, str(folder))
+        return result.toArrow(), result.schema, folder
 
     cases = [test.callspec.params for test in request.session.items if "runs" in test.fixturenames]
     threads = ThreadPoolExecutor(5)
@@ -49,24 +80,30 @@ def runs(request, spark, rough_tables, odd_feeds):
 @pytest.mark.parametrize("name", STATED)
 @pytest.mark.parametrize("data", ["delivered", "damaged"])
 def test_result(runs, name, data):
-    result, folder = runs[name, data].result()
+    result, schema, folder = runs[name, data].result()
     expected = expected_rows(name, folder)
     assert len(expected) > 0
     assert_rows(result, expected)
+    if name in COLUMNS:
+        assert schema.simpleString() == DataType.fromDDL(COLUMNS[name]).simpleString()
 
 
-@pytest.mark.exhaustive
-@pytest.mark.parametrize("name", JOBS)
-def test_result_on_empty_tables(spark, empty_tables, name):
-    result = JOBS[name](spark, str(empty_tables))
+@pytest.mark.parametrize("name", exhaustive_but_for_loads(JOBS))
+@pytest.mark.parametrize("data", ["empty"])
+def test_result_on_empty_tables(runs, name, data):
+    result, _, folder = runs[name, data].result()
     if name in STATED:
-        assert_rows(result, expected_rows(name, empty_tables))
+        assert_rows(result, expected_rows(name, folder))
     else:
-        assert all(row.row_count == 0 for row in result.collect())
+        assert all(row["row_count"] == 0 for row in result.to_pylist())
 
 
-@pytest.mark.exhaustive
-@pytest.mark.parametrize("name", [name for name in STORING if name not in NOT_REPEATABLE])
-def test_a_second_run_changes_no_result(spark, warehouse, name):
-    first, second = (JOBS[name](spark, str(data_folder("sf0.001")), warehouse.root).toArrow() for _ in range(2))
+@pytest.mark.parametrize("name", exhaustive_but_for_loads(name for name in STORING if name not in NOT_REPEATABLE))
+@pytest.mark.parametrize("data", ["twice"])
+def test_a_second_run_changes_no_result(runs, name, data):
+    (first, versions_before), (second, versions_after) = runs[name, data].result()
     assert_rows(second, first)
+    # The watermark load is meant to read its look-back again. No other load may write rows without new input.
+    if name in LOADS and name != "incremental_watermark_load":
+        written = [table for table, number in versions_after.items() if number != versions_before[table]]
+        assert [table for table in written if not table.endswith(("_watermarks", "_metrics"))] == []

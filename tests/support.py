@@ -24,6 +24,8 @@ FAR_FROM_UTC = "Pacific/Auckland"
 
 def data_folder(scale: str) -> Path:
     """The folder with the raw tables of one scale, such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise pytest.UsageError("Set TEST_DATA_DIR to the folder that holds the tables sf0.001, sf0.01 and sf0.1.")
     return Path(os.environ["TEST_DATA_DIR"]) / scale
 
 

@@ -11,7 +11,8 @@ WITH RECURSIVE words AS (
 ), shingles AS (
     SELECT DISTINCT
         doc_id,
-        string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS shingle
+        string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+            AS shingle
     FROM placed
     QUALIFY place = 0 OR place + 5 <= n_words
 ), sizes AS (

@@ -52,8 +52,8 @@ def test_empty_tables_give_empty_results(spark, tmp_path):
         write_raw(tmp_path, table, [])
     columns = {"doc_id": pa.int64(), **dict.fromkeys(("repo", "path", "text"), pa.string())}
     pq.write_table(pa.schema(columns).empty_table(), tmp_path / "files.parquet")
-    counts = side_by_side(spark, lambda job: job(spark, str(tmp_path)).count(), [corpus_pipeline.run, *jobs.CORPUS_JOBS])
-    assert set(counts) == {0}
+    everything = [corpus_pipeline.run, *jobs.CORPUS_JOBS]
+    assert set(side_by_side(spark, lambda job: job(spark, str(tmp_path)).toArrow().num_rows, everything)) == {0}
 
 
 def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):

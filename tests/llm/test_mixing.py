@@ -20,7 +20,7 @@ def test_excess_is_shared_anew_until_no_source_overflows(spark):
     # 1000 words by weights 5, 2, 1, 5, 2: "Z" stops at 30 and "é" at 0, which then pushes "a" over its 300.
     docs = corpus(spark, {"Z": [10], "a": [100], "b": [490], "é": [0], None: [400]})
     plan = plan_mix(docs, repeating_weights((5, 2, 1))).select("source", "weight", "target")
-    assert_rows(plan, [("Z", 5.0, 30.0), ("a", 2.0, 300.0), ("b", 1.0, 670 / 3), ("é", 5.0, 0.0), (None, 2.0, 1340 / 3)])
+    assert_rows(plan, [("Z", 5, 30), ("a", 2, 300), ("b", 1, 670 / 3), ("é", 5, 0), (None, 2, 1340 / 3)])
 
 
 def test_sources_miss_their_targets_by_half_a_document_at_most_and_reruns_agree(spark):

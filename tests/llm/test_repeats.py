@@ -45,7 +45,8 @@ def test_removed_bytes_are_those_of_repeated_windows(spark):
     texts += [f"{mark}{exactly(size, str(size))}{mark}" for size in (199, 200, 201) for mark in "12"]
     texts += [split[:150], split[150:], split, exactly(250, "twice") + "-" + exactly(250, "twice")]
     texts += ["é" + exactly(220, "edge") + "é", "©" + exactly(220, "edge") + "è"]
-    rows = [*enumerate(texts), *[(50, prose(60, "row"))] * 2, (50, prose(60, "id")), (None, long[:400]), (None, split[1:])]
+    rows = [*enumerate(texts), *[(50, prose(60, "row"))] * 2, (50, prose(60, "id"))]
+    rows += [(None, long[:400]), (None, split[1:])]
     found = cut_repeats(documents(spark, rows)).select("doc_id", "removed_spans", "kept_bytes")
     assert_rows(found, by_counting(rows, 200))
 

@@ -15,7 +15,9 @@ WITH lines AS (
     FROM lines LEFT JOIN own_sizes USING (item_code, uom) LEFT JOIN global_sizes USING (uom)
     WHERE coalesce(quantity, 0) >= 0
 ), shipped AS (
-    SELECT line_id, source_system, warehouse, request_date, promise_date, line_pieces, max(d.delivery_date) AS shipped_on
+    SELECT
+        line_id, source_system, warehouse, request_date, promise_date, line_pieces,
+        max(d.delivery_date) AS shipped_on
     FROM outgoing, unnest(deliveries) AS entries(d)
     WHERE d.delivery_date IS NOT NULL
     GROUP BY ALL

@@ -19,8 +19,8 @@ SELECT
     r.record_kind, r.source_system, r.record_id,
     coalesce(nullif(trim(account_name, ' '), ''), 'Unknown') AS account_name,
     coalesce(
-        CASE WHEN trim(r.sales_region, ' ') NOT IN ('', 'null') THEN nullif(upper(trim(r.sales_region, ' ')), 'ALL') END,
-        CASE WHEN trim(a.sales_region, ' ') NOT IN ('', 'null') THEN nullif(upper(trim(a.sales_region, ' ')), 'ALL') END,
+        nullif(upper(nullif(nullif(trim(r.sales_region, ' '), ''), 'null')), 'ALL'),
+        nullif(upper(nullif(nullif(trim(a.sales_region, ' '), ''), 'null')), 'ALL'),
         'Unknown'
     ) AS sales_region,
     coalesce(nullif(trim(r.category, ' '), ''), 'Unknown') AS category,

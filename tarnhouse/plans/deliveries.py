@@ -33,7 +33,9 @@ class Delivery(NamedTuple):
         return self.notes[DELIVERED_ROWS][str(self.value)]
 
 
-def deliveries(raw: DataFrame, column: str, new_to: Table | None = None, merge_late: bool = False) -> Iterator[Delivery]:
+def deliveries(
+    raw: DataFrame, column: str, new_to: Table | None = None, merge_late: bool = False
+) -> Iterator[Delivery]:
     """Give the deliveries, one per value of ``column``, oldest first; with a table, only those that it needs.
 
     Those are the ones after the last that it has loaded. But if an earlier one is new or has grown, as when one

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from tarnhouse.errors import EmptyBatchError
 from tarnhouse.operators.cleaning import null_nans, trim_text
 from tarnhouse.operators.columns import Names, name_list, rename_all, safe_name, stack
-from tarnhouse.operators.joins import lookup
 from tarnhouse.operators.quality import reconciles
 from tarnhouse.operators.stamps import MONTH, live_rows, stamp
 from tarnhouse.tables.batch import Batch

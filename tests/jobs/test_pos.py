@@ -4,7 +4,6 @@ from collections import defaultdict
 
 from tarnhouse.jobs.pos.claims import pos_claim_conform, text_value_cleanup
 from tarnhouse.jobs.pos.mart import global_pos_mart
-from tarnhouse.jobs.pos.territories import pos_territory_assignment
 from tarnhouse.plans.catalog import result_sql
 from tests.plain_feeds import cleaned_cell, unit_size
 from tests.support import assert_rows, query_tables, read_raw

@@ -57,7 +57,7 @@ class Vocabulary:
         self.ids: dict[str, int] = {}
         self.scores: dict[str, float] = {}
         self.byte_ids: dict[int, int] = {}
-        self.spellings: dict[int, bytes] = {}
+        self.spellings = [b""] * len(library)
         for number in range(len(library)):
             self._add(library, number)
 

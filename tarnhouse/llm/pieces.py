@@ -9,13 +9,19 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Callable, Iterable, Iterator
-from itertools import chain, groupby
+from array import array
+from collections.abc import Callable, Collection, Iterable, Iterator
+from itertools import islice
+
+import numpy as np
+from numpy.typing import ArrayLike
 
 from tarnhouse.llm.piece_vocabulary import Vocabulary
 
-# The most answers of one kind that are remembered, and the longest word whose ids are.
-_REMEMBERED, _LONGEST_REMEMBERED = 2**19, 64
+# The most answers of one kind that are remembered, and the longest text for which one is.
+_REMEMBERED, _LONGEST_REMEMBERED = 2**19, 32
+# The search's state after so many first characters of a word is remembered too.
+_HEAD = 6
 # How much less than the rarest piece a character outside the vocabulary scores.
 _UNKNOWN_PENALTY = 10
 
@@ -29,6 +35,8 @@ class _Answers(dict):
         self._work_out, self._filled = work_out, filled
 
     def __missing__(self, key: str):
+        if len(key) > _LONGEST_REMEMBERED:
+            return self._work_out(self, key)
         if len(self._filled) >= _REMEMBERED:
             while self._filled:
                 self._filled.pop().clear()
@@ -63,26 +71,23 @@ class PieceModel:
         self._lattice: list[dict] = []
         self._pieces = _Answers(self._new_piece, self._lattice)
         self._windows = _Answers(self._new_window, self._lattice)
-        # Unless pieces span words, all paths meet before each word, whose ids can therefore be remembered.
-        spans_words = any(" " in piece.lstrip(" ") for piece in vocabulary.ids)
-        self._words_of = re.compile(".+" if spans_words else " *+[^ ]+| +", re.DOTALL).findall
-        self._word_ids = _Answers(lambda _, word: tuple(self.stream(word)), [])
+        self._words_of = re.compile(_segment_pattern(vocabulary.ids), re.DOTALL).findall
+        self._heads, self._word_ids = _Answers(self._read_head, []), _Answers(self._read_word, [])
+        self._spellings = np.array([*vocabulary.spellings, "\ufffd".encode()], object)
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
         """The ids of a text, without marks for its beginning and end."""
-        known, ids = self._word_ids, []
-        for word in self._words_of(self.vocabulary.prepare(text)):
-            ids += known[word] if len(word) <= _LONGEST_REMEMBERED else self.stream(word)
+        words = self._words_of(self.vocabulary.prepare(text))
+        ids = np.frombuffer(b"".join(map(self._word_ids.__getitem__, words)), np.int32)
         if self.vocabulary.byte_ids:
             return ids
-        unknown = self.vocabulary.unknown_id
-        return list(chain.from_iterable([number] if number == unknown else run for number, run in groupby(ids)))
+        return ids[(ids != self.vocabulary.unknown_id) | (np.diff(ids, prepend=-1) != 0)]
 
-    def decode(self, ids: Iterable[int | None]) -> str:
-        """The text of some ids. Control ids give nothing; foreign ids and broken UTF-8 give U+FFFD."""
-        spelling, foreign = self.vocabulary.spellings.get, "�".encode()
-        text = b"".join([spelling(number, foreign) for number in ids]).decode(errors="replace")
-        return text.removeprefix(self.vocabulary.prefix)
+    def decode(self, ids: ArrayLike) -> str:
+        """The text of some ids. Control ids give nothing; null or foreign ids and broken UTF-8 give U+FFFD."""
+        ids, foreign = np.asarray(ids, float), len(self._spellings) - 1
+        spelled = self._spellings[np.where((ids >= 0) & (ids < foreign), ids, foreign).astype(np.intp)]
+        return b"".join(spelled.tolist()).decode(errors="replace").removeprefix(self.vocabulary.prefix)
 
     def stream(self, characters: Iterable[str]) -> Iterator[int]:
         """Give the best path's ids while reading, once no later character can change them.
@@ -91,34 +96,56 @@ class PieceModel:
         ``total[i]`` is that path's score. Only the paths to the starts of the window's open ends survive, and none
         of those is longer than the longest piece. What precedes their meeting point is committed and forgotten.
         """
-        window, last, total = self._windows[""], [self._pieces[""]], [0.0]
-        is_bpe, longest = self.vocabulary.is_bpe, self.longest_piece
-        for character in characters:
-            window = window[character]
-            if is_bpe:
+        window, last, total = self._read_head(self._heads, "")
+        characters = iter(characters)
+        while portion := "".join(islice(characters, self.longest_piece)):
+            window = self._advance(window, last, total, portion)
+            if meeting := _meeting_point(last, window):
+                yield from array("i", _path_ids(last, meeting))
+                del last[:meeting], total[:meeting]
+        yield from array("i", _path_ids(last, len(last) - 1))
+
+    def _advance(self, window: _Window, last: list[_Piece], total: list[float], characters: str) -> _Window:
+        """Extend the best paths by some characters. A BPE model's need no scores, as only one is possible."""
+        if self.vocabulary.is_bpe:
+            for character in characters:
+                window = window[character]
                 for best in window.pieces:
                     if best.length == 1 or best[last[-best.length].text]:
+                        last.append(best)
                         break
-            else:
-                score = -math.inf
-                for piece in window.pieces:
-                    if (reached := total[-piece.length] + piece.score) > score:
-                        best, score = piece, reached
-                total.append(score)
+            return window
+        for character in characters:
+            window, score = window[character], -math.inf
+            for piece in window.pieces:
+                if (reached := total[-piece.length] + piece.score) > score:
+                    best, score = piece, reached
             last.append(best)
-            if len(last) > longest and (meeting := _meeting_point(last, window)):
-                yield from _path_ids(last, meeting)
-                del last[:meeting], total[:meeting]
-        yield from _path_ids(last, len(last) - 1)
+            total.append(score)
+        return window
+
+    def _read_head(self, _: dict, head: str) -> tuple[_Window, list[_Piece], list[float]]:
+        last, total = [self._pieces[""]], [0.0]
+        return self._advance(self._windows[""], last, total, head), last, total
+
+    def _read_word(self, _: dict, word: str) -> bytes:
+        """Resume the search after the word's head, which many words share, and commit where all paths meet: its end."""
+        if len(word) > _LONGEST_REMEMBERED:
+            return array("i", self.stream(word)).tobytes()
+        window, last, total = self._heads[word[:_HEAD]]
+        last = last[:]
+        self._advance(window, last, total[:], word[_HEAD:])
+        return _path_ids(last, len(word))
 
     def _new_piece(self, _: dict, text: str) -> _Piece:
         vocabulary = self.vocabulary
         piece = _Piece(self._may_follow, self._lattice)
         piece.text, piece.length, piece.score = text, len(text), vocabulary.scores.get(text, self._unknown_score)
         if text not in vocabulary.ids and vocabulary.byte_ids:
-            piece.ids = tuple(vocabulary.byte_ids[byte] for byte in text.encode())
+            ids = [vocabulary.byte_ids[byte] for byte in text.encode()]
         else:
-            piece.ids = (vocabulary.ids.get(text, vocabulary.unknown_id),)
+            ids = [vocabulary.ids.get(text, vocabulary.unknown_id)]
+        piece.ids = array("i", ids).tobytes()
         return piece
 
     def _may_follow(self, piece: _Piece, before: str) -> bool:
@@ -146,10 +173,19 @@ def _meeting_point(last: list[_Piece], window: _Window) -> int:
     return boundaries.pop()
 
 
-def _path_ids(last: list[_Piece], boundary: int) -> Iterator[int]:
+def _path_ids(last: list[_Piece], boundary: int) -> bytes:
+    """The ids up to a boundary, packed: so they take little room, and are joined without being looked at."""
     backwards = []
     while boundary:
         piece = last[boundary]
         backwards.append(piece.ids)
         boundary -= piece.length
-    return chain.from_iterable(reversed(backwards))
+    return b"".join(backwards[::-1])
+
+
+def _segment_pattern(pieces: Collection[str]) -> str:
+    """Cut where no piece can span, so that all paths meet: before a word, and between it and a following mark."""
+    if any(" " in piece.lstrip(" ") for piece in pieces):
+        return ".+"
+    before_marks = {" ", *(before for piece in pieces for before in re.findall("(?s).(?=[.,!?])", piece))}
+    return f" *+[^ .,!?]++(?:(?<=[{re.escape(''.join(sorted(before_marks)))}])[^ ]++)?| *+[^ ]++| +"

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import os
-from functools import cached_property
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,16 +34,19 @@ def read_model(spark: SparkSession, path: str | None = None) -> bytes:
 
 
 class _Codec:
-    """Is sent to tasks as the model's bytes, from which each builds its own tables."""
+    """Broadcasts the model's bytes. A Python worker builds its tables from them once, for all of its tasks."""
 
-    def __init__(self, model: bytes, verify: bool = False):
-        self._model_bytes, self._verify = model, verify
+    def __init__(self, spark: SparkSession, model: bytes, verify: bool = False):
+        self._shared, self._verify = spark.sparkContext.broadcast({"file": model}), verify
 
-    @cached_property
+    @property
     def _model(self) -> PieceModel:
-        return PieceModel(self._model_bytes)
+        in_worker = self._shared.value
+        if "tables" not in in_worker:
+            in_worker["tables"] = PieceModel(in_worker["file"])
+        return in_worker["tables"]
 
-    def encode(self, text: bytes | None) -> tuple[list[int] | None, bool | None]:
+    def encode(self, text: bytes | None) -> tuple[np.ndarray | None, bool | None]:
         if text is None:
             return None, True
         ids = self._model.encode(text.decode(errors="replace"))
@@ -61,7 +64,7 @@ def tokenize(docs: DataFrame, model: bytes, verify: bool = False) -> DataFrame:
     """
     name = spare_name(docs, "encoded")
     encoded = F.col(name)
-    encode = column_function(_Codec(model, verify).encode, "ids array<int>, round_trip boolean")
+    encode = column_function(_Codec(docs.sparkSession, model, verify).encode, "ids array<int>, round_trip boolean")
     added = {"token_ids": encoded["ids"], "n_tokens": F.zeroifnull(F.array_size(encoded["ids"])).cast("long")}
     checked = {"round_trip": encoded["round_trip"]} if verify else {}
     return docs.withColumn(name, encode(F.col("text").cast("binary"))).withColumns(added | checked).drop(name)
@@ -69,4 +72,4 @@ def tokenize(docs: DataFrame, model: bytes, verify: bool = False) -> DataFrame:
 
 def detokenize(rows: DataFrame, model: bytes) -> DataFrame:
     """Add the ``text`` of ``token_ids``: null for a null list, with U+FFFD for a null or foreign id."""
-    return rows.withColumn("text", column_function(_Codec(model).decode, "string")("token_ids"))
+    return rows.withColumn("text", column_function(_Codec(rows.sparkSession, model).decode, "string")("token_ids"))

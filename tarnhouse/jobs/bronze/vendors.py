@@ -56,6 +56,7 @@ def load_vendor_drops(files: DataFrame, warehouse: Warehouse) -> DataFrame:
             load(warehouse, VENDORS, vendor_rows(drop, headings(drop, BACKSLASH_CSV)), table, **notes)
         except DuplicateKeyError as error:
             warehouse.alert(VENDORS.table, f"The drop of {arrived_at} was rejected. {error}")
+            table.note("rejected", **notes)
     stamps = {name: kind for name, kind in table.read().dtypes if is_internal(name)}
     return conform(table.read(), dict.fromkeys(PUBLISHED_NAMES, "string") | stamps).withColumnsRenamed(PUBLISHED_NAMES)
 

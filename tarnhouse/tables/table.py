@@ -96,6 +96,11 @@ class Table:
         details = (self.storage.version(number).details for number in numbers)
         return next((noted[figure] for noted in details if figure in noted), None)
 
+    def note(self, operation: str, **figures: Any) -> None:
+        """Record figures in the history without changing any row."""
+        base = self.current()
+        self.storage.publish(base, operation, base.files, figures)
+
     def as_one_change(self, operation: str) -> AbstractContextManager[None]:
         """Let a block's writes through this object become one version at its end, or none if it fails."""
         return self.storage.drafting(operation)

@@ -43,13 +43,14 @@ def gold_monthly_sales(lines: DataFrame) -> DataFrame:
 
 
 def daily_jobs(inputs: Inputs) -> list[TableJob]:
-    """The daily job list. The raw tables hold the whole history, so every table is rebuilt in full."""
+    """The daily job list. Only new order extracts are read; the rest is rebuilt, as any line may find its account."""
 
     def rebuilt(table: str, *keys: str) -> LoadSpec:
         return LoadSpec(table, keys, mode="overwrite", allow_empty=True)
 
+    orders = LoadSpec(BRONZE_ORDERS, "line_id", incremental=True, month_of="ordered_at", allow_empty=True)
     return [
-        TableJob(rebuilt(BRONZE_ORDERS, "line_id"), lambda: current_lines(inputs["order_extracts"])),
+        TableJob(orders, current_lines, extracts=lambda: inputs["order_extracts"]),
         TableJob(rebuilt(BRONZE_ACCOUNTS, *ACCOUNT), lambda: current_accounts(inputs["account_extracts"])),
         TableJob(rebuilt("silver_accounts", "account_key"), silver_accounts, [BRONZE_ACCOUNTS]),
         TableJob(rebuilt("silver_orders", "line_id"), silver_orders, [BRONZE_ORDERS, "silver_accounts"]),

@@ -12,6 +12,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from tarnhouse.functions.logic import any_of
+from tarnhouse.plans.deliveries import deliveries
 from tarnhouse.plans.load import LoadSpec, load
 from tarnhouse.session import side_by_side
 from tarnhouse.tables.warehouse import Warehouse
@@ -28,11 +30,15 @@ class RunFailedError(RuntimeError):
 
 @dataclass(frozen=True)
 class TableJob:
-    """How one table is built: ``build`` gets the stored rows of the tables in ``needs``, in that order."""
+    """How one table is built: ``build`` gets the stored rows of the tables in ``needs``, in that order.
+
+    If ``extracts`` gives a raw table, ``build`` first gets the rows of those extracts that the table hasn't had yet.
+    """
 
     spec: LoadSpec
     build: Callable[..., DataFrame]
     needs: Sequence[str] = ()
+    extracts: Callable[[], DataFrame] | None = None
 
 
 class _Outcome(NamedTuple):
@@ -90,5 +96,10 @@ def _run(warehouse: Warehouse, job: TableJob, run_date: date) -> tuple[str, str]
     table = job.spec.open(warehouse)
     if table.last_noted("run_date") == str(run_date):
         return "up to date", f"version {table.current().number}"
-    rows = job.build(*(warehouse.table(name).read() for name in job.needs))
-    return "built", f"{load(warehouse, job.spec, rows, run_date=run_date).rows} rows"
+    given, notes = [warehouse.table(name).read() for name in job.needs], {}
+    if job.extracts:
+        raw = job.extracts()
+        new = list(deliveries(raw, "extract_no", new_to=table, merge_late=True))
+        given.insert(0, raw.where(any_of(extract.rows for extract in new)))
+        notes = new[-1].notes if new else {}
+    return "built", f"{load(warehouse, job.spec, job.build(*given), table, run_date=run_date, **notes).rows} rows"

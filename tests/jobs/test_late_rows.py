@@ -11,6 +11,7 @@ from tarnhouse.jobs.inventory.facts import STOCK, inventory_fact
 from tarnhouse.jobs.products.dimension import PRODUCTS
 from tarnhouse.jobs.sales.star import SalesStar, sales_star_refresh
 from tarnhouse.plans.catalog import result_sql
+from tarnhouse.plans.daily import lakehouse_daily_run
 from tarnhouse.tables.table import Table
 from tests.support import assert_rows, data_folder, final_plan, interrupted, query_tables, read_raw, write_raw
 
@@ -28,6 +29,16 @@ def test_a_late_source_loses_no_line_and_no_older_state_is_published(spark, ware
     assert [version.details["delivery"] for version in versions] == [1, 2, 3, 4, 4]
 
 
+def test_the_daily_run_reads_only_the_new_extract(spark, warehouse, tmp_path):
+    write_raw(tmp_path, "account_extracts", [])
+    rows = [{"extract_no": 1, "line_id": 1}, {"extract_no": 1, "line_id": 2}, {"extract_no": 2, "line_id": 3}]
+    for day, arrived in ((11, rows[:2]), (12, rows)):
+        raw = write_raw(tmp_path, "order_extracts", arrived, **USUAL)
+        lakehouse_daily_run(spark, raw, warehouse.root, date(2024, 6, day))
+    assert warehouse.table("bronze_orders").last_noted("rows") == 1
+    assert warehouse.table("silver_orders").read().count() == 3
+
+
 def test_the_star_redoes_only_touched_months_despite_a_stop_and_late_rows(spark, warehouse, tmp_path):
     def refreshed(*lines: tuple[int, int, int], brand: str | None = "Old"):
         rows = [{"extract_no": no, "line_id": line, "invoice_date": date(2024, month, 5)} for no, line, month in lines]

@@ -49,17 +49,28 @@ class CollisionSearch:
         return (planes @ unit > 0).reshape(cuts, bits) @ (1 << np.arange(bits))
 
     def candidates(self, queries: np.ndarray, others: np.ndarray) -> np.ndarray:
-        """For each query and other vector, whether the latter lies in the window around the query often enough."""
-        lines = self._directions(self.projections, queries.shape[1])
-        collisions = np.zeros((len(queries), len(others)), np.uint8)
-        ranks = np.empty(len(others), np.int32)
+        """For each query and other vector, whether the latter lies in the window around the query often enough.
+
+        On a sorted line, a window is the difference of two prefixes. These are bit sets, and the counts are kept as one
+        bit set per binary digit, so that every machine word counts 64 pairs at once.
+        """
+        lines, shape = self._directions(self.projections, queries.shape[1]), (len(queries), -(-len(others) // 64))
+        # The counts start so high that they overflow just when they have had enough collisions.
+        width = self.min_collisions.bit_length()
+        start = 2**width - self.min_collisions
+        *digits, enough = (np.full(shape, -(start >> digit & 1), "<i8") for digit in range(width + 1))
         for centres, positions in zip(lines @ queries.T, lines @ others.T, strict=True):
             order = np.argsort(positions)
-            ranks[order] = np.arange(len(others))
-            edges = np.searchsorted(positions[order], [centres - self._reach, centres + self._reach])
-            first, stop = edges.astype(np.int32)[:, :, None]
-            collisions += (first <= ranks) & (ranks < stop)
-        return collisions >= self.min_collisions
+            prefixes = np.zeros((len(order) + 1, shape[1]), "<i8")
+            prefixes[np.arange(len(order)) + 1, order // 64] = 1 << order % 64
+            np.bitwise_or.accumulate(prefixes, out=prefixes)
+            first, stop = np.searchsorted(positions[order], [centres - self._reach, centres + self._reach])
+            carry = prefixes[stop] ^ prefixes[first]
+            for digit in digits:
+                digit ^= carry
+                carry &= ~digit
+            enough |= carry
+        return np.unpackbits(enough.view(np.uint8), axis=1, count=len(others), bitorder="little").view(bool)
 
     def verified(self, queries: np.ndarray, others: np.ndarray, candidates: np.ndarray) -> np.ndarray:
         """Those of the candidates whose cosine, in double precision, reaches the threshold."""

@@ -9,7 +9,7 @@ counted, and compared with the other points alone.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -26,7 +26,8 @@ from tarnhouse.llm.tiles import TILE, deal_into_tiles, facing_rows
 from tarnhouse.operators.joins import lookup, with_group_totals, with_values
 from tarnhouse.operators.staging import stage
 
-BLOCK_ROWS = 1024
+BLOCK_ROWS = 4096
+_QUERIES_AT_ONCE = 256
 # Enough that a group with a few hundredths of all points holds one of them.
 _PIVOTS = 256
 _ROUNDING_MARGIN = 1e-9
@@ -44,86 +45,96 @@ def find_near_vectors(
     """
     search = search or CollisionSearch()
     given = vectors.select(F.col("vec_id").cast("long"), F.col("label").cast("string"), "embedding")
+    # Vectors travel in the precision that they come in, and only tasks widen them.
+    stored = "<f4" if dict(given.dtypes)["embedding"] == "array<float>" else "<f8"
     with scratch_tables(vectors.sparkSession, "near-vectors") as keep:
-        units = keep(map_rows(given, _normalise, "vec_id long, space string, point binary, unit binary"))
-        summary = F.min("vec_id").alias("first_id"), F.count("*").alias("copies"), F.first("unit").alias("unit")
-        distinct = keep(with_values(units, "point").groupBy("space", "point").agg(*summary))
-        points = keep(_locate(distinct, search, block_rows))
+        named = keep(map_rows(given, partial(_pack, stored), "vec_id long, space string, point binary, vector binary"))
+        summary = F.min("vec_id").alias("first_id"), F.count("*").alias("copies"), F.first("vector").alias("vector")
+        distinct = keep(with_values(named, "point").groupBy("space", "point").agg(*summary))
+        points = keep(_locate(distinct, stored, search, block_rows))
 
         balls = with_values(points, "ball").groupBy("ball")
         totals = F.count("*").alias("size"), F.sum("copies").alias("ball_copies"), F.min("first_id").alias("ball_id")
         points = lookup(points, keep(balls.agg(*totals).where(F.col("size") > block_rows)), "ball")
-        found = keep(_search_cells(points, search, block_rows))
+        found = keep(_search_cells(points, stored, search, block_rows))
 
         degrees = found.groupBy("point").agg(F.sum("links").alias("links"))
         certain = F.coalesce("ball_copies", "copies") - 1
         per_point = points.join(degrees, "point", "left").select(
             "point", (certain + F.zeroifnull("links")).alias("n_links"), F.coalesce("ball_id", "first_id").alias("twin")
         )
-        counted = keep(lookup(units.select("vec_id", "point"), per_point, "point").drop("point"))
+        counted = keep(lookup(named.select("vec_id", "point"), per_point, "point").drop("point"))
         links = found.select("first_id", "partner").union(counted.select("vec_id", "twin"))
         result = counted.select("vec_id", F.zeroifnull("n_links").alias("n_links"))
         return stage(with_component(result, "vec_id", connected_components(links, keep)), "near-vectors")
 
 
-def _normalise(vec_id: int | None, label: str | None, embedding: list | None) -> list[tuple]:
-    """Give the ``space`` of vectors that this one is compared with, a name for its point there, and its direction."""
-    vector = np.array(embedding or [0], np.float64)
+def _pack(stored: str, vec_id: int | None, label: str | None, embedding: list | None) -> list[tuple]:
+    """Give the ``space`` of vectors that this one is compared with, a name for its point there, and its bytes."""
+    vector = np.array(embedding or [0], stored)
     if vec_id is None or label is None or not np.isfinite(vector).all() or not vector.any():
         return [(vec_id, None, None, None)]
-    vector /= np.abs(vector).max()
-    space, unit = f"{len(vector)} {label}", (vector / np.linalg.norm(vector)).tobytes()
-    return [(vec_id, space, xxhash.xxh3_128_digest(space.encode() + unit), unit)]
+    space = f"{len(vector)} {label}"
+    return [(vec_id, space, xxhash.xxh3_128_digest(space.encode() + vector.tobytes()), vector.tobytes())]
 
 
-def _locate(points: DataFrame, search: CollisionSearch, block_rows: int) -> DataFrame:
+def _units(packed: Sequence[bytes], stored: str) -> np.ndarray:
+    """Vectors of one space, scaled to length 1 in double precision, and in two steps, so that no square overflows."""
+    vectors = np.frombuffer(b"".join(packed), stored).reshape(len(packed), -1).astype(np.float64)
+    vectors /= np.abs(vectors).max(axis=1, keepdims=True)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def _locate(points: DataFrame, stored: str, search: CollisionSearch, block_rows: int) -> DataFrame:
     """Add each point's ``cells``, a unique ``number``, and as its ``ball`` the first pivot that is close enough."""
-    pivots: dict[str, list[tuple[int, np.ndarray]]] = {}
-    sample = lowest_draws(points.select("space", "unit", F.xxhash64("point").alias("draw")), _PIVOTS).collect()
-    for ball, (space, unit, _) in enumerate(sample):
-        pivots.setdefault(space, []).append((ball, np.frombuffer(unit)))
-    stacked = {space: [np.array(part) for part in zip(*own, strict=True)] for space, own in pivots.items()}
+    sample = lowest_draws(points.select("space", "vector", F.xxhash64("point").alias("draw")), _PIVOTS).collect()
+    balls = {row.space: np.flatnonzero([other.space == row.space for other in sample]) for row in sample}
+    pivots = {space: _units([sample[ball].vector for ball in own], stored) for space, own in balls.items()}
     half_way = math.cos(math.acos(search.threshold) / 2) + _ROUNDING_MARGIN
 
-    def locate(space: str, packed: bytes, size: int) -> tuple[np.ndarray, int | None]:
-        unit = np.frombuffer(packed)
-        near = stacked[space][0][stacked[space][1] @ unit >= half_way].tolist() if space in stacked else []
+    def locate(space: str, vector: bytes, size: int) -> tuple[np.ndarray, int | None]:
+        (unit,) = _units([vector], stored)
+        near = balls[space][pivots[space] @ unit >= half_way].tolist() if space in balls else []
         return search.cells(unit, size / block_rows), min(near, default=None)
 
-    place = column_function(locate, "cells array<long>, ball long")("space", "unit", "size")
+    place = column_function(locate, "cells array<long>, ball long")("space", "vector", "size")
     located = with_group_totals(points, "space", F.count("*").alias("size")).withColumn("place", place)
     return located.select(*points.columns, "place.*", F.monotonically_increasing_id().alias("number"))
 
 
-def _search_cells(points: DataFrame, search: CollisionSearch, block_rows: int) -> DataFrame:
+def _search_cells(points: DataFrame, stored: str, search: CollisionSearch, block_rows: int) -> DataFrame:
     """Per point and tile: its number of ``links`` there, and a ``partner`` that stands for all it reaches there."""
-    values = ["point", "unit", "cells", "cut", "first_id", "copies", "family"]
+    values = ["point", "vector", "earlier_cells", "first_id", "copies", "family"]
     members = points.select("*", F.posexplode("cells").alias("cut", "cell")).withColumns(
         {
             "bucket": F.concat_ws(" ", "cut", "cell", "space"),
             "family": F.when(F.col("ball_id").isNull(), F.col("number")).otherwise(-1 - F.col("ball")),
             "weight": F.lit(1),
+            "earlier_cells": F.slice("cells", 1, F.col("cut")),
         }
     )
     tiles = deal_into_tiles(members.select("bucket", "weight", *values), "point", block_rows)
     schema = "point binary, first_id long, links long, partner long"
-    return map_groups(tiles, TILE, [*values, "block"], partial(_search_tile, search), schema)
+    return map_groups(tiles, TILE, [*values, "block"], partial(_search_tile, stored, search), schema)
 
 
-def _search_tile(search: CollisionSearch, tile: tuple, rows: Iterable[tuple]) -> Iterator[tuple]:
+def _search_tile(stored: str, search: CollisionSearch, tile: tuple, rows: Iterable[tuple]) -> Iterator[tuple]:
     names, packed, *numbers = zip(*rows, strict=True)
-    cells, cuts, ids, copies, families, blocks = (np.array(column, np.int64) for column in numbers)
+    earlier_cells, ids, copies, families, blocks = (np.array(column, np.int64) for column in numbers)
     left, right, wanted = facing_rows(tile, blocks, families)
-    # A pair that shares several cells belongs to the first of them.
-    for earlier in cells.T[: cuts[0]]:
-        wanted &= earlier[left, None] != earlier[right]
     if not wanted.any():
         return
-    units = np.frombuffer(b"".join(packed)).reshape(len(names), -1)
-    linked = search.verified(units[left], units[right], wanted & search.candidates(units[left], units[right]))
-    on_left, on_right = np.nonzero(linked)
-    one, other = left[on_left], right[on_right]
-    links = np.bincount(one, copies[other], len(names)) + np.bincount(other, copies[one], len(names))
-    partners = ids[smallest_reachable(len(names), one, other)]
+    units = _units(packed, stored)
+    wanted &= search.candidates(units[left], units[right])
+    links, reached = np.zeros(len(names)), np.arange(len(names))
+    for start in range(0, len(left), _QUERIES_AT_ONCE):
+        some = slice(start, start + _QUERIES_AT_ONCE)
+        on_left, on_right = np.nonzero(search.verified(units[left[some]], units[right], wanted[some]))
+        pairs = np.stack([left[some][on_left], right[on_right]])
+        # A pair that shares several cells belongs to the first of them.
+        for cell in earlier_cells.T:
+            pairs = pairs[:, cell[pairs[0]] != cell[pairs[1]]]
+        links += np.bincount(pairs.ravel(), copies[pairs[::-1].ravel()], len(names))
+        reached = smallest_reachable(len(names), *reached[pairs])[reached]
     for row in np.flatnonzero(links):
-        yield names[row], int(ids[row]), int(links[row]), int(partners[row])
+        yield names[row], int(ids[row]), int(links[row]), int(ids[reached[row]])

@@ -44,6 +44,15 @@ def test_odd_vectors_link_with_nothing_and_repeated_rows_with_each_other(frame):
     assert_rows(found, [*alone, (30, 2, 30, True), (31, 2, 30, False), (31, 2, 30, False)])
 
 
+@pytest.mark.parametrize("projections", [1, 7, 32])
+def test_bit_sets_count_the_same_collisions_as_comparing_every_position(projections):
+    search = CollisionSearch(0.7, 0.01, projections)
+    queries, others = np.split(units(np.random.default_rng(2).normal(size=(200, 3))), [70])
+    lines = np.random.default_rng(0).standard_normal((projections, 3))
+    collisions = (np.abs((queries[:, None] - others) @ lines.T) <= 2 * math.sqrt(2 - 2 * 0.7)).sum(axis=2)
+    assert np.array_equal(search.candidates(queries, others), collisions >= search.min_collisions)
+
+
 def test_borderline_pairs_are_missed_no_more_often_than_asked_and_strangers_are_not_verified():
     dice, search = np.random.default_rng(1), CollisionSearch(miss_probability=0.05)
     one, other = units(dice.normal(size=(2, 1000, 64)))

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnhouse.llm.columns import ascii_lower, attach, spare_name
-from tarnhouse.llm.scratch import scratch_tables
 from tarnhouse.operators.dedup import first_per_key
 from tarnhouse.operators.joins import lookup
 from tarnhouse.operators.staging import stage
@@ -71,12 +70,12 @@ def judge_urls(pages: DataFrame, rules: DataFrame, otherwise: str = ALLOW) -> Da
     """
     url, name = F.col("url"), spare_name(pages, "match")
     address = F.concat(url_host(url), url_path(url))
-    with scratch_tables(pages.sparkSession, "urls") as keep:
-        addresses = keep(pages.select(address.alias("address")).where(F.col("address") != "").distinct())
-        candidates = lookup(_url_tokens(addresses), keep(index_rules(rules, addresses)), "token", "inner")
-        fitting = candidates.where(F.regexp_instr("address", F.col("expression")) > 0)
-        longest = fitting.groupBy("address").agg(F.max(F.struct(F.length("rule"), "verdict", "rule")).alias("best"))
-        matches = stage(longest.select("address", "best.rule", "best.verdict"), "urls")
+    addresses = stage(pages.select(address.alias("address")).where(F.col("address") != "").distinct(), "urls")
+    candidates = lookup(_url_tokens(addresses), stage(index_rules(rules, addresses), "url-rules"), "token", "inner")
+    fitting = candidates.where(F.regexp_instr("address", F.col("expression")) > 0)
+    longest = fitting.groupBy("address").agg(F.max(F.struct(F.length("rule"), "verdict", "rule")).alias("best"))
+    # Not stored: URLs compress so well that, going by the size of their files, Spark would broadcast too many.
+    matches = longest.select("address", "best.rule", "best.verdict")
     rule, verdict = F.col(name)["rule"], F.coalesce(F.col(name)["verdict"], F.lit(otherwise))
     added = {"host": url_host(url), "path": url_path(url), "rule": rule, "verdict": verdict}
     return attach(pages, matches, {"address": address}, name).withColumns(added).drop(name)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tarnhouse.llm.columns import attach, pack_others, spare_name, text_bytes, unpack_others
 from tarnhouse.llm.scratch import Keep, scratch_tables
 from tarnhouse.llm.tasks import column_function, map_groups, map_rows
-from tarnhouse.llm.windows import WINDOWS_AT_ONCE, Anchors, SortedWindows
+from tarnhouse.llm.windows import WINDOWS_AT_ONCE, Anchors, SortedWindows, SubstringHashes
 from tarnhouse.operators.joins import lookup
 from tarnhouse.operators.staging import stage
 
@@ -143,16 +143,16 @@ def _search_homes(excerpts: DataFrame, window_bytes: int) -> DataFrame:
     """Give repeated spans, which have an ``end``, and from split homes the ``content`` to search again."""
     parted = excerpts.withColumn("part", F.pmod(F.xxhash64("doc_id", "text_hash", "start", "parts"), "parts"))
     values, schema = ["content", "doc_id", "text_hash", "start"], f"{_PLACE}, end long, content binary"
-    return map_groups(parted, ["home", "part"], values, partial(_search_home, window_bytes), schema)
+    return map_groups(parted, ["home", "part"], values, partial(_search_home, window_bytes, SubstringHashes()), schema)
 
 
-def _search_home(window_bytes: int, key: tuple, rows: Iterable[tuple]) -> Iterator[tuple]:
+def _search_home(window_bytes: int, hashes: SubstringHashes, key: tuple, rows: Iterable[tuple]) -> Iterator[tuple]:
     _, part = key
     places: dict[bytes, Counter] = defaultdict(Counter)
     for content, *place in rows:
         places[content][tuple(place)] += 1
     contents = list(places)
-    windows = SortedWindows(contents, window_bytes)
+    windows = SortedWindows(contents, window_bytes, hashes)
     for number, first, end in windows.repeated([found.total() for found in places.values()]):
         for doc_id, text_hash, start in places[contents[number]]:
             yield doc_id, text_hash, start + first, start + end, None

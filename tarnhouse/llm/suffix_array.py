@@ -7,14 +7,12 @@ equal prefixes, and then to fill each group from the suffixes that are in place
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import chain
 
-_BYTE_VALUES = 256
 
-
-def suffix_array(text: bytes) -> list[int]:
-    """The start of every suffix, in the suffixes' sort order."""
+def suffix_array(text: Sequence[int]) -> list[int]:
+    """The start of every suffix, in the suffixes' sort order. Symbols are small numbers from 0, such as bytes."""
     group, previous, end, descending = _lyndon_groups(text)
     placed: dict[int, list[int]] = {number: [] for number in reversed(descending)}
     # Starting with the empty suffix, each suffix places those whose Lyndon prefix ends right before it.
@@ -26,18 +24,19 @@ def suffix_array(text: bytes) -> list[int]:
     return list(chain.from_iterable(placed.values()))
 
 
-def _lyndon_groups(text: bytes) -> tuple[list[int], list[int], list[int], list[int]]:
+def _lyndon_groups(text: Sequence[int]) -> tuple[list[int], list[int], list[int], list[int]]:
     """Give each suffix's group, previous smaller suffix and prefix end, and the groups from highest to lowest.
 
-    Groups start out by first byte. The highest open group is final: each member's prefix is appended to that of its
+    Groups start out by first symbol. The highest open group is final: each member's prefix is appended to that of its
     previous smaller suffix, which thereby moves to a new group just above its old one. Position -1, the lists'
     spare last entry, stands for a suffix before the text that is smaller than all.
     """
-    group = [*text, _BYTE_VALUES]
+    symbols = max(text, default=0) + 1
+    group = [*text, symbols]
     previous, end = list(range(-1, len(text))), list(range(1, len(text) + 2))
-    entered: list[list[int]] = [[] for _ in range(_BYTE_VALUES + 1)]
-    for start, byte in enumerate(text):
-        entered[byte].append(start)
+    entered: list[list[int]] = [[] for _ in range(symbols + 1)]
+    for start, symbol in enumerate(text):
+        entered[symbol].append(start)
     split_off: dict[int, list[int]] = {}
     descending = []
     for current in _highest_first(sorted(set(text), reverse=True), split_off):

@@ -14,17 +14,34 @@ WINDOWS_AT_ONCE = 32_768
 _BASE = 0x9E3779B97F4A7C15
 
 
+class SubstringHashes:
+    """Polynomial hashes, of which one pass over a text gives that of any substring."""
+
+    def __init__(self) -> None:
+        self._powers = self._inverse_powers = np.empty(0, np.uint64)
+
+    def of(self, text: bytes, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
+        """The hashes of the bytes from some starts up to as many ends."""
+        if len(text) > len(self._powers):
+            self._powers = np.full(2 * len(text), _BASE, np.uint64).cumprod()
+            self._inverse_powers = np.full(2 * len(text), pow(_BASE, -1, 2**64), np.uint64).cumprod() * np.uint64(_BASE)
+        sums = np.zeros(len(text) + 1, np.uint64)
+        np.cumsum(np.frombuffer(text, np.uint8) * self._powers[: len(text)], out=sums[1:])
+        return (sums[ends] - sums[starts]) * self._inverse_powers[starts]
+
+
 class Anchors:
     """Labels each window with the smallest hash of its substrings of ``anchor_bytes``; equal windows get the same."""
 
     def __init__(self, window_bytes: int, anchor_bytes: int):
         self.window_bytes, self.anchor_bytes = window_bytes, anchor_bytes
-        self._powers = self._inverse_powers = np.empty(0, np.uint64)
+        self._hashes = SubstringHashes()
 
     def stretches(self, text: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
         """Give the runs of windows with one anchor: its hash, their start and stop, and how often it occurs there."""
         for offset in range(0, len(text) - self.window_bytes + 1, WINDOWS_AT_ONCE):
-            hashes = self._hashes(text[offset : offset + WINDOWS_AT_ONCE + self.window_bytes - 1])
+            part = text[offset : offset + WINDOWS_AT_ONCE + self.window_bytes - 1]
+            hashes = self._hashes.of(part, slice(len(part) - self.anchor_bytes + 1), slice(self.anchor_bytes, None))
             anchors = _sliding_minimum(hashes, self.window_bytes - self.anchor_bytes + 1)
             changes = np.concatenate([[True], anchors[1:] != anchors[:-1]])
             starts = np.flatnonzero(changes)
@@ -34,15 +51,6 @@ class Anchors:
             stops = np.append(starts[1:], len(anchors))
             yield anchors[starts].view(np.int64), starts + offset, stops + offset, occurrences
 
-    def _hashes(self, text: bytes) -> np.ndarray:
-        if len(text) > len(self._powers):
-            self._powers = np.full(2 * len(text), _BASE, np.uint64).cumprod()
-            self._inverse_powers = np.full(2 * len(text), pow(_BASE, -1, 2**64), np.uint64).cumprod() * np.uint64(_BASE)
-        sums = np.zeros(len(text) + 1, np.uint64)
-        np.cumsum(np.frombuffer(text, np.uint8) * self._powers[: len(text)], out=sums[1:])
-        shifted = sums[self.anchor_bytes :] - sums[: -self.anchor_bytes]
-        return shifted * self._inverse_powers[: len(shifted)]
-
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     covered = 1
@@ -52,17 +60,35 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+def _in_suffix_order(text: bytes, starts: np.ndarray, window_bytes: int, hashes: SubstringHashes) -> np.ndarray:
+    """Arrange windows by the suffix array of the text's words, which has a fraction of the symbols of its bytes'.
+
+    A word ends with the text's most frequent byte, so none begins with another, and sequences of words sort like
+    their bytes. Windows that start with the same rest of a word then sort like the suffixes after it.
+    """
+    codes = np.frombuffer(text, np.uint8)
+    gap = bytes([np.bincount(codes).argmax()])
+    words = [word + gap for word in text.split(gap)]
+    symbols = {word: symbol for symbol, word in enumerate(sorted(set(words)))}
+    rank = np.zeros(len(words) + 1, np.int64)
+    rank[suffix_array([symbols[word] for word in words])] = np.arange(1, len(words) + 1)
+    word_ends = np.append(np.flatnonzero(codes == gap[0]) + 1, len(text))
+    word = np.searchsorted(word_ends, starts, "right")
+    rest_of_word = hashes.of(text, starts, np.minimum(word_ends[word], starts + window_bytes))
+    return starts[np.lexsort([rank[word + 1], rest_of_word])]
+
+
 class SortedWindows:
     """The windows of some texts in the order of their joint suffix array, in which equal windows are neighbours."""
 
-    def __init__(self, texts: Sequence[bytes], window_bytes: int):
+    def __init__(self, texts: Sequence[bytes], window_bytes: int, hashes: SubstringHashes):
         joined = b"".join(texts)
         lengths = np.array([len(text) for text in texts])
         self._window_bytes = window_bytes
         self._bounds = np.concatenate([[0], lengths.cumsum()])
         self._text_at = np.repeat(np.arange(len(texts)), lengths)
-        suffixes = np.fromiter(suffix_array(joined), np.int64, len(joined))
-        self._starts = suffixes[suffixes + window_bytes <= self._bounds[self._text_at[suffixes] + 1]]
+        starts = np.flatnonzero(np.arange(len(joined)) + window_bytes <= self._bounds[self._text_at + 1])
+        self._starts = _in_suffix_order(joined, starts, window_bytes, hashes)
         windows = np.ndarray(len(joined) - window_bytes + 1, f"S{window_bytes}", joined, strides=1)
         differs = [np.ones(1, bool)]
         for first in range(0, len(self._starts), WINDOWS_AT_ONCE):

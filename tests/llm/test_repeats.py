@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 
 from tarnhouse.llm.repeats import cut_repeats, drop_repeats
 from tarnhouse.llm.suffix_array import suffix_array
+from tarnhouse.llm.windows import SortedWindows, SubstringHashes
 from tests.llm.support import assert_columns_carried, documents, prose
 from tests.support import assert_rows
 
@@ -36,6 +37,16 @@ def test_suffixes_are_sorted(text):
     assert suffix_array(text) == sorted(range(len(text)), key=lambda start: text[start:])
 
 
+@settings(deadline=None, database=None, max_examples=400)
+@given(st.lists(st.text("ab \0", min_size=5, max_size=30).map(str.encode), min_size=1, max_size=5))
+def test_sorted_windows_hold_each_distinct_one_once(texts):
+    def windows(parts) -> list[bytes]:
+        return [part[start : start + 5] for part in parts for start in range(len(part) - 4)]
+
+    spans = SortedWindows(texts, 5, SubstringHashes()).distinct()
+    assert sorted(windows(texts[number][first:end] for number, first, end in spans)) == sorted(set(windows(texts)))
+
+
 def test_removed_bytes_are_those_of_repeated_windows(spark):
     def exactly(size: int, seed: str) -> str:
         return "".join(random.Random(seed).choices("abcdefgh \0", k=size))

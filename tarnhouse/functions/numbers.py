@@ -47,10 +47,10 @@ def integer_digits(text: ColumnOrName) -> Column:
 
 
 def exact(number: ColumnOrName, data_type: str) -> Column:
-    """Turn a number into a decimal. One that is too large stops the job, with or without ANSI mode."""
+    """Turn a number into a decimal; NaN and infinity give null. A finite one that is too large stops the job."""
     number = as_column(number)
     complaint = F.concat(number.cast("string"), F.lit(f" is too large for {data_type}."))
-    return F.coalesce(number.try_cast(data_type), F.when(number.isNotNull(), F.raise_error(complaint)))
+    return F.coalesce(number.try_cast(data_type), F.when(finite_or_null(number).isNotNull(), F.raise_error(complaint)))
 
 
 def quotient(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
 
 import numpy as np
@@ -61,14 +61,20 @@ class MinHash:
         words = text.lower().split()
         if not words:
             return 0, None, None
+        hashes = self.hashed_set(words)
+        return len(hashes), xxhash.xxh3_128_digest(b" ".join(words)), self._signature(hashes)
+
+    def hashed_set(self, words: Sequence[bytes]) -> np.ndarray:
+        """The distinct 64-bit hashes of the shingles of some words."""
+        if not words:
+            return np.empty(0, np.uint64)
         word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
         width = min(self.shingle_words, len(words))
         hashes = np.zeros(len(words) - width + 1, np.uint64)
         for skip in range(width):
             hashes = _scramble(hashes + word_hashes[skip : skip + len(hashes)])
         hashes.sort()
-        size = 1 + np.count_nonzero(hashes[1:] != hashes[:-1])
-        return int(size), xxhash.xxh3_128_digest(b" ".join(words)), self._signature(hashes)
+        return hashes[np.append(True, hashes[1:] != hashes[:-1])]
 
     def _signature(self, hashes: np.ndarray) -> bytes:
         values = (hashes >> np.uint64(32)).astype(np.uint32) | 1

@@ -3,6 +3,7 @@
 Documents with the same words are searched as one. The search then takes two passes, so that a group of near copies
 costs about one comparison per member. First, each document is compared with just the earlier one that leads most of
 its buckets. Then every pair that shares a bucket and is still unconnected is compared, so no candidate is skipped.
+Between the two, buckets that a common passage has crowded lose the documents that provably have no partner there.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tarnhouse.llm.columns import pack_others, text_bytes, unpack_others
 from tarnhouse.llm.components import connected_components, with_component
+from tarnhouse.llm.crowds import crowded_buckets, thin_out
 from tarnhouse.llm.minhash import SIGNATURE_VALUE, MinHash
 from tarnhouse.llm.scratch import scratch_tables
 from tarnhouse.llm.tasks import map_groups, map_rows
@@ -30,6 +32,8 @@ BLOCK_SHINGLES = 250_000
 # What a document weighs besides its shingles. It bounds the rows of a block, and so the pairs of a tile.
 _DOCUMENT_WEIGHT = 400
 _PAIRS_AT_ONCE = 16_384
+# From so many blocks of unconnected documents on, counting a bucket's shingles costs less than comparing its pairs.
+_CROWD_BLOCKS = 2
 
 
 def find_near_copies(
@@ -59,7 +63,13 @@ def find_near_copies(
         compare = partial(_links, originals, suspects, minhash, block_shingles)
 
         likely = keep(connected_components(compare(_leaders_and_followers(members)), keep))
-        families = with_component(members, "doc_id", likely).withColumnRenamed("component_id", "family")
+        families = _with_family(members, likely)
+        crowded = keep(crowded_buckets(families, _CROWD_BLOCKS * block_shingles // _DOCUMENT_WEIGHT))
+        if not crowded.isEmpty():
+            remaining = keep(thin_out(lookup(families, crowded, "bucket", "semi"), suspects, minhash, keep))
+            likely = keep(connected_components(likely.union(compare(_leaders_and_followers(remaining))), keep))
+            members = lookup(members, crowded, "bucket", "anti").unionByName(remaining.drop("family"))
+            families = _with_family(members, likely)
         links = likely.union(compare(families)).union(copies.select("doc_id", "original"))
         sizes = sketches.select("doc_id", "n_shingles")
         return stage(with_component(sizes, "doc_id", connected_components(links, keep)), "near-copies")
@@ -89,6 +99,11 @@ def _shared_buckets(originals: DataFrame, minhash: MinHash) -> DataFrame:
     return lookup(banded, buckets.where(F.col("size") > 1).drop("size"), "bucket", "inner")
 
 
+def _with_family(members: DataFrame, components: DataFrame) -> DataFrame:
+    """Add each document's ``family``: the smallest id that it is known to be connected with."""
+    return with_component(members, "doc_id", components).withColumnRenamed("component_id", "family").drop("kept")
+
+
 def _leaders_and_followers(members: DataFrame) -> DataFrame:
     """Buckets of two families: a leader, and the documents that share more bands with it than with other leaders."""
     choices = (

@@ -4,9 +4,13 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from tarnhouse.llm.columns import text_bytes
+from tarnhouse.llm.crowds import crowded_buckets, thin_out
 from tarnhouse.llm.minhash import SIGNATURE_VALUE, MinHash
 from tarnhouse.llm.near_copies import drop_near_copies, find_near_copies
+from tarnhouse.llm.scratch import scratch_tables
 from tests.llm.support import assert_columns_carried, documents, made_up_words, prose, smallest_linked
 from tests.support import assert_rows
 
@@ -50,6 +54,28 @@ def test_components_equal_those_of_all_pairs(spark, block_shingles):
     assert_rows(find_near_copies(documents(spark, rows), block_shingles=block_shingles), by_all_pairs(rows))
 
 
+def form_letter(number: int, own_words: int) -> str:
+    """A passage of 120 shingles, followed by words that no other letter has."""
+    return f"{numbered('form', 0, 124)} {numbered(f'own{number}-', 0, own_words)}"
+
+
+def test_a_crowd_around_one_passage_loses_no_link(spark):
+    texts = [form_letter(number, 45 - number % 33) for number in range(400)]
+    texts += [form_letter(number, 60) + end for number in range(400, 420) for end in ("", " again")]
+    rows = [*enumerate(texts), (1000, numbered("form", 0, 100)), (0, None), (1, form_letter(2, 44))]
+    assert_rows(find_near_copies(documents(spark, rows), block_shingles=10_000), by_all_pairs(rows))
+
+
+def test_only_documents_with_a_possible_partner_stay_in_a_crowd(spark):
+    # Letters are linked if their own words are 40 at most. The last two are known to be copies of each other.
+    texts = [form_letter(*letter) for letter in [(0, 10), (1, 30), (2, 31), (3, 40), (4, 200), (5, 90), (5, 91)]]
+    docs = documents(spark, enumerate(texts)).select("doc_id", text_bytes().alias("text"))
+    members = docs.select(F.lit(0).alias("bucket"), "doc_id", F.least("doc_id", F.lit(5)).alias("family"))
+    assert [crowded_buckets(members, most).count() for most in (4, 5)] == [1, 0]
+    with scratch_tables(spark, "test") as keep:
+        assert_rows(thin_out(members, docs, MinHash(), keep).select("doc_id", "leader"), [(0, 0), (1, 0)])
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     rows = [(3, "a b"), (2, "A b"), (2, "A b"), (4, None), (5, None), (6, ""), (None, "a b"), (7, "y"), (7, "x")]
     docs = documents(spark, rows)

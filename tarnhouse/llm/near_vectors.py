@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import xxhash
@@ -27,6 +27,7 @@ from tarnhouse.operators.joins import lookup, with_group_totals, with_values
 from tarnhouse.operators.staging import stage
 
 BLOCK_ROWS = 4096
+CUTS_AT_ONCE = 3
 _QUERIES_AT_ONCE = 256
 # Enough that a group with a few hundredths of all points holds one of them.
 _PIVOTS = 256
@@ -34,15 +35,21 @@ _ROUNDING_MARGIN = 1e-9
 
 
 def find_near_vectors(
-    vectors: DataFrame, search: CollisionSearch | None = None, block_rows: int = BLOCK_ROWS
+    vectors: DataFrame,
+    search: CollisionSearch | None = None,
+    block_rows: int = BLOCK_ROWS,
+    cuts_at_once: int = CUTS_AT_ONCE,
 ) -> DataFrame:
     """For rows of ``vec_id``, ``embedding`` and ``label``, give ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
     Only vectors with equal labels and lengths are compared, and a cosine equal to the threshold links. A row links
     with nothing if its id, label or vector is null, or if the vector is zero or has a null or non-finite component.
     Repeated rows link with each other; rows that share an id share its component. A task compares two blocks of
-    about ``block_rows`` at a time.
+    about ``block_rows`` at a time. A large label is cut into cells many times over, and each cut copies its vectors;
+    ``cuts_at_once`` bounds how many of those copies lie on the executors' disks. Neither changes the result.
     """
+    if block_rows < 1 or cuts_at_once < 1:
+        raise ValueError("A block must hold a row at least, and a pass a cut.")
     search = search or CollisionSearch()
     given = vectors.select(F.col("vec_id").cast("long"), F.col("label").cast("string"), "embedding")
     # Vectors travel in the precision that they come in, and only tasks widen them.
@@ -52,11 +59,14 @@ def find_near_vectors(
         summary = F.min("vec_id").alias("first_id"), F.count("*").alias("copies"), F.first("vector").alias("vector")
         distinct = keep(with_values(named, "point").groupBy("space", "point").agg(*summary))
         points = keep(_locate(distinct, stored, search, block_rows))
+        cuts = range(points.agg(F.max(F.size("cells"))).first()[0] or 1)
+        passes = [cuts[first : first + cuts_at_once] for first in cuts[::cuts_at_once]]
 
         balls = with_values(points, "ball").groupBy("ball")
         totals = F.count("*").alias("size"), F.sum("copies").alias("ball_copies"), F.min("first_id").alias("ball_id")
         points = lookup(points, keep(balls.agg(*totals).where(F.col("size") > block_rows)), "ball")
-        found = keep(_search_cells(points, stored, search, block_rows))
+        search_cuts = partial(_search_cells, points, stored, search, block_rows)
+        found = reduce(DataFrame.union, [keep(search_cuts(some)) for some in passes])
 
         degrees = found.groupBy("point").agg(F.sum("links").alias("links"))
         certain = F.coalesce("ball_copies", "copies") - 1
@@ -102,10 +112,11 @@ def _locate(points: DataFrame, stored: str, search: CollisionSearch, block_rows:
     return located.select(*points.columns, "place.*", F.monotonically_increasing_id().alias("number"))
 
 
-def _search_cells(points: DataFrame, stored: str, search: CollisionSearch, block_rows: int) -> DataFrame:
+def _search_cells(points: DataFrame, stored: str, search: CollisionSearch, block_rows: int, cuts: range) -> DataFrame:
     """Per point and tile: its number of ``links`` there, and a ``partner`` that stands for all it reaches there."""
     values = ["point", "vector", "earlier_cells", "first_id", "copies", "family"]
-    members = points.select("*", F.posexplode("cells").alias("cut", "cell")).withColumns(
+    placed = points.select("*", F.posexplode("cells").alias("cut", "cell")).where(F.col("cut").isin(*cuts))
+    members = placed.withColumns(
         {
             "bucket": F.concat_ws(" ", "cut", "cell", "space"),
             "family": F.when(F.col("ball_id").isNull(), F.col("number")).otherwise(-1 - F.col("ball")),

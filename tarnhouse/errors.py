@@ -13,6 +13,10 @@ class EmptyBatchError(DataQualityError):
     """A batch that must hold rows has none."""
 
 
+class LateDeliveryError(DataQualityError):
+    """Loading a late delivery would undo later ones that can't be loaded again."""
+
+
 class SchemaError(ValueError):
     """Columns or types don't fit what is declared or stored."""
 

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from numbers import Number
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tarnhouse.errors import LateDeliveryError
 from tarnhouse.functions.logic import any_of
 from tarnhouse.tables.table import Table
 
@@ -38,31 +40,46 @@ def deliveries(
 ) -> Iterator[Delivery]:
     """Give the deliveries, one per value of ``column``, oldest first; with a table, only those that it needs.
 
-    Those are the ones after the last that it has loaded. But if an earlier one is new or has grown, as when one
-    source is late, everything from there on comes again. Writes to the table then stay unpublished until it has caught
-    up, so no reader meets an older state. With ``merge_late``, those deliveries come as one instead.
+    Those are the ones after the last that it has loaded. But if an earlier one is new or has another size, as when
+    one source is late, everything from there on comes again. Writes to the table then stay unpublished until it has
+    caught up, so no reader meets an older state. With ``merge_late``, those deliveries come as one instead.
+
+    Loaded deliveries may be archived, each as a whole. Rows that arrive for a still earlier one are then refused.
     """
     counts = raw.where(F.col(column).isNotNull()).groupBy(column).count().take(MAX_DELIVERIES + 1)
     if len(counts) > MAX_DELIVERIES:
         raise ValueError(f"There are more than {MAX_DELIVERIES} values of {column}; archive the oldest deliveries.")
     counts.sort()
+    loaded = (new_to and new_to.last_noted(DELIVERED_ROWS)) or {}
+    present = {str(value) for value, _ in counts}
+    archived = {name: size for name, size in loaded.items() if name not in present}
 
     def delivery(place: int) -> Delivery:
         value = counts[place][0]
         # Passing the value as text keeps the session's zone away from times that have none.
         rows = F.col(column) == F.lit(str(value)).cast(raw.schema[column].dataType)
-        so_far = {str(earlier): size for earlier, size in counts[: place + 1]}
+        so_far = archived | {str(earlier): size for earlier, size in counts[: place + 1]}
         return Delivery(value, rows, {DELIVERY: value, DELIVERED_ROWS: so_far})
 
-    loaded = (new_to and new_to.last_noted(DELIVERED_ROWS)) or {}
     caught_up = 1 + max((place for place, (value, _) in enumerate(counts) if str(value) in loaded), default=-1)
-    grown = [place for place, (value, size) in enumerate(counts[:caught_up]) if size > loaded.get(str(value), 0)]
-    if grown:
-        logger.warning("%s: rows of %s %s came late, and are loaded now.", new_to.name, column, counts[grown[0]][0])
-        again = [delivery(place) for place in range(grown[0], caught_up)]
+    first = next((place for place, (value, size) in enumerate(counts) if size != loaded.get(str(value))), None)
+    if first is None:
+        return
+    oldest = counts[first][0]
+    if undone := _later_than(oldest, archived):
+        raise LateDeliveryError(f"{new_to.name}: {column} {oldest} came late. Restore {undone} to have it loaded.")
+    if first < caught_up:
+        logger.warning("%s: rows of %s %s came late, and are loaded now.", new_to.name, column, oldest)
+        again = [delivery(place) for place in range(first, caught_up)]
         if merge_late:
             yield again[-1]._replace(rows=any_of(one.rows for one in again))
         else:
             with new_to.as_one_change("reload"):
                 yield from again
     yield from map(delivery, range(caught_up, len(counts)))
+
+
+def _later_than(value: Any, noted: Iterable[str]) -> list[str]:
+    """Those of the values noted as text that follow the given one. Dates and times sort like their text."""
+    kind = type(value) if isinstance(value, Number) else str
+    return [name for name in noted if kind(name) > kind(value)]

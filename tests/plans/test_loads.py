@@ -5,7 +5,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tarnhouse.errors import EmptyBatchError
+from tarnhouse.errors import EmptyBatchError, LateDeliveryError
 from tarnhouse.operators.stamps import DELETED
 from tarnhouse.plans.deliveries import deliveries
 from tarnhouse.plans.job_list import RUN_LOG, RunFailedError, TableJob, in_dependency_order, run_job_list
@@ -83,6 +83,23 @@ def test_deliveries_continue_after_the_last_one_loaded(warehouse, frame):
     assert [one.value for one in deliveries(raw, "at", new_to=spec.open(warehouse))] == times[2:]
 
 
+def test_late_rows_of_an_archived_delivery_are_loaded_unless_they_would_undo_a_later_one(warehouse, frame):
+    spec = LoadSpec("t", "id", incremental=True)
+
+    def load_new(*rows: tuple[int, int]):
+        raw, table = frame("id int, batch int", *rows), spec.open(warehouse)
+        for one in deliveries(raw, "batch", new_to=table):
+            load(warehouse, spec, raw.where(one.rows), table, **one.notes)
+        return table.read().select("id", "batch")
+
+    load_new((1, 9), (2, 9), (3, 9), (4, 10))
+    assert_rows(load_new((4, 9), (5, 9), (4, 10)), [(1, 9), (2, 9), (3, 9), (4, 10), (5, 9)])
+    before = load_new((6, 11))
+    with pytest.raises(LateDeliveryError, match="batch 9.*10"):
+        load_new((4, 9), (6, 11))
+    assert_rows(load_new(), before)
+
+
 def test_more_deliveries_than_can_be_loaded_in_turn_are_refused(spark):
     with pytest.raises(ValueError, match="archive"):
         next(deliveries(spark.range(10_001), "id"))

@@ -21,13 +21,22 @@ FEEDS = {
     ("current", "OPEN_ORDER"): "supply_documents_feed",
     ("current", "OPENING_STOCK"): "opening_inventory",
     ("history", "DEMAND"): "demand_history_feed",
+    ("history", "SHIPPED_DEMAND"): "demand_history_feed",
+    ("history", "INVOICED_DEMAND"): "demand_history_feed",
+}
+# The record types that count a line under another date than the requested one.
+DEMAND_DATES = {
+    "SHIPPED_DEMAND": "list_max([delivery.delivery_date FOR delivery IN deliveries])",
+    "INVOICED_DEMAND": "invoice_date",
 }
 
 
 def test_the_receiver_can_unpack_every_feed_and_check_its_totals(spark, rough_tables, warehouse):
     delivery = planning_interface_export(spark, str(rough_tables), warehouse.root)
     for (record_set, record_type), job in FEEDS.items():
-        expected = query_tables(rough_tables, result_sql(all_jobs()[job]))
+        sql = result_sql(all_jobs()[job]).replace("request_date", DEMAND_DATES.get(record_type, "request_date"))
+        expected = query_tables(rough_tables, sql)
+        assert len(expected) > 0
         key, payload = (F.from_json(part, from_arrow_schema(expected.schema)) for part in ("record_id", "payload"))
         records = delivery.where(f"record_set = '{record_set}' AND record_type = '{record_type}'")
         columns = (F.coalesce(key[name], payload[name]).alias(name) for name in expected.column_names)

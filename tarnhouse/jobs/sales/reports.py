@@ -1,7 +1,8 @@
 """Order intake, sales and backorders for the finance and regional dashboards.
 
 Where a report aggregates, it does so before it joins accounts, so a large customer is joined only once per
-result row.
+result row. With ``bronze_dir``, a report reads the order lines and accounts that the daily run has stored in that
+warehouse, instead of working them out from all extracts.
 """
 
 from __future__ import annotations
@@ -93,10 +94,14 @@ def monthly_sales(
 
 @job
 def twelve_month_sales(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_date: date = DEFAULT_RUN_DATE
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
+    bronze_dir: str | None = None,
 ) -> DataFrame:
     """Report the last twelve full months of external sales and returns per month, customer and product."""
-    inputs = Inputs(spark, input_dir)
+    inputs = Inputs(spark, input_dir, bronze_dir)
     sales = monthly_sales(inputs.order_lines, inputs.accounts, inputs.products, inputs.control, run_date)
     return Warehouse(spark, output_dir).table("gold_twelve_month_sales", "invoice_month").overwrite(sales)
 
@@ -139,10 +144,14 @@ def backorders(lines: DataFrame, accounts: DataFrame, control: ControlSheet, run
 
 @job
 def backorder_report(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_date: date = DEFAULT_RUN_DATE
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
+    bronze_dir: str | None = None,
 ) -> DataFrame:
     """List what external customers are still waiting for, and its value; each month keeps its last list."""
-    inputs, warehouse = Inputs(spark, input_dir), Warehouse(spark, output_dir)
+    inputs, warehouse = Inputs(spark, input_dir, bronze_dir), Warehouse(spark, output_dir)
     lines = backorders(inputs.order_lines, inputs.accounts, inputs.control, run_date)
     table = warehouse.table("gold_backorders", partition_by="month_end", gather=False)
     stored = table.replace_where(lines, F.col("month_end") == F.last_day(F.lit(run_date)), unique="line_id")
@@ -163,9 +172,11 @@ def booked_lines(lines: DataFrame, accounts: DataFrame, products: DataFrame, con
 
 
 @job
-def order_intake(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def order_intake(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, bronze_dir: str | None = None
+) -> DataFrame:
     """Publish booked order lines with customer, product, region, fiscal year and USD amount for finance."""
-    inputs = Inputs(spark, input_dir)
+    inputs = Inputs(spark, input_dir, bronze_dir)
     intake = booked_lines(inputs.order_lines, inputs.accounts, inputs.products, inputs.control)
     table = Warehouse(spark, output_dir).table("gold_order_intake", partition_by=MONTH)
     return drop_internal(table.upsert(stamp(intake, month_of="order_date"), "line_id", missing="delete"))
@@ -198,8 +209,10 @@ def regional_sales(lines: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 @job
-def regional_sales_summary(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def regional_sales_summary(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, bronze_dir: str | None = None
+) -> DataFrame:
     """Feed the regional dashboards, as ``gold_regional_sales``, with USD totals and active customers."""
-    inputs = Inputs(spark, input_dir)
+    inputs = Inputs(spark, input_dir, bronze_dir)
     summary = regional_sales(inputs.order_lines, inputs.accounts)
     return Warehouse(spark, output_dir).publish("gold_regional_sales", summary)

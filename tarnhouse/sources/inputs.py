@@ -48,11 +48,15 @@ def distinct_claims(claims: DataFrame) -> DataFrame:
 
 
 class Inputs:
-    """A folder with one Parquet file or folder per raw table, named ``<table>.parquet``."""
+    """A folder with one Parquet file or folder per raw table, named ``<table>.parquet``.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    ``bronze_dir`` names a warehouse in which the current order lines and accounts are stored already.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, bronze_dir: str | None = None):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self.bronze_dir = bronze_dir
         self._tables: dict[str, DataFrame] = {}
 
     def path(self, table: str) -> str:
@@ -90,7 +94,7 @@ class Inputs:
 
     def _current(self, stored: str, derive: Callable[[DataFrame], DataFrame], extracts: str) -> DataFrame:
         """Reading what the daily run has stored spares a job its largest shuffle: that of the whole history."""
-        bronze = self.spark.conf.get(BRONZE_SETTING, None)
+        bronze = self.bronze_dir or self.spark.conf.get(BRONZE_SETTING, None)
         return drop_internal(Warehouse(self.spark, bronze).table(stored).read()) if bronze else derive(self[extracts])
 
     @property

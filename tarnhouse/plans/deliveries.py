@@ -40,11 +40,12 @@ def deliveries(
 ) -> Iterator[Delivery]:
     """Give the deliveries, one per value of ``column``, oldest first; with a table, only those that it needs.
 
-    Those are the ones after the last that it has loaded. But if an earlier one is new or has another size, as when
-    one source is late, everything from there on comes again. Writes to the table then stay unpublished until it has
-    caught up, so no reader meets an older state. With ``merge_late``, those deliveries come as one instead.
+    Those are the ones after the last that it has loaded. But if an earlier one is new or has grown, as when one
+    source is late, everything from there on comes again. Writes to the table then stay unpublished until it has caught
+    up, so no reader meets an older state. With ``merge_late``, those deliveries come as one instead.
 
     Loaded deliveries may be archived, each as a whole. Rows that arrive for a still earlier one are then refused.
+    One that has only shrunk isn't loaded again, and a warning says so.
     """
     counts = raw.where(F.col(column).isNotNull()).groupBy(column).count().take(MAX_DELIVERIES + 1)
     if len(counts) > MAX_DELIVERIES:
@@ -52,7 +53,9 @@ def deliveries(
     counts.sort()
     loaded = (new_to and new_to.last_noted(DELIVERED_ROWS)) or {}
     present = {str(value) for value, _ in counts}
-    archived = {name: size for name, size in loaded.items() if name not in present}
+    archived = {name: 0 for name in loaded if name not in present}
+    if shrunk := [str(value) for value, size in counts if size < loaded.get(str(value), 0)]:
+        logger.warning("%s: %s %s lost rows since its load, and isn't read again.", new_to.name, column, shrunk)
 
     def delivery(place: int) -> Delivery:
         value = counts[place][0]
@@ -62,7 +65,7 @@ def deliveries(
         return Delivery(value, rows, {DELIVERY: value, DELIVERED_ROWS: so_far})
 
     caught_up = 1 + max((place for place, (value, _) in enumerate(counts) if str(value) in loaded), default=-1)
-    first = next((place for place, (value, size) in enumerate(counts) if size != loaded.get(str(value))), None)
+    first = next((place for place, (value, size) in enumerate(counts) if size > loaded.get(str(value), 0)), None)
     if first is None:
         return
     oldest = counts[first][0]

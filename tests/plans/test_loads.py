@@ -83,7 +83,7 @@ def test_deliveries_continue_after_the_last_one_loaded(warehouse, frame):
     assert [one.value for one in deliveries(raw, "at", new_to=spec.open(warehouse))] == times[2:]
 
 
-def test_late_rows_of_an_archived_delivery_are_loaded_unless_they_would_undo_a_later_one(warehouse, frame):
+def test_late_rows_of_an_archived_delivery_are_loaded_unless_they_would_undo_a_later_one(warehouse, frame, caplog):
     spec = LoadSpec("t", "id", incremental=True)
 
     def load_new(*rows: tuple[int, int]):
@@ -92,7 +92,9 @@ def test_late_rows_of_an_archived_delivery_are_loaded_unless_they_would_undo_a_l
             load(warehouse, spec, raw.where(one.rows), table, **one.notes)
         return table.read().select("id", "batch")
 
-    load_new((1, 9), (2, 9), (3, 9), (4, 10))
+    load_new((1, 9), (2, 9), (3, 9))
+    assert load_new((1, 9)).count() == 3 and "lost rows" in caplog.text
+    load_new((4, 10))
     assert_rows(load_new((4, 9), (5, 9), (4, 10)), [(1, 9), (2, 9), (3, 9), (4, 10), (5, 9)])
     before = load_new((6, 11))
     with pytest.raises(LateDeliveryError, match="batch 9.*10"):

@@ -7,6 +7,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -51,8 +52,14 @@ def stateful_session(spark: SparkSession, state_partitions: int) -> SparkSession
     own = spark.newSession()
     inherited = own.conf.getAll
     for name, value in (spark.conf.getAll | {"spark.sql.shuffle.partitions": str(state_partitions)}).items():
-        if inherited.get(name) != value:
+        if inherited.get(name) == value:
+            continue
+        try:
             own.conf.set(name, value)
+        except AnalysisException as error:
+            # A builder can leave settings of the whole application in a running session, but none can be set there.
+            if error.getCondition() != "CANNOT_MODIFY_CONFIG":
+                raise
     return own
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tarnhouse.errors import DataQualityError
 from tarnhouse.jobs.shop.traffic import weekday_active_users
 from tarnhouse.streaming import web_events
-from tarnhouse.streaming.control import active_streams, running_streams
+from tarnhouse.streaming.control import active_streams, running_streams, stateful_session
 from tarnhouse.streaming.game_events import stream_game_weekly_users
 from tarnhouse.streaming.shop_orders import stream_order_append
 from tarnhouse.tables.table import Table
@@ -148,6 +148,14 @@ def test_small_state_is_not_spread_over_the_partitions_meant_for_large_joins(spa
     assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
 
 
+def test_state_gets_its_own_session_even_if_application_settings_were_given_late(spark):
+    late = spark.newSession()
+    late.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    # This is what a builder does with its settings when a session is running already.
+    late._jsparkSession.sessionState().conf().setConfString("spark.driver.memory", "1g")
+    assert stateful_session(late, 3).conf.get("spark.sql.session.timeZone") == "Asia/Tokyo"
+
+
 def test_a_failing_job_stops_its_streams(spark, warehouse):
     with pytest.raises(Interruption), running_streams(warehouse) as streams:
         streams.append("ticks", spark.readStream.format("rate").load())

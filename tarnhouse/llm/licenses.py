@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarnhouse.llm.columns import literal_table
-from tarnhouse.llm.license_templates import TEMPLATES
+from tarnhouse.llm.license_templates import PROPRIETARY, TEMPLATES
 from tarnhouse.llm.scratch import scratch_tables
 from tarnhouse.operators.dedup import first_per_key
 from tarnhouse.operators.joins import fits_broadcast, lookup, with_values
@@ -25,7 +25,9 @@ _LICENSE_FILE = r"(?i)(?:^|/)(?:(?:un)?licen[cs]e|copying)(?:-[\w.-]+|\.(?:txt|m
 _LEGAL_WORDS = r"(?i)licen[cs]|copyright|rights reserved|released under|permission|redistribut|warrant"
 # A block of comment lines, a copyright line, or else a sentence.
 _PASSAGE = r"(?m)(?:^[ \t]*+(?:#|//|/\*|\*|--|;).*+\R?)++|^[ \t]*+(?i:copyright).*+|\S.*?(?:[.!?](?=\s)|$)"
-_HOLDER_LINE = r"(?m)^[^\w\n]*+copyright[^\w\n]++(?:c[^\w\n]++)?\d{4}.*?(?=licen|released|$)"
+_SENTENCE_END = r"(?<=[.!?])\s"
+_HOLDER = r"^[^\w\n]*+copyright[^\w\n]++(?:c[^\w\n]++)?\d{4}.*?"
+_HOLDER_LINE = rf"(?m){_HOLDER}(?=licen|released|$)"
 _TERM = r"[a-z]+|\d+(?:\.\d+)*+"
 _FOLDER = ("repo", "folder")
 
@@ -37,19 +39,20 @@ def scan_licenses(
 
     That is the ``license``, its ``similarity`` to the template, the path that it is ``declared_in``, and its
     ``origin``: ``license_file``, ``header`` or ``inherited``. All four are null if nothing does. A header is every
-    comment block and sentence with legal words, anywhere in the text. A licence file that matches no template, even
-    an empty one, is ``NOASSERTION`` and is inherited like any other, so that unknown terms aren't overridden.
+    comment block, line and sentence with legal words, anywhere in the text, each alone and all together. A licence
+    file that matches no template, even an empty one, is ``NOASSERTION`` and is inherited like any other, so that
+    unknown terms aren't overridden.
 
     A null text has no header, and a row without repository or path neither inherits nor passes on. Of several
-    templates, or licence files in one directory, the most similar wins, and then the first by name. Repeated rows
-    each get their result.
+    notices, or licence files in one directory, the most similar wins, and then the first by name. Within a file, "All
+    rights reserved" yields to any licence. Repeated rows each get their result.
     """
     spark = files.sparkSession
     with scratch_tables(spark, "licenses") as keep:
         scanned = keep(_extract_notices(files))
         notices = scanned.select("file", F.posexplode("notices").alias("part", "notice"))
-        matches = _best_matches(notices, keep(_term_weights(spark, templates)), len(templates))
-        judged = scanned.drop("notices").join(matches.where(F.col("similarity") >= min_similarity), "file", "left")
+        matches = _best_matches(notices, keep(_term_weights(spark, templates)), len(templates), min_similarity)
+        judged = scanned.drop("notices").join(matches, "file", "left")
         declared = F.coalesce("license", F.when(F.col("is_license_file"), UNRECOGNISED))
         terms = F.struct(declared.alias("license"), "similarity", F.col("path").alias("declared_in"))
         own = keep(judged.withColumn("own", F.when(declared.isNotNull(), terms)).drop("license", "similarity"))
@@ -64,12 +67,12 @@ def scan_licenses(
 
 
 def _extract_notices(files: DataFrame) -> DataFrame:
-    """Reduce texts to their ``notices``. A licence file has three: its title, its header and all of it."""
+    """Reduce texts to their ``notices``: the parts of the header, and of a licence file also its title and all."""
     text, steps = F.col("text"), F.array_remove(F.array_remove(F.split("path", "/"), ""), ".")
     is_license_file = F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False))
-    legal = F.filter(F.regexp_extract_all(text, F.lit(_PASSAGE), 0), lambda passage: passage.rlike(_LEGAL_WORDS))
-    header, title = F.array_join(legal, "\n"), F.regexp_extract(text, r"(?s)\S.*?(?=\n\s*\n|\z)", 0)
-    notices = F.when(is_license_file, F.array(title, header, text)).when(text.rlike(_LEGAL_WORDS), F.array(header))
+    title = F.regexp_extract(text, r"(?s)\S.*?(?=\n\s*\n|\z)", 0)
+    whole = F.when(is_license_file, F.array(title, text)).otherwise(F.array())
+    header = F.when(text.rlike(_LEGAL_WORDS), _header_parts(text)).otherwise(F.array())
     return files.select(
         F.monotonically_increasing_id().alias("file"),
         "doc_id",
@@ -77,10 +80,23 @@ def _extract_notices(files: DataFrame) -> DataFrame:
         "path",
         F.array_join(F.slice(steps, 1, F.greatest(F.array_size(steps) - 1, F.lit(0))), "/").alias("folder"),
         is_license_file.alias("is_license_file"),
-        notices.alias("notices"),
+        F.array_distinct(F.concat(whole, header)).alias("notices"),
     )
 
 
+def _header_parts(text: Column) -> Column:
+    """Legal passages joined, as a notice can span several, and in pieces, as other words would drown a short one."""
+
+    def legal(pieces: Column) -> Column:
+        return F.filter(pieces, lambda piece: piece.rlike(_LEGAL_WORDS))
+
+    passages = legal(F.regexp_extract_all(text, F.lit(_PASSAGE), 0))
+    # On a copyright line, this formula belongs to the holder and declares nothing.
+    wording = F.regexp_replace(text, f"(?im)({_HOLDER})all rights reserved", "$1")
+    pieces = (legal(F.split(wording, end)) for end in (_SENTENCE_END, r"\R", rf"{_SENTENCE_END}|\R"))
+    return F.concat(F.array(F.array_join(passages, "\n")), passages, *pieces)
+
+
 def _term_frequencies(texts: DataFrame, text: str, keys: Sequence[str]) -> DataFrame:
     """Count words and pairs of words, damped by a logarithm. Who holds the copyright says nothing of the terms."""
     wording = F.replace(F.regexp_replace(F.lower(text), _HOLDER_LINE, ""), F.lit("licence"), F.lit("license"))
@@ -116,18 +132,36 @@ def _term_weights(spark: SparkSession, templates: Sequence[tuple[str, str]]) ->
     )
 
 
-def _best_matches(notices: DataFrame, index: DataFrame, templates: int) -> DataFrame:
-    """Each file's most similar template. Its notices are shuffled once, and meet only templates that share a term."""
+def _best_matches(notices: DataFrame, index: DataFrame, templates: int, min_similarity: float) -> DataFrame:
+    """Each file's licence, if any. Its notices are shuffled once, and meet only templates that share a term."""
     index = F.broadcast(index) if fits_broadcast(index) else index
     weight = F.col("frequency") * F.coalesce("rarity", _rarity(templates, F.lit(1)))
+    overlap = F.sum(F.col("weight") * F.col("share"))
+    cosine = F.try_divide(overlap, F.max("length"))
     cosines = (
         lookup(_term_frequencies(notices.repartition("file"), "notice", ["file", "part"]), index, "term")
-        .withColumn("weight", F.try_divide(weight, F.sqrt(F.sum(weight**2).over(Window.partitionBy("file", "part")))))
-        .select("file", "part", "weight", F.inline("postings"))
+        .withColumn("length", F.sqrt(F.sum(weight**2).over(Window.partitionBy("file", "part"))))
+        .select("file", "part", "length", weight.alias("weight"), F.inline("postings"))
         .groupBy("file", "part", "template", "license")
-        .agg(F.round(F.sum(F.col("weight") * F.col("share")), 9).alias("similarity"))
+        .agg(F.round(cosine, 9).alias("similarity"), F.round(overlap, 9).alias("overlap"))
     )
-    return first_per_key(cosines, "file", F.desc("similarity"), F.asc("license")).drop("part", "template")
+    return _choose_licenses(cosines.where(F.col("similarity") >= min_similarity))
+
+
+def _choose_licenses(matches: DataFrame) -> DataFrame:
+    """Let each file's most similar notice decide.
+
+    A piece of a notice can fit several related licences. Unless it is word for word, the one of those wins with whose
+    wording the file has the greatest ``overlap``, so that a clause or a version outside the piece isn't lost.
+    """
+    similarity, reserved = F.col("similarity"), F.col("license") == PROPRIETARY
+    ranked = Window.partitionBy("file").orderBy(reserved, similarity.desc(), "license", "part")
+    same_license = Window.partitionBy("file", "license")
+    greatest = (F.max(name).over(same_license).alias(name) for name in ("similarity", "overlap"))
+    closest = matches.withColumns({"closest": F.first("part").over(ranked), "greatest": F.struct(*greatest)})
+    ranking = reserved, similarity < 1, F.desc("greatest.overlap"), similarity.desc(), F.asc("license")
+    chosen = first_per_key(closest.where("part = closest"), "file", *ranking)
+    return chosen.select("file", "license", "greatest.similarity")
 
 
 def _nearest_license_files(files: DataFrame) -> DataFrame:

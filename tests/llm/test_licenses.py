@@ -69,3 +69,33 @@ def test_similarity_is_the_cosine_of_tf_idf_vectors(spark):
     cosine = sum(weight * vector(templates[0][1]).get(term, 0) for term, weight in vector(notice).items())
     (found,) = scan_licenses(files(spark, [(1, notice, "r", "x")]), templates).collect()
     assert (found.license, found.similarity) == ("A", pytest.approx(cosine))
+
+
+def scan_below_isc(spark, texts) -> list[tuple]:
+    """The licence, origin and similarity of each text, as a file of a repository that is under the ISC licence."""
+    rows = [(-1, "ISC License", "r", "LICENSE"), *((place, text, "r", f"f{place}") for place, text in enumerate(texts))]
+    found = scan_licenses(files(spark, rows)).where("doc_id >= 0").orderBy("doc_id")
+    return [tuple(row) for row in found.select("license", "origin", "similarity").collect()]
+
+
+def test_one_line_notices_are_found_among_other_text(spark):
+    aside = "You need write permission on the output folder before the job starts."
+    notices = {
+        f"Released under the MIT License. {aside}": "MIT",
+        "// SPDX-License-Identifier: MIT\n// Reads the settings and builds a tree of widgets\nint x;": "MIT",
+        f"# Builds widgets. Licensed under the Apache\n# License, Version 2.0. {aside}": "Apache-2.0",
+        f"# {aside}\n# All rights reserved.": PROPRIETARY,
+        f"{HOLDER.strip()} MIT License.": "MIT",
+    }
+    found = scan_below_isc(spark, notices)
+    assert [row[:2] for row in found] == [(name, "header") for name in notices.values()]
+    assert [row[2] for row in found[:2]] == [1, 1]
+
+
+def test_a_piece_of_a_notice_does_not_overrule_the_rest(spark):
+    notices = {
+        indent(f"All rights reserved.\n{wording('BSD-3-Clause')}\nBuilds widgets.", "# "): "BSD-3-Clause",
+        "// All rights reserved.\n// SPDX-License-Identifier: MIT": "MIT",
+        "# Widgets is released under the GNU Lesser\n# General Public License, version 3.": "LGPL-3.0",
+    }
+    assert [row[0] for row in scan_below_isc(spark, notices)] == list(notices.values())

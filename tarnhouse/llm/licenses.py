@@ -6,7 +6,9 @@ vectors. A file that declares nothing inherits from the licence file of the near
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterable, Sequence
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,10 +27,14 @@ _LICENSE_FILE = r"(?i)(?:^|/)(?:(?:un)?licen[cs]e|copying)(?:-[\w.-]+|\.(?:txt|m
 _LEGAL_WORDS = r"(?i)licen[cs]|copyright|rights reserved|released under|permission|redistribut|warrant"
 # A block of comment lines, a copyright line, or else a sentence.
 _PASSAGE = r"(?m)(?:^[ \t]*+(?:#|//|/\*|\*|--|;).*+\R?)++|^[ \t]*+(?i:copyright).*+|\S.*?(?:[.!?](?=\s)|$)"
-_SENTENCE_END = r"(?<=[.!?])\s"
+# Lines without a word, or the mark that opens or closes a docstring or a long comment.
+_PARAGRAPH_END = r"\n(?:[^\w\n]*+\n)++|\"{3}|'{3}|<!--|-->|/\*|\*/"
+_SENTENCE_END = rf"{_PARAGRAPH_END}|(?<=[.!?])\s"
 _HOLDER = r"^[^\w\n]*+copyright[^\w\n]++(?:c[^\w\n]++)?\d{4}.*?"
 _HOLDER_LINE = rf"(?m){_HOLDER}(?=licen|released|$)"
 _TERM = r"[a-z]+|\d+(?:\.\d+)*+"
+# So many words in a row quote a template. Fewer, like "version 2" or the German "mit", are everyday text.
+_QUOTED_WORDS = 3
 _FOLDER = ("repo", "folder")
 
 
@@ -39,9 +45,9 @@ def scan_licenses(
 
     That is the ``license``, its ``similarity`` to the template, the path that it is ``declared_in``, and its
     ``origin``: ``license_file``, ``header`` or ``inherited``. All four are null if nothing does. A header is every
-    comment block, line and sentence with legal words, anywhere in the text, each alone and all together. A licence
-    file that matches no template, even an empty one, is ``NOASSERTION`` and is inherited like any other, so that
-    unknown terms aren't overridden.
+    paragraph, comment block, line and sentence that quotes a template or has legal words, anywhere in the text, each
+    alone and all together. A licence file that matches no template, even an empty one, is ``NOASSERTION`` and is
+    inherited like any other, so that unknown terms aren't overridden.
 
     A null text has no header, and a row without repository or path neither inherits nor passes on. Of several
     notices, or licence files in one directory, the most similar wins, and then the first by name. Within a file, "All
@@ -49,7 +55,7 @@ def scan_licenses(
     """
     spark = files.sparkSession
     with scratch_tables(spark, "licenses") as keep:
-        scanned = keep(_extract_notices(files))
+        scanned = keep(_extract_notices(files, _cue_pattern(templates)))
         notices = scanned.select("file", F.posexplode("notices").alias("part", "notice"))
         matches = _best_matches(notices, keep(_term_weights(spark, templates)), len(templates), min_similarity)
         judged = scanned.drop("notices").join(matches, "file", "left")
@@ -66,13 +72,34 @@ def scan_licenses(
         return stage(resolved.select("doc_id", "repo", "path", "terms.*", origin.alias("origin")), "licenses")
 
 
-def _extract_notices(files: DataFrame) -> DataFrame:
+def _cue_pattern(templates: Sequence[tuple[str, str]]) -> str:
+    """What marks text as legal: a legal word, a few words in a row from anywhere in a template, or a shorter one."""
+    quotes = {
+        " ".join(words[start : start + _QUOTED_WORDS])
+        for _, text in templates
+        if (words := re.findall(_TERM, text.lower(), re.ASCII))
+        for start in range(max(1, len(words) - _QUOTED_WORDS + 1))
+    }
+    return f"{_LEGAL_WORDS}|(?<![a-z]){_any_phrase(sorted(quotes))}"
+
+
+def _any_phrase(phrases: Iterable[str]) -> str:
+    """A pattern for sorted phrases with any marks between their words. A shared beginning is tested only once."""
+    gap, end = r"[^a-z\d]*+", "(?![a-z])"
+    branches = [
+        (gap if first == " " else re.escape(first)) + _any_phrase(phrase[1:] for phrase in alike) if first else end
+        for first, alike in groupby(phrases, lambda phrase: phrase[:1])
+    ]
+    return branches[0] if len(branches) == 1 else f"(?:{'|'.join(branches)})"
+
+
+def _extract_notices(files: DataFrame, cue: str) -> DataFrame:
     """Reduce texts to their ``notices``: the parts of the header, and of a licence file also its title and all."""
     text, steps = F.col("text"), F.array_remove(F.array_remove(F.split("path", "/"), ""), ".")
     is_license_file = F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False))
     title = F.regexp_extract(text, r"(?s)\S.*?(?=\n\s*\n|\z)", 0)
     whole = F.when(is_license_file, F.array(title, text)).otherwise(F.array())
-    header = F.when(text.rlike(_LEGAL_WORDS), _header_parts(text)).otherwise(F.array())
+    header = F.when(text.rlike(cue), _header_parts(text, cue)).otherwise(F.array())
     return files.select(
         F.monotonically_increasing_id().alias("file"),
         "doc_id",
@@ -84,17 +111,21 @@ def _extract_notices(files: DataFrame) -> DataFrame:
     )
 
 
-def _header_parts(text: Column) -> Column:
+def _header_parts(text: Column, cue: str) -> Column:
     """Legal passages joined, as a notice can span several, and in pieces, as other words would drown a short one."""
 
     def legal(pieces: Column) -> Column:
-        return F.filter(pieces, lambda piece: piece.rlike(_LEGAL_WORDS))
+        return F.filter(pieces, lambda piece: piece.rlike(cue))
 
     passages = legal(F.regexp_extract_all(text, F.lit(_PASSAGE), 0))
-    # On a copyright line, this formula belongs to the holder and declares nothing.
+    # On a copyright line, this formula belongs to the holder and declares nothing. Other terms get their own line.
     wording = F.regexp_replace(text, f"(?im)({_HOLDER})all rights reserved", "$1")
+    wording = F.regexp_replace(wording, f"(?im)({_HOLDER})(?={cue})", "$1\n")
+    paragraphs = F.transform(F.split(wording, _PARAGRAPH_END), lambda piece: F.when(piece.rlike(cue), piece))
+    adjoining = F.split(F.array_join(paragraphs, "\n", ""), r"\n\n++")
     pieces = (legal(F.split(wording, end)) for end in (_SENTENCE_END, r"\R", rf"{_SENTENCE_END}|\R"))
-    return F.concat(F.array(F.array_join(passages, "\n")), passages, *pieces)
+    parts = F.concat(F.array(F.array_join(passages, "\n")), passages, adjoining, paragraphs, *pieces)
+    return F.filter(parts, lambda part: part != "")
 
 
 def _term_frequencies(texts: DataFrame, text: str, keys: Sequence[str]) -> DataFrame:

@@ -3,7 +3,7 @@
 import math
 from collections import Counter
 from itertools import pairwise
-from textwrap import indent
+from textwrap import fill, indent
 
 import pytest
 
@@ -99,3 +99,34 @@ def test_a_piece_of_a_notice_does_not_overrule_the_rest(spark):
         "# Widgets is released under the GNU Lesser\n# General Public License, version 3.": "LGPL-3.0",
     }
     assert [row[0] for row in scan_below_isc(spark, notices)] == list(notices.values())
+
+
+def test_every_template_is_found_as_a_header(spark):
+    found = scan_below_isc(spark, [indent(text, "# ") + "\nimport widgets" for _, text in TEMPLATES])
+    assert found == [(name, "header", 1) for name, _ in TEMPLATES]
+
+
+def test_given_templates_need_no_legal_words(spark):
+    templates = [("A", "Share it as you please"), ("B", "Teaware 2")]
+    rows = [(0, f"{prose(50, 0)}\n{text}.", "r", name) for name, text in templates]
+    assert_rows(scan_licenses(files(spark, rows), templates).select("path", "license"), [("A", "A"), ("B", "B")])
+
+
+def test_names_declare_a_licence_but_stray_words_of_them_do_not(spark):
+    names = ["Creative Commons Attribution-NonCommercial 4.0", "Copyright 2021 Made-Up Widgets, CC BY-NC 4.0"]
+    strays = ["Mit.", "# Version 2.0", "limits = [0, 1.0]"]
+    found = [row[:2] for row in scan_below_isc(spark, names + strays)]
+    assert found == [("CC-BY-NC-4.0", "header")] * len(names) + [("ISC", "inherited")] * len(strays)
+
+
+def test_wrapped_notices_are_read_whole(spark):
+    frames = ('"""{}"""', "<!--\n{}\n-->", "/* {} */", "\n{}\n")
+    cases = [
+        (name, f"{prose(60, 1)} widgets\n{frame.format(fill(wording(name), width))}\nwidgets {prose(60, 2)}")
+        for name in sorted({name for name, _ in TEMPLATES})
+        for frame in frames
+        for width in (50, 70, 72)
+    ]
+    clauses = "\n\n".join(fill(clause, 70) for clause in wording("BSD-3-Clause").replace(" 3. ", "|3. ").split("|"))
+    cases.append(("BSD-3-Clause", f'"""\n{clauses}\n"""\n{prose(200, 3)}\n\n{prose(200, 4)} Ask for permission.'))
+    assert scan_below_isc(spark, [text for _, text in cases]) == [(name, "header", 1) for name, _ in cases]

@@ -96,13 +96,16 @@ class PieceModel:
         ``total[i]`` is that path's score. Only the paths to the starts of the window's open ends survive, and none
         of those is longer than the longest piece. What precedes their meeting point is committed and forgotten.
         """
-        window, last, total = self._read_head(self._heads, "")
         characters = iter(characters)
-        while portion := "".join(islice(characters, self.longest_piece)):
-            window = self._advance(window, last, total, portion)
+        window, last, total = self._heads["".join(islice(characters, _HEAD))]
+        last, total = last[:], total[:]
+        while True:
             if meeting := _meeting_point(last, window):
                 yield from array("i", _path_ids(last, meeting))
                 del last[:meeting], total[:meeting]
+            if not (portion := "".join(islice(characters, self.longest_piece))):
+                break
+            window = self._advance(window, last, total, portion)
         yield from array("i", _path_ids(last, len(last) - 1))
 
     def _advance(self, window: _Window, last: list[_Piece], total: list[float], characters: str) -> _Window:
@@ -129,13 +132,7 @@ class PieceModel:
         return self._advance(self._windows[""], last, total, head), last, total
 
     def _read_word(self, _: dict, word: str) -> bytes:
-        """Resume the search after the word's head, which many words share, and commit where all paths meet: its end."""
-        if len(word) > _LONGEST_REMEMBERED:
-            return array("i", self.stream(word)).tobytes()
-        window, last, total = self._heads[word[:_HEAD]]
-        last = last[:]
-        self._advance(window, last, total[:], word[_HEAD:])
-        return _path_ids(last, len(word))
+        return array("i", self.stream(word)).tobytes()
 
     def _new_piece(self, _: dict, text: str) -> _Piece:
         vocabulary = self.vocabulary

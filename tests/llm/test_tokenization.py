@@ -79,6 +79,20 @@ def test_ids_come_while_an_endless_text_is_still_being_read(both):
     assert len(read) - len(own.decode(ids)) <= 3 * own.longest_piece
 
 
+@pytest.mark.parametrize("length", [1, 5, 6, 31, 40])
+def test_new_words_of_any_length_are_committed_where_their_paths_meet(model, both, monkeypatch, length):
+    meetings, meeting_point = [], pieces._meeting_point
+
+    def watched(*arguments):
+        meetings.append(meeting_point(*arguments))
+        return meetings[-1]
+
+    monkeypatch.setattr(pieces, "_meeting_point", watched)
+    word = "".join(islice(cycle("kalomiren"), length))
+    assert PieceModel(model).encode(word).tolist() == both[1].encode(word)
+    assert meetings
+
+
 def test_documents_survive_the_round_trip(spark, model):
     texts = [None, "", " ", "▁ literal ▁", prose(40_000, "long"), "x" * 20_000]
     rows = [*enumerate(texts), (None, "a"), (9, "twice"), (9, "twice")]

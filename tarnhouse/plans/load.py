@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnhouse.errors import EmptyBatchError
+from tarnhouse.functions.logic import named
 from tarnhouse.operators.cleaning import null_nans, trim_text
 from tarnhouse.operators.columns import Names, name_list, rename_all, safe_name, stack
 from tarnhouse.operators.quality import reconciles
@@ -23,7 +24,6 @@ logger = logging.getLogger(__name__)
 # What each keyed mode does with stored rows that the batch lacks.
 _MISSING_ROWS = {"upsert": "keep", "soft_delete": "flag", "hard_delete": "delete"}
 MODES = (*_MISSING_ROWS, "append", "overwrite")
-_ALERTS_PER_LOAD = 20
 
 
 @dataclass(frozen=True)
@@ -116,6 +116,7 @@ def reconcile(warehouse: Warehouse, table: Table, keys: DataFrame, within: Names
     sides = {"_keys": keys, "_live": live_rows(table.read())}
     both = stack(rows.select(*scope, F.lit(1).alias(side)) for side, rows in sides.items())
     counts = both.groupBy(*scope).agg(*(F.count(side).alias(side) for side in sides))
-    for *values, listed, live in counts.where(~reconciles(*map(F.col, sides))).take(_ALERTS_PER_LOAD):
-        subject = " ".join([table.name, *map(str, values)])
-        warehouse.alert(subject, f"The source has {listed} keys, but only {live} rows are live.")
+    values = (F.coalesce(named(name).cast("string"), F.lit("None")) for name in scope)
+    subject = F.concat_ws(" ", F.lit(table.name), *values).alias("subject")
+    message = F.format_string("The source has %s keys, but only %s rows are live.", *sides).alias("message")
+    warehouse.alert_all(counts.where(~reconciles(*map(F.col, sides))).select(subject, message))

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tarnhouse.errors import ConcurrentWriteError
 from tarnhouse.folders import Folder
@@ -61,14 +62,24 @@ class Warehouse:
 
     def log(self, name: str, records: Sequence[tuple], schema: str) -> None:
         """Append a few stamped records to a table that other jobs may be appending to as well."""
-        table, rows = self.table(name), stamp(local_frame(self.spark, records, schema))
-        for _ in range(_LOG_RETRIES):
-            with suppress(ConcurrentWriteError):
-                table.append(rows)
-                return
-        table.append(rows)
+        self._append_shared(name, local_frame(self.spark, records, schema))
 
     def alert(self, subject: str, message: str) -> None:
         """Log something that needs attention but doesn't stop the job, and keep it in the table ``alerts``."""
         logger.warning("%s: %s", subject, message)
         self.log("alerts", [(subject, message)], "subject string, message string")
+
+    def alert_all(self, alerts: DataFrame) -> None:
+        """Keep any number of rows of ``subject`` and ``message`` in ``alerts``, and log the first and their count."""
+        count, first = alerts.agg(F.count("*"), F.min(F.struct("subject", "message"))).first()
+        if count:
+            logger.warning("%s: %s (alert 1 of %d)", *first, count)
+            self._append_shared("alerts", alerts)
+
+    def _append_shared(self, name: str, records: DataFrame) -> None:
+        table, rows = self.table(name), stamp(records)
+        for _ in range(_LOG_RETRIES):
+            with suppress(ConcurrentWriteError):
+                table.append(rows)
+                return
+        table.append(rows)

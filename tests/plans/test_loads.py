@@ -9,7 +9,7 @@ from tarnhouse.errors import EmptyBatchError, LateDeliveryError
 from tarnhouse.operators.stamps import DELETED
 from tarnhouse.plans.deliveries import deliveries
 from tarnhouse.plans.job_list import RUN_LOG, RunFailedError, TableJob, in_dependency_order, run_job_list
-from tarnhouse.plans.load import LoadReport, LoadSpec, load
+from tarnhouse.plans.load import LoadReport, LoadSpec, load, reconcile
 from tarnhouse.tables.table import Table
 from tests.support import assert_rows
 
@@ -64,6 +64,18 @@ def test_a_table_with_clearly_fewer_live_rows_than_its_source_raises_an_alert(wa
     assert_rows(alerts, [("The source has 20 keys, but only 19 rows are live.",)])
 
 
+def test_every_scope_with_too_few_live_rows_gets_its_alert(warehouse, frame):
+    table, whole = warehouse.table("t"), frame(SCHEMA, ("whole", 1, 1))
+    load(warehouse, LoadSpec("t", "id", within="source"), whole)
+    assert not warehouse.table("alerts").exists()
+    sources = [None, *(f"s{number}" for number in range(45))]
+    reconcile(warehouse, table, frame(SCHEMA, *((source, 1, 1) for source in sources)).union(whole), "source")
+    reconcile(warehouse, table, frame("id int", (1,), (2,)))
+    alerts = [(f"t {source}", "The source has 1 keys, but only 0 rows are live.") for source in sources]
+    alerts.append(("t", "The source has 2 keys, but only 1 rows are live."))
+    assert_rows(warehouse.table("alerts").read().select("subject", "message"), alerts)
+
+
 def test_an_empty_batch_deletes_nothing(warehouse, frame):
     spec = LoadSpec("t", "id", "hard_delete")
     load(warehouse, spec, frame(SCHEMA, ("a", 1, 1)))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnhouse.jobs import job
-from tarnhouse.operators.joins import with_values
+from tarnhouse.operators.joins import with_values, without_copies
 from tarnhouse.operators.stamps import DELETED, MONTH, stamp
 from tarnhouse.plans.deliveries import deliveries
 from tarnhouse.plans.load import reconcile
@@ -37,10 +37,10 @@ def key_list_soft_delete(
     identity = ["source_system", *keys]
     extracts = of_sources(inputs["order_extracts"], sources)
     lists = with_values(of_sources(inputs["order_supplements"], sources).where(F.col("row_kind") == key_list), identity)
-    lines = stamp(extracts.distinct(), month_of="ordered_at").withColumn("deleted_in", F.lit(None).cast("int"))
+    lines = stamp(extracts, month_of="ordered_at").withColumn("deleted_in", F.lit(None).cast("int"))
     target = warehouse.table(table, partition_by=MONTH).create(lines.schema)
     for run in deliveries(extracts.select("extract_no").union(lists.select("extract_no")), "extract_no", new_to=target):
-        measured_upsert(target, lines.where(run.rows), keys, ignore="extract_no", batch=run.value)
+        measured_upsert(target, without_copies(lines.where(run.rows), keys), keys, ignore="extract_no", batch=run.value)
         listed, marks = lists.where(run.rows).select(*identity), {"deleted_in": F.lit(run.value)}
         target.delete_missing(listed, soft=True, within="source_system", marks=marks, batch=run.value, **run.notes)
         reconcile(warehouse, target, listed.distinct(), "source_system")

@@ -27,9 +27,7 @@ def measured_upsert(table: Table, rows: DataFrame, keys: Names, ignore: Names =
     uncompared = {*name_list(keys), *name_list(ignore)}
 
     def measure(batch: Batch) -> dict[str, Any]:
-        written, known = batch.rows, stored.where(batch.in_key_range())
-        if batch.has_few_keys:
-            known = lookup(known, batch.key_rows(), keys, "semi", match_nulls=True)
+        written, known = batch.rows, table.replaced_by(batch)
         # Each side gets the columns that only the other has, as the merged table will.
         new, old = stack([written, stored.limit(0)]), stack([known, written.limit(0)])
         compared = [name for name in new.columns if name not in uncompared and not is_internal(name)]

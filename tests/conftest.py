@@ -104,6 +104,14 @@ def as_if_large(settings) -> None:
     )
 
 
+@pytest.fixture
+def many_keys(settings, monkeypatch) -> None:
+    """Make the keys of every batch and key list count as too many to be broadcast."""
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    for module in ("operators.joins", "tables.batch"):
+        monkeypatch.setattr(f"tarnhouse.{module}.MAX_BROADCAST_BYTES", -1)
+
+
 @pytest.fixture
 def far_from_utc(settings) -> None:
     """Put the session into a zone in which anything that depends on it goes wrong."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import math
 import os
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timedelta
@@ -105,6 +106,25 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().partition("\n+- == Initial Plan ==")[0]
 
 
+def shuffled_columns(rows: DataFrame) -> Counter[str]:
+    """Run a frame and count, by column name, the values that went through a shuffle."""
+
+    def below(node) -> Counter[str]:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        children, columns = node.children(), node.output()
+        values = sum((below(children.apply(place)) for place in range(children.size())), Counter())
+        if node.nodeName() == "Exchange":
+            written = node.metrics().apply("shuffleRecordsWritten").value()
+            values.update({columns.apply(place).name(): written for place in range(columns.size())})
+        return values
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
 def write_raw(folder: Path, table: str, rows: Sequence[Mapping], **shared: object) -> str:
     """Write a raw table with its real schema. Columns that a row lacks take ``shared`` values, else null."""
     schema = pq.read_schema(data_folder("sf0.001") / f"{table}.parquet")

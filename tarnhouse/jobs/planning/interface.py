@@ -120,7 +120,8 @@ def planning_interface_export(
     warehouse, sent_on = Warehouse(spark, output_dir), F.col("sent_on")
     records = interface_records(Inputs(spark, input_dir), run_date).withColumn("sent_on", F.lit(run_date))
     archive = warehouse.table("interface_planning_archive", partition_by="sent_on, record_set", gather=False)
-    sent = archive.replace_where(records, sent_on == F.lit(run_date), unique=RECORD)
+    # Each writing task sorts its records, and a slice of a compact table can unfold into any number of them.
+    sent = archive.replace_where(records.hint("rebalance", *RECORD), sent_on == F.lit(run_date), unique=RECORD)
     previous = latest_batch(archive.read().where(sent_on < F.lit(run_date)), "sent_on")
     labels = {"record_set": F.lit("change"), "sent_on": F.lit(run_date)}
     changes = changes_between(previous, sent).withColumns(labels)

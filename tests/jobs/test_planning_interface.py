@@ -47,6 +47,17 @@ def test_the_receiver_can_unpack_every_feed_and_check_its_totals(spark, rough_ta
     assert totals.agg(F.sum("records")).first()[0] == sizes.total() - sizes["archive"]
 
 
+def test_the_records_of_one_compact_file_are_written_by_many_tasks(spark, warehouse, tmp_path, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    write_empty_tables(tmp_path)
+    sites = [{"warehouse": f"DC{number}", "status": "Active"} for number in range(200)]
+    write_raw(tmp_path, "product_master", [{"item_code": f"I{number}", "sites": sites} for number in range(10)])
+    planning_interface_export(spark, str(tmp_path), warehouse.root)
+    archive = warehouse.table("interface_planning_archive").read()
+    sizes = [size for _, size in archive.groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) > 2000 and max(sizes) < 500
+
+
 def test_changes_are_measured_against_the_last_earlier_delivery(spark, warehouse, tmp_path):
     write_empty_tables(tmp_path)
 

@@ -36,16 +36,22 @@ USD = "decimal(28,2)"
 
 
 def sales_fact(lines: DataFrame) -> DataFrame:
-    """Key order lines, value them in whole cents, and file them under the month of their invoice."""
+    """Key order lines, value them in whole cents, and file them under the month of their invoice.
+
+    An item's lines lie together, so that its long key takes room once in a file or a shuffle rather than per line.
+    """
     usd = rounded_quotient(F.col("amount"), F.col("spot_rate"), scale=2).cast(USD).alias("amount_usd")
     values = ("line_id", "item_key", "warehouse_key", "source_system", "account_id", "invoice_date", usd)
     keyed = LINE_KEYS.attach(gather_by_month(lines, "invoice_date"))
-    return keyed.select(*values, month_partition("invoice_date").alias(MONTH))
+    return keyed.select(*values, month_partition("invoice_date").alias(MONTH)).sortWithinPartitions(MONTH, "item_key")
 
 
 def sales_report(fact: DataFrame, products: DataFrame, sites: DataFrame, run: int) -> DataFrame:
     """Total the invoiced lines per month, source, legal entity and brand."""
-    star = lookup(lookup(fact, live_rows(products), "item_key"), live_rows(sites), "warehouse_key")
+    # Lines are shuffled to meet a large product dimension, so they shed one long key and halve the other before.
+    located = lookup(fact, live_rows(sites), "warehouse_key")
+    lines, items = (rows.withColumn("item_key", F.unhex("item_key")) for rows in (located, live_rows(products)))
+    star = lookup(lines, items, "item_key")
     return (
         with_values(drop_repeated_columns(star), "invoice_date")
         .fillna("Unknown", ["legal_entity", "brand"])

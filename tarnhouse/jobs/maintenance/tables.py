@@ -17,7 +17,7 @@ from tarnhouse.jobs.products.catalogue import PRODUCT_SCHEMA
 from tarnhouse.jobs.shop.traffic import is_mobile
 from tarnhouse.operators.columns import stack
 from tarnhouse.operators.dedup import latest_per_key
-from tarnhouse.operators.joins import lookup
+from tarnhouse.operators.joins import lookup, without_copies
 from tarnhouse.operators.schemas import conform, to_struct
 from tarnhouse.operators.staging import stage
 from tarnhouse.operators.stamps import MONTH, stamp
@@ -117,11 +117,12 @@ def merge_history_metrics(spark: SparkSession, input_dir: str, output_dir: str |
     late rows make one be merged again, its last merge counts.
     """
     extracts, warehouse = Inputs(spark, input_dir)["order_extracts"], Warehouse(spark, output_dir)
-    lines = stamp(extracts.distinct(), month_of="ordered_at")
+    lines = stamp(extracts, month_of="ordered_at")
     table = warehouse.table("bronze_raw_order_lines", partition_by=MONTH).create(lines.schema)
     for extract in deliveries(extracts, "extract_no", new_to=table):
         notes = extract.notes | {"batch": extract.value, "raw_rows": extract.raw_rows}
-        measured_upsert(table, lines.where(extract.rows), "line_id", ignore="extract_no", **notes)
+        sent = without_copies(lines.where(extract.rows), "line_id")
+        measured_upsert(table, sent, "line_id", ignore="extract_no", **notes)
     metrics = collect_write_metrics([table], warehouse.table("write_metrics"))
     merges = metrics.where((F.col("table_name") == table.name) & F.col("batch").isNotNull())
     return latest_per_key(merges, "batch", "version").select(F.col("batch").cast("int").alias("extract_no"), *FIGURES)

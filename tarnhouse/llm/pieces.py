@@ -8,20 +8,23 @@ joint text gives, so there a step is either free or impossible. Both kinds thus
 from __future__ import annotations
 
 import math
-import re
 from array import array
 from collections.abc import Callable, Collection, Iterable, Iterator
-from itertools import islice
+from io import StringIO
+from itertools import islice, pairwise
 
 import numpy as np
+import pyarrow as pa
 from numpy.typing import ArrayLike
 
 from tarnhouse.llm.piece_vocabulary import Vocabulary
 
 # The most answers of one kind that are remembered, and the longest text for which one is.
 _REMEMBERED, _LONGEST_REMEMBERED = 2**19, 32
-# The search's state after so many first characters of a word is remembered too.
+# The search's commit and state after so many first characters of a word are remembered too.
 _HEAD = 6
+# Texts are gathered up to so many bytes, and then cut into words together.
+_BYTES_AT_ONCE = 2**20
 # How much less than the rarest piece a character outside the vocabulary scores.
 _UNKNOWN_PENALTY = 10
 
@@ -71,42 +74,65 @@ class PieceModel:
         self._lattice: list[dict] = []
         self._pieces = _Answers(self._new_piece, self._lattice)
         self._windows = _Answers(self._new_window, self._lattice)
-        self._words_of = re.compile(_segment_pattern(vocabulary.ids), re.DOTALL).findall
+        self._cuts = _cuts_between_bytes(vocabulary.ids)
         self._heads, self._word_ids = _Answers(self._read_head, []), _Answers(self._read_word, [])
-        self._spellings = np.array([*vocabulary.spellings, "\ufffd".encode()], object)
+        self._spellings = pa.array([*vocabulary.spellings, "\ufffd".encode()], pa.large_binary())
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text, without marks for its beginning and end."""
-        words = self._words_of(self.vocabulary.prepare(text))
-        ids = np.frombuffer(b"".join(map(self._word_ids.__getitem__, words)), np.int32)
-        if self.vocabulary.byte_ids:
-            return ids
-        return ids[(ids != self.vocabulary.unknown_id) | (np.diff(ids, prepend=-1) != 0)]
+        return next(self.encode_all([text]))
+
+    def encode_all(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
+        """The ids of each text, as ``encode`` gives them. Neighbouring texts share the work on their common words."""
+        gathered, size = [], 0
+        for text in texts:
+            gathered.append(self.vocabulary.prepare(text).encode())
+            size += len(gathered[-1])
+            if size >= _BYTES_AT_ONCE:
+                yield from self._encode_together(gathered)
+                gathered, size = [], 0
+        yield from self._encode_together(gathered)
 
     def decode(self, ids: ArrayLike) -> str:
         """The text of some ids. Control ids give nothing; null or foreign ids and broken UTF-8 give U+FFFD."""
         ids, foreign = np.asarray(ids, float), len(self._spellings) - 1
-        spelled = self._spellings[np.where((ids >= 0) & (ids < foreign), ids, foreign).astype(np.intp)]
-        return b"".join(spelled.tolist()).decode(errors="replace").removeprefix(self.vocabulary.prefix)
+        spelled = self._spellings.take(np.where((ids >= 0) & (ids < foreign), ids, foreign).astype(np.intp))
+        return _contents(spelled)[0].tobytes().decode(errors="replace").removeprefix(self.vocabulary.prefix)
 
     def stream(self, characters: Iterable[str]) -> Iterator[int]:
-        """Give the best path's ids while reading, once no later character can change them.
+        """Give the best path's ids while reading, once no later character can change them."""
+        characters = iter(characters)
+        for ids in self._search(lambda count: "".join(islice(characters, count))):
+            yield from array("i", ids)
+
+    def _encode_together(self, texts: list[bytes]) -> Iterator[np.ndarray]:
+        words, first_words = _words_of(texts, self._cuts)
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        packed = pa.array(list(map(self._word_ids.__getitem__, distinct)), pa.large_binary())
+        data, bounds = _contents(packed.take(words.indices))
+        for start, end in pairwise(bounds[first_words].tolist()):
+            ids = data[start:end].view(np.int32)
+            if not self.vocabulary.byte_ids:
+                ids = ids[(ids != self.vocabulary.unknown_id) | (np.diff(ids, prepend=-1) != 0)]
+            yield ids
+
+    def _search(self, read: Callable[[int], str]) -> Iterator[bytes]:
+        """Give the packed ids of each commit. ``read`` gives fewer characters than asked for only at the text's end.
 
         ``last[i]`` is the piece by which the best path reaches the i-th boundary since the latest commit, and
         ``total[i]`` is that path's score. Only the paths to the starts of the window's open ends survive, and none
         of those is longer than the longest piece. What precedes their meeting point is committed and forgotten.
+        At the end of the text, only one path is left.
         """
-        characters = iter(characters)
-        window, last, total = self._heads["".join(islice(characters, _HEAD))]
-        last, total = last[:], total[:]
-        while True:
-            if meeting := _meeting_point(last, window):
-                yield from array("i", _path_ids(last, meeting))
-                del last[:meeting], total[:meeting]
-            if not (portion := "".join(islice(characters, self.longest_piece))):
-                break
+        ids, window, last, total = self._heads[read(_HEAD)]
+        yield ids
+        last, total = last.copy(), total.copy()
+        while portion := read(self.longest_piece):
             window = self._advance(window, last, total, portion)
-        yield from array("i", _path_ids(last, len(last) - 1))
+            if len(portion) < self.longest_piece:
+                break
+            yield _commit(window, last, total)
+        yield _path_ids(last, len(last) - 1)
 
     def _advance(self, window: _Window, last: list[_Piece], total: list[float], characters: str) -> _Window:
         """Extend the best paths by some characters. A BPE model's need no scores, as only one is possible."""
@@ -127,12 +153,13 @@ class PieceModel:
             total.append(score)
         return window
 
-    def _read_head(self, _: dict, head: str) -> tuple[_Window, list[_Piece], list[float]]:
+    def _read_head(self, _: dict, head: str) -> tuple[bytes, _Window, list[_Piece], list[float]]:
         last, total = [self._pieces[""]], [0.0]
-        return self._advance(self._windows[""], last, total, head), last, total
+        window = self._advance(self._windows[""], last, total, head)
+        return _commit(window, last, total), window, last, total
 
     def _read_word(self, _: dict, word: str) -> bytes:
-        return array("i", self.stream(word)).tobytes()
+        return b"".join(self._search(StringIO(word).read))
 
     def _new_piece(self, _: dict, text: str) -> _Piece:
         vocabulary = self.vocabulary
@@ -160,6 +187,14 @@ class PieceModel:
         return self._windows[next((end for end in longer if end in self._beginnings), character)]
 
 
+def _commit(window: _Window, last: list[_Piece], total: list[float]) -> bytes:
+    """Take what all surviving paths share off their front, and give its packed ids."""
+    meeting = _meeting_point(last, window)
+    ids = _path_ids(last, meeting)
+    del last[:meeting], total[:meeting]
+    return ids
+
+
 def _meeting_point(last: list[_Piece], window: _Window) -> int:
     """The latest boundary that lies on every surviving path."""
     boundaries = {len(last) - 1 - len(end) for end in window.open_ends}
@@ -177,12 +212,32 @@ def _path_ids(last: list[_Piece], boundary: int) -> bytes:
         piece = last[boundary]
         backwards.append(piece.ids)
         boundary -= piece.length
-    return b"".join(backwards[::-1])
-
-
-def _segment_pattern(pieces: Collection[str]) -> str:
-    """Cut where no piece can span, so that all paths meet: before a word, and between it and a following mark."""
-    if any(" " in piece.lstrip(" ") for piece in pieces):
-        return ".+"
-    before_marks = {" ", *(before for piece in pieces for before in re.findall("(?s).(?=[.,!?])", piece))}
-    return f" *+[^ .,!?]++(?:(?<=[{re.escape(''.join(sorted(before_marks)))}])[^ ]++)?| *+[^ ]++| +"
+    backwards.reverse()
+    return b"".join(backwards)
+
+
+def _contents(values: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of an unsliced array's values in a row, as Arrow holds them, and the bounds of the values in them."""
+    _, offsets, data = values.buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(values) + 1)
+    return np.frombuffer(data, np.uint8, bounds[-1]), bounds
+
+
+def _cuts_between_bytes(pieces: Collection[str]) -> np.ndarray:
+    """For any two bytes of UTF-8, whether all paths meet between them, as no piece or character has them in a row."""
+    cuts = np.ones((256, 256), bool)
+    cuts[:, 0x80:0xC0] = False
+    for pair in {pair for piece in pieces for pair in pairwise(piece.encode())}:
+        cuts[pair] = False
+    return cuts
+
+
+def _words_of(texts: list[bytes], cuts: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The stretches of some texts between their ``cuts``, and how many of them precede each text and the end."""
+    data, edges = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
+    is_bound = np.zeros(len(data) + 1, bool)
+    is_bound[1:-1] = cuts[data[:-1], data[1:]]
+    is_bound[edges] = True
+    bounds = np.flatnonzero(is_bound)
+    words = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
+    return words.dictionary_encode(), np.searchsorted(bounds, edges)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -46,10 +47,11 @@ class _Codec:
             in_worker["tables"] = PieceModel(in_worker["file"])
         return in_worker["tables"]
 
-    def encode(self, text: bytes | None) -> tuple[np.ndarray | None, bool | None]:
-        if text is None:
-            return None, True
-        ids = self._model.encode(text.decode(errors="replace"))
+    def encode(self, texts: Sequence[bytes | None]) -> list[tuple[np.ndarray | None, bool | None]]:
+        encoded = self._model.encode_all(text.decode(errors="replace") for text in texts if text is not None)
+        return [(None, True) if text is None else self._checked(next(encoded), text) for text in texts]
+
+    def _checked(self, ids: np.ndarray, text: bytes) -> tuple[np.ndarray, bool | None]:
         return ids, self._model.decode(ids).encode() == text if self._verify else None
 
     def decode(self, ids: list[int | None] | None) -> str | None:
@@ -64,7 +66,8 @@ def tokenize(docs: DataFrame, model: bytes, verify: bool = False) -> DataFrame:
     """
     name = spare_name(docs, "encoded")
     encoded = F.col(name)
-    encode = column_function(_Codec(docs.sparkSession, model, verify).encode, "ids array<int>, round_trip boolean")
+    codec = _Codec(docs.sparkSession, model, verify)
+    encode = column_function(codec.encode, "ids array<int>, round_trip boolean", together=True)
     added = {"token_ids": encoded["ids"], "n_tokens": F.zeroifnull(F.array_size(encoded["ids"])).cast("long")}
     checked = {"round_trip": encoded["round_trip"]} if verify else {}
     return docs.withColumn(name, encode(F.col("text").cast("binary"))).withColumns(added | checked).drop(name)

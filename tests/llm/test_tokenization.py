@@ -3,6 +3,7 @@
 import random
 import struct
 from itertools import cycle, islice, product
+from unittest.mock import Mock
 
 import pytest
 from hypothesis import given, settings
@@ -93,6 +94,31 @@ def test_new_words_of_any_length_are_committed_where_their_paths_meet(model, bot
     assert meetings
 
 
+def test_words_that_begin_alike_share_their_first_commit(model, both, monkeypatch):
+    meeting_point = Mock(wraps=pieces._meeting_point)
+    monkeypatch.setattr(pieces, "_meeting_point", meeting_point)
+    text = " ".join("inter" + "".join(ending) for ending in product(["an", "es", "on", "it"], repeat=3))
+    assert PieceModel(model).encode(text).tolist() == both[1].encode(text)
+    assert meeting_point.call_count == 1
+
+
+def test_a_word_is_searched_once_whatever_digits_and_line_breaks_touch_it(model, both):
+    own, text = PieceModel(model), "".join(f"\nstation{number}" for number in range(1000))
+    assert own.encode(text).tolist() == both[1].encode(text)
+    assert set(own._word_ids) == {" ", "\n", "station", *"0123456789"}
+
+
+@pytest.mark.parametrize("bytes_at_once", [1, 100, 10**6])
+def test_texts_encoded_together_keep_their_own_ids(model, monkeypatch, bytes_at_once):
+    monkeypatch.setattr(pieces, "_BYTES_AT_ONCE", bytes_at_once)
+    dice = random.Random(0)
+    texts = ["", *("".join(dice.choices([*FRAGMENTS, "\r\n", ";\r"], k=dice.randrange(8))) for _ in range(300)), ""]
+    for file in (model, unigram_model({"▁": -1, "▁▁": -1.5, "a": -1, "a▁": -1.25})):
+        own, library = PieceModel(file), SentencePieceProcessor(model_proto=file)
+        assert [ids.tolist() for ids in own.encode_all(texts)] == library.encode(texts)
+        assert not list(own.encode_all([]))
+
+
 def test_documents_survive_the_round_trip(spark, model):
     texts = [None, "", " ", "▁ literal ▁", prose(40_000, "long"), "x" * 20_000]
     rows = [*enumerate(texts), (None, "a"), (9, "twice"), (9, "twice")]

@@ -15,6 +15,7 @@ from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.typing import ArrayLike
 
 from tarnhouse.llm.piece_vocabulary import Vocabulary
@@ -23,6 +24,10 @@ from tarnhouse.llm.piece_vocabulary import Vocabulary
 _REMEMBERED, _LONGEST_REMEMBERED = 2**19, 32
 # The search's commit and state after so many first characters of a word are remembered too.
 _HEAD = 6
+# Such a state takes about the room of so many other answers.
+_HEAD_ROOM = 5
+# The most bytes that remembered words and their ids take.
+_WORD_BYTES = 20 * 2**20
 # Texts are gathered up to so many bytes, and then cut into words together.
 _BYTES_AT_ONCE = 2**20
 # How much less than the rarest piece a character outside the vocabulary scores.
@@ -32,15 +37,15 @@ _UNKNOWN_PENALTY = 10
 class _Answers(dict):
     """Works out missing values. All tables that share a ``filled`` list are emptied when together they are full."""
 
-    __slots__ = ("_work_out", "_filled")
+    __slots__ = ("_work_out", "_filled", "_room")
 
-    def __init__(self, work_out: Callable, filled: list[dict]):
-        self._work_out, self._filled = work_out, filled
+    def __init__(self, work_out: Callable, filled: list[dict], room: int = 1):
+        self._work_out, self._filled, self._room = work_out, filled, room
 
     def __missing__(self, key: str):
         if len(key) > _LONGEST_REMEMBERED:
             return self._work_out(self, key)
-        if len(self._filled) >= _REMEMBERED:
+        if len(self._filled) * self._room >= _REMEMBERED:
             while self._filled:
                 self._filled.pop().clear()
         self._filled.append(self)
@@ -48,6 +53,42 @@ class _Answers(dict):
         return value
 
 
+class _WordIds:
+    """Works out the packed ids of words, and keeps both in Arrow arrays, which are emptied when they are full.
+
+    As Python objects, they would take several times the room. A word's hash picks a slot that tells its place in the
+    arrays. A word whose slot another has taken is worked out again.
+    """
+
+    def __init__(self, work_out: Callable[[str], bytes]):
+        self._work_out = work_out
+        self._forget()
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._words[1:].to_pylist())
+
+    def of(self, words: pa.LargeStringArray) -> pa.LargeBinaryArray:
+        """The packed ids of each of some distinct words."""
+        texts = words.to_numpy(zero_copy_only=False)
+        slots = np.fromiter(map(hash, texts), np.int64, len(texts)) % len(self._places)
+        places = self._places[slots]
+        new = np.flatnonzero(pc.not_equal(self._words.take(places), words))
+        if len(new):
+            places[new] = len(self._words) + np.arange(len(new))
+            self._ids = pa.concat_arrays([self._ids, pa.array([*map(self._work_out, texts[new])], self._ids.type)])
+            self._words = pa.concat_arrays([self._words, words.take(new)])
+            self._places[slots[new]] = places[new]
+        found = self._ids.take(places)
+        if self._words.nbytes + self._ids.nbytes > _WORD_BYTES:
+            self._forget()
+        return found
+
+    def _forget(self) -> None:
+        """Keep only the empty word, to which all unused slots point."""
+        self._words, self._ids = pa.array([""], pa.large_string()), pa.array([b""], pa.large_binary())
+        self._places = np.zeros(4 * _REMEMBERED, np.int32)
+
+
 class _Piece(_Answers):
     """A step through the lattice. Indexed by the piece before it, it tells whether a BPE path may take it."""
 
@@ -75,7 +116,7 @@ class PieceModel:
         self._pieces = _Answers(self._new_piece, self._lattice)
         self._windows = _Answers(self._new_window, self._lattice)
         self._cuts = _cuts_between_bytes(vocabulary.ids)
-        self._heads, self._word_ids = _Answers(self._read_head, []), _Answers(self._read_word, [])
+        self._heads, self._word_ids = _Answers(self._read_head, [], _HEAD_ROOM), _WordIds(self._read_word)
         self._spellings = pa.array([*vocabulary.spellings, "\ufffd".encode()], pa.large_binary())
 
     def encode(self, text: str) -> np.ndarray:
@@ -107,9 +148,7 @@ class PieceModel:
 
     def _encode_together(self, texts: list[bytes]) -> Iterator[np.ndarray]:
         words, first_words = _words_of(texts, self._cuts)
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        packed = pa.array(list(map(self._word_ids.__getitem__, distinct)), pa.large_binary())
-        data, bounds = _contents(packed.take(words.indices))
+        data, bounds = _contents(self._word_ids.of(words.dictionary).take(words.indices))
         for start, end in pairwise(bounds[first_words].tolist()):
             ids = data[start:end].view(np.int32)
             if not self.vocabulary.byte_ids:
@@ -126,7 +165,7 @@ class PieceModel:
         """
         ids, window, last, total = self._heads[read(_HEAD)]
         yield ids
-        last, total = last.copy(), total.copy()
+        last, total = [*last], [*total]
         while portion := read(self.longest_piece):
             window = self._advance(window, last, total, portion)
             if len(portion) < self.longest_piece:
@@ -153,12 +192,12 @@ class PieceModel:
             total.append(score)
         return window
 
-    def _read_head(self, _: dict, head: str) -> tuple[bytes, _Window, list[_Piece], list[float]]:
+    def _read_head(self, _: dict, head: str) -> tuple[bytes, _Window, tuple[_Piece, ...], tuple[float, ...]]:
         last, total = [self._pieces[""]], [0.0]
         window = self._advance(self._windows[""], last, total, head)
-        return _commit(window, last, total), window, last, total
+        return _commit(window, last, total), window, tuple(last), tuple(total)
 
-    def _read_word(self, _: dict, word: str) -> bytes:
+    def _read_word(self, word: str) -> bytes:
         return b"".join(self._search(StringIO(word).read))
 
     def _new_piece(self, _: dict, text: str) -> _Piece:

@@ -6,18 +6,20 @@ as a repeated line, then neither rejects a document nor hides a harmful one, and
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarnhouse.llm.columns import lowest_draws, pack_others, unpack_others
+from tarnhouse.llm.columns import lowest_draws, pack_others, text_bytes, unpack_others
 from tarnhouse.llm.isolation_forest import IsolationForest
 from tarnhouse.llm.scratch import scratch_tables
-from tarnhouse.llm.text_statistics import rule_ratios, text_statistics
+from tarnhouse.llm.tasks import column_function
+from tarnhouse.llm.text_statistics import measure_texts, ratio_arrays, rule_ratios, text_statistics
 from tarnhouse.operators.joins import lookup
 from tarnhouse.operators.staging import stage
 
@@ -65,8 +67,13 @@ class AnomalyRule:
 
         return anomaly(F.array(*(ratios[name] for name in self.ratios)))
 
+    def rejects(self, ratios: Mapping[str, np.ndarray]) -> np.ndarray:
+        """Tell for the ratios of some texts whether ``score`` is above the threshold."""
+        points = np.column_stack([ratios[name] for name in self.ratios])
+        return self.forest.anomaly(np.maximum(points, self.floors)) > self.threshold
 
-def fails_base_rules(statistics: Column) -> Column:
+
+def fails_base_rules(statistics: Column | Mapping[str, np.ndarray]) -> Column | np.ndarray:
     """Tell whether a text is too short, or mostly repeats itself."""
     words = statistics["n_words"]
     return (words < MIN_WORDS) | (100 * statistics["n_repeat_words"] > MAX_REPEATED_PERCENT * words)
@@ -139,5 +146,13 @@ def judge_quality(docs: DataFrame, labels: DataFrame, settings: ForestSettings =
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame, settings: ForestSettings = ForestSettings()) -> DataFrame:
     """Keep the rows that ``judge_quality`` keeps, with all their columns. Texts are read twice, but never shuffled."""
-    measured = pack_others(docs).withColumn("statistics", text_statistics())
-    return unpack_others(apply_rules(measured, fit_rules(measured, labels, settings)).where("kept"), docs.columns)
+    rules = fit_rules(docs.select("doc_id", text_statistics().alias("statistics")), labels, settings)
+    passes = column_function(partial(_pass_rules, rules), "boolean", together=True)
+    return unpack_others(pack_others(docs).withColumn("kept", passes(text_bytes())).where("kept"), docs.columns)
+
+
+def _pass_rules(rules: Mapping[str, AnomalyRule], texts: Sequence[bytes]) -> np.ndarray:
+    """Measure and judge in one step. Two would give each task a second Python worker, which its executor keeps."""
+    statistics = measure_texts(texts)
+    ratios = ratio_arrays(statistics)
+    return ~np.any([fails_base_rules(statistics), *(rule.rejects(ratios) for rule in rules.values())], axis=0)

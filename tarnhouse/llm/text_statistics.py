@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import string
 from collections import Counter
+from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,6 +19,16 @@ SENTENCE_ENDS = (b".", b"!", b"?", b'."', b'!"', b'?"')
 _CAPITALS, _PUNCTUATION = string.ascii_uppercase.encode(), string.punctuation.encode()
 # White space, and the bytes that continue a character in UTF-8.
 _NOT_A_WORD_CHARACTER = string.whitespace.encode() + bytes(range(0x80, 0xC0))
+# Each ratio's part and whole.
+_RATIOS = {
+    "word_length": ("word_chars", "n_words"),
+    "symbols": ("n_symbols", "n_words"),
+    "repeated_lines": ("n_dup_lines", "n_lines"),
+    "repeated_words": ("n_repeat_words", "n_words"),
+    "sentence_lines": ("n_sentence_lines", "n_lines"),
+    "capitals": ("n_capitals", "word_chars"),
+    "punctuation": ("n_punctuation", "word_chars"),
+}
 
 
 class TextStatistics(NamedTuple):
@@ -54,6 +66,11 @@ def measure_text(text: bytes) -> TextStatistics:
     )
 
 
+def measure_texts(texts: Iterable[bytes]) -> dict[str, np.ndarray]:
+    """The counts of one or more UTF-8 texts, as an array per field of ``TextStatistics``."""
+    return dict(zip(TextStatistics._fields, np.array([*map(measure_text, texts)]).T, strict=True))
+
+
 def _words_in_repeats(words: list[bytes]) -> int:
     triples = list(map(b" ".join, zip(words, words[1:], words[2:], strict=False)))
     counts = Counter(triples)
@@ -70,16 +87,9 @@ def text_statistics() -> Column:
 
 def rule_ratios(statistics: Column) -> dict[str, Column]:
     """Ratios of the counts, which don't depend on a text's length; 0 where there is nothing to divide by."""
+    return {name: statistics[part] / F.greatest(statistics[whole], F.lit(1)) for name, (part, whole) in _RATIOS.items()}
+
 
-    def ratio(part: str, whole: str) -> Column:
-        return statistics[part] / F.greatest(statistics[whole], F.lit(1))
-
-    return {
-        "word_length": ratio("word_chars", "n_words"),
-        "symbols": ratio("n_symbols", "n_words"),
-        "repeated_lines": ratio("n_dup_lines", "n_lines"),
-        "repeated_words": ratio("n_repeat_words", "n_words"),
-        "sentence_lines": ratio("n_sentence_lines", "n_lines"),
-        "capitals": ratio("n_capitals", "word_chars"),
-        "punctuation": ratio("n_punctuation", "word_chars"),
-    }
+def ratio_arrays(statistics: Mapping[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """What ``rule_ratios`` gives, for the counts of ``measure_texts``."""
+    return {name: statistics[part] / np.maximum(statistics[whole], 1) for name, (part, whole) in _RATIOS.items()}

@@ -16,7 +16,7 @@ from tarnhouse.llm.text_statistics import measure_text
 from tarnhouse.llm.weak_labels import ABSTAIN, LabelModel
 from tarnhouse.sources.inputs import Inputs
 from tests.llm.support import assert_columns_carried, documents, made_up_words, prose, with_clashing_columns
-from tests.support import assert_rows, data_folder
+from tests.support import assert_rows, data_folder, final_plan
 
 
 @pytest.fixture(scope="module")
@@ -93,6 +93,12 @@ def test_junk_goes_and_clean_rows_stay_whatever_their_ids(spark, frame):
     assert_columns_carried(kept)
 
 
+def test_dropping_takes_one_python_step_and_keeps_what_judging_keeps(sample):
+    kept = drop_low_quality(sample["documents"], sample["labels"]).select("doc_id")
+    assert final_plan(kept).count("ArrowEvalPython") == 1
+    assert_rows(kept, judge_quality(sample["documents"], sample["labels"]).where("kept").select("doc_id"))
+
+
 def test_the_label_model_recovers_accuracies_without_seeing_the_truth():
     dice, accuracies = np.random.default_rng(0), np.array([0.95, 0.85, 0.75, 0.65, 0.55])
     truth = dice.random((50_000, 1)) < 0.7

@@ -2,9 +2,11 @@
 
 import random
 import struct
+import tracemalloc
 from itertools import cycle, islice, product
 from unittest.mock import Mock
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -56,6 +58,29 @@ def test_forgetting_remembered_answers_changes_no_ids(model, both, monkeypatch):
     assert [ids.tolist() for ids in map(PieceModel(model).encode, texts)] == both[1].encode(texts)
 
 
+def test_a_remembered_word_takes_little_more_room_than_its_letters_and_ids():
+    own = PieceModel(unigram_model({"▁": -1, "▁a": -1} | {"".join(pair): -1 for pair in product("abcd", repeat=2)}))
+    words = ["aaaaa" + "".join(ending) for ending in product("abcd", repeat=7)]
+    own.encode(" ".join(words[:256]))
+    in_arrow = pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        own.encode(" ".join(words))
+        taken = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - in_arrow
+    finally:
+        tracemalloc.stop()
+    assert len(set(own._word_ids)) == len(words)
+    assert taken < 80 * len(words)
+
+
+def test_remembered_words_are_bounded_by_their_bytes(model, both, monkeypatch):
+    monkeypatch.setattr(pieces, "_WORD_BYTES", 4000)
+    own = PieceModel(model)
+    for text in (prose(40, seed) for seed in range(100)):
+        assert own.encode(text).tolist() == both[1].encode(text)
+        assert len("".join(own._word_ids).encode()) <= 4000
+
+
 @pytest.mark.parametrize("squeeze_spaces", [False, True])
 def test_unigram_ids_are_those_of_the_library(squeeze_spaces):
     dice = random.Random(0)
